@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 TOKEN_CHARACTER = r"[^\p{IsWhite_Space}\x1c-\x1f]"
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-_WORD = r"\p{javaLetterOrDigit}+"
+# Each is just a run of its class. The ASCII range within the class is tested faster than the class.
+_TOKEN = f"{TOKEN_CHARACTER}[!-~]*{TOKEN_CHARACTER}*"
+_WORD = r"\p{javaLetterOrDigit}[a-z]*\p{javaLetterOrDigit}*"
 
 
 def tokenize(text: Column | str) -> Column:
     """The tokens of a text in order, none of them empty. Null text gives null."""
-    return F.regexp_extract_all(text, F.lit(TOKEN_CHARACTER + "+"), 0)
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
 
 def token_count(text: Column | str) -> Column:

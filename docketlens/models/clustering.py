@@ -1,22 +1,24 @@
-"""Grouping cases into subject areas by their wording."""
+"""Grouping cases into subject areas by their wording.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
+Started from single cases, as Spark's own k-means is, sparse text vectors end up in one huge cluster
+beside several of one case. So this k-means starts from the leading directions of the whole corpus
+(Zha et al., "Spectral relaxation for k-means clustering", NIPS 2001).
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.functions.numbers import dot_product
-from docketlens.models.features import (
-    common_words,
-    is_nonzero,
-    repeatable_layout,
-    sparse_parts,
-    tfidf_vectors,
-)
-from docketlens.operators.joins import lookup_join
+from docketlens.models.features import common_words
+from docketlens.models.matrix import BlockFunction, CaseMatrix
+from docketlens.operators.frames import literal_rows
 from docketlens.plans.inputs import scan_texts
-from docketlens.sources.workspace import materialize, materialize_with
+
+_SCHEMA = "cluster int, distance double"
+_PASSES_FOR_DIRECTIONS = 3
+_SETTLED_SHARE = 0.02
+# Differences below this are taken for rounding noise, which must not decide anything.
+_DECIMALS = 9
 
 
 def cluster_cases(
@@ -24,36 +26,86 @@ def cluster_cases(
     data_dir: str,
     n_clusters: int = 12,
     n_words: int = 2_000,
-    max_iterations: int = 40,
+    max_iterations: int = 50,
     seed: int = 0,
 ) -> DataFrame:
     """Cluster the cases by k-means on TF-IDF vectors over the commonest words.
 
-    ``distance`` is the Euclidean distance to the mean of the case's cluster. Cases with no word
-    that tells cases apart are left out.
+    ``distance`` is the Euclidean distance to the mean of the case's cluster. Iterations end once
+    at most 2% of the cases are nearer to another cluster's mean. Cases with no word that tells
+    cases apart are left out.
     """
-    cases = scan_texts(spark, data_dir).select("case_id", "body")
-    vectors, size = materialize_with(
-        tfidf_vectors(cases, common_words(cases, n_words)),
-        n_rows=F.count_if(is_nonzero("features")),
-    )
-    if not size["n_rows"]:
-        return spark.createDataFrame([], "case_id bigint, cluster int, distance double")
-    vectors = vectors.where(is_nonzero("features"))
-    learner = KMeans(
-        k=n_clusters, maxIter=max_iterations, tol=5e-3, seed=seed, predictionCol="cluster"
-    )
-    assigned = learner.fit(repeatable_layout(vectors, size["n_rows"])).transform(vectors)
-
-    # The model's centres are the means of the last assignment but one, so they are taken anew.
-    means = materialize(
-        assigned.groupBy("cluster")
-        .agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
-        .withColumn("mean_squared", dot_product("mean", "mean"))
-    )
-    indices, values = sparse_parts("features")
-    overlap = dot_product(values, F.transform(indices, lambda index: F.get("mean", index)))
-    squared = F.greatest(1 - 2 * overlap + F.col("mean_squared"), F.lit(0.0))
-    return lookup_join(assigned, means, "cluster").select(
-        "case_id", "cluster", F.sqrt(squared).alias("distance")
-    )
+    cases = scan_texts(spark, data_dir)
+    matrix = CaseMatrix(cases, common_words(cases, n_words))
+    if not matrix.words:
+        return literal_rows(spark, [], f"case_id bigint, {_SCHEMA}")
+
+    centres = _first_centres(matrix, n_clusters, seed)
+    means, sizes, _ = _step(matrix, centres, centres)
+    for _ in range(max_iterations):
+        used = means[sizes > 0]
+        extra = _farthest_vectors(matrix, centres, means, n_clusters - len(used))
+        moved_to = np.vstack([used, extra])
+        next_means, next_sizes, n_moved = _step(matrix, moved_to, centres[sizes > 0])
+        if not len(extra) and n_moved <= _SETTLED_SHARE * sizes.sum():
+            break
+        centres, means, sizes = moved_to, next_means, next_sizes
+    return _assigned(matrix, centres, means).select("case_id", "cluster", "distance")
+
+
+def _first_centres(matrix: CaseMatrix, n_clusters: int, seed: int) -> np.ndarray:
+    """Unit vectors in the leading directions, around words that are as unlike as can be."""
+    directions, values = matrix.leading_directions(2 * n_clusters, _PASSES_FOR_DIRECTIONS, seed)
+    directions = directions[:, values > values[0] * 1e-5][:, :n_clusters]
+    unexplained, centres = directions.copy(), []
+    for _ in range(directions.shape[1]):
+        lengths = np.linalg.norm(unexplained, axis=1)
+        word = lengths.round(_DECIMALS).argmax()
+        centres.append(directions @ directions[word] / np.linalg.norm(directions[word]))
+        along = unexplained[word] / lengths[word]
+        unexplained -= np.outer(unexplained @ along, along)
+    return np.array(centres)
+
+
+def _nearest_of(centres: np.ndarray) -> BlockFunction:
+    """The function that gives each case of a block the number of its nearest centre."""
+    half_squares = (centres**2).sum(axis=1) / 2
+    return lambda block: (block @ centres.T - half_squares).round(_DECIMALS).argmax(axis=1)
+
+
+def _step(matrix: CaseMatrix, centres: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mean and size of each centre's cluster, and how many cases were in another before."""
+    nearest, nearest_before = _nearest_of(centres), _nearest_of(before)
+
+    def totals(block):
+        clusters = nearest(block)
+        moved = clusters != nearest_before(block)
+        members = np.eye(len(centres))[clusters]
+        return members.T @ np.column_stack([block, np.ones(len(block)), moved])
+
+    sums = matrix.sum(totals)
+    sizes = sums[:, -2]
+    return sums[:, :-2] / np.maximum(sizes, 1)[:, None], sizes, sums[:, -1].sum()
+
+
+def _assigned(matrix: CaseMatrix, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Each case with the ``cluster`` of its nearest centre and the ``distance`` to its mean."""
+    nearest = _nearest_of(centres)
+
+    def assign(block):
+        clusters = nearest(block).astype(np.int32)
+        distances = np.linalg.norm(block - means[clusters], axis=1)
+        return {"cluster": clusters, "distance": distances.round(_DECIMALS)}
+
+    return matrix.with_columns(assign, _SCHEMA)
+
+
+def _farthest_vectors(
+    matrix: CaseMatrix, centres: np.ndarray, means: np.ndarray, count: int
+) -> np.ndarray:
+    """Up to ``count`` distinct vectors that fit their clusters worst, to start new ones from."""
+    if not count:
+        return means[:0]
+    misfits = _assigned(matrix, centres, means).where(F.col("distance") > 0)
+    distinct = misfits.select("distance", "indices", "counts").distinct()
+    return matrix.take_vectors(distinct.orderBy(F.desc("distance"), "indices", "counts"), count)

@@ -25,7 +25,7 @@ def forecast_caseload(spark: SparkSession, data_dir: str, horizon: int = 3) -> D
     if not 1 <= horizon <= _YEAR:
         raise ValueError("The horizon must be from 1 to 12 months.")
     counts, months = monthly_circuit_counts(
-        scan_table(spark, data_dir, "cases"), scan_table(spark, data_dir, "courts")
+        scan_table(spark, data_dir, "cases"), scan_table(spark, data_dir, "courts"), horizon
     )
     start, month_no = months.stop - horizon, F.col("month_no")
     history = counts.where(month_no.between(start - _YEAR * (_YEARS_COMPARED + 1), start - 1))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import decision_year
+from docketlens.operators.frames import literal_rows
 from docketlens.operators.geography import count_matches, is_match, placed_cases
 from docketlens.sources.tables import open_database
 from docketlens.sources.workspace import materialize
@@ -53,7 +54,7 @@ def match_odds_model(spark: SparkSession, data_dir: str, word: str = "woman") ->
 
     features = [*_MEASURES, *(f"region={region}" for region in regions)]
     ratios = np.exp(_minimize(cells, regions)).tolist() if regions else []
-    return spark.createDataFrame(list(zip(features, ratios)), "feature string, odds_ratio double")
+    return literal_rows(spark, zip(features, ratios), "feature string, odds_ratio double")
 
 
 def _minimize(cells: DataFrame, regions: list[str]) -> np.ndarray:

@@ -1,20 +1,17 @@
 """Word meanings by latent semantic analysis: words are alike if they occur in alike cases."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import split_words
-from docketlens.models.features import common_words, sparse_parts, tfidf_vectors
+from docketlens.models.features import common_words
+from docketlens.models.matrix import CaseMatrix
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import scan_table
-from docketlens.sources.workspace import materialize
 
 _FEWEST_CASES = 3
-_CASES_PER_BLOCK = 256
 
 
 def related_search_words(
@@ -31,17 +28,11 @@ def related_search_words(
     Gives ``term_id, term, word_rank, word, similarity``, where similarity is a cosine. A search
     means the sum of its words, and one with no word among the ``n_words`` commonest gets no rows.
     """
-    cases = scan_texts(spark, data_dir).select("body")
+    cases = scan_texts(spark, data_dir)
     vocabulary = common_words(cases, n_words)
-    vocabulary = vocabulary.within(_FEWEST_CASES, vocabulary.n_cases - 1)
-    meanings = np.random.default_rng(seed).standard_normal((len(vocabulary.words), n_dimensions))
-    if vocabulary.words:
-        indices, values = sparse_parts("features")
-        vectors = tfidf_vectors(cases, vocabulary, binary=True)
-        matrix = materialize(vectors.select(indices.alias("indices"), values.alias("values")))
-        meanings = _word_vectors(matrix, meanings, n_passes)
-
-    nearest = _nearest_words(split_words("term"), vocabulary.words, meanings, top)
+    matrix = CaseMatrix(cases, vocabulary.within(_FEWEST_CASES, vocabulary.n_cases), binary=True)
+    meanings = _word_vectors(matrix, n_dimensions, n_passes, seed)
+    nearest = _nearest_words(split_words("term"), matrix.words, meanings, top)
     return (
         scan_table(spark, data_dir, "search_terms")
         .select("term_id", "term", F.posexplode(nearest).alias("place", "near"))
@@ -49,43 +40,15 @@ def related_search_words(
     )
 
 
-def _word_vectors(matrix: DataFrame, guess: np.ndarray, n_passes: int) -> np.ndarray:
-    """A unit vector per word, from the leading singular vectors of the case-by-word matrix.
-
-    They are found by subspace iteration (Halko et al., "Finding structure with randomness", 2011).
-    """
-    for _ in range(n_passes):
-        guess = _times_cooccurrence(matrix, np.linalg.qr(guess).Q)
-    directions, strengths, _ = np.linalg.svd(guess, full_matrices=False)
-    vectors = directions * np.sqrt(strengths)
+def _word_vectors(matrix: CaseMatrix, n_dimensions: int, n_passes: int, seed: int) -> np.ndarray:
+    """A unit vector for each word of the matrix, in the space of its leading directions."""
+    if not matrix.words:
+        return np.zeros((0, n_dimensions))
+    directions, values = matrix.leading_directions(n_dimensions, n_passes, seed)
+    vectors = directions * values
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
 
-def _times_cooccurrence(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
-    """``A.T @ A @ basis`` for the sparse rows ``A``, each task multiplying its own cases.
-
-    Only matrices of the shape of ``basis``, which the parameters bound, go to or from a task.
-    """
-    n_words, n_dimensions = basis.shape
-    dimensions = [f"d{number}" for number in range(n_dimensions)]
-    basis = basis.astype(np.float32)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        product = np.zeros(basis.shape)
-        for batch in batches:
-            for start in range(0, batch.num_rows, _CASES_PER_BLOCK):
-                indices, values = batch.slice(start, _CASES_PER_BLOCK).columns
-                rows = np.repeat(np.arange(len(indices)), indices.value_lengths().to_numpy())
-                block = np.zeros((len(indices), n_words), np.float32)
-                block[rows, indices.flatten().to_numpy()] = values.flatten().to_numpy()
-                product += block.T @ (block @ basis)
-        yield pa.record_batch([np.arange(n_words), *product.T], ["word", *dimensions])
-
-    schema = ", ".join(["word bigint", *(f"{name} double" for name in dimensions)])
-    summed = matrix.mapInArrow(multiply, schema).groupBy("word").sum(*dimensions).toArrow()
-    return np.column_stack(summed.sort_by("word").drop_columns("word").columns)
-
-
 def _nearest_words(asked: Column, words: list[str], meanings: np.ndarray, top: int) -> Column:
     """The words whose meanings are nearest to that of a list of words, without these themselves."""
     numbers = {word: number for number, word in enumerate(words)}
@@ -100,7 +63,7 @@ def _nearest_words(asked: Column, words: list[str], meanings: np.ndarray, top: i
             similarity = np.round(meanings @ meaning / np.linalg.norm(meaning), 4)
             similarity[own] = 0
             best = np.argsort(-similarity, kind="stable")[:top]
-            return [(words[number], similarity[number]) for number in best if similarity[number] > 0]
+            return [(words[number], similarity[number]) for number in best[similarity[best] > 0]]
 
         entry = pa.struct([("word", pa.string()), ("similarity", pa.float64())])
         return pa.array(map(nearest, searches.to_pylist()), pa.list_(entry))

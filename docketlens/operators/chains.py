@@ -1,6 +1,6 @@
 """Following links where each node has one successor at most, as pages do.
 
-Both operators use pointer jumping: a table of where each node leads in ``stride`` steps is joined
+The operators use pointer jumping: a table of where each node leads in ``stride`` steps is joined
 to itself to multiply the stride, so a chain of a million pages takes twenty iterations at most.
 """
 
@@ -65,6 +65,21 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
         jumps = materialize(farther.select("node", F.col(path[-1]).alias("next")).dropna())
 
 
+def find_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for a forest of ``node, next``, in which a root is its own ``next``."""
+    jumps = links.select("node", "next")
+    while True:
+        farther, path = _hop(jumps, "next", jumps, _hops_per_iteration(jumps))
+        moving = (F.col(path[-1]) != F.col(path[-2])).alias("moving")
+        jumps, progress = materialize_with(
+            farther.select("node", F.col(path[-1]).alias("next"), moving),
+            n_moving=F.count_if("moving"),
+        )
+        jumps = jumps.drop("moving")
+        if not progress["n_moving"]:
+            return jumps.toDF("node", "root")
+
+
 def measure_chains(links: DataFrame) -> DataFrame:
     """Sum up the walk from every node, without listing its visits.
 

@@ -1,16 +1,21 @@
 """Small steps that apply to any DataFrame."""
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column that is expensive to compute, such as a parsed page.
 
-    The optimizer copies the expression of an ordinary column into each filter on it. It does not
-    look into a generated column, so this one is computed once per row.
+    The optimizer copies the expression of an ordinary column into each filter on it, and even into
+    functions that run once per array element. It does not look into a generated column, so this
+    one is computed once per row.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
 
@@ -21,6 +26,13 @@ def patch_rows(rows: DataFrame, condition: Column, column: str, value: object) -
     return rows.withColumn(column, F.when(condition, replacement).otherwise(F.col(column)))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all parts, repeats kept, with columns matched by name."""
     return reduce(DataFrame.unionByName, parts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docketlens.functions.dates import decision_month
 from docketlens.functions.numbers import ratio
 from docketlens.functions.text import token_count, tokenize
+from docketlens.operators.frames import literal_rows, with_column_once
 from docketlens.operators.joins import lookup_join, repeat_along, zero_fill
 from docketlens.operators.sizing import sized
 from docketlens.sources.workspace import materialize, materialize_with
@@ -59,7 +60,7 @@ def term_counts_by_date(
     """
     columns = ["word_pos", "word", date, "n_hits", "n_tokens"]
     if len(words) > _MOST_WORDS_INLINE and not cases.isStreaming:
-        listed = cases.sparkSession.createDataFrame(enumerate(words), "word_pos int, word string")
+        listed = literal_rows(cases.sparkSession, enumerate(words), "word_pos int, word string")
         return word_table_counts(cases, listed, date).select(columns)
 
     tokens = cases.select(date, F.explode_outer(tokenize("body")).alias("token"))
@@ -143,7 +144,7 @@ def neighbours(cases: DataFrame, items: Column, centres: Sequence[str], radius:
         return F.when(item.isin(list(centres)), found)
 
     return (
-        cases.select("case_id", items.alias("items"))
+        with_column_once(cases, "items", items)
         .select("case_id", F.inline(F.array_compact(F.transform("items", surroundings))))
         .select("case_id", "centre", "n_before", F.posexplode("around").alias("place", "neighbour"))
         .withColumn("distance", F.abs(F.col("place") - F.col("n_before")))

@@ -128,10 +128,13 @@ def term_rates_by_state(terms: DataFrame, matches: DataFrame, placed: DataFrame)
     return counts.withColumn("match_rate", ratio("n_matching", "n_cases"))
 
 
-def monthly_circuit_counts(cases: DataFrame, courts: DataFrame) -> tuple[DataFrame, range]:
+def monthly_circuit_counts(
+    cases: DataFrame, courts: DataFrame, min_months: int = 1
+) -> tuple[DataFrame, range]:
     """``court_circuit, month_no, n_cases`` without gaps, and the range of months that it covers.
 
-    The range runs from the first to the last month in which any court has a case.
+    The range runs from the first to the last month in which any court has a case. It starts
+    earlier if it would be shorter than ``min_months``.
     """
     month_no = month_number(decision_month("decision_date")).alias("month_no")
     dated = cases.select("case_id", "court_id", month_no).dropna()
@@ -142,7 +145,7 @@ def monthly_circuit_counts(cases: DataFrame, courts: DataFrame) -> tuple[DataFra
         first=F.coalesce(F.min("month_no"), F.lit(0)),
         last=F.coalesce(F.max("month_no"), F.lit(0)),
     )
-    months = F.explode(F.sequence(F.lit(span["first"]), F.lit(span["last"])))
+    first, last = min(span["first"], span["last"] + 1 - min_months), span["last"]
+    months = F.explode(F.sequence(F.lit(first), F.lit(last)))
     grid = counts.select("court_circuit").distinct().withColumn("month_no", months)
-    filled = zero_fill(grid, counts, ["court_circuit", "month_no"])
-    return filled, range(span["first"], span["last"] + 1)
+    return zero_fill(grid, counts, ["court_circuit", "month_no"]), range(first, last + 1)

@@ -4,15 +4,18 @@ Every iteration ends in a written table, and every join on a node goes through `
 neither a lost executor nor a node with a third of all edges holds a job up.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.operators.chains import find_roots
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join
 from docketlens.sources.workspace import materialize, materialize_with
 
-# A search that is still going after this many steps starts to take shortcuts.
-_STEPS_BEFORE_SHORTCUTS = 10
+# Most searches end sooner than this, and never pay for shortcuts.
+_STEPS_BETWEEN_SHORTCUTS = 12
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -57,19 +60,23 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, component`` for each node with an edge, direction ignored; a member names each one.
+    """Each ``node`` with an edge and the lowest node of its ``component``, direction ignored.
 
-    Every node merges into the first of itself and its neighbours in a random order, and the merged
-    graph is treated likewise until no edge is left. The graph is expected to shrink by a constant
-    factor each time, whatever its diameter (Bögeholz et al., "In-database connected component
-    analysis", ICDE 2020).
+    Every node points to the lowest of itself and its neighbours. The trees that this forms are
+    merged into their roots, and the merged graph is treated likewise until no edge is left. Any two
+    such iterations at least halve the nodes, whatever the diameter of the graph.
     """
     merges = []
     while True:
-        merge = _merge_into_neighbours(edges, seed=len(merges))
-        merges.append(merge)
-        ends = lookup_join(edges, merge.toDF("source", "one"), "source")
-        ends = lookup_join(ends, merge.toDF("target", "other"), "target")
+        pointers = (
+            edges.withColumn("node", F.explode(F.array("source", "target")))
+            .groupBy("node")
+            .agg(F.min(F.least("source", "target")).alias("next"))
+        )
+        roots = find_roots(materialize(pointers))
+        merges.append(roots.toDF("node", "component"))
+        ends = lookup_join(edges, roots.toDF("source", "one"), "source")
+        ends = lookup_join(ends, roots.toDF("target", "other"), "target")
         merged = ends.where(F.col("one") != F.col("other")).select(
             F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")
         )
@@ -88,71 +95,54 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def place(node):
-        return F.xxhash64(F.lit(seed), node)
-
-    first = F.when(place("source") < place("target"), F.col("source")).otherwise(F.col("target"))
-    both_ends = F.explode(F.array("source", "target"))
-    offers = edges.select(both_ends.alias("node"), first.alias("offer"))
-    chosen = F.min_by("offer", place("offer")).alias("component")
-    return materialize(offers.groupBy("node").agg(chosen))
-
-
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``node, goal, hops`` for each node with a path to a ``goal``: the nearest, then the lowest.
 
-    The search spreads backwards from the goals, one edge per step. If that takes long, it also
-    follows shortcuts along one edge per node, doubling their length each step, so that a long
-    chain costs steps in the logarithm of its length. A shortcut is a real path, and the search
-    goes on until nothing improves, so the distances stay exact.
+    The search spreads backwards from the goals, one edge per step. If that takes long, it adds
+    shortcuts among the nodes not yet reached, so that a long chain costs steps in the logarithm of
+    its length. A shortcut is a real path, and the search goes on until nothing improves, so the
+    distances stay exact.
     """
-    one_hop = edges.withColumn("length", F.lit(1).cast("long"))
-    shortcuts = one_hop.groupBy("source").agg(
-        F.max("target").alias("target"), F.max("length").alias("length")
-    )
-    reached = materialize(
-        goals.select(
-            F.col("goal").alias("node"),
-            F.lit(0).cast("long").alias("hops"),
+    paths = one_hop = edges.withColumn("length", F.lit(1).cast("long"))
+    at_goal = {"node": F.col("goal"), "hops": F.lit(0).cast("long"), "step": F.lit(0)}
+    reached = materialize(goals.withColumns(at_goal))
+    for step in count(1):
+        if step % _STEPS_BETWEEN_SHORTCUTS == 0:
+            done = reached.select(F.col("node").alias("source"))
+            unreached = lookup_join(one_hop, done, "source", "left_anti")
+            paths = union_all(one_hop, *_shortcuts(unreached))
+        improved = reached.where(F.col("step") == step - 1).withColumnRenamed("node", "target")
+        offers = lookup_join(paths, improved, "target").select(
+            F.col("source").alias("node"),
+            (F.col("hops") + F.col("length")).alias("hops"),
             "goal",
-            F.lit(0).alias("step"),
+            F.lit(step).alias("step"),
         )
-    )
-    step = 0
-    while True:
-        offers = [reached, _offers(one_hop, reached.where(F.col("step") == step), step + 1)]
-        if step >= _STEPS_BEFORE_SHORTCUTS and shortcuts is not None:
-            shortcuts = _double(shortcuts)
-            if shortcuts is not None:
-                offers.append(_offers(shortcuts, reached, step + 1))
-        step += 1
         best = F.min(F.struct("hops", "goal", "step")).alias("best")
         reached, progress = materialize_with(
-            union_all(*offers).groupBy("node").agg(best).select("node", "best.*"),
+            reached.unionByName(offers).groupBy("node").agg(best).select("node", "best.*"),
             n_improved=F.count_if(F.col("step") == step),
         )
         if not progress["n_improved"]:
             return reached.select("node", "goal", "hops")
 
 
-def _offers(paths: DataFrame, reached: DataFrame, step: int) -> DataFrame:
-    """The way to a goal that each path opens for its source, if its target has been reached."""
-    onward = reached.select(F.col("node").alias("target"), "hops", "goal")
-    return lookup_join(paths, onward, "target").select(
-        F.col("source").alias("node"),
-        (F.col("hops") + F.col("length")).alias("hops"),
-        "goal",
-        F.lit(step).alias("step"),
-    )
-
-
-def _double(paths: DataFrame) -> DataFrame | None:
-    """Each path followed by the one from its target, or None once no useful path is left."""
-    onward = paths.toDF("target", "end", "further")
-    doubled = lookup_join(paths, onward, "target").select(
-        "source", F.col("end").alias("target"), (F.col("length") + F.col("further")).alias("length")
-    )
-    # Paths that run in circles would grow for ever, and the search is exact without any shortcut.
-    doubled, size = materialize_with(doubled.where(F.col("length") < 2**31), n_paths=F.count("*"))
-    return doubled if size["n_paths"] else None
+def _shortcuts(one_hop: DataFrame) -> list[DataFrame]:
+    """The paths of 2, 4, 8, ... edges that always take a node's edge to its lowest target.
+
+    Doubling ends when it leaves no path, or no fewer than before, which then all run in circles.
+    """
+    paths = one_hop.groupBy("source", "length").agg(F.min("target").alias("target"))
+    levels, n_paths = [], None
+    while True:
+        onward = paths.select("source", "target", "length").toDF("target", "end", "further")
+        doubled = lookup_join(paths, onward, "target").select(
+            "source",
+            F.col("end").alias("target"),
+            (F.col("length") + F.col("further")).alias("length"),
+        )
+        paths, size = materialize_with(doubled, n_paths=F.count("*"))
+        if size["n_paths"] in (0, n_paths):
+            return levels
+        levels.append(paths)
+        n_paths = size["n_paths"]

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.operators.sizing import is_small, sized
@@ -31,11 +31,13 @@ def lookup_join(
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
 
-    hot_keys = F.broadcast(_hot_keys(rows, keys))
+    # Equal numbers of different widths hash differently, so both sides hash the same types.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def with_salt(side, salt):
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot_keys, "_key", "left")
+        marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The salt comes from a row's content, so a retried task sends the row to the same place.
@@ -44,11 +46,11 @@ def lookup_join(
     return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
     """The hashes of the keys with too many rows for one task, and how many tasks each needs."""
     per_task = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     return materialize(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
+        rows.groupBy(key_hash.alias("_key"))
         .agg(F.ceil(F.count("*") / per_task).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), "_key")

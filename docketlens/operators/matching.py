@@ -47,7 +47,7 @@ def _anchors_in(text: Column) -> Column:
 
 
 def fitting_names(patterns: DataFrame, pattern: str, names: DataFrame, name: str) -> DataFrame:
-    """Pair each row of ``patterns`` with every row of ``names`` whose whole name fits its pattern."""
+    """Pair each row of ``patterns`` with every row of ``names`` whose whole name fits it."""
     wanted = F.col(pattern)
     key = F.when(has_wildcard(wanted), _anchor(wanted)).otherwise(fold_case(wanted))
     keys = F.array_union(_anchors_in(F.col(name)), F.array(fold_case(name)))

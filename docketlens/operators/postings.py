@@ -1,9 +1,16 @@
 """Which words each case has, and where."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.functions.text import fold_word, split_cased_words, split_words
+from docketlens.functions.text import fold_word, split_cased_words
+
+_POSTING_LISTS_SCHEMA = "word string, postings array<struct<case_id bigint, places array<int>>>"
 
 
 def word_places(cases: DataFrame) -> DataFrame:
@@ -18,30 +25,32 @@ def word_places(cases: DataFrame) -> DataFrame:
     )
 
 
-def postings(cases: DataFrame) -> DataFrame:
-    """``case_id, is_first, word, places`` for each distinct word of each case.
+def posting_lists(cases: DataFrame) -> DataFrame:
+    """Rows of a ``word`` and its ``postings``: the cases that have it, each with its ``places``.
 
-    ``is_first`` marks one row of each case. The words are sorted and grouped within the case's own
-    row, so no shuffle is needed.
+    Each Arrow batch of cases is inverted on its own, so a word has one row per batch. That takes no
+    shuffle, and the list of even the commonest word is no larger than a batch.
     """
-    places = F.sequence(F.lit(0), F.array_size("words") - 1)
-    in_word_order = F.sort_array(F.arrays_zip(F.col("words").alias("word"), places.alias("place")))
-
-    def starts_a_word(index):
-        return ~F.get("words", index).eqNullSafe(F.get("words", index - 1))
 
-    def posting(start, number):
-        end = F.coalesce(F.get("starts", number + 1), F.array_size("words"))
-        return F.struct(
-            (number == 0).alias("is_first"),
-            F.get("words", start).alias("word"),
-            F.slice("places", start + 1, end - start).alias("places"),
-        )
-
-    return (
-        cases.select("case_id", split_words("body").alias("words"))
-        .select("case_id", in_word_order.alias("sorted"))
-        .select("case_id", F.col("sorted.word").alias("words"), F.col("sorted.place").alias("places"))
-        .withColumn("starts", F.filter(places, starts_a_word))
-        .select("case_id", F.inline(F.transform("starts", posting)))
-    )
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def grouped(values, starts_group):
+            offsets = np.append(np.flatnonzero(starts_group), len(values))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+        for batch in batches:
+            words = pc.ascii_lower(batch["words"].flatten()).dictionary_encode()
+            lengths = batch["words"].value_lengths().fill_null(0).to_numpy()
+            by_word = np.argsort(words.indices.to_numpy(), kind="stable")
+            rows = np.repeat(np.arange(batch.num_rows), lengths)[by_word]
+            places = by_word - (np.cumsum(lengths) - lengths)[rows]
+
+            new_word = np.diff(words.indices.to_numpy()[by_word], prepend=-1) != 0
+            new_case = new_word | (np.diff(rows, prepend=-1) != 0)
+            case_ids = batch["case_id"].take(rows[new_case])
+            places_by_case = grouped(pa.array(places, pa.int32()), new_case)
+            postings = pa.StructArray.from_arrays([case_ids, places_by_case], ["case_id", "places"])
+            lists = grouped(postings, new_word[new_case])
+            yield pa.record_batch([words.dictionary, lists], ["word", "postings"])
+
+    cut = cases.select("case_id", split_cased_words("body").alias("words"))
+    return cut.mapInArrow(invert, _POSTING_LISTS_SCHEMA)

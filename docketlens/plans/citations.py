@@ -21,11 +21,9 @@ _MENTION = r"(?<!\p{L})\p{L}++ v\. \p{L}++"
 
 def case_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each case to the stored cases that it mentions, with the number of mentions."""
-    mentions = materialize(
-        scan_texts(spark, data_dir)
-        .where(F.col("body").contains(" v. "))
-        .select("case_id", F.explode(F.regexp_extract_all("body", F.lit(_MENTION), 0)).alias("name"))
-    )
+    mentioning = scan_texts(spark, data_dir).where(F.col("body").contains(" v. "))
+    names = F.regexp_extract_all("body", F.lit(_MENTION), 0)
+    mentions = materialize(mentioning.select("case_id", F.explode(names).alias("name")))
     first_by_name = (
         scan_table(spark, data_dir, "cases")
         .where(F.col("case_abbr").contains(" v. "))
@@ -65,7 +63,7 @@ def _referrers(edges: DataFrame) -> DataFrame:
 def case_influence(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Score every case by PageRank over the mentions, so that results can be ranked by authority."""
+    """Score every case by PageRank over the mentions, to rank search results by authority."""
     edges = _edges(spark, data_dir)
     return (
         page_rank(_nodes(spark, data_dir), edges, iterations, damping)
@@ -98,16 +96,14 @@ FROM scores_20 s
 def reference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cases that are connected by mentions into families, named by their lowest case."""
     members = connected_components(_edges(spark, data_dir))
-    families = members.groupBy("component").agg(
-        F.min("node").alias("family_id"), F.count("*").alias("family_size")
-    )
+    families = members.groupBy("component").agg(F.count("*").alias("family_size"))
     linked = lookup_join(members, families, "component")
     return (
         _nodes(spark, data_dir)
         .join(linked, "node", "left")
         .select(
             F.col("node").alias("case_id"),
-            F.coalesce("family_id", "node").alias("family_id"),
+            F.coalesce("component", "node").alias("family_id"),
             F.coalesce("family_size", F.lit(1)).alias("family_size"),
         )
     )

@@ -8,7 +8,7 @@ from docketlens.functions.text import split_words
 from docketlens.operators.geography import matching_cases
 from docketlens.operators.joins import lookup_join
 from docketlens.operators.ordering import top_per_group
-from docketlens.operators.postings import postings, word_places
+from docketlens.operators.postings import posting_lists, word_places
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table, write_table
@@ -21,13 +21,12 @@ _RANKED_DECIMALS = 6
 
 
 def build_word_index(cases: DataFrame, out_dir: str) -> DataFrame:
-    """Save ``word, case_id, places`` as table ``word_index``, and return it as read back.
+    """Save the ``posting_lists`` of the cases as table ``word_index``, and return it as read back.
 
-    Each file indexes its own share of the cases in word order. That takes no shuffle, and the
-    commonest word is spread over all files.
+    Each file indexes its own share of the cases in word order, so the commonest word is spread over
+    all files and a search reads little of each.
     """
-    entries = postings(cases).select("word", "case_id", "places")
-    return write_table(entries.sortWithinPartitions("word", "case_id"), out_dir, "word_index")
+    return write_table(posting_lists(cases).sortWithinPartitions("word"), out_dir, "word_index")
 
 
 def search_word_index(index: DataFrame, terms: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def search_word_index(index: DataFrame, terms: DataFrame) -> DataFrame:
     few = wanted.select("word").distinct().take(_MOST_WORDS_PUSHED_DOWN + 1)
     if len(few) <= _MOST_WORDS_PUSHED_DOWN:
         index = index.where(F.col("word").isin([row["word"] for row in few]))
-    entries = lookup_join(index, wanted, "word")
+    entries = lookup_join(index, wanted, "word").select(*wanted.columns, F.inline("postings"))
 
     single_words = entries.where(F.col("n_words") == 1)
     starts = F.transform("places", lambda place: place - F.col("offset"))
@@ -169,10 +168,10 @@ def similar_cases(
         .select("case_id")
     )
     counts, corpus = materialize_with(
-        postings(scan_texts(spark, data_dir)).select(
-            "case_id", "is_first", "word", F.array_size("places").alias("n_hits")
-        ),
-        n_cases=F.count_if("is_first"),
+        word_places(scan_texts(spark, data_dir))
+        .groupBy("case_id", "word")
+        .agg(F.count("*").alias("n_hits"), F.bool_or(F.col("place") == 0).alias("opens_case")),
+        n_cases=F.count_if("opens_case"),
     )
     rarity = F.log(F.lit(corpus["n_cases"]) / F.count("*"))
     rarities = materialize(counts.groupBy("word").agg(rarity.alias("rarity")))

@@ -103,7 +103,8 @@ compared AS (
            sum(hits) OVER () - total AS other_total
     FROM counts JOIN months USING (month))
 SELECT token, month, n_cases, hits / total AS frequency, other_hits / other_total AS usual_frequency
-FROM compared WHERE n_cases >= 5 AND other_total > 0 AND hits * other_total >= 5 * other_hits * total
+FROM compared
+WHERE n_cases >= 5 AND other_total > 0 AND hits * other_total >= 5 * other_hits * total
 """
 
 

@@ -6,20 +6,16 @@ from pyspark.sql import functions as F
 from docketlens.functions.text import fold_case
 from docketlens.operators.frames import patch_rows
 from docketlens.operators.joins import zero_fill
-from docketlens.operators.loading import (
-    REJECTED_PAGES_SCHEMA,
-    numbered_cases,
-    outline_pages,
-    rejected_pages,
-)
+from docketlens.operators.loading import numbered_cases, outline_pages
 from docketlens.plans import shared_sql as sql
 from docketlens.schemas import TABLES
+from docketlens.sources import files
 from docketlens.sources.case_pages import project_cases, scan_case_pages
 from docketlens.sources.incremental import AppendTable, UpsertTable
 from docketlens.sources.tables import open_database, scan_table, write_table
 from docketlens.sources.workspace import materialize, new_folder
 
-_STORED_BATCH = "stored"
+_LEDGER_SCHEMA = "page_no bigint, url string, verdict string, n_rows int"
 
 # The later of two deliveries of a case is the one that sorts higher by these columns.
 _RECENCY = ("fetched_at", "is_download", "row_id", "pos")
@@ -35,33 +31,35 @@ def append_case_batches(
 ) -> DataFrame:
     """Append the cached pages' cases to a copy of the stored cases, continuing their ids.
 
-    A batch is a range of pages, named after the last of them. A rerun takes up the pages after the
-    last complete batch, whether a stop left them or they have landed since. Unusable pages go to
-    ``rejected_pages``. Returns the table as read back, with the length of each body.
+    Batch 0 is the copy, and each further batch is a range of pages. A batch counts once its pages
+    are listed, with their verdicts, in ``appended_pages``. A rerun takes up the pages after the
+    last one listed, whether a stop left them or they have landed since, and writes over a batch
+    that was cut short. Returns the table as read back, with the length of each body.
     """
     out_dir = out_dir or new_folder(spark, "database")
-    if out_dir.rstrip("/") == data_dir.rstrip("/"):
+    if files.is_same_place(spark, out_dir, data_dir):
         raise ValueError("The copy of the cases needs a folder other than the one they are in.")
     db = open_database(spark, data_dir)
     table = AppendTable(spark, out_dir, "cases", TABLES["cases"])
-    rejected = AppendTable(spark, out_dir, "rejected_pages", REJECTED_PAGES_SCHEMA)
-    if _STORED_BATCH not in table.batches():
-        table.append(db.cases, _STORED_BATCH)
-
-    pages = scan_table(spark, data_dir, "case_pages")
-    if appended := [int(batch) for batch in table.batches() if batch != _STORED_BATCH]:
-        pages = pages.where(F.col("page_no") > max(appended))
+    ledger = AppendTable(spark, out_dir, "appended_pages", _LEDGER_SCHEMA)
+    if "0" not in table.batches():
+        table.append(db.cases, 0)
+
+    pages, n_done = scan_table(spark, data_dir, "case_pages"), len(ledger.batches())
+    if n_done:
+        pages = pages.where(F.col("page_no") > ledger.read().agg(F.max("page_no")).first()[0])
+    batch_no = F.col("batch").cast("int")
+    last_id = table.read().where(batch_no <= n_done).agg(F.max("case_id")).first()[0] or 0
     outline = outline_pages(pages)
-    last_id = table.read().agg(F.max("case_id")).first()[0] or 0
     cases = numbered_cases(pages, outline, db.courts, after=last_id)
-    for first, last in _page_ranges(outline, n_batches):
+    for batch, (first, last) in enumerate(_page_ranges(outline, n_batches), n_done + 1):
         in_batch = F.col("page_no").between(first, last)
-        rejected.append(rejected_pages(outline.where(in_batch)), first)
-        table.append(cases.where(in_batch).select(db.cases.columns), last)
+        table.append(cases.where(in_batch), batch)
+        ledger.append(outline.where(in_batch), batch)
 
     return table.read().select(
         "case_id",
-        (F.col("batch") != _STORED_BATCH).alias("appended"),
+        (batch_no > 0).alias("appended"),
         "case_abbr",
         "decision_date",
         "court_id",
@@ -112,7 +110,7 @@ def upsert_case_versions(
     downloads = scan_table(spark, data_dir, "fetched_pages").dropDuplicates(["fetch_id"])
     merged = versions.recover()
     for name, deliveries in (
-        (_STORED_BATCH, _deliveries(cached, "page_no", is_download=False)),
+        ("cached", _deliveries(cached, "page_no", is_download=False)),
         (batch, _deliveries(downloads, "fetch_id", is_download=True)),
     ):
         if name in merged:

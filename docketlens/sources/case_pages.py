@@ -37,8 +37,8 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (SOURCE_ID,)) -> DataF
     # Spark stops reading after the first JSON value. A field placed behind the payload is reached
     # only if the payload is neither cut off nor followed by anything.
     sealed = F.concat(F.lit('{"page":'), payload, F.lit(',"sealed":true}'))
-    page_type = f"struct<next string, results array<struct<{', '.join(fields)}>>>"
-    decoded = F.from_json(sealed, f"page {page_type}, sealed boolean, unparsed string", _STRICT_JSON)
+    page = f"struct<next string, results array<struct<{', '.join(fields)}>>>"
+    decoded = F.from_json(sealed, f"page {page}, sealed boolean, unparsed string", _STRICT_JSON)
 
     # A value of the wrong type upsets the parser just as broken syntax does. Only such pages are
     # read a second time, for their syntax alone.

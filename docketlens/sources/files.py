@@ -15,6 +15,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two paths are equal once both are written out in full."""
+    located = (hadoop_path(spark, spelling) for spelling in (path, other))
+    first, second = (file_system.makeQualified(location) for file_system, location in located)
+    return first.equals(second)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

@@ -69,9 +69,9 @@ def _texts(cells: Column) -> Column:
 def extract_html_table(pages: DataFrame, css_class: str) -> DataFrame:
     """The rows below the first in each page's first table of a class.
 
-    Replaces ``html`` with ``row_pos``, from 1, and ``cells``: the text of each ``td`` with its white
-    space untouched. The classes must be exactly those given, in that order. A page without such a
-    table gives no rows. Tables within the table are not told apart from it.
+    Replaces ``html`` with ``row_pos``, from 1, and ``cells``: the text of each ``td`` with its
+    white space untouched. The classes must be exactly those given, in that order. A page without
+    such a table gives no rows. Tables within the table are not told apart from it.
     """
     page_columns = [column for column in pages.columns if column != "html"]
     table = _bare_tags(_table_content(F.col("html"), css_class))

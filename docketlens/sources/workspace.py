@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and read them back from a table that lasts until the application ends."""
+    """Write the rows to a table that lasts until the application ends, and read them back."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)

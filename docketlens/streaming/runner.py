@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.schemas import TABLES
 from docketlens.sources.tables import declared_types, table_path
+from docketlens.sources.workspace import materialize
 
 FILES_PER_BATCH_SETTING = "spark.docketlens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -32,9 +33,15 @@ def catch_up(
     Progress is kept in ``out_dir`` under the stream's name. A batch that was cut short comes again
     with the same number and rows, so ``write_batch`` must do no harm when it is repeated.
     """
+
+    def handle(rows: DataFrame, batch: int) -> None:
+        # Reading the rows of an aggregation is what saves its state. That must happen exactly
+        # once, even for a repeated batch that the writer skips.
+        write_batch(rows if output_mode == "append" else materialize(rows), batch)
+
     (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(write_batch)
+        .foreachBatch(handle)
         .option("checkpointLocation", f"{out_dir.rstrip('/')}/{name}.checkpoint")
         .trigger(availableNow=True)
         .start()

@@ -5,7 +5,9 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from docketlens.catalog import sql_of
 from docketlens.schemas import TABLES
 
 
@@ -50,3 +52,18 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for left, right in zip(rows_of(actual), rows_of(expected)):
         assert all(map(_is_close, left, right)), f"row {left} is not {right}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+
+
+def assert_matches_sql(result: DataFrame, job, folder) -> None:
+    """Require that a job's result is what the job's SQL gives for the tables of a folder."""
+    assert_same_table(result.toArrow(), run_sql(folder, sql_of(job)))
+
+
+def listed(result: DataFrame) -> list[tuple]:
+    """The rows of a result as tuples, in the result's own order."""
+    return [tuple(row) for row in result.collect()]
+
+
+def assert_rows(result: DataFrame, expected) -> None:
+    """Require exactly these rows, repeats included, in any order."""
+    assert sorted(listed(result), key=repr) == sorted(expected, key=repr)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.dates import month_text
 from docketlens.operators.geography import monthly_circuit_counts
+from docketlens.operators.joins import shuffle_join
 from docketlens.sources.tables import scan_table
 
 _YEAR = 12
@@ -35,15 +36,8 @@ def forecast_caseload(spark: SparkSession, data_dir: str, horizon: int = 3) -> D
     last_year = history.where(month_no >= start - _YEAR)
     levels = last_year.groupBy("court_circuit").agg(F.avg("n_cases").alias("level"))
     forecast = F.coalesce("level", F.lit(0.0)) * F.get(scales, month_no - start)
-    return (
-        counts.where(month_no >= start)
-        .join(levels, "court_circuit", "left")
-        .select(
-            "court_circuit",
-            month_text(month_no).alias("month"),
-            "n_cases",
-            forecast.alias("forecast"),
-        )
+    return shuffle_join(counts.where(month_no >= start), levels, "court_circuit", "left").select(
+        "court_circuit", month_text(month_no).alias("month"), "n_cases", forecast.alias("forecast")
     )
 
 

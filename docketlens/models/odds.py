@@ -20,7 +20,7 @@ _BASE_YEAR = 2016
 
 _MOST_REGIONS = 1_000
 _MOST_PASSES = 100
-_SETTLED_STEP = 1e-5
+_SETTLED_STEP = 1e-6
 
 
 class _Fit(NamedTuple):

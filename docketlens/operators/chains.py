@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.operators.frames import union_all
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.sizing import is_small
 from docketlens.sources.workspace import materialize, materialize_with
 
@@ -30,26 +30,25 @@ def _hop(rows: DataFrame, origin: str, jumps: DataFrame, n_hops: int) -> tuple[D
 
 
 def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = None) -> DataFrame:
-    """``start, step, node`` for each visit of the walk from each distinct ``start``, from step 1.
+    """``walk, step, node`` for each visit of each ``walk``, from its first ``node`` at step 1.
 
     ``links`` has ``node`` and its ``next``, and a walk ends at a node without one. With
     ``max_steps``, loops are followed up to that limit; without, a walk ends before a repeat.
     """
-    first_visit = {"step": F.lit(1).cast("long"), "node": F.col("start")}
-    walks = starts.select("start").distinct().withColumns(first_visit)
+    walks = starts.select("walk", F.lit(1).cast("long").alias("step"), "node")
     jumps = links.select("node", "next").dropna()
     stride, ended = 1, []
     while True:
         n_hops = _hops_per_iteration(jumps)
         ahead, path = _hop(walks, "node", jumps, n_hops)
         visits = (
-            ahead.select("start", "step", F.posexplode(F.array(*path)).alias("hop", "node"))
+            ahead.select("walk", "step", F.posexplode(F.array(*path)).alias("hop", "node"))
             .where(F.isnotnull("node"))
             .withColumn("step", F.col("step") + F.col("hop").cast("long") * stride)
             .drop("hop")
         )
         if max_steps is None:
-            visits = visits.groupBy("start", "node").agg(F.min("step").alias("step"))
+            visits = visits.groupBy("walk", "node").agg(F.min("step").alias("step"))
         else:
             visits = visits.where(F.col("step") <= max_steps)
         stride *= n_hops + 1
@@ -57,10 +56,10 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
         reached_stride = F.col("step") == stride
         visits, progress = materialize_with(visits, n_going=F.count_if(reached_stride))
         if not progress["n_going"] or (max_steps is not None and stride >= max_steps):
-            return union_all(*ended, visits).select("start", "step", "node")
-        going = visits.where(reached_stride).select("start")
-        ended.append(lookup_join(visits, going, "start", "left_anti"))
-        walks = lookup_join(visits, going, "start", "left_semi")
+            return union_all(*ended, visits).select("walk", "step", "node")
+        going = visits.where(reached_stride).select("walk")
+        ended.append(lookup_join(visits, going, "walk", "left_anti"))
+        walks = lookup_join(visits, going, "walk", "left_semi")
         farther, path = _hop(jumps, "next", jumps, n_hops)
         jumps = materialize(farther.select("node", F.col(path[-1]).alias("next")).dropna())
 
@@ -97,16 +96,16 @@ def measure_chains(links: DataFrame) -> DataFrame:
     # lowest node in the span of such a node names its loop.
     looping = spans.where(F.isnotnull("next"))
     pointed_to = looping.select(F.col("next").alias("node")).distinct()
-    on_loops = looping.join(pointed_to, "node").select("node", "lowest").join(links, "node")
-    on_loops = materialize(on_loops)
+    named = shuffle_join(looping.select("node", "lowest"), pointed_to, "node")
+    on_loops = materialize(shuffle_join(named, links, "node"))
     loops = on_loops.groupBy("lowest").agg(
         F.count("*").alias("loop_nodes"), F.sum("weight").alias("loop_weight")
     )
     entries = lookup_join(on_loops.select("node", "lowest"), loops, "lowest")
 
     # A node on a loop now ends its chain and stands for the whole loop.
-    cut = links.join(looping, "node", "left_semi").join(entries, "node", "left")
-    cut = cut.select(
+    approaches = shuffle_join(links, looping, "node", "left_semi")
+    cut = shuffle_join(approaches, entries, "node", "left").select(
         "node",
         F.when(F.isnull("loop_nodes"), F.col("next")).alias("next"),
         F.coalesce("loop_nodes", F.lit(1)).alias("n_nodes"),

@@ -10,7 +10,7 @@ from docketlens.functions.numbers import ratio
 from docketlens.functions.text import token_count, tokenize
 from docketlens.operators.frames import literal_rows, with_column_once
 from docketlens.operators.joins import lookup_join, repeat_along, zero_fill
-from docketlens.operators.sizing import sized
+from docketlens.operators.sizing import broadcast_if_small, sized
 from docketlens.sources.workspace import materialize, materialize_with
 
 # Up to this many words get a counter each. A longer list is looked up in a table instead.
@@ -88,7 +88,7 @@ def word_table_counts(cases: DataFrame, words: DataFrame, by: str) -> DataFrame:
     """Each row of a table of words, per group of cases, with its ``n_hits`` and ``n_tokens``."""
     counts = count_listed_tokens(cases, words, by)
     totals = counts.groupBy(by).agg(F.sum("n_hits").alias("n_tokens"))
-    return zero_fill(repeat_along(words, totals), counts, ["word", by])
+    return zero_fill(repeat_along(words, totals), broadcast_if_small(counts), ["word", by])
 
 
 def token_hits(cases: DataFrame, *by: str) -> DataFrame:

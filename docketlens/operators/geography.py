@@ -19,15 +19,15 @@ from docketlens.sources.workspace import materialize_with
 
 
 def join_courts_states(courts: DataFrame, states: DataFrame, how: str = "inner") -> DataFrame:
-    """The courts with the columns of their states."""
-    return courts.join(states, "state_id", how)
+    """Rows that have a court's columns, with the columns of that court's state."""
+    return lookup_join(courts, states, "state_id", how)
 
 
 def join_cases_geo(
     cases: DataFrame, courts: DataFrame, states: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """The placed cases with the columns of their court and state; ``left`` keeps all cases."""
-    return lookup_join(cases, join_courts_states(courts, states, how), "court_id", how)
+    return join_courts_states(lookup_join(cases, courts, "court_id", how), states, how)
 
 
 def placed_cases(db: Database, *columns: Column | str) -> DataFrame:
@@ -48,17 +48,21 @@ def count_matches(cases: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def count_cases(placed: DataFrame) -> DataFrame:
-    """One row with ``n_cases``."""
-    return placed.agg(F.count("*").alias("n_cases"))
+def count_cases(db: Database) -> DataFrame:
+    """One row with the ``n_cases`` that are placed."""
+    return placed_cases(db).agg(F.count("*").alias("n_cases"))
 
 
-def count_by_state(placed: DataFrame) -> DataFrame:
+def count_by_court(cases: DataFrame) -> DataFrame:
+    """``n_cases`` for each ``court_id`` that occurs."""
+    return filter_resolved(cases).groupBy("court_id").agg(F.count("*").alias("n_cases"))
+
+
+def count_by_state(db: Database) -> DataFrame:
     """``state_name`` and ``n_cases`` for each ``state_abbr`` that has cases."""
-    # The least of several strings takes a sorting aggregate, so the cases are counted before that.
-    named = placed.groupBy("state_abbr", "state_name").count()
-    return named.groupBy("state_abbr").agg(
-        F.min("state_name").alias("state_name"), F.sum("count").alias("n_cases")
+    courts = join_cases_geo(count_by_court(db.cases), db.courts, db.states)
+    return courts.groupBy("state_abbr").agg(
+        F.min("state_name").alias("state_name"), F.sum("n_cases").alias("n_cases")
     )
 
 
@@ -93,7 +97,7 @@ def sort_by_state(placed: DataFrame) -> DataFrame:
 
 def cases_by_state(db: Database) -> DataFrame:
     """``state_abbr, state_name, n_cases, share``, without reading any text."""
-    return share_of_total(count_by_state(placed_cases(db)))
+    return share_of_total(count_by_state(db))
 
 
 def match_rate_by_state(db: Database, word: str) -> DataFrame:

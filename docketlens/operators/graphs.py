@@ -1,6 +1,6 @@
 """Algorithms on a directed graph, given as a materialized table of distinct ``source, target``.
 
-Every iteration ends in a written table, and every join on a node goes through ``lookup_join``, so
+Every iteration ends in a written table, and every join of edges goes through ``lookup_join``, so
 neither a lost executor nor a node with a third of all edges holds a job up.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docketlens.operators.chains import find_roots
 from docketlens.operators.frames import union_all
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.sources.workspace import materialize, materialize_with
 
 # Most searches end sooner than this, and never pay for shortcuts.
@@ -56,7 +56,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     ]
     received = union_all(*weighted).groupBy("node").agg(F.sum("amount").alias("amount"))
     score = bases[0] + F.coalesce("amount", F.lit(0.0))
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    return shuffle_join(nodes, received, "node", "left").withColumn("score", score).drop("amount")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that broadcast only what was measured, and stay balanced when one key is hot.
+
+Left to itself, Spark broadcasts any side that it estimates to be small, and its estimates know
+nothing of exploded rows or of how well a file was compressed. So each join here names its method.
+"""
 
 import math
 from collections.abc import Sequence
@@ -6,16 +10,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.operators.sizing import is_small, sized
+from docketlens.operators.sizing import is_small, row_bytes, sized
 from docketlens.sources.workspace import materialize
 
-HOT_KEY_SETTING = "spark.docketlens.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 200_000
+HOT_KEY_SETTING = "spark.docketlens.hotKeyBytes"
+DEFAULT_HOT_KEY_BYTES = 8 << 20
 
 # Bounds the broadcast list of hot keys, at two numbers each. A key beyond the list holds under
 # 1/10,000 of the rows, and is joined like any other.
 _MOST_HOT_KEYS = 10_000
+
 _AXIS_CHUNK_ROWS = 1_000
+# Every task has its own copy of an axis, whereas a broadcast table is shared within an executor.
+_AXIS_COPIES = 16
+
+
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that may both be large, and in which no key has many rows."""
+    return left.hint("merge").join(right, on, how)
 
 
 def lookup_join(
@@ -24,7 +38,7 @@ def lookup_join(
     """Join rows whose keys may be skewed to a table that has few rows per key.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that passes ``is_small``
-    is broadcast. Otherwise the keys of ``rows`` are counted first; the rows of each hot key are
+    is broadcast. Otherwise the keys of ``rows`` are weighed first; the rows of each hot key are
     split among several tasks, and the table's rows for that key are copied to all of them.
     """
     keys = [on] if isinstance(on, str) else list(on)
@@ -43,15 +57,15 @@ def lookup_join(
     # The salt comes from a row's content, so a retried task sends the row to the same place.
     split = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return split.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return shuffle_join(split, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The hashes of the keys with too many rows for one task, and how many tasks each needs."""
-    per_task = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    """The hashes of the keys whose rows are too much for one task, with their number of shares."""
+    per_share = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_BYTES)))
     return materialize(
         rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.count("*") / per_task).alias("_n_salts"))
+        .agg(F.ceil(F.sum(row_bytes(rows)) / per_share).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), "_key")
         .limit(_MOST_HOT_KEYS)
@@ -66,7 +80,7 @@ def repeat_along(rows: DataFrame, axis: DataFrame) -> DataFrame:
     """
     # Spark sizes tasks by their input, which says little about rows that are yet to be multiplied.
     rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    axis, small = sized(axis)
+    axis, small = sized(axis, _AXIS_COPIES)
     points = F.collect_list(F.struct(*axis.columns)).alias("_points")
     if small:
         with_points = rows.withColumn("_points", axis.agg(points).scalar())
@@ -79,10 +93,10 @@ def repeat_along(rows: DataFrame, axis: DataFrame) -> DataFrame:
 
 
 def left_join_with_nulls(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left join in which a null key equals a null key, as it does when grouping."""
+    """A left join in which null keys are equal. It shuffles unless ``right`` is marked small."""
     right_keys = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
-    joined = left.join(right.withColumnsRenamed(right_keys), same_keys, "left")
+    joined = left.hint("merge").join(right.withColumnsRenamed(right_keys), same_keys, "left")
     return joined.drop(*right_keys.values())
 
 

@@ -14,6 +14,7 @@ from docketlens.operators.frames import patch_rows
 from docketlens.operators.joins import lookup_join
 from docketlens.operators.matching import lowest_fitting_ids
 from docketlens.operators.ordering import assign_ids, number_rows
+from docketlens.operators.parallel import side_by_side
 from docketlens.sources.case_pages import (
     COURT,
     is_usable,
@@ -38,14 +39,12 @@ def resolve_court_state(courts: DataFrame, states: DataFrame) -> DataFrame:
     return lookup_join(courts, found, "state_name", "left")
 
 
-def resolve_case_court(
-    cases: DataFrame, courts: DataFrame, abbreviations: DataFrame | None = None
-) -> DataFrame:
+def resolve_case_court(cases: DataFrame, outline: DataFrame, courts: DataFrame) -> DataFrame:
     """Add the ``court_id`` that each case's ``court_abbr`` resolves to.
 
-    ``abbreviations`` may list the values that occur, which saves a pass over the cases.
+    The abbreviations that occur are taken from the outline of the cases' pages.
     """
-    occurring = cases if abbreviations is None else abbreviations
+    occurring = outline.select(F.explode("court_abbrs").alias("court_abbr"))
     found = lowest_fitting_ids(occurring, "court_abbr", courts, "citation", "court_id")
     return lookup_join(cases, found, "court_abbr", "left")
 
@@ -89,19 +88,15 @@ def rejected_pages(outline: DataFrame) -> DataFrame:
     return outline.where(~is_usable()).select("page_no", "url", reason, "payload")
 
 
-def linked_cases(pages: DataFrame, outline: DataFrame, courts: DataFrame) -> DataFrame:
-    """The cases of the outlined pages by ``page_no`` and ``pos``, each with its ``court_id``."""
-    cases = project_cases(scan_case_pages(pages.select("page_no", "payload")))
-    abbreviations = outline.select(F.explode("court_abbrs").alias("court_abbr"))
-    return resolve_case_court(cases, courts, abbreviations)
+def raw_cases(pages: DataFrame) -> DataFrame:
+    """The flattened cases of the usable pages, by ``page_no`` and ``pos``."""
+    return project_cases(scan_case_pages(pages.select("page_no", "payload")))
 
 
-def numbered_cases(
-    pages: DataFrame, outline: DataFrame, courts: DataFrame, after: int = 0
-) -> DataFrame:
-    """``linked_cases`` with a ``case_id`` that continues from ``after`` in page order."""
-    cases = linked_cases(pages, outline, courts)
-    return assign_ids(cases, outline.where(is_usable()), "page_no", "pos", "case_id", after)
+def numbered_cases(pages: DataFrame, outline: DataFrame, after: int = 0) -> DataFrame:
+    """The outlined pages' cases with a ``case_id`` that continues from ``after`` in page order."""
+    sizes = outline.where(is_usable())
+    return assign_ids(raw_cases(pages), sizes, "page_no", "pos", "case_id", after)
 
 
 def build_states(state_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -114,6 +109,10 @@ def build_states(state_lines: DataFrame, out_dir: str) -> DataFrame:
     return write_table(states, out_dir, "states")
 
 
+def _listed_courts(court_pages: DataFrame, list_url: str) -> DataFrame:
+    return materialize(scan_court_lists(court_pages.where(F.col("url") == list_url)))
+
+
 def build_courts(
     court_pages: DataFrame,
     states: DataFrame,
@@ -122,15 +121,21 @@ def build_courts(
     capital_state_id: int = CAPITAL_STATE_ID,
 ) -> DataFrame:
     """Replace table ``courts`` with the list saved from ``list_url``; return it as read back."""
-    records = materialize(scan_court_lists(court_pages.where(F.col("url") == list_url)))
+    records = _listed_courts(court_pages, list_url)
     return write_table(linked_courts(records, states, capital_state_id), out_dir, "courts")
 
 
-def build_cases(case_pages: DataFrame, courts: DataFrame, out_dir: str) -> DataFrame:
-    """Replace tables ``cases`` and ``rejected_pages``; return the cases as read back."""
+def _prepare_cases(case_pages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The part of loading cases that needs no courts. Gives the numbered cases and the outline."""
     outline = outline_pages(case_pages)
     write_table(rejected_pages(outline), out_dir, "rejected_pages")
-    return write_table(numbered_cases(case_pages, outline, courts), out_dir, "cases")
+    return numbered_cases(case_pages, outline), outline
+
+
+def build_cases(case_pages: DataFrame, courts: DataFrame, out_dir: str) -> DataFrame:
+    """Replace tables ``cases`` and ``rejected_pages``; return the cases as read back."""
+    cases, outline = _prepare_cases(case_pages, out_dir)
+    return write_table(resolve_case_court(cases, outline, courts), out_dir, "cases")
 
 
 def build_tables(
@@ -146,6 +151,12 @@ def build_tables(
     Every table is replaced whole and depends on the inputs alone, so a stopped build is repaired
     by running it again.
     """
-    states = build_states(state_lines, out_dir)
-    courts = build_courts(court_pages, states, out_dir, list_url, capital_state_id)
-    return Database(states, courts, build_cases(case_pages, courts, out_dir))
+    states, records, (cases, outline) = side_by_side(
+        case_pages.sparkSession,
+        lambda: build_states(state_lines, out_dir),
+        lambda: _listed_courts(court_pages, list_url),
+        lambda: _prepare_cases(case_pages, out_dir),
+    )
+    courts = write_table(linked_courts(records, states, capital_state_id), out_dir, "courts")
+    cases = write_table(resolve_case_court(cases, outline, courts), out_dir, "cases")
+    return Database(states, courts, cases)

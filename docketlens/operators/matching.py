@@ -22,7 +22,7 @@ from docketlens.functions.patterns import (
     search_regex,
 )
 from docketlens.functions.text import fold_case
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.sizing import sized
 from docketlens.sources.workspace import materialize
 
@@ -114,7 +114,7 @@ def _match_by_anchors(cases: DataFrame, terms: DataFrame, keep: Sequence[str]) -
     offered = cases.select("case_id", F.explode(_anchors_in(F.col("body"))).alias("_piece"))
     anchored = terms.withColumn("_piece", _anchor(F.col("term")))
     candidates = lookup_join(offered, anchored, "_piece").select("case_id", "term")
-    tested = cases.join(candidates.hint("merge"), "case_id")
+    tested = shuffle_join(cases, candidates, "case_id")
     return tested.where(contains_pattern("body", F.col("term"))).select(*keep, "term")
 
 

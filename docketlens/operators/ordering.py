@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.operators.joins import shuffle_join
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize
 
@@ -38,7 +39,7 @@ def running_total(
     part = [*within, _RANGE]
     before = F.sum("_total").over(_so_far(within, [_RANGE])) - F.col("_total")
     totals = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
-    shifted = ranged.join(totals.select(*part, before.alias("_before")), part)
+    shifted = shuffle_join(ranged, totals.select(*part, before.alias("_before")), part)
     total = F.col("_before") + F.sum(weight).over(_so_far(part, order_by))
     return shifted.select(*rows.columns, total.alias(name))
 
@@ -69,36 +70,53 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``top`` rows of each group, with their rank from 1.
 
-    Spark applies a limit on a rank before the shuffle too, so a group's task receives at most
-    ``top`` rows from each other task, however large the group.
+    Spark applies a limit of under 1,000 on a rank before the shuffle too, so a group's task
+    receives at most ``top`` rows from each other task, however large the group.
     """
     rank = F.row_number().over(Window.partitionBy(group).orderBy(*order_by))
     return rows.withColumn(name, rank).where(F.col(name) <= top)
 
 
-def number_runs(
-    rows: DataFrame, value: str, order_by: Sequence[str], name: str, within: Sequence[str]
-) -> DataFrame:
-    """Add a number that starts at 1 per group and rises whenever the non-null value changes.
+def find_runs(rows: DataFrame, group: str, value: str, order_by: Sequence[str]) -> DataFrame:
+    """One row per unbroken run of the same non-null value in each group.
+
+    Gives the group, the ``run`` from 1, its value, ``start``, ``end`` and ``n_rows``. The start is
+    the run's least value of the first ordering column, and the end is the start of the next run.
 
     Runs are found in each range on its own. A range whose first value is the last value of the
     range before it continues that range's last run.
     """
-    part = [*within, _RANGE]
+    part = [group, _RANGE]
     previous = F.lag(value).over(Window.partitionBy(*part).orderBy(*order_by))
-    local = (
-        _cut_into_ranges(rows, [*within, *order_by])
-        .withColumn("_starts", (~F.col(value).eqNullSafe(previous)).cast("int"))
-        .withColumn("_run", F.sum("_starts").over(_so_far(part, order_by)))
+    pieces = materialize(
+        _cut_into_ranges(rows, [group, *order_by])
+        .withColumn("_changes", (~F.col(value).eqNullSafe(previous)).cast("int"))
+        .withColumn("_piece", F.sum("_changes").over(_so_far(part, order_by)))
+        .groupBy(*part, "_piece", value)
+        .agg(F.min(order_by[0]).alias("start"), F.count("*").alias("n_rows"))
     )
-    ranges = local.groupBy(*part).agg(
-        F.max("_run").alias("_n_runs"),
-        F.min_by(value, "_run").alias("_first"),
-        F.max_by(value, "_run").alias("_last"),
+    ranges = pieces.groupBy(*part).agg(
+        F.max("_piece").alias("_n_pieces"),
+        F.min_by(value, "_piece").alias("_first"),
+        F.max_by(value, "_piece").alias("_last"),
     )
-    carried = F.lag("_last").over(Window.partitionBy(*within).orderBy(_RANGE))
-    n_new = F.col("_n_runs") - F.col("_first").eqNullSafe(carried).cast("int")
-    before = F.sum("_n_new").over(_so_far(within, [_RANGE])) - F.col("_n_runs")
+    carried = F.lag("_last").over(Window.partitionBy(group).orderBy(_RANGE))
+    n_new = F.col("_n_pieces") - F.col("_first").eqNullSafe(carried).cast("int")
+    before = F.sum("_n_new").over(_so_far([group], [_RANGE])) - F.col("_n_pieces")
     shifts = ranges.withColumn("_n_new", n_new).select(*part, before.alias("_before"))
-    number = F.col("_before") + F.col("_run")
-    return local.join(shifts, part).select(*rows.columns, number.alias(name))
+
+    # Each piece also speaks to the run before its own, which ends where the later one starts.
+    own_run = F.col("_before") + F.col("_piece")
+    is_own = F.col("run") == own_run
+    return (
+        shuffle_join(pieces, shifts, part)
+        .withColumn("run", F.explode(F.array(own_run, own_run - 1)))
+        .where(F.col("run") > 0)
+        .groupBy(group, "run")
+        .agg(
+            F.min(F.when(is_own, F.col(value))).alias(value),
+            F.min(F.when(is_own, F.col("start"))).alias("start"),
+            F.min(F.when(~is_own, F.col("start"))).alias("end"),
+            F.sum(F.when(is_own, F.col("n_rows"))).alias("n_rows"),
+        )
+    )

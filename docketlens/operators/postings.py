@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_word, split_cased_words
 
-_POSTING_LISTS_SCHEMA = "word string, postings array<struct<case_id bigint, places array<int>>>"
+_POSTING_LISTS_SCHEMA = (
+    "word string, postings array<struct<case_id bigint, n_hits int, places array<int>>>"
+)
 
 
 def word_places(cases: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def word_places(cases: DataFrame) -> DataFrame:
 
 
 def posting_lists(cases: DataFrame) -> DataFrame:
-    """Rows of a ``word`` and its ``postings``: the cases that have it, each with its ``places``.
+    """Rows of a ``word`` and its ``postings``: ``case_id, n_hits, places`` for each case with it.
 
     Each Arrow batch of cases is inverted on its own, so a word has one row per batch. That takes no
     shuffle, and the list of even the commonest word is no larger than a batch.
@@ -48,7 +50,10 @@ def posting_lists(cases: DataFrame) -> DataFrame:
             new_case = new_word | (np.diff(rows, prepend=-1) != 0)
             case_ids = batch["case_id"].take(rows[new_case])
             places_by_case = grouped(pa.array(places, pa.int32()), new_case)
-            postings = pa.StructArray.from_arrays([case_ids, places_by_case], ["case_id", "places"])
+            postings = pa.StructArray.from_arrays(
+                [case_ids, places_by_case.value_lengths(), places_by_case],
+                ["case_id", "n_hits", "places"],
+            )
             lists = grouped(postings, new_word[new_case])
             yield pa.record_batch([words.dictionary, lists], ["word", "postings"])
 

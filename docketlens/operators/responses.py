@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.operators.chains import walk_chains
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.sources import files
 from docketlens.sources.case_pages import usable_pages
 from docketlens.sources.tables import table_path
@@ -14,6 +14,16 @@ CACHE_TABLE = "responses"
 CACHE_SCHEMA = "url string, origin string, fetch_id bigint, fetched_at timestamp, payload string"
 
 
+def one_page_per_url(pages: DataFrame) -> DataFrame:
+    """The pages without any that landed under a url that an earlier page already had."""
+    urls = pages.groupBy("url").agg(F.min("page_no").alias("first_no"), F.count("*").alias("n"))
+    repeated = urls.where(F.col("n") > 1).drop("n")
+    if repeated.isEmpty():
+        return pages
+    marked = lookup_join(pages, materialize(repeated), "url", "left")
+    return marked.where(F.col("page_no") == F.coalesce("first_no", "page_no")).drop("first_no")
+
+
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The cache in a folder as it is now. ``origin`` is ``stored`` or ``fetched``."""
     return spark.read.schema(CACHE_SCHEMA).parquet(table_path(folder, CACHE_TABLE))
@@ -47,14 +57,14 @@ def absent_downloads(downloads: DataFrame, cache: DataFrame) -> DataFrame:
     """The first usable download of each url that the cache lacks, in the cache's columns."""
     usable = usable_pages(downloads.select("url", "fetch_id", "fetched_at", "payload"))
     first = F.min(F.struct("fetch_id", "fetched_at", "payload")).alias("first")
-    absent = usable.groupBy("url").agg(first).join(cache.select("url"), "url", "left_anti")
+    absent = shuffle_join(usable.groupBy("url").agg(first), cache.select("url"), "url", "left_anti")
     return absent.select("url", F.lit("fetched").alias("origin"), "first.*")
 
 
 def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
     """Each distinct ``url`` with ``is_hit`` and the columns of its response, null for a miss."""
     hits = responses.withColumn("is_hit", F.lit(True))
-    return urls.select("url").distinct().join(hits, "url", "left").fillna(False, "is_hit")
+    return shuffle_join(urls.select("url").distinct(), hits, "url", "left").fillna(False, "is_hit")
 
 
 def limit_page_chain(harvests: DataFrame, responses: DataFrame, max_pages: int) -> DataFrame:
@@ -64,9 +74,8 @@ def limit_page_chain(harvests: DataFrame, responses: DataFrame, max_pages: int)
     """
     pages = usable_pages(responses.select("url", "payload"))
     links = materialize(pages.select(F.col("url").alias("node"), F.col("next_url").alias("next")))
-    starts = harvests.select("harvest_id", F.col("start_url").alias("start"))
+    starts = harvests.select("harvest_id", "start_url").toDF("walk", "node")
     visits = walk_chains(starts, links, max_pages)
-    answered = lookup_join(visits, links.select("node"), "node", "left_semi")
-    return lookup_join(starts, answered, "start").select(
-        "harvest_id", F.col("step").cast("int"), F.col("node").alias("url")
+    return lookup_join(visits, links.select("node"), "node", "left_semi").select(
+        F.col("walk").alias("harvest_id"), F.col("step").cast("int"), F.col("node").alias("url")
     )

@@ -1,45 +1,45 @@
 """Choices that depend on how large a table is."""
 
 import math
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
-from docketlens.sources.files import file_size
+from docketlens.sources import files
 from docketlens.sources.workspace import materialize
 
 SMALL_TABLE_SETTING = "spark.docketlens.smallTableBytes"
 DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
+# A table of more files than this is large, without asking the file system about each of them.
+_MOST_FILES_EXAMINED = 256
 # Files this many times below the limit are not worth a job to measure their rows.
 _UNMEASURED_MARGIN = 128
 _FIELD_BYTES = 8
-_SPREAD_FROM_BYTES = 128 << 10
-_SPREAD_UP_TO_BYTES_PER_CORE = 16 << 20
 
+_SMALLEST_SPLIT_BYTES = 4 << 20
+_FEWEST_BYTES_PER_TASK = 32 << 10
 
-def _stored_bytes(rows: DataFrame, enough: int) -> int:
-    """The size of the files that the rows come from, counted only until it exceeds ``enough``."""
-    total = 0
-    for uri in rows.inputFiles():
-        total += file_size(rows.sparkSession, unquote(uri))
-        if total > enough:
-            break
-    return total
 
-
-def _value_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, (StringType, BinaryType)):
-        content = F.octet_length(field.name)
-    elif isinstance(field.dataType, AtomicType):
-        content = F.lit(0)
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, (StringType, BinaryType)):
+        content = F.octet_length(value)
+    elif isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        content = F.array_size(value).cast("long") * _FIELD_BYTES
+    elif isinstance(data_type, (ArrayType, StructType)):
+        content = F.octet_length(F.to_json(value))
     else:
-        content = F.octet_length(F.to_json(field.name))
+        content = F.lit(0)
     return F.coalesce(content, F.lit(0)).cast("long") + _FIELD_BYTES
 
 
+def row_bytes(rows: DataFrame) -> Column:
+    """About how many bytes each of the rows takes in memory."""
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(_FIELD_BYTES))
+
+
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether every executor may hold the rows whole, in a form ``growth`` times their size.
 
@@ -48,15 +48,14 @@ def is_small(rows: DataFrame, growth: int = 1) -> bool:
     materialized, and rows that a join multiplies or draws from outside files must be materialized
     before they are asked about.
     """
-    setting = rows.sparkSession.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))
-    limit = int(setting) // growth
-    stored = _stored_bytes(rows, limit)
-    if stored > limit:
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))) // growth
+    sizes = files.input_file_sizes(rows, _MOST_FILES_EXAMINED)
+    if sizes is None or sum(sizes.values()) > limit:
         return False
-    if 0 < stored * _UNMEASURED_MARGIN <= limit:
+    if sizes and sum(sizes.values()) * _UNMEASURED_MARGIN <= limit:
         return True
-    row_bytes = sum(map(_value_bytes, rows.schema.fields), F.lit(_FIELD_BYTES))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
 
 
 def sized(summary: DataFrame, growth: int = 1) -> tuple[DataFrame, bool]:
@@ -73,16 +72,19 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Share a table of a few modest files among all cores, ahead of heavy work on each row.
+    """Share a table that is read in few pieces among all cores, ahead of heavy work on each row.
 
-    Parquet cannot be read in pieces smaller than a row group, so such a table would keep one or
-    two cores busy. A large table has pieces enough, and is returned as it is.
+    Parquet cannot be read in pieces smaller than a row group, so a table of a few would leave most
+    cores idle. A table with pieces enough, as any large one has, is returned as it is.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) >= cores:
-        return rows
-    most = cores * _SPREAD_UP_TO_BYTES_PER_CORE
-    stored = _stored_bytes(rows, most)
-    if not _SPREAD_FROM_BYTES < stored <= most:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    sizes = files.input_file_sizes(rows, min(cores // 2, _MOST_FILES_EXAMINED))
+    if not sizes or not all(path.endswith(".parquet") for path in sizes):
         return rows
-    return rows.repartition(min(cores, 4 * math.ceil(stored / _SPREAD_FROM_BYTES)), key)
+    n_pieces = sum(
+        min(files.row_group_count(spark, path), math.ceil(size / _SMALLEST_SPLIT_BYTES))
+        for path, size in sizes.items()
+    )
+    n_tasks = min(cores, sum(sizes.values()) // _FEWEST_BYTES_PER_TASK)
+    return rows.repartition(n_tasks, key) if n_tasks >= 2 * max(n_pieces, 1) else rows

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -9,11 +10,9 @@ from pyspark.sql import functions as F
 
 from docketlens.operators.joins import zero_fill
 
-# With this shape, an estimate is too high by 1/10,000 of all tokens in under 1 in 2,000 cases.
+# With this shape, an estimate is too high by 1/10,000 of all tokens for under 0.4% of all words.
 SKETCH_DEPTH = 3
-SKETCH_WIDTH = 1 << 17
-
-_ITEMS_BETWEEN_PRUNINGS = 500_000
+SKETCH_WIDTH = 1 << 16
 
 
 def _counters(token: Column | str) -> Column:
@@ -46,35 +45,40 @@ def estimate_hits(questions: DataFrame, sketches: DataFrame, by: str) -> DataFra
     return counters.groupBy(*questions.columns).agg(F.min("n").alias("n_hits"))
 
 
-def frequent_items(items: DataFrame, capacity: int) -> DataFrame:
-    """Count the frequent values of the non-null string column ``item``, as rows ``item, n``.
+def frequent_pairs(texts: DataFrame, capacity: int) -> DataFrame:
+    """Count the frequent pairs of adjacent ``tokens``, as rows ``pair, n``.
 
-    Each task keeps a Misra-Gries summary of ``capacity`` items, so rare items are never shuffled.
+    Each task keeps a Misra-Gries summary of ``capacity`` pairs, so rare pairs are never shuffled.
     Such summaries can be added up (Agarwal et al., "Mergeable summaries", PODS 2012): no count is
-    too high, or too low by more than the number of rows over ``capacity``. The row with a null item
-    holds the exact number of rows.
+    too high, or too low by more than the number of all pairs over ``capacity``. The row with a null
+    pair holds that number exactly.
     """
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("item", pa.string()), ("n", pa.int64())])
-
-        def pruned(tallies):
-            merged = pa.concat_tables(tallies).group_by("item", use_threads=False)
-            merged = merged.aggregate([("n", "sum")])
-            names, counts = merged["item"], merged["n_sum"]
-            if len(counts) > capacity:
-                highest = counts.take(pc.top_k_unstable(counts, capacity + 1))
-                counts = pc.subtract(counts, pc.min(highest))
-            return pa.table([names, counts], schema=schema).filter(pc.greater(counts, 0))
-
-        tallies, n_rows = [schema.empty_table()], 0
+        def pruned(counts):
+            floor = np.sort(counts)[-capacity - 1] if len(counts) > capacity else 0
+            kept = np.flatnonzero(counts > floor)
+            return kept, counts[kept] - floor
+
+        schema = pa.schema([("pair", pa.string()), ("n", pa.int64())])
+        summary, n_pairs = schema.empty_table(), 0
         for batch in batches:
-            n_rows += batch.num_rows
-            tallies.append(pa.table(batch["item"].value_counts().flatten(), schema=schema))
-            if sum(map(len, tallies)) > capacity + _ITEMS_BETWEEN_PRUNINGS:
-                tallies = [pruned(tallies)]
-        yield from pruned(tallies).to_batches()
-        yield pa.record_batch([[None], [n_rows]], schema=schema)
-
-    summaries = items.select("item").mapInArrow(summarize, "item string, n bigint")
-    return summaries.groupBy("item").agg(F.sum("n").alias("n"))
+            tokens = batch["tokens"].flatten().dictionary_encode()
+            codes, base = tokens.indices.to_numpy().astype(np.int64), len(tokens.dictionary)
+            in_one_text = np.diff(pc.list_parent_indices(batch["tokens"])) == 0
+            pairs = (codes[:-1] * base + codes[1:])[in_one_text]
+            n_pairs += len(pairs)
+
+            distinct, counts = np.unique(pairs, return_counts=True)
+            kept, counts = pruned(counts)
+            halves = map(tokens.dictionary.take, np.divmod(distinct[kept], base))
+            latest = pa.table([pc.binary_join_element_wise(*halves, " "), counts], schema=schema)
+            both = pa.concat_tables([summary, latest]).group_by("pair", use_threads=False)
+            merged = both.aggregate([("n", "sum")])
+            kept, counts = pruned(merged["n_sum"].to_numpy())
+            summary = pa.table([merged["pair"].take(kept), counts], schema=schema)
+        yield from summary.to_batches()
+        yield pa.record_batch([[None], [n_pairs]], schema=schema)
+
+    summaries = texts.select("tokens").mapInArrow(summarize, "pair string, n bigint")
+    return summaries.groupBy("pair").agg(F.sum("n").alias("n"))

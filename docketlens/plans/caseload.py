@@ -59,7 +59,7 @@ FROM {sql.PLACED} GROUP BY ROLLUP (census_region, census_division, state_abbr) H
 def cases_per_judge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each circuit's courts by cases per judge. A court without judges has no rank."""
     states, courts, cases = open_database(spark, data_dir)
-    caseloads = cases.groupBy("court_id").agg(F.count("*").alias("n_cases"))
+    caseloads = geography.count_by_court(cases)
     per_judge = F.when(F.col("num_judges") > 0, ratio("n_cases", "num_judges"))
     rank = F.rank().over(Window.partitionBy("court_circuit").orderBy(F.desc("cases_per_judge")))
     return (

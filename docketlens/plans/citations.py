@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.numbers import ratio
 from docketlens.operators.filters import filter_resolved
+from docketlens.operators.geography import count_by_court
 from docketlens.operators.graphs import connected_components, nearest_goal, page_rank
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.parallel import side_by_side
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import scan_table
 from docketlens.sources.workspace import materialize
@@ -22,16 +24,20 @@ _MENTION = r"(?<!\p{L})\p{L}++ v\. \p{L}++"
 def case_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each case to the stored cases that it mentions, with the number of mentions."""
     mentioning = scan_texts(spark, data_dir).where(F.col("body").contains(" v. "))
-    names = F.regexp_extract_all("body", F.lit(_MENTION), 0)
-    mentions = materialize(mentioning.select("case_id", F.explode(names).alias("name")))
+    mentioned = F.explode(F.regexp_extract_all("body", F.lit(_MENTION), 0)).alias("name")
     first_by_name = (
         scan_table(spark, data_dir, "cases")
         .where(F.col("case_abbr").contains(" v. "))
         .groupBy(F.col("case_abbr").alias("name"))
         .agg(F.min("case_id").alias("target_id"))
     )
+    mentions, targets = side_by_side(
+        spark,
+        lambda: materialize(mentioning.select("case_id", mentioned)),
+        lambda: materialize(first_by_name),
+    )
     return (
-        lookup_join(mentions, materialize(first_by_name), "name")
+        lookup_join(mentions, targets, "name")
         .where(F.col("case_id") != F.col("target_id"))
         .groupBy("case_id", "target_id", F.col("name").alias("target_abbr"))
         .agg(F.count("*").alias("n_mentions"))
@@ -65,12 +71,9 @@ def case_influence(
 ) -> DataFrame:
     """Score every case by PageRank over the mentions, to rank search results by authority."""
     edges = _edges(spark, data_dir)
-    return (
-        page_rank(_nodes(spark, data_dir), edges, iterations, damping)
-        .join(_referrers(edges), "node", "left")
-        .select(F.col("node").alias("case_id"), "n_referrers", "score")
-        .fillna(0, "n_referrers")
-    )
+    scores = page_rank(_nodes(spark, data_dir), edges, iterations, damping)
+    counted = shuffle_join(scores, _referrers(edges), "node", "left").fillna(0, "n_referrers")
+    return counted.select(F.col("node").alias("case_id"), "n_referrers", "score")
 
 
 _SCORE_ITERATION_SQL = """,
@@ -98,14 +101,10 @@ def reference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     members = connected_components(_edges(spark, data_dir))
     families = members.groupBy("component").agg(F.count("*").alias("family_size"))
     linked = lookup_join(members, families, "component")
-    return (
-        _nodes(spark, data_dir)
-        .join(linked, "node", "left")
-        .select(
-            F.col("node").alias("case_id"),
-            F.coalesce("component", "node").alias("family_id"),
-            F.coalesce("family_size", F.lit(1)).alias("family_size"),
-        )
+    return shuffle_join(_nodes(spark, data_dir), linked, "node", "left").select(
+        F.col("node").alias("case_id"),
+        F.coalesce("component", "node").alias("family_id"),
+        F.coalesce("family_size", F.lit(1)).alias("family_size"),
     )
 
 
@@ -169,10 +168,10 @@ def court_mention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("court_id", "mentioned_id")
         .agg(F.count("*").alias("n_cases"))
     )
-    caseloads = scan_table(spark, data_dir, "cases").groupBy("court_id").count()
-    known = caseloads.join(courts, "court_id", "left_semi")
-    return mentions.join(known, "court_id").select(
-        "court_id", "mentioned_id", "n_cases", ratio("n_cases", "count").alias("share")
+    caseloads = count_by_court(scan_table(spark, data_dir, "cases")).toDF("court_id", "caseload")
+    known = shuffle_join(caseloads, courts, "court_id", "left_semi")
+    return shuffle_join(mentions, known, "court_id").select(
+        "court_id", "mentioned_id", "n_cases", ratio("n_cases", "caseload").alias("share")
     )
 
 

@@ -1,6 +1,6 @@
 """Answering a whole table of typed report commands in one run."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.numbers import round_rate
@@ -9,6 +9,7 @@ from docketlens.operators.frames import union_all
 from docketlens.operators.frequency import word_table_counts
 from docketlens.operators.geography import placed_cases, placed_term_matches, term_rates_by_state
 from docketlens.operators.joins import lookup_join
+from docketlens.operators.parallel import side_by_side
 from docketlens.operators.requests import (
     ALL_CASES,
     CASES_MATCHING,
@@ -18,7 +19,7 @@ from docketlens.operators.requests import (
     rejected_requests,
     words_asked,
 )
-from docketlens.operators.sizing import spread
+from docketlens.operators.sizing import sized, spread
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.tables import Database, open_database, read_saved, scan_table, write_table
 from docketlens.sources.workspace import materialize, new_folder
@@ -43,18 +44,27 @@ def run_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out_dir = out_dir or new_folder(spark, "reports")
     lines = scan_table(spark, data_dir, "command_lines")
     requests = write_table(read_requests(lines), out_dir, "requests")
-    write_table(rejected_requests(requests), out_dir, "rejected_commands")
-
-    rows = []
-    for command, (report, hits) in _reports(open_database(spark, data_dir), requests).items():
-        saved = write_table(report, out_dir, REPORT_TABLES[command])
-        rows.append(saved.select(F.lit(command).alias("command"), "word", hits.alias("hits")))
-    sizes = materialize(
-        union_all(*rows)
-        .groupBy("command", "word")
-        .agg(F.count("*").alias("n_rows"), F.sum("hits").alias("n_hits"))
+    db = open_database(spark, data_dir)
+    count_map, (rate_maps, case_tables), series, _ = side_by_side(
+        spark,
+        lambda: _save_count_map(db, out_dir),
+        lambda: _save_searches(db, requests, out_dir),
+        lambda: _save_plots(db.cases, requests, out_dir),
+        lambda: write_table(rejected_requests(requests), out_dir, "rejected_commands"),
     )
 
+    def rows_of(command, saved, hits):
+        return saved.select(F.lit(command).alias("command"), "word", hits.alias("hits"))
+
+    rows = union_all(
+        rows_of(ALL_CASES, count_map, F.col("value")),
+        rows_of(MAP_MATCHING, rate_maps, F.col("n_matching")),
+        rows_of(CASES_MATCHING, case_tables, F.lit(1)),
+        rows_of(TIME_PLOT, series, F.col("n_hits")),
+    )
+    by_report = rows.groupBy("command", "word")
+    sizes = materialize(by_report.agg(F.count("*").alias("n_rows"), F.sum("hits").alias("n_hits")))
+
     def total(count):
         return F.when(F.col("status") == "ok", F.coalesce(F.sum(count), F.lit(0))).alias(count)
 
@@ -62,8 +72,13 @@ def run_commands(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return answered.groupBy("command_id", "status").agg(total("n_rows"), total("n_hits"))
 
 
-def _reports(db: Database, requests: DataFrame) -> dict[str, tuple[DataFrame, Column]]:
-    """For each command, the rows of all its reports by ``word``, and the hits behind a row."""
+def _save_count_map(db: Database, out_dir: str) -> DataFrame:
+    counts = charts.case_count_map_data(db).withColumn("word", F.lit(""))
+    return write_table(counts, out_dir, REPORT_TABLES[ALL_CASES])
+
+
+def _save_searches(db: Database, requests: DataFrame, out_dir: str) -> list[DataFrame]:
+    """Save the maps and the tables of all search words, from one set of matches."""
 
     def terms_of(*commands):
         return words_asked(requests, *commands).toDF("term")
@@ -71,25 +86,32 @@ def _reports(db: Database, requests: DataFrame) -> dict[str, tuple[DataFrame, Co
     matches = materialize(
         placed_term_matches(db, terms_of(MAP_MATCHING, CASES_MATCHING), "case_name", "case_abbr")
     )
-    rate_maps = term_rates_by_state(terms_of(MAP_MATCHING), matches, placed_cases(db)).select(
-        F.col("term").alias("word"),
-        F.col("state_abbr").alias("location"),
-        round_rate("match_rate").alias("value"),
-        "n_matching",
-    )
-    listed = lookup_join(matches, terms_of(CASES_MATCHING), "term", "left_semi")
-    case_tables = charts.display_rows(listed.withColumnRenamed("term", "word"), within=["word"])
-    plotted = words_asked(requests, TIME_PLOT)
-    counts = word_table_counts(spread(db.cases, "case_id"), plotted, "decision_date")
-    series = charts.series_points(counts, db.cases).select(
+
+    def save_maps():
+        maps = term_rates_by_state(terms_of(MAP_MATCHING), matches, placed_cases(db)).select(
+            F.col("term").alias("word"),
+            F.col("state_abbr").alias("location"),
+            round_rate("match_rate").alias("value"),
+            "n_matching",
+        )
+        return write_table(maps, out_dir, REPORT_TABLES[MAP_MATCHING])
+
+    def save_tables():
+        terms, _ = sized(terms_of(CASES_MATCHING))
+        listed = lookup_join(matches, terms, "term", "left_semi").withColumnRenamed("term", "word")
+        tables = charts.display_rows(listed, within=["word"])
+        return write_table(tables, out_dir, REPORT_TABLES[CASES_MATCHING])
+
+    return side_by_side(requests.sparkSession, save_maps, save_tables)
+
+
+def _save_plots(cases: DataFrame, requests: DataFrame, out_dir: str) -> DataFrame:
+    words = words_asked(requests, TIME_PLOT)
+    counts = word_table_counts(spread(cases, "case_id"), words, "decision_date")
+    series = charts.series_points(counts, cases).select(
         "word", "point_no", "decision_date", "day", "frequency", "n_hits"
     )
-    return {
-        ALL_CASES: (charts.case_count_map_data(db).withColumn("word", F.lit("")), F.col("value")),
-        MAP_MATCHING: (rate_maps, F.col("n_matching")),
-        CASES_MATCHING: (case_tables, F.lit(1)),
-        TIME_PLOT: (series, F.col("n_hits")),
-    }
+    return write_table(series, out_dir, REPORT_TABLES[TIME_PLOT])
 
 
 def read_report(spark: SparkSession, out_dir: str, command_id: int) -> DataFrame:

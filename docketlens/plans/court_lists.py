@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators.ordering import number_runs
+from docketlens.operators.ordering import find_runs
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_court_pages
 from docketlens.sources import html_tables
@@ -41,21 +41,13 @@ def court_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("url", "revised_at", "citation")
         .agg(F.min_by("judges", "row_pos").alias("judges"))
     )
-    runs = number_runs(sightings, "judges", ["revised_at", "url"], "run", within=["citation"])
-
-    # Each sighting also speaks to the run before its own, which ends where the later one begins.
-    in_run = F.col("version") == F.col("run")
-    return (
-        runs.withColumn("version", F.explode(F.array(F.col("run"), F.col("run") - 1)))
-        .where(F.col("version") > 0)
-        .groupBy("citation", "version")
-        .agg(
-            F.min(F.when(in_run, F.col("judges"))).alias("judges"),
-            F.min(F.when(in_run, F.col("revised_at"))).alias("valid_from"),
-            F.min(F.when(~in_run, F.col("revised_at"))).alias("valid_to"),
-            F.count_if(in_run).alias("n_sightings"),
-        )
-        .withColumn("version", F.col("version").cast("int"))
+    return find_runs(sightings, "citation", "judges", ["revised_at", "url"]).select(
+        "citation",
+        F.col("run").cast("int").alias("version"),
+        "judges",
+        F.col("start").alias("valid_from"),
+        F.col("end").alias("valid_to"),
+        F.col("n_rows").alias("n_sightings"),
     )
 
 

@@ -8,22 +8,22 @@ from pyspark.sql import functions as F
 from docketlens.functions.dates import decision_year
 from docketlens.functions.numbers import ratio
 from docketlens.functions.patterns import contains_pattern
-from docketlens.functions.text import adjacent_pairs, token_count, tokenize
+from docketlens.functions.text import token_count, tokenize
 from docketlens.operators.frequency import with_month
 from docketlens.operators.geography import placed_cases
 from docketlens.operators.joins import lookup_join, repeat_along
 from docketlens.operators.sketches import (
     count_min_sketches,
     estimate_hits,
-    frequent_items,
+    frequent_pairs,
     sketch_totals,
 )
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table, write_table
 from docketlens.sources.workspace import materialize, materialize_with, new_folder
 
-# 2**15 registers give a standard error of about 0.6%.
-_HLL_BITS = 15
+# 2**14 registers give a standard error of about 0.8%.
+_HLL_BITS = 14
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 _DRAW_BUCKET_BITS = 12
@@ -79,15 +79,10 @@ def approx_frequent_phrases(
     Counts are low by at most a fraction ``error`` of all phrases, and no phrase is reported whose
     own fraction is below ``support - error``.
     """
-    phrases = (
-        scan_texts(spark, data_dir)
-        .select(tokenize("body").alias("tokens"))
-        .select(F.inline(adjacent_pairs("tokens")))
-        .select(F.concat_ws(" ", "first", "second").alias("item"))
-    )
+    texts = scan_texts(spark, data_dir).select(tokenize("body").alias("tokens"))
     counts, seen = materialize_with(
-        frequent_items(phrases, capacity=math.ceil(2 / error)),
-        n_phrases=F.max(F.when(F.isnull("item"), F.col("n"))),
+        frequent_pairs(texts, capacity=math.ceil(2 / error)),
+        n_phrases=F.max(F.when(F.isnull("pair"), F.col("n"))),
     )
     threshold = (support - error / 2) * (seen["n_phrases"] or 0)
     return counts.dropna().where(F.col("n") >= threshold).toDF("phrase", "n_hits")

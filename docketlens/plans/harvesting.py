@@ -15,12 +15,19 @@ from docketlens.sources.workspace import materialize, new_folder
 MAX_PAGES = 25
 
 
+def _cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.one_page_per_url(scan_table(spark, data_dir, "case_pages"))
+
+
+_CACHED_SQL = "(SELECT * FROM case_pages QUALIFY page_no = min(page_no) OVER (PARTITION BY url))"
+
+
 def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look up each harvest's start and each cached page's next link in the cache.
 
     The misses are saved as ``urls_to_fetch``. A cached url is a hit even if its payload is broken.
     """
-    pages = scan_table(spark, data_dir, "case_pages", ["url", "page_no", "payload"])
+    pages = _cached_pages(spark, data_dir).select("url", "page_no", "payload")
     starts = scan_table(spark, data_dir, "harvests").select(F.col("start_url").alias("url"))
     linked = parse_pages(pages).select(F.col("next_url").alias("url")).dropna()
     wanted = materialize(starts.unionByName(linked))
@@ -33,8 +40,8 @@ def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
 LOOKUP_RESPONSES_SQL = f"""
 SELECT url, page_no IS NOT NULL AS is_hit, page_no, payload
 FROM (SELECT start_url AS url FROM harvests
-      UNION SELECT next_url FROM {sql.parsed("case_pages")} WHERE usable AND next_url IS NOT NULL)
-LEFT JOIN case_pages USING (url)
+      UNION SELECT next_url FROM {sql.parsed(_CACHED_SQL)} WHERE usable AND next_url IS NOT NULL)
+LEFT JOIN {_CACHED_SQL} USING (url)
 """
 
 
@@ -45,7 +52,7 @@ def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``rejected_downloads``. Returns the cache as read back.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
+    cache = responses.open_cache(_cached_pages(spark, data_dir), out_dir)
     downloads = scan_table(spark, data_dir, "fetched_pages")
     unusable = parse_pages(downloads).where(~is_usable())
     rejected = unusable.select(*downloads.columns, F.col("verdict").alias("reason"))
@@ -54,7 +61,7 @@ def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 MERGE_RESPONSES_SQL = f"""
-SELECT url, 'stored' AS origin, NULL::BIGINT AS fetch_id, fetched_at, payload FROM case_pages
+SELECT url, 'stored' AS origin, NULL::BIGINT AS fetch_id, fetched_at, payload FROM {_CACHED_SQL}
 UNION ALL
 SELECT url, 'fetched', fetch_id, fetched_at, payload FROM {sql.parsed("fetched_pages")}
 WHERE usable AND url NOT IN (SELECT url FROM case_pages)
@@ -71,7 +78,7 @@ def harvest_cases(
     finds them. ``from_cache`` tells the pages that the cache held from the start.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
+    cache = responses.open_cache(_cached_pages(spark, data_dir), out_dir)
     downloads = scan_table(spark, data_dir, "fetched_pages")
     on_offer = materialize(responses.absent_downloads(downloads, cache))
     harvests = scan_table(spark, data_dir, "harvests")
@@ -114,11 +121,11 @@ FROM ({_first_visits_sql("merged")}) JOIN {sql.page_cases("merged")} USING (url)
 def limit_page_chain(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
     """List the pages that each harvest gets from the cache alone, up to the page limit."""
     harvests = scan_table(spark, data_dir, "harvests")
-    pages = scan_table(spark, data_dir, "case_pages")
+    pages = _cached_pages(spark, data_dir)
     return responses.limit_page_chain(harvests, pages, max_pages)
 
 
-LIMIT_PAGE_CHAIN_SQL = _first_visits_sql("case_pages")
+LIMIT_PAGE_CHAIN_SQL = _first_visits_sql(_CACHED_SQL)
 
 
 def _page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +135,7 @@ def _page_links(spark: SparkSession, data_dir: str) -> DataFrame:
     that iterations move numbers instead of urls.
     """
     pages = materialize(
-        parse_pages(scan_table(spark, data_dir, "case_pages")).select(
+        parse_pages(_cached_pages(spark, data_dir)).select(
             "url",
             F.when(is_usable(), F.col("page_no")).alias("node"),
             "next_url",
@@ -145,18 +152,18 @@ def number_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     A chain ends before a page that is missing, unusable or already visited by that harvest.
     """
     pages = _page_links(spark, data_dir).dropna(subset="node")
-    first_pages = pages.select("url", "node").toDF("start_url", "start")
-    starts = lookup_join(scan_table(spark, data_dir, "harvests"), first_pages, "start_url")
-    visits = lookup_join(starts.select("harvest_id", "start"), walk_chains(starts, pages), "start")
-    return lookup_join(visits, pages.select("node", "url"), "node").select(
-        "harvest_id", F.col("step").cast("int"), "url", F.col("node").alias("page_no")
+    numbers = pages.select("url", "node")
+    harvests = scan_table(spark, data_dir, "harvests").toDF("walk", "url")
+    visits = lookup_join(walk_chains(lookup_join(harvests, numbers, "url"), pages), numbers, "node")
+    return visits.select("walk", F.col("step").cast("int"), "url", "node").toDF(
+        "harvest_id", "step", "url", "page_no"
     )
 
 
 _WALKS_SQL = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT url, page_no, next_url, json_array_length(doc, '$.results') AS n_cases
-    FROM {sql.parsed("case_pages")} WHERE usable),
+    FROM {sql.parsed(_CACHED_SQL)} WHERE usable),
 visits AS (
     SELECT harvest_id, 1 AS step, links.*, [page_no] AS seen
     FROM harvests JOIN links ON url = start_url

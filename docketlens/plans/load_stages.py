@@ -76,7 +76,7 @@ def resolve_case_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each cached case's raw court abbreviation beside the stored court it resolves to."""
     pages = scan_table(spark, data_dir, "case_pages")
     courts = scan_table(spark, data_dir, "courts")
-    cases = loading.linked_cases(pages, loading.outline_pages(pages), courts)
+    cases = loading.resolve_case_court(_raw_cases(pages), loading.outline_pages(pages), courts)
     return cases.select("page_no", "pos", "court_abbr", "court_id")
 
 

@@ -8,7 +8,7 @@ from docketlens.functions.numbers import ratio
 from docketlens.operators.frames import union_all
 from docketlens.operators.frequency import tokens_by_date
 from docketlens.operators.geography import join_cases_geo
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.matching import fitting_names, near_names
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
@@ -148,7 +148,7 @@ def resolve_court_abbreviations(spark: SparkSession, data_dir: str) -> DataFrame
         .groupBy("court_abbr")
         .agg(F.count("*").alias("n_courts"), F.min("court_id").alias("court_id"))
     )
-    return abbreviations.join(fits, "court_abbr", "left").fillna(0, "n_courts")
+    return shuffle_join(abbreviations, fits, "court_abbr", "left").fillna(0, "n_courts")
 
 
 RESOLVE_COURT_ABBREVIATIONS_SQL = f"""
@@ -165,13 +165,13 @@ def suggest_court_matches(spark: SparkSession, data_dir: str, max_distance: int
     abbreviations = _court_abbreviations(spark, data_dir).dropna(subset="court_abbr")
     courts = scan_table(spark, data_dir, "courts", ["court_id", "citation"])
     resolved = fitting_names(abbreviations, "court_abbr", courts, "citation").select("court_abbr")
-    unresolved = materialize(abbreviations.join(resolved, "court_abbr", "left_anti"))
+    unresolved = materialize(shuffle_join(abbreviations, resolved, "court_abbr", "left_anti"))
     nearest = (
         near_names(unresolved, "court_abbr", courts, "citation", max_distance)
         .groupBy("court_abbr")
         .agg(F.min(F.struct("distance", "court_id")).alias("nearest"))
     )
-    return unresolved.join(nearest, "court_abbr", "left").select(
+    return shuffle_join(unresolved, nearest, "court_abbr", "left").select(
         "court_abbr", "n_cases", "nearest.court_id", "nearest.distance"
     )
 

@@ -52,7 +52,7 @@ SORT_BY_STATE_SQL = f"{JOIN_CASES_GEO_SQL} ORDER BY state_abbr, case_id"
 
 def count_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the placed cases, by which every share of cases is divided."""
-    return geography.count_cases(geography.placed_cases(open_database(spark, data_dir)))
+    return geography.count_cases(open_database(spark, data_dir))
 
 
 COUNT_CASES_SQL = f"SELECT count(*) AS n_cases FROM {sql.PLACED}"
@@ -60,7 +60,7 @@ COUNT_CASES_SQL = f"SELECT count(*) AS n_cases FROM {sql.PLACED}"
 
 def count_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each state's cases, by which its match rates are divided."""
-    return geography.count_by_state(geography.placed_cases(open_database(spark, data_dir)))
+    return geography.count_by_state(open_database(spark, data_dir))
 
 
 COUNT_BY_STATE_SQL = f"""
@@ -92,9 +92,10 @@ FROM ({COUNT_BY_STATE_SQL}) LEFT JOIN ({COUNT_MATCHING_BY_STATE_SQL}) USING (sta
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break each state's share of the cases down into the shares of its courts."""
-    placed = geography.placed_cases(open_database(spark, data_dir))
-    by_court = placed.groupBy("state_abbr", "court_id", "court_name")
-    return geography.share_of_total(by_court.agg(F.count("*").alias("n_cases")))
+    states, courts, cases = open_database(spark, data_dir)
+    placed = geography.join_cases_geo(geography.count_by_court(cases), courts, states)
+    by_court = placed.select("state_abbr", "court_id", "court_name", "n_cases")
+    return geography.share_of_total(by_court)
 
 
 SHARE_OF_TOTAL_SQL = f"""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.functions.numbers import ratio
 from docketlens.functions.text import split_words
 from docketlens.operators.geography import matching_cases
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.ordering import top_per_group
 from docketlens.operators.postings import posting_lists, word_places
+from docketlens.operators.similarity import cosine_similarities
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table, write_table
@@ -17,7 +17,7 @@ from docketlens.sources.workspace import materialize, materialize_with, new_fold
 # Up to this many words are also named in a filter, with which Parquet skips most of an index.
 _MOST_WORDS_PUSHED_DOWN = 1_000
 # Scores are ranked at this precision, so that the order in which they were summed decides no tie.
-_RANKED_DECIMALS = 6
+_RANKING_STEP = 1e-6
 
 
 def build_word_index(cases: DataFrame, out_dir: str) -> DataFrame:
@@ -39,19 +39,24 @@ def search_word_index(index: DataFrame, terms: DataFrame) -> DataFrame:
     few = wanted.select("word").distinct().take(_MOST_WORDS_PUSHED_DOWN + 1)
     if len(few) <= _MOST_WORDS_PUSHED_DOWN:
         index = index.where(F.col("word").isin([row["word"] for row in few]))
-    entries = lookup_join(index, wanted, "word").select(*wanted.columns, F.inline("postings"))
 
-    single_words = entries.where(F.col("n_words") == 1)
-    starts = F.transform("places", lambda place: place - F.col("offset"))
+    def entries(terms_of_length, field):
+        lists = index.select("word", "postings.case_id", f"postings.{field}")
+        listed = lookup_join(lists, wanted.where(terms_of_length), "word")
+        return listed.select(*wanted.columns, F.inline(F.arrays_zip("case_id", field)))
+
+    # A phrase occurs where all its words agree on the same starting place.
     phrases = (
-        entries.where(F.col("n_words") > 1)
-        .groupBy("term_id", "case_id", "n_words")
-        .agg(F.collect_list(starts).alias("starts"))
-        .where(F.array_size("starts") == F.col("n_words"))
-        .withColumn("places", F.aggregate("starts", F.get("starts", 0), F.array_intersect))
+        entries(F.col("n_words") > 1, "places")
+        .withColumn("place", F.explode("places"))
+        .groupBy("term_id", "case_id", "n_words", F.col("place") - F.col("offset"))
+        .count()
+        .where(F.col("count") == F.col("n_words"))
+        .groupBy("term_id", "case_id")
+        .agg(F.count("*").alias("n_hits"))
     )
-    hits = ["term_id", "case_id", F.array_size("places").alias("n_hits")]
-    return single_words.select(hits).unionByName(phrases.select(hits)).where(F.col("n_hits") > 0)
+    columns = ["term_id", "case_id", "n_hits"]
+    return entries(F.col("n_words") == 1, "n_hits").select(columns).union(phrases.select(columns))
 
 
 def indexed_phrase_search(
@@ -69,7 +74,8 @@ def indexed_phrase_search(
             F.min("case_id").alias("first_case_id"),
         )
     )
-    return terms.select("term_id").join(found, "term_id", "left").fillna(0, ["n_cases", "n_hits"])
+    all_terms = shuffle_join(terms.select("term_id"), found, "term_id", "left")
+    return all_terms.fillna(0, ["n_cases", "n_hits"])
 
 
 INDEXED_PHRASE_SEARCH_SQL = f"""
@@ -89,8 +95,8 @@ FROM search_terms LEFT JOIN hits USING (term_id) GROUP BY ALL
 
 
 def _best(scored: DataFrame, group: str, score: str, top: int) -> DataFrame:
-    order = [F.round(score, _RANKED_DECIMALS).desc(), "case_id"]
-    ranked = top_per_group(scored, group, order, top, "hit_rank")
+    stepped = scored.withColumn("steps", F.rint(F.col(score) / _RANKING_STEP))
+    ranked = top_per_group(stepped, group, [F.desc("steps"), "case_id"], top, "hit_rank")
     return ranked.select(group, "hit_rank", "case_id", score)
 
 
@@ -161,42 +167,9 @@ def similar_cases(
     ``similarity`` is the exact cosine of TF-IDF weights. There is one query case per state at
     most, so the work grows with the corpus and not with its square.
     """
-    queries = materialize(
-        matching_cases(open_database(spark, data_dir), word)
-        .groupBy("state_abbr")
-        .agg(F.min("case_id").alias("case_id"))
-        .select("case_id")
-    )
-    counts, corpus = materialize_with(
-        word_places(scan_texts(spark, data_dir))
-        .groupBy("case_id", "word")
-        .agg(F.count("*").alias("n_hits"), F.bool_or(F.col("place") == 0).alias("opens_case")),
-        n_cases=F.count_if("opens_case"),
-    )
-    rarity = F.log(F.lit(corpus["n_cases"]) / F.count("*"))
-    rarities = materialize(counts.groupBy("word").agg(rarity.alias("rarity")))
-
-    def weighted(rows):
-        weight = (F.col("n_hits") * F.col("rarity")).alias("weight")
-        telling = rarities.where(F.col("rarity") > 0)
-        return lookup_join(rows, telling, "word").select("case_id", "word", weight)
-
-    def norms(weights):
-        return weights.groupBy("case_id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-
-    case_weights = weighted(counts)
-    query_weights = materialize(weighted(lookup_join(counts, queries, "case_id")))
-    unit_queries = query_weights.join(norms(query_weights), "case_id").select(
-        F.col("case_id").alias("query_id"), "word", ratio("weight", "norm").alias("query_weight")
-    )
-    scored = (
-        lookup_join(case_weights, unit_queries, "word")
-        .where(F.col("case_id") != F.col("query_id"))
-        .groupBy("case_id", "query_id")
-        .agg(F.sum(F.col("weight") * F.col("query_weight")).alias("dot"))
-        .join(norms(case_weights), "case_id")
-        .withColumn("similarity", ratio("dot", "norm"))
-    )
+    by_state = matching_cases(open_database(spark, data_dir), word).groupBy("state_abbr")
+    query_ids = sorted(first for _, first in by_state.agg(F.min("case_id")).collect())
+    scored = cosine_similarities(scan_texts(spark, data_dir), query_ids)
     return _best(scored, "query_id", "similarity", top)
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_case
 from docketlens.operators.frames import patch_rows
-from docketlens.operators.joins import zero_fill
-from docketlens.operators.loading import numbered_cases, outline_pages
+from docketlens.operators.geography import count_by_court
+from docketlens.operators.joins import lookup_join, shuffle_join, zero_fill
+from docketlens.operators.loading import numbered_cases, outline_pages, resolve_case_court
 from docketlens.plans import shared_sql as sql
 from docketlens.schemas import TABLES
 from docketlens.sources import files
@@ -20,6 +21,8 @@ _LEDGER_SCHEMA = "page_no bigint, url string, verdict string, n_rows int"
 # The later of two deliveries of a case is the one that sorts higher by these columns.
 _RECENCY = ("fetched_at", "is_download", "row_id", "pos")
 _CASE_VALUES = ("case_name", "case_abbr", "decision_date", "body")
+# A million consecutive ids share a bucket, so a batch of recent cases rewrites few buckets.
+_NEIGHBOURING_ID_BITS = 20
 _DELIVERY_SCHEMA = (
     "source_id bigint, fetched_at timestamp, is_download boolean, row_id bigint, pos int, "
     "case_name string, case_abbr string, decision_date string, body string"
@@ -51,7 +54,7 @@ def append_case_batches(
     batch_no = F.col("batch").cast("int")
     last_id = table.read().where(batch_no <= n_done).agg(F.max("case_id")).first()[0] or 0
     outline = outline_pages(pages)
-    cases = numbered_cases(pages, outline, db.courts, after=last_id)
+    cases = resolve_case_court(numbered_cases(pages, outline, after=last_id), outline, db.courts)
     for batch, (first, last) in enumerate(_page_ranges(outline, n_batches), n_done + 1):
         in_batch = F.col("page_no").between(first, last)
         table.append(cases.where(in_batch), batch)
@@ -91,7 +94,7 @@ def upsert_case_versions(
     data_dir: str,
     out_dir: str | None = None,
     batch: str = "downloads",
-    n_buckets: int = 8,
+    n_buckets: int = 256,
 ) -> DataFrame:
     """Keep the latest delivery of each source case in table ``case_versions``.
 
@@ -104,7 +107,7 @@ def upsert_case_versions(
     schema = f"{_DELIVERY_SCHEMA}, n_deliveries bigint, bucket int"
     versions = UpsertTable(spark, out_dir, "case_versions", schema, "bucket")
     without_id = AppendTable(spark, out_dir, "cases_without_id", _DELIVERY_SCHEMA)
-    bucket = F.pmod(F.xxhash64("source_id"), F.lit(n_buckets)).cast("int")
+    bucket = F.pmod(F.shiftright("source_id", _NEIGHBOURING_ID_BITS), F.lit(n_buckets)).cast("int")
 
     cached = scan_table(spark, data_dir, "case_pages")
     downloads = scan_table(spark, data_dir, "fetched_pages").dropDuplicates(["fetch_id"])
@@ -162,20 +165,19 @@ def patch_court_states(spark: SparkSession, data_dir: str, out_dir: str | None =
     states, courts, cases = open_database(spark, data_dir)
     endings = F.regexp_extract_all(fold_case("court_name"), F.lit("(?s) (?=(.+))"), 1)
     names = states.select(fold_case("state_name").alias("ending"), "state_id")
+    stateless = courts.where(F.isnull("state_id")).drop("state_id")
     repairs = (
-        courts.where(F.isnull("state_id"))
-        .select("court_id", F.explode(endings).alias("ending"))
-        .join(names, "ending")
+        lookup_join(stateless.withColumn("ending", F.explode(endings)), names, "ending")
         .groupBy("court_id")
         .agg(F.min_by("state_id", F.struct(-F.length("ending"), "state_id")).alias("found_id"))
     )
-    marked = courts.join(repairs, "court_id", "left").withColumn("patched", F.isnotnull("found_id"))
+    marked = shuffle_join(courts, repairs, "court_id", "left")
+    marked = marked.withColumn("patched", F.isnotnull("found_id"))
     # Materialized, so that the courts can also be saved over the table that they were read from.
     repaired = materialize(patch_rows(marked, F.col("patched"), "state_id", F.col("found_id")))
     write_table(repaired, out_dir or new_folder(spark, "database"), "courts")
-    caseloads = cases.groupBy("court_id").agg(F.count("*").alias("n_cases"))
     report = repaired.select("court_id", "court_name", "state_id", "patched")
-    return zero_fill(report, caseloads, ["court_id"])
+    return zero_fill(report, count_by_court(cases), ["court_id"])
 
 
 PATCH_COURT_STATES_SQL = f"""

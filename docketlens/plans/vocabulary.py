@@ -14,16 +14,19 @@ from docketlens.operators.frequency import (
     neighbours,
     token_counts,
     token_hits,
+    with_frequency,
+    word_date_grid,
 )
 from docketlens.operators.geography import placed_cases
-from docketlens.operators.joins import zero_fill
+from docketlens.operators.joins import shuffle_join, zero_fill
 from docketlens.operators.ordering import top_per_group
 from docketlens.operators.sizing import spread
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import open_texts, scan_texts
+from docketlens.sources import files
 from docketlens.sources.case_pages import project_cases, scan_case_pages
 from docketlens.sources.incremental import UpsertTable
-from docketlens.sources.tables import scan_table, write_table
+from docketlens.sources.tables import read_saved, scan_table, table_path, write_table
 from docketlens.sources.workspace import materialize, new_folder
 
 
@@ -57,21 +60,30 @@ FROM (SELECT case_id, decision_date, unnest({sql.TOKENS}) AS token FROM cases) G
 """
 
 
+def frequency_from_counts(spark: SparkSession, out_dir: str, words: Sequence[str]) -> DataFrame:
+    """What ``word_frequency_by_date`` gives, from the tables that ``build_token_counts`` saved."""
+    counts = read_saved(spark, out_dir, "token_counts").where(F.col("token").isin(list(words)))
+    hits = counts.select(F.col("token").alias("word"), "decision_date", "n_hits")
+    grid = word_date_grid(read_saved(spark, out_dir, "date_totals"), words)
+    points = with_frequency(zero_fill(grid, hits, ["word", "decision_date"]))
+    return points.select("word_pos", "word", "decision_date", "frequency")
+
+
 def refresh_token_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "pages"
 ) -> DataFrame:
     """Merge the token counts of the cached pages into table ``merged_token_counts``.
 
-    The stored cases are counted on the first run only. The pages are merged under the name
-    ``batch``; a name that was merged before is skipped, so each new set of pages needs its own.
-    Returns each date's tokens and distinct tokens, and how many of them the pages brought.
+    The first run starts from the ``token_counts`` in ``out_dir``, or else counts the stored cases.
+    The pages are merged under the name ``batch``; a name that was merged before is skipped, so each
+    new set of pages needs its own. Returns each date's tokens and distinct tokens, and how many of
+    them came from pages.
     """
     schema = "decision_date string, token string, n_hits bigint, n_added bigint, year int"
     out_dir = out_dir or new_folder(spark, "token-counts")
     table = UpsertTable(spark, out_dir, "merged_token_counts", schema, "year")
 
-    def counted(cases, n_added):
-        hits = token_hits(cases, "decision_date")
+    def as_changes(hits, n_added):
         return hits.withColumns({"n_added": n_added, "year": year_partition("decision_date")})
 
     def add_up(stored, changes):
@@ -81,9 +93,14 @@ def refresh_token_counts(
             .agg(F.sum("n_hits").alias("n_hits"), F.sum("n_added").alias("n_added"))
         )
 
+    if files.is_complete(spark, table_path(out_dir, "token_counts")):
+        old = read_saved(spark, out_dir, "token_counts")
+    else:
+        old = token_hits(scan_texts(spark, data_dir), "decision_date")
     pages = spread(scan_table(spark, data_dir, "case_pages"), "page_no")
-    table.upsert(counted(scan_texts(spark, data_dir), F.lit(0).cast("long")), "stored", add_up)
-    table.upsert(counted(project_cases(scan_case_pages(pages)), F.col("n_hits")), batch, add_up)
+    new = token_hits(project_cases(scan_case_pages(pages)), "decision_date")
+    table.upsert(as_changes(old, F.lit(0)), "stored", add_up)
+    table.upsert(as_changes(new, F.col("n_hits")), batch, add_up)
     return (
         table.read()
         .groupBy("decision_date")
@@ -161,13 +178,13 @@ def word_collocates(
         .groupBy(F.col("centre").alias("word"), F.col("neighbour").alias("token"))
         .agg(F.count("*").alias("n_pairs"))
     )
-    all_pairs = pairs.groupBy("word").agg(F.sum("n_pairs").alias("all_pairs"))
+    totals = pairs.groupBy("word").agg(F.sum("n_pairs").alias("all_pairs"))
     candidates = pairs.where(F.col("n_pairs") >= min_pairs)
     hits = count_listed_tokens(cases, candidates.select(F.col("token").alias("word")))
 
-    counted = candidates.join(hits.withColumnRenamed("word", "token"), "token")
+    counted = shuffle_join(candidates, hits.withColumnRenamed("word", "token"), "token")
     order = [F.desc(ratio("n_pairs", "n_hits")), "token"]
-    ranked = top_per_group(counted, "word", order, top, "word_rank").join(all_pairs, "word")
+    ranked = shuffle_join(top_per_group(counted, "word", order, top, "word_rank"), totals, "word")
     lift = ratio("n_pairs", "all_pairs") / ratio("n_hits", hits.agg(F.sum("n_hits")).scalar())
     return ranked.select("word", "word_rank", "token", "n_pairs", lift.alias("lift"))
 

@@ -1,16 +1,11 @@
 """A Spark session with the settings that suit these jobs. They also run in any other session."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster's configuration or the command line says nothing else.
-_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
-    # The quota stream remembers every download's id, which should not have to fit in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
+from docketlens.sources.workspace import is_local
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_LOCAL_PARTITIONS_PER_CORE = 2
 
 
 def get_session() -> SparkSession:
@@ -19,10 +14,7 @@ def get_session() -> SparkSession:
         return active
     builder = SparkSession.builder.appName("docketlens").config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    # A few tasks per core, from which adaptive execution merges those that turn out small.
-    n_partitions = 4 * spark.sparkContext.defaultParallelism
-    given = SparkConf()
-    for key, value in {**_DEFAULTS, "spark.sql.shuffle.partitions": n_partitions}.items():
-        if not given.contains(key):
-            spark.conf.set(key, value)
+    context = spark.sparkContext
+    if is_local(spark) and not context.getConf().contains(_PARTITIONS_SETTING):
+        spark.conf.set(_PARTITIONS_SETTING, _LOCAL_PARTITIONS_PER_CORE * context.defaultParallelism)
     return spark

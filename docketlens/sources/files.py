@@ -1,11 +1,13 @@
 """Questions about files, asked through Hadoop so that any file system Spark reads will do."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -27,10 +29,24 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def file_size(spark: SparkSession, path: str) -> int:
-    """The length of a file in bytes."""
+def input_file_sizes(rows: DataFrame, most_files: int) -> dict[str, int] | None:
+    """The size of each file that the rows are read from; None if there are over ``most_files``."""
+    # The public ``inputFiles`` would fetch all names from the JVM one by one, however many.
+    uris = rows._jdf.inputFiles()
+    if len(uris) > most_files:
+        return None
+    sizes = {}
+    for path in map(unquote, uris):
+        file_system, location = hadoop_path(rows.sparkSession, path)
+        sizes[path] = file_system.getFileStatus(location).getLen()
+    return sizes
+
+
+def row_group_count(spark: SparkSession, path: str) -> int:
+    """The number of row groups of a Parquet file, which is the most tasks that can share it."""
     file_system, location = hadoop_path(spark, path)
-    return file_system.getFileStatus(location).getLen()
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    return reader.readFooter(file_system.getConf(), location).getBlocks().size()
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

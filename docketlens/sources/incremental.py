@@ -103,6 +103,6 @@ def replace_by(*keys: str) -> Merge:
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         same_keys = [stored[key].eqNullSafe(changes[key]) for key in keys]
-        return stored.join(changes, same_keys, "left_anti").unionByName(changes)
+        return stored.hint("merge").join(changes, same_keys, "left_anti").unionByName(changes)
 
     return merge

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.operators.ordering import number_rows
+from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize
 
 
@@ -36,7 +37,7 @@ def read_case_files(spark: SparkSession, path: str) -> DataFrame:
     found = spark.read.format("binaryFile").load(path).withColumnRenamed("path", "url")
     names = found.select("url", F.length("url").alias("url_length"))
     numbers = number_rows(names, ["url_length", "url"], "page_no")
-    return found.join(numbers, "url").select(
+    return found.join(broadcast_if_small(numbers), "url").select(
         "page_no",
         "url",
         F.lit(None).cast("string").alias("jurisdiction"),

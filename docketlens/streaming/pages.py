@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import utc_day
+from docketlens.operators.joins import shuffle_join
 from docketlens.operators.loading import (
     REJECTED_PAGES_SCHEMA,
-    linked_cases,
     outline_pages,
+    raw_cases,
     rejected_pages,
+    resolve_case_court,
 )
 from docketlens.operators.responses import absent_downloads
 from docketlens.plans import shared_sql as sql
@@ -23,6 +25,7 @@ _LOADED_CASES_SCHEMA = (
     "court_id bigint, body string"
 )
 _ADDITIONS_SCHEMA = "url string, fetch_id bigint, fetched_at timestamp, payload string, batch int"
+_DOWNLOADS_SCHEMA = "fetch_id bigint, account string, day date, failed boolean, n_full_cases int"
 _USAGE_SCHEMA = (
     "account string, day date, n_fetches bigint, n_failed bigint, n_full_cases bigint, "
     "over_quota boolean, month date"
@@ -42,7 +45,8 @@ def stream_load_cases(spark: SparkSession, data_dir: str, out_dir: str | None =
     def load(pages: DataFrame, batch: int) -> None:
         outline = outline_pages(pages)
         rejected.append(rejected_pages(outline), batch)
-        cases.append(linked_cases(pages, outline, scan_table(spark, data_dir, "courts")), batch)
+        courts = scan_table(spark, data_dir, "courts")
+        cases.append(resolve_case_court(raw_cases(pages), outline, courts), batch)
 
     catch_up(read_stream(spark, data_dir, "case_pages"), out_dir, "loaded_cases", load)
     return cases.read().drop("batch")
@@ -68,9 +72,9 @@ def stream_response_cache(
     def store(downloads: DataFrame, batch: int) -> None:
         additions.recover()
         held = additions.read().select("url", F.col("fetch_id").alias("held_id"), "batch")
+        absent = absent_downloads(downloads, scan_table(spark, data_dir, "case_pages"))
         changes = (
-            absent_downloads(downloads, scan_table(spark, data_dir, "case_pages"))
-            .join(held, "url", "left")
+            shuffle_join(absent, held, "url", "left")
             .where(F.isnull("held_id") | (F.col("fetch_id") < F.col("held_id")))
             .fillna(batch, "batch")
         )
@@ -92,37 +96,43 @@ def stream_daily_quota(
 ) -> DataFrame:
     """Keep each account's downloads and full-text cases per UTC day in ``daily_usage``.
 
-    A row that is delivered again counts once, for which the stream remembers each ``fetch_id`` and
-    nothing else of it. Returns the usage so far.
+    A row that is delivered again counts once, however late, so its id must be remembered for good.
+    Rather than in the stream's state, downloads are noted without their payloads in table
+    ``downloads``, from which each batch recounts its own days. Returns the usage so far.
     """
     out_dir = out_dir or new_folder(spark, "stream")
-    table = UpsertTable(spark, out_dir, "daily_usage", _USAGE_SCHEMA, "month")
+    noted = AppendTable(spark, out_dir, "downloads", _DOWNLOADS_SCHEMA)
+    usage = UpsertTable(spark, out_dir, "daily_usage", _USAGE_SCHEMA, "month")
+
+    def recount(downloads: DataFrame, batch: int) -> None:
+        noted.append(_download_notes(downloads).distinct(), batch)
+        notes = noted.read()
+        days = notes.where(F.col("batch") == str(batch)).agg(F.collect_set("day")).first()[0]
+        counts = _daily_usage(notes.where(F.col("day").isin(days)).drop("batch").distinct())
+        flagged = counts.withColumn("over_quota", F.col("n_full_cases") > allowance)
+        usage.upsert(flagged, batch, replace_by("account", "day"))
+
+    catch_up(read_stream(spark, data_dir, "fetched_pages"), out_dir, "daily_usage", recount)
+    return usage.read().drop("month")
+
+
+def _download_notes(downloads: DataFrame) -> DataFrame:
     n_full = F.array_size(F.filter("results", lambda case: opinions_of(case).isNotNull()))
-    usage = (
-        parse_pages(read_stream(spark, data_dir, "fetched_pages"), [OPINIONS_WITHOUT_TEXT])
-        .select(
-            "fetch_id",
-            "account",
-            utc_day("fetched_at").alias("day"),
-            (~is_usable()).alias("failed"),
-            F.coalesce(n_full, F.lit(0)).alias("n_full"),
-        )
-        .dropDuplicates(["fetch_id"])
-        .groupBy("account", "day")
-        .agg(
-            F.count("*").alias("n_fetches"),
-            F.count_if("failed").alias("n_failed"),
-            F.sum("n_full").alias("n_full_cases"),
-        )
-        .withColumn("over_quota", F.col("n_full_cases") > allowance)
-        .withColumn("month", F.trunc("day", "month"))
+    return parse_pages(downloads, [OPINIONS_WITHOUT_TEXT]).select(
+        "fetch_id",
+        "account",
+        utc_day("fetched_at").alias("day"),
+        (~is_usable()).alias("failed"),
+        F.coalesce(n_full, F.lit(0)).alias("n_full_cases"),
     )
 
-    def update(changed: DataFrame, batch: int) -> None:
-        table.upsert(changed, batch, replace_by("account", "day"))
 
-    catch_up(usage, out_dir, "daily_usage", update, "update")
-    return table.read().drop("month")
+def _daily_usage(notes: DataFrame) -> DataFrame:
+    return notes.groupBy("account", "day", F.trunc("day", "month").alias("month")).agg(
+        F.count("*").alias("n_fetches"),
+        F.count_if("failed").alias("n_failed"),
+        F.sum("n_full_cases").alias("n_full_cases"),
+    )
 
 
 STREAM_DAILY_QUOTA_SQL = f"""

@@ -158,7 +158,8 @@ def _case_pages(chance: random.Random) -> list[tuple]:
     payloads = {n: _payload(chance, next_page) for n, next_page in links.items()}
     payloads |= dict(enumerate(_BROKEN_PAYLOADS, 50))
     numbers = chance.sample(range(-5, 300), len(payloads))
-    return [
+    landed_again = [(300 + n, f"page/{n}", "us", hour(9), _payload(chance, 0)) for n in (2, 50)]
+    return landed_again + [
         (number, f"page/{n}", chance.choice(["us", "us", "US", None]), hour(n % 4), text)
         for number, (n, text) in zip(numbers, payloads.items())
     ]

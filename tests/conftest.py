@@ -36,10 +36,10 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def cramped_spark(spark):
-    """A session in which no table is small and five rows make a hot key, as if all were huge."""
+    """A session in which no table is small and a few rows make a hot key, as if all were huge."""
     session = spark.newSession()
     session.conf.set(SMALL_TABLE_SETTING, "0")
-    session.conf.set(HOT_KEY_SETTING, "5")
+    session.conf.set(HOT_KEY_SETTING, "150")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "3")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -45,7 +45,8 @@ def test_walks_are_numbered(chains, max_steps):
         for start in links
         for step, node in enumerate(_walk(links, start, max_steps), 1)
     ]
-    assert_rows(walk_chains(table.select("node").toDF("start"), table, max_steps), expected)
+    starts = table.selectExpr("node AS walk", "node")
+    assert_rows(walk_chains(starts, table, max_steps), expected)
 
 
 def test_walks_are_summed_up_with_each_node_of_a_loop_once(chains):

@@ -82,14 +82,14 @@ def test_frequent_phrases(spark, corpus):
     assert all(0 <= exact[phrase] - n <= error for phrase, n in reported.items())
 
 
-def test_a_summary_that_is_pruned_again_and_again_keeps_its_bound(spark, monkeypatch):
-    monkeypatch.setattr(sketches, "_ITEMS_BETWEEN_PRUNINGS", 100)
-    item = F.when(F.col("id") % 10 == 0, "common").otherwise(F.col("id").cast("string"))
-    items = spark.range(100_000, numPartitions=2).select(item.alias("item"))
-    counts = dict(listed(sketches.frequent_items(items, capacity=50)))
+def test_a_summary_that_is_pruned_again_and_again_keeps_its_bound(spark):
+    second = F.when(F.col("id") % 10 == 0, "pair").otherwise(F.col("id").cast("string"))
+    tokens = F.array(F.lit("common"), second).alias("tokens")
+    texts = spark.range(100_000, numPartitions=2).select(tokens)
+    counts = dict(listed(sketches.frequent_pairs(texts, capacity=50)))
     assert counts.pop(None) == 100_000
     assert len(counts) <= 2 * 50
-    assert 10_000 - 100_000 / 50 <= counts["common"] <= 10_000
+    assert 10_000 - 100_000 / 50 <= counts["common pair"] <= 10_000
 
 
 def test_word_counts(spark, corpus, out_dir):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from docketlens.operators.frames import literal_rows, patch_rows
 from docketlens.operators.joins import lookup_join, repeat_along, zero_fill
-from docketlens.operators.ordering import assign_ids, number_rows, number_runs
+from docketlens.operators.ordering import assign_ids, find_runs, number_rows
 from docketlens.operators.sizing import SMALL_TABLE_SETTING, is_small
 from docketlens.sources.workspace import materialize
 from tests.comparing import assert_rows, listed
@@ -80,13 +80,13 @@ def test_rows_are_numbered_across_ranges(cramped_spark, readings):
 
 def test_runs_continue_across_ranges(cramped_spark, readings):
     rows = literal_rows(cramped_spark, readings, "group string, time int, value string")
-    expected = [
-        (*row, number)
-        for _, group in groupby(sorted(readings), lambda row: row[0])
-        for number, (_, run) in enumerate(groupby(group, lambda row: row[2]), 1)
-        for row in run
-    ]
-    assert_rows(number_runs(rows, "value", ["time"], "run", within=["group"]), expected)
+    expected = []
+    for group, members in groupby(sorted(readings), lambda row: row[0]):
+        runs = [list(run) for _, run in groupby(members, lambda row: row[2])]
+        starts = [run[0][1] for run in runs] + [None]
+        for number, run in enumerate(runs, 1):
+            expected.append((group, number, run[0][2], run[0][1], starts[number], len(run)))
+    assert_rows(find_runs(rows, "group", "value", ["time"]), expected)
 
 
 def test_ids_continue_over_gaps_between_batches(cramped_spark):

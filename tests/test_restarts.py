@@ -120,8 +120,14 @@ def test_what_a_job_cannot_use_is_set_aside(spark, tmp_path, out_dir):
     assert_rows(read_saved(spark, out_dir, "cases_without_id").select("row_id", "pos"), [(1, 0)])
 
 
-def test_saved_token_counts_cover_dates_without_tokens(spark, tmp_path, out_dir):
+def test_saved_token_counts_serve_trends_and_refreshes_without_the_texts(spark, tmp_path, out_dir):
     cases = [case(1, "a b a", date="d1"), case(2, "a", date="d1"), case(3, None, date=None)]
-    vocabulary.build_token_counts(spark, write_tables(tmp_path, cases=cases), out_dir)
+    vocabulary.build_token_counts(spark, write_tables(tmp_path / "texts", cases=cases), out_dir)
     assert_rows(read_saved(spark, out_dir, "token_counts"), [("d1", "a", 3, 2), ("d1", "b", 1, 1)])
     assert_rows(read_saved(spark, out_dir, "date_totals"), [("d1", 4), (None, 0)])
+    trend = vocabulary.frequency_from_counts(spark, out_dir, ["a"])
+    assert_rows(trend, [(0, "a", "d1", 0.75), (0, "a", None, None)])
+
+    pages = [(1, "url", "us", hour(0), payload(result(4, ["b c"], date="d1")))]
+    only_pages = write_tables(tmp_path / "pages", case_pages=pages)
+    assert_rows(vocabulary.refresh_token_counts(spark, only_pages, out_dir), [("d1", 6, 2, 3, 1)])

@@ -12,17 +12,16 @@ from pyspark.sql import functions as F
 
 # White space is Unicode's White_Space and U+001C-U+001F, as for Python's str.split. Java tests the
 # named property about three times as fast as the same characters listed in ranges.
-TOKEN_CHARACTER = r"[^\p{IsWhite_Space}\x1c-\x1f]"
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+SPACE_CHARACTER = r"[\p{IsWhite_Space}\x1c-\x1f]"
+TOKEN_CHARACTER = f"[^{SPACE_CHARACTER}]"
+_ALL_SPACES = "".join(filter(str.isspace, map(chr, range(0x3001))))
 
-# Each is just a run of its class. The ASCII range within the class is tested faster than the class.
-_TOKEN = f"{TOKEN_CHARACTER}[!-~]*{TOKEN_CHARACTER}*"
-_WORD = r"\p{javaLetterOrDigit}[a-z]*\p{javaLetterOrDigit}*"
+_NOT_IN_A_WORD = r"\P{javaLetterOrDigit}"
 
 
 def tokenize(text: Column | str) -> Column:
     """The tokens of a text in order, none of them empty. Null text gives null."""
-    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.array_remove(F.split(text, SPACE_CHARACTER), "")
 
 
 def token_count(text: Column | str) -> Column:
@@ -32,7 +31,7 @@ def token_count(text: Column | str) -> Column:
 
 def strip_text(text: Column | str) -> Column:
     """The text without white space at either end. Spark's ``trim`` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.btrim(text, F.lit(_ALL_SPACES))
 
 
 def fold_case(text: Column | str) -> Column:
@@ -52,7 +51,7 @@ def split_words(text: Column | str) -> Column:
 
 def split_cased_words(text: Column | str) -> Column:
     """The words of a text as they are written, to be folded one by one with ``fold_word``."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    return F.array_remove(F.split(text, _NOT_IN_A_WORD), "")
 
 
 def fold_word(word: Column | str) -> Column:

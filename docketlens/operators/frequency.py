@@ -70,6 +70,12 @@ def term_counts_by_date(
     return grid.withColumn("n_hits", F.get("hits", "word_pos")).select(columns)
 
 
+def word_frequency_by_date(cases: DataFrame, words: Sequence[str]) -> DataFrame:
+    """``word_pos, word, decision_date, frequency`` for every listed word and date."""
+    counts = term_counts_by_date(cases, words)
+    return with_frequency(counts).select("word_pos", "word", "decision_date", "frequency")
+
+
 def count_listed_tokens(cases: DataFrame, words: DataFrame, *by: str) -> DataFrame:
     """``n_hits`` per group and ``word``, covering at least the listed words.
 

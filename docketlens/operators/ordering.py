@@ -77,6 +77,16 @@ def top_per_group(
     return rows.withColumn(name, rank).where(F.col(name) <= top)
 
 
+def best_cases(scored: DataFrame, group: str, score: str, top: int) -> DataFrame:
+    """Each group's ``top`` cases with their ``hit_rank``, by score and then by lowest id.
+
+    Scores count to six decimals, so that the order in which they were summed decides no tie.
+    """
+    rounded = scored.withColumn("_millionths", F.rint(F.col(score) * 1e6))
+    order = [F.desc("_millionths"), "case_id"]
+    return top_per_group(rounded, group, order, top, "hit_rank").drop("_millionths")
+
+
 def find_runs(rows: DataFrame, group: str, value: str, order_by: Sequence[str]) -> DataFrame:
     """One row per unbroken run of the same non-null value in each group.
 

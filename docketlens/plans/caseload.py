@@ -1,4 +1,4 @@
-"""Jobs that count cases by state, court, circuit and party."""
+"""Jobs that count cases by state, court, circuit, party and author."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from docketlens.operators.geography import count_matches, is_match, over_all_sta
 from docketlens.operators.joins import zero_fill
 from docketlens.operators.ordering import top_per_group
 from docketlens.plans import shared_sql as sql
+from docketlens.sources.case_pages import OPINIONS_WITHOUT_TEXT, opinions_of, scan_case_pages
 from docketlens.sources.tables import open_database, scan_table
 
 
@@ -148,3 +149,32 @@ SELECT state_abbr,
        party, n_cases, n_as_first
 FROM parties QUALIFY party_rank <= 5
 """
+
+
+def opinions_by_author(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the opinions that each judge wrote, and the fraction of them that are dissents.
+
+    It reads the cached pages, since the stored cases keep no authors. Unsigned opinions share the
+    row with a null author.
+    """
+    pages = scan_table(spark, data_dir, "case_pages", ["payload"])
+    return (
+        scan_case_pages(pages, [OPINIONS_WITHOUT_TEXT])
+        .select(F.explode(opinions_of(F.col("case"))).alias("opinion"))
+        .groupBy("opinion.author")
+        .agg(
+            F.count("*").alias("n_opinions"),
+            F.count_if(F.col("opinion.type") == "dissent").alias("n_dissents"),
+        )
+        .withColumn("dissent_rate", ratio("n_dissents", "n_opinions"))
+    )
+
+
+OPINIONS_BY_AUTHOR_SQL = f"""
+SELECT json_extract_string(opinion, '$.author') AS author, count(*) AS n_opinions,
+       count(*) FILTER (json_extract_string(opinion, '$.type') = 'dissent') AS n_dissents,
+       n_dissents / n_opinions AS dissent_rate
+FROM (SELECT unnest(json_extract(item, '$.casebody.data.opinions[*]')) AS opinion
+      FROM {sql.page_cases()})
+GROUP BY 1
+"""

@@ -9,20 +9,22 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.numbers import ratio
 from docketlens.operators.filters import filter_resolved
-from docketlens.operators.geography import count_by_court
+from docketlens.operators.geography import count_by_court, matching_cases
 from docketlens.operators.graphs import connected_components, nearest_goal, page_rank
 from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.ordering import best_cases
 from docketlens.operators.parallel import side_by_side
+from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
-from docketlens.sources.tables import scan_table
+from docketlens.sources.tables import open_database, scan_table
 from docketlens.sources.workspace import materialize
 
 # Starting only at the first letter of a run, and never giving letters back, keeps a scan linear.
 _MENTION = r"(?<!\p{L})\p{L}++ v\. \p{L}++"
 
 
-def case_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link each case to the stored cases that it mentions, with the number of mentions."""
+def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``case_id, name, target_id`` for every mention; the target of an unknown name is null."""
     mentioning = scan_texts(spark, data_dir).where(F.col("body").contains(" v. "))
     mentioned = F.explode(F.regexp_extract_all("body", F.lit(_MENTION), 0)).alias("name")
     first_by_name = (
@@ -36,8 +38,13 @@ def case_references(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: materialize(mentioning.select("case_id", mentioned)),
         lambda: materialize(first_by_name),
     )
+    return lookup_join(mentions, targets, "name", "left")
+
+
+def case_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link each case to the stored cases that it mentions, with the number of mentions."""
     return (
-        lookup_join(mentions, targets, "name")
+        _mentions(spark, data_dir)
         .where(F.col("case_id") != F.col("target_id"))
         .groupBy("case_id", "target_id", F.col("name").alias("target_abbr"))
         .agg(F.count("*").alias("n_mentions"))
@@ -53,6 +60,28 @@ USING (target_abbr) WHERE case_id <> target_id GROUP BY ALL
 """
 
 
+def missing_precedents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names that opinions mention but no stored case has, to show what to harvest next."""
+    return (
+        _mentions(spark, data_dir)
+        .where(F.isnull("target_id"))
+        .groupBy(F.col("name").alias("case_abbr"))
+        .agg(
+            F.count_distinct("case_id").alias("n_referrers"),
+            F.count("*").alias("n_mentions"),
+            F.min("case_id").alias("first_referrer_id"),
+        )
+    )
+
+
+MISSING_PRECEDENTS_SQL = r"""
+SELECT case_abbr, count(DISTINCT case_id) AS n_referrers, count(*) AS n_mentions,
+       min(case_id) AS first_referrer_id
+FROM (SELECT case_id, unnest(regexp_extract_all(body, '\p{L}+ v\. \p{L}+')) AS case_abbr FROM cases)
+ANTI JOIN (SELECT case_abbr FROM cases) USING (case_abbr) GROUP BY ALL
+"""
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     links = case_references(spark, data_dir).select("case_id", "target_id")
     return materialize(links.toDF("source", "target"))
@@ -96,6 +125,27 @@ FROM scores_20 s
 """
 
 
+def leading_cases_matching(
+    spark: SparkSession, data_dir: str, word: str = "gender", top: int = 5
+) -> DataFrame:
+    """List each state's most influential cases among those that contain a word."""
+    matching = matching_cases(open_database(spark, data_dir), word)
+    scored = shuffle_join(matching, case_influence(spark, data_dir), "case_id")
+    return best_cases(scored, "state_abbr", "score", top).select(
+        "state_abbr", "hit_rank", "case_id", "case_abbr", "citation", "n_referrers", "score"
+    )
+
+
+LEADING_CASES_MATCHING_SQL = f"""
+SELECT state_abbr,
+       (row_number() OVER (PARTITION BY state_abbr ORDER BY round(score, 6) DESC, case_id))::INTEGER
+           AS hit_rank,
+       case_id, case_abbr, citation, n_referrers, score
+FROM {sql.PLACED} JOIN ({CASE_INFLUENCE_SQL}) USING (case_id)
+WHERE {sql.has("gender")} QUALIFY hit_rank <= 5
+"""
+
+
 def reference_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group cases that are connected by mentions into families, named by their lowest case."""
     members = connected_components(_edges(spark, data_dir))

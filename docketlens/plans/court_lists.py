@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators.ordering import find_runs
+from docketlens.operators.joins import shuffle_join
+from docketlens.operators.ordering import find_runs, number_rows
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_court_pages
 from docketlens.sources import html_tables
 from docketlens.sources.court_list import LIST_CLASS, scan_court_lists
+from docketlens.sources.workspace import materialize
 
 
 def extract_html_table(
@@ -29,18 +31,29 @@ def scrape_court_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 SCRAPE_COURT_LISTS_SQL = f"SELECT * EXCLUDE (revised_at) FROM {sql.COURT_RECORDS}"
 
 
+def _sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``url, revised_at, citation, judges`` from a page's first complete row of each citation."""
+    return (
+        scan_court_lists(scan_court_pages(spark, data_dir))
+        .where(F.isnotnull("judges") & (F.col("citation") != ""))
+        .groupBy("url", "revised_at", "citation")
+        .agg(F.min_by("judges", "row_pos").alias("judges"))
+    )
+
+
+_SIGHTINGS_SQL = f"""
+sightings AS MATERIALIZED (
+    SELECT citation, revised_at, url, arg_min(judges, row_pos) AS judges FROM {sql.COURT_RECORDS}
+    WHERE judges IS NOT NULL AND citation <> '' GROUP BY ALL)"""
+
+
 def court_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each court's number of judges through the revisions of the list.
 
     A page's first complete row with a citation is a sighting of that court. One row per unbroken
     run of sightings with the same ``judges``, valid until the next run begins.
     """
-    sightings = (
-        scan_court_lists(scan_court_pages(spark, data_dir))
-        .where(F.isnotnull("judges") & (F.col("citation") != ""))
-        .groupBy("url", "revised_at", "citation")
-        .agg(F.min_by("judges", "row_pos").alias("judges"))
-    )
+    sightings = _sightings(spark, data_dir)
     return find_runs(sightings, "citation", "judges", ["revised_at", "url"]).select(
         "citation",
         F.col("run").cast("int").alias("version"),
@@ -52,9 +65,7 @@ def court_list_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 COURT_LIST_HISTORY_SQL = f"""
-WITH sightings AS (
-    SELECT citation, revised_at, url, arg_min(judges, row_pos) AS judges FROM {sql.COURT_RECORDS}
-    WHERE judges IS NOT NULL AND citation <> '' GROUP BY ALL),
+WITH {_SIGHTINGS_SQL},
 changes AS (
     SELECT *, judges IS DISTINCT FROM lag(judges) OVER (
         PARTITION BY citation ORDER BY revised_at, url) AS changed FROM sightings),
@@ -67,3 +78,41 @@ SELECT citation, version, judges, valid_from,
        lead(valid_from) OVER (PARTITION BY citation ORDER BY version) AS valid_to, n_sightings
 FROM runs
 """
+
+
+def court_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the courts that each revision of the list ``added`` or ``removed``.
+
+    A removed citation leaves its cases without a court at the next load. Pages that list no court
+    are passed over, and the earliest list has nothing to be compared with.
+    """
+    sightings = materialize(_sightings(spark, data_dir).drop("judges"))
+    pages = sightings.select("url", "revised_at").distinct()
+    revisions = number_rows(pages, ["revised_at", "url"], "revision")
+
+    # A sighting counts for its own revision and against the next. What does not cancel is a change.
+    own_and_next = F.posexplode(F.array(F.col("revision"), F.col("revision") + 1))
+    changes = (
+        shuffle_join(sightings.drop("revised_at"), revisions, "url")
+        .select("citation", own_and_next.alias("is_next", "revision"))
+        .groupBy("revision", "citation")
+        .agg(F.sum(1 - 2 * F.col("is_next")).alias("balance"))
+        .where((F.col("balance") != 0) & (F.col("revision") > 1))
+    )
+    change = F.when(F.col("balance") > 0, "added").otherwise("removed")
+    return shuffle_join(changes, revisions, "revision").select(
+        "url", "revised_at", "citation", change.alias("change")
+    )
+
+
+COURT_LIST_CHANGES_SQL = f"""
+WITH {_SIGHTINGS_SQL},
+lists AS (
+    SELECT url, revised_at, list(citation) AS listed,
+           lag(list(citation)) OVER (ORDER BY revised_at, url) AS earlier
+    FROM sightings GROUP BY url, revised_at)
+SELECT url, revised_at, citation,
+       CASE WHEN list_contains(listed, citation) THEN 'added' ELSE 'removed' END AS change
+FROM (SELECT *, unnest(listed || earlier) AS citation FROM lists)
+WHERE list_contains(listed, citation) <> list_contains(earlier, citation)
+"""

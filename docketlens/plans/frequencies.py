@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.dates import calendar_day
 from docketlens.functions.text import adjacent_pairs, tokenize
+from docketlens.operators import frequency
 from docketlens.operators.frequency import (
     term_counts_by_date,
     with_frequency,
@@ -33,8 +34,7 @@ def word_frequency_by_date(
 
     A word counts only where it is a whole token, case included, so a phrase always scores 0.
     """
-    counts = term_counts_by_date(scan_texts(spark, data_dir), words)
-    return with_frequency(counts).select("word_pos", "word", "decision_date", "frequency")
+    return frequency.word_frequency_by_date(scan_texts(spark, data_dir), words)
 
 
 WORD_FREQUENCY_BY_DATE_SQL = f"""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docketlens.functions.text import split_words
 from docketlens.operators.geography import matching_cases
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.ordering import top_per_group
+from docketlens.operators.ordering import best_cases
 from docketlens.operators.postings import posting_lists, word_places
 from docketlens.operators.similarity import cosine_similarities
 from docketlens.plans import shared_sql as sql
@@ -16,8 +16,6 @@ from docketlens.sources.workspace import materialize, materialize_with, new_fold
 
 # Up to this many words are also named in a filter, with which Parquet skips most of an index.
 _MOST_WORDS_PUSHED_DOWN = 1_000
-# Scores are ranked at this precision, so that the order in which they were summed decides no tie.
-_RANKING_STEP = 1e-6
 
 
 def build_word_index(cases: DataFrame, out_dir: str) -> DataFrame:
@@ -94,12 +92,6 @@ FROM search_terms LEFT JOIN hits USING (term_id) GROUP BY ALL
 """
 
 
-def _best(scored: DataFrame, group: str, score: str, top: int) -> DataFrame:
-    stepped = scored.withColumn("steps", F.rint(F.col(score) / _RANKING_STEP))
-    ranked = top_per_group(stepped, group, [F.desc("steps"), "case_id"], top, "hit_rank")
-    return ranked.select(group, "hit_rank", "case_id", score)
-
-
 def ranked_search(
     spark: SparkSession, data_dir: str, top: int = 10, k1: float = 1.2, b: float = 0.75
 ) -> DataFrame:
@@ -133,7 +125,8 @@ def ranked_search(
         .groupBy("term_id", "case_id")
         .agg(F.sum(gain).alias("score"))
     )
-    return _best(scored, "term_id", "score", top)
+    ranked = best_cases(scored, "term_id", "score", top)
+    return ranked.select("term_id", "hit_rank", "case_id", "score")
 
 
 _WORD_COUNTS_SQL = f"""
@@ -170,7 +163,8 @@ def similar_cases(
     by_state = matching_cases(open_database(spark, data_dir), word).groupBy("state_abbr")
     query_ids = sorted(first for _, first in by_state.agg(F.min("case_id")).collect())
     scored = cosine_similarities(scan_texts(spark, data_dir), query_ids)
-    return _best(scored, "query_id", "similarity", top)
+    ranked = best_cases(scored, "query_id", "similarity", top)
+    return ranked.select("query_id", "hit_rank", "case_id", "similarity")
 
 
 SIMILAR_CASES_SQL = f"""

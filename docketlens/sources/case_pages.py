@@ -18,7 +18,9 @@ NAMES = "name string, name_abbreviation string"
 DATE = "decision_date string"
 COURT = "court struct<name_abbreviation string>"
 OPINIONS = "casebody struct<data struct<opinions array<struct<type string, text string>>>>"
-OPINIONS_WITHOUT_TEXT = "casebody struct<data struct<opinions array<struct<type string>>>>"
+OPINIONS_WITHOUT_TEXT = (
+    "casebody struct<data struct<opinions array<struct<type string, author string>>>>"
+)
 WHOLE_CASE = (SOURCE_ID, NAMES, DATE, COURT, OPINIONS)
 
 _STRICT_JSON = {

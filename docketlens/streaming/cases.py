@@ -16,7 +16,7 @@ from docketlens.plans import shared_sql as sql
 from docketlens.sources.incremental import AppendTable, UpsertTable, replace_by
 from docketlens.sources.tables import read_if_written, scan_table, write_table
 from docketlens.sources.workspace import new_folder
-from docketlens.streaming.runner import catch_up, read_stream
+from docketlens.streaming.runner import catch_up, for_small_state, read_stream
 
 _DASHBOARD_SCHEMA = (
     "state_abbr string, n_cases bigint, share double, n_matching bigint, match_rate double"
@@ -49,7 +49,7 @@ def stream_state_dashboard(
         )
         write_table(dashboard, out_dir, "state_dashboard")
 
-    cases = filter_resolved(read_stream(spark, data_dir, "cases"))
+    cases = filter_resolved(read_stream(for_small_state(spark), data_dir, "cases"))
     counts = count_matches(cases.select("court_id", is_match(word)), "court_id")
     catch_up(counts, out_dir, "state_dashboard", refresh, "complete")
     return read_if_written(spark, out_dir, "state_dashboard", _DASHBOARD_SCHEMA)
@@ -80,7 +80,8 @@ def stream_word_frequency(
         points = with_frequency(changed).withColumn("year", year_partition("decision_date"))
         table.upsert(points, batch, replace_by("word", "decision_date"))
 
-    counts = term_counts_by_date(read_stream(spark, data_dir, "cases"), sorted(set(words)))
+    cases = read_stream(for_small_state(spark), data_dir, "cases")
+    counts = term_counts_by_date(cases, sorted(set(words)))
     catch_up(counts, out_dir, "word_frequencies", update, "update")
     return table.read().drop("year")
 

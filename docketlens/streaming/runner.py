@@ -11,6 +11,8 @@ from docketlens.sources.workspace import materialize
 FILES_PER_BATCH_SETTING = "spark.docketlens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
 
+_MOST_STATE_PARTITIONS = 64
+
 
 def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A declared table as a stream of the files that land in it, a bounded number per batch."""
@@ -21,6 +23,21 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(glob).select(*declared_types(name))
 
 
+def for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream that keeps a few counts per court or date.
+
+    A stream saves one state file per shuffle partition in every batch. That number is set for the
+    largest tables, and adaptive execution cannot lower it for a stream.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.get(key, None) != value:
+            session.conf.set(key, value)
+    n_partitions = min(spark.sparkContext.defaultParallelism, _MOST_STATE_PARTITIONS)
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    return session
+
+
 def catch_up(
     stream: DataFrame,
     out_dir: str,

@@ -90,7 +90,7 @@ def _text(chance: random.Random) -> str:
     tokens = chance.choices(_TOKENS, k=chance.choice([1, 3, 20, 60]))
     tokens += chance.choices(["patent", "", "", ""])
     for _ in range(chance.choice([0, 0, 1, 1, 2])):
-        name = chance.choice([_NAMES[0], *chance.choices(_NAMES, k=2)])
+        name = chance.choice([_NAMES[0], *chance.choices([*_NAMES, "No v. Such", "bo v. C"], k=2)])
         tokens.append(f"see {name} ({chance.choice(_COURTS)[3]} 2016)")
     chance.shuffle(tokens)
     return "".join(token + chance.choice(_SPACES) for token in tokens).removesuffix(" ")
@@ -128,7 +128,7 @@ def _court_pages(chance: random.Random) -> list[tuple]:
             ['<a title="a > b">Northern District of&nbsp;ARDEN</a>', "N.D. Ard.", "11th", 1824, 3],
             ["District of New Arden", "D. N.A.<!-- x -->", "2nd", "May 1814", judges()],
             ["District of New Arden", "D. N.A.", "2nd", 1814, judges()],
-            ["district of COLUMBIA", "D.D.C.", "D.C.", -1, judges()],
+            ["district of COLUMBIA", chance.choice(["D.D.C.", "D.C."]), "D.C.", -1, judges()],
             ["District of &#201;vora", "D. Év.", "", "", judges()],
             ["District of Ard_n%", "", "first", 1900, judges(), "seat"],
             ["Columbia", "C."],

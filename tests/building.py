@@ -58,9 +58,12 @@ def state_line(name, abbr, region="North") -> str:
 
 
 def result(source_id, texts=("text",), court_abbr="D.", date="2016-01-05", abbr=None) -> dict:
-    """One case of a page; ``texts`` of None withholds its body."""
-    types = ("majority", "dissent", None)
-    opinions = [{"type": types[n % 3], "text": text} for n, text in enumerate(texts or ())]
+    """One case of a page, with up to three opinions; ``texts`` of None withholds its body."""
+    types, authors = ("majority", "dissent", None), ("Ames, Judge", "Ames, Judge", None)
+    opinions = [
+        {"type": kind, "text": text, "author": author}
+        for text, kind, author in zip(texts or (), types, authors)
+    ]
     return {
         "id": source_id,
         "name": f"Case {source_id}",

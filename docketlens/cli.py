@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.catalog import Job, jobs
@@ -37,6 +38,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = args.action(get_session(), args)
     except ValueError as refusal:
         parser.error(str(refusal))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"missing input: {error.getMessageParameters()['path']}")
     result.show(args.rows, _WIDEST_CELL)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.sizing import is_small
+from docketlens.operators.sizing import is_small, sized
 from docketlens.sources.workspace import materialize, materialize_with
 
 _HOPS_WHEN_BROADCAST = 7
@@ -57,7 +57,7 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
         visits, progress = materialize_with(visits, n_going=F.count_if(reached_stride))
         if not progress["n_going"] or (max_steps is not None and stride >= max_steps):
             return union_all(*ended, visits).select("walk", "step", "node")
-        going = visits.where(reached_stride).select("walk")
+        going, _ = sized(visits.where(reached_stride).select("walk"))
         ended.append(lookup_join(visits, going, "walk", "left_anti"))
         walks = lookup_join(visits, going, "walk", "left_semi")
         farther, path = _hop(jumps, "next", jumps, n_hops)

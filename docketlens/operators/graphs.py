@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from docketlens.operators.chains import find_roots
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.sizing import sized
 from docketlens.sources.workspace import materialize, materialize_with
 
 # Most searches end sooner than this, and never pay for shortcuts.
@@ -111,8 +112,8 @@ def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
             done = reached.select(F.col("node").alias("source"))
             unreached = lookup_join(one_hop, done, "source", "left_anti")
             paths = union_all(one_hop, *_shortcuts(unreached))
-        improved = reached.where(F.col("step") == step - 1).withColumnRenamed("node", "target")
-        offers = lookup_join(paths, improved, "target").select(
+        improved, _ = sized(reached.where(F.col("step") == step - 1))
+        offers = lookup_join(paths, improved.withColumnRenamed("node", "target"), "target").select(
             F.col("source").alias("node"),
             (F.col("hops") + F.col("length")).alias("hops"),
             "goal",

@@ -39,7 +39,8 @@ def lookup_join(
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. A table that passes ``is_small``
     is broadcast. Otherwise the keys of ``rows`` are weighed first; the rows of each hot key are
-    split among several tasks, and the table's rows for that key are copied to all of them.
+    split among several tasks, and the table's rows for that key are copied to all of them. Rows
+    that are equal throughout stay together, so ``rows`` should include an id.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):

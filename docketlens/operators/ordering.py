@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from docketlens.operators.joins import shuffle_join
 from docketlens.operators.sizing import broadcast_if_small
-from docketlens.sources.workspace import materialize
+from docketlens.sources.workspace import materialize, materialize_with
 
 _RANGE = "_range"
 
 
-def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    """Label the rows with consecutive, evenly filled ranges of the order.
+def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
+    """Label the rows with consecutive, evenly filled ranges of the order, and count the ranges.
 
     Spark draws the bounds from a sample, so the labels are written down before anything uses them.
     Sampling reads the rows once more: materialize them first if they are expensive.
     """
-    ranged = rows.repartitionByRange(*order_by)
-    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
+    ranged, seen = materialize_with(ranged, last=F.coalesce(F.max(_RANGE), F.lit(0)))
+    return ranged, seen["last"] + 1
 
 
 def _so_far(partition_by: Sequence[str], order_by: Sequence[str]) -> Window:
@@ -35,13 +36,15 @@ def running_total(
     Each range is summed on its own and shifted by the total of the ranges before it. Only these
     totals, one per range, meet in one task.
     """
-    ranged = _cut_into_ranges(rows, [*within, *order_by])
+    ranged, n_ranges = _cut_into_ranges(rows, [*within, *order_by])
     part = [*within, _RANGE]
-    before = F.sum("_total").over(_so_far(within, [_RANGE])) - F.col("_total")
-    totals = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
-    shifted = shuffle_join(ranged, totals.select(*part, before.alias("_before")), part)
-    total = F.col("_before") + F.sum(weight).over(_so_far(part, order_by))
-    return shifted.select(*rows.columns, total.alias(name))
+    total = F.sum(weight).over(_so_far(part, order_by))
+    if n_ranges > 1:
+        before = F.sum("_total").over(_so_far(within, [_RANGE])) - F.col("_total")
+        totals = ranged.groupBy(*part).agg(F.sum(weight).alias("_total"))
+        ranged = shuffle_join(ranged, totals.select(*part, before.alias("_before")), part)
+        total += F.col("_before")
+    return ranged.select(*rows.columns, total.alias(name))
 
 
 def number_rows(
@@ -98,9 +101,9 @@ def find_runs(rows: DataFrame, group: str, value: str, order_by: Sequence[str])
     """
     part = [group, _RANGE]
     previous = F.lag(value).over(Window.partitionBy(*part).orderBy(*order_by))
+    ranged, _ = _cut_into_ranges(rows, [group, *order_by])
     pieces = materialize(
-        _cut_into_ranges(rows, [group, *order_by])
-        .withColumn("_changes", (~F.col(value).eqNullSafe(previous)).cast("int"))
+        ranged.withColumn("_changes", (~F.col(value).eqNullSafe(previous)).cast("int"))
         .withColumn("_piece", F.sum("_changes").over(_so_far(part, order_by)))
         .groupBy(*part, "_piece", value)
         .agg(F.min(order_by[0]).alias("start"), F.count("*").alias("n_rows"))

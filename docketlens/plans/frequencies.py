@@ -134,21 +134,21 @@ def rolling_word_frequency(
 ) -> DataFrame:
     """Give each word's frequency over the trailing ``days``, on a calendar without gaps.
 
-    Only cases with a real calendar date count. The windows run over daily sums, not over cases.
+    Only cases with a real calendar date count. A day's counts enter the sum on that day and leave
+    it ``days`` later, so the sum is worked out at those changes only and then spread over the days.
     """
     dated = scan_texts(spark, data_dir).withColumn("decided", calendar_day("decision_date"))
     daily = term_counts_by_date(dated.dropna(subset="decided"), sorted(set(words)), "decided")
-    by_word = Window.partitionBy("word")
-    until = F.coalesce(F.lead("decided").over(by_word.orderBy("decided")) - 1, F.col("decided"))
-    calendar = daily.withColumn("until", until).withColumn(
-        "day", F.explode(F.sequence("decided", "until"))
-    )
+    enter_and_leave = F.posexplode(F.array("decided", F.date_add("decided", days)))
+    changes = daily.select("*", enter_and_leave.alias("leaves", "since"))
 
-    def trailing(count):
-        on_its_day = F.when(F.col("day") == F.col("decided"), F.col(count)).otherwise(0)
-        return F.sum(on_its_day).over(by_word.orderBy("day").rowsBetween(1 - days, 0)).alias(count)
-
-    return with_frequency(calendar.select("word", "day", trailing("n_hits"), trailing("n_tokens")))
+    by_word = Window.partitionBy("word")
+    in_order, sign = by_word.orderBy("since"), 1 - 2 * F.col("leaves")
+    until = F.least(F.lead("since").over(in_order) - 1, F.max("decided").over(by_word))
+    sums = {count: F.sum(sign * F.col(count)).over(in_order) for count in ("n_hits", "n_tokens")}
+    spans = changes.withColumns({"until": until, **sums}).where(F.col("since") <= F.col("until"))
+    day = F.explode(F.sequence("since", "until")).alias("day")
+    return with_frequency(spans.select("word", day, *sums))
 
 
 ROLLING_WORD_FREQUENCY_SQL = f"""

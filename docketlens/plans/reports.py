@@ -1,4 +1,4 @@
-"""The four report commands. Each saves the data of one chart, replacing what it saved before."""
+"""The four reports. Each replaces the saved data of one chart, and returns it as read back."""
 
 from collections.abc import Sequence
 
@@ -17,7 +17,7 @@ def _require_words(command: str, words: Sequence[str]) -> None:
 
 
 def case_count_map(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save the map of cases per state as ``case_count_map``, and return it."""
+    """Save the map of cases per state as ``case_count_map``."""
     data = charts.case_count_map_data(open_database(spark, data_dir))
     return write_table(data, out_dir or new_folder(spark, "reports"), "case_count_map")
 
@@ -30,7 +30,7 @@ SELECT state_abbr AS location, count(*) AS value FROM {sql.PLACED} GROUP BY ALL
 def match_rate_map(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, word: str = "women"
 ) -> DataFrame:
-    """Save the map of a word's match rate per state as ``match_rate_map``, and return it."""
+    """Save the map of a word's match rate per state as ``match_rate_map``."""
     _require_words(MAP_MATCHING, [word])
     data = charts.match_rate_map_data(open_database(spark, data_dir), word)
     return write_table(data, out_dir or new_folder(spark, "reports"), "match_rate_map")
@@ -46,7 +46,7 @@ FROM {sql.PLACED} GROUP BY ALL
 def case_table_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, word: str = "gender"
 ) -> DataFrame:
-    """Save the display table of the cases that contain a word as ``case_table``, and return it."""
+    """Save the display table of the cases that contain a word as ``case_table``."""
     _require_words(CASES_MATCHING, [word])
     data = charts.case_table_data(open_database(spark, data_dir), word).orderBy("row_no")
     saved = write_table(data, out_dir or new_folder(spark, "reports"), "case_table")
@@ -67,7 +67,7 @@ def frequency_series_report(
     out_dir: str | None = None,
     words: Sequence[str] = ("woman", "women", "gender"),
 ) -> DataFrame:
-    """Save a line-chart series for each word as ``frequency_series``, and return them."""
+    """Save a line-chart series for each word as ``frequency_series``."""
     _require_words(TIME_PLOT, words)
     order = ("word_pos", "point_no")
     data = charts.frequency_series_data(scan_table(spark, data_dir, "cases"), words).orderBy(*order)

@@ -1,6 +1,7 @@
 """Reading raw inputs. The pages and lines here are made up, and many are broken on purpose."""
 
 import csv
+from html.parser import HTMLParser
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from docketlens.operators.frames import literal_rows
 from docketlens.plans.quality import validate_database
 from docketlens.sources import workspace
 from docketlens.sources.case_pages import parse_pages, project_cases, scan_case_pages
+from docketlens.sources.court_list import LIST_CLASS
 from docketlens.sources.html_tables import extract_html_table
 from docketlens.sources.state_file import scan_states_csv
 from docketlens.sources.tables import SchemaMismatch, scan_table, table_path, write_table
@@ -66,6 +68,40 @@ def test_a_long_page_is_read_to_its_end(spark):
     assert _cells(spark, [page + "</table>"])[-1] == (0, 10_000, ["x"])
 
 
+class _ListParser(HTMLParser):
+    """The rows of a page's court list, as the standard library's parser sees them."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.rows, self.place, self.in_cell = [], "before", False
+        self.feed(page or "")
+
+    def handle_starttag(self, tag, attrs):
+        if (self.place, tag, dict(attrs).get("class")) == ("before", "table", LIST_CLASS):
+            self.place = "inside"
+        elif (self.place, tag) == ("inside", "tr"):
+            self.rows.append([])
+        elif (self.place, tag) == ("inside", "td"):
+            self.rows[-1].append("")
+            self.in_cell = True
+
+    def handle_endtag(self, tag):
+        self.in_cell &= tag != "td"
+        if (self.place, tag) == ("inside", "table"):
+            self.place = "after"
+
+    def handle_data(self, data):
+        if self.in_cell:
+            self.rows[-1][-1] += data
+
+
+def test_saved_lists_are_read_as_an_html_parser_reads_them(spark, sample_tables):
+    pages = scan_table(spark, sample_tables, "court_pages", ["url", "html"])
+    parsed = {url: _ListParser(page).rows[1:] for url, page in listed(pages)}
+    expected = [(url, *row) for url, rows in parsed.items() for row in enumerate(rows, 1)]
+    assert_rows(extract_html_table(pages, LIST_CLASS), expected)
+
+
 def test_only_a_whole_json_object_with_results_is_usable(spark):
     verdicts = {
         "ok": ['{"results": []}', ' {"results":[null],"next":7}\n', '{"results": [{"id": "x"}]}'],

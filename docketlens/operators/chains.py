@@ -4,6 +4,8 @@ The operators use pointer jumping: a table of where each node leads in ``stride`
 to itself to multiply the stride, so a chain of a million pages takes twenty iterations at most.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,23 @@ from docketlens.sources.workspace import materialize, materialize_with
 _HOPS_WHEN_BROADCAST = 7
 
 
-def _hops_per_iteration(jumps: DataFrame) -> int:
-    """A broadcast table can be looked up many times in one stage; a shuffled one cannot."""
-    return _HOPS_WHEN_BROADCAST if is_small(jumps) else 1
+def _hop_joins(table: DataFrame) -> list[Callable[..., DataFrame]]:
+    """A join with the table for each hop of one iteration.
+
+    A broadcast table can be looked up many times in one stage; a shuffled one cannot.
+    """
+
+    def broadcast_join(rows, renamed_table, on, how):
+        return rows.join(F.broadcast(renamed_table), on, how)
+
+    return [broadcast_join] * _HOPS_WHEN_BROADCAST if is_small(table) else [lookup_join]
 
 
-def _hop(rows: DataFrame, origin: str, jumps: DataFrame, n_hops: int) -> tuple[DataFrame, list]:
+def _hop(rows: DataFrame, origin: str, jumps: DataFrame, joins: list) -> tuple[DataFrame, list]:
     """Add a column for each of the next jumps from ``origin``; also name the columns in order."""
     path = [origin]
-    for hop in range(n_hops):
-        rows = lookup_join(rows, jumps.toDF(path[-1], f"hop_{hop}"), path[-1], "left")
+    for hop, join in enumerate(joins):
+        rows = join(rows, jumps.toDF(path[-1], f"hop_{hop}"), path[-1], "left")
         path.append(f"hop_{hop}")
     return rows, path
 
@@ -39,8 +48,8 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
     jumps = links.select("node", "next").dropna()
     stride, ended = 1, []
     while True:
-        n_hops = _hops_per_iteration(jumps)
-        ahead, path = _hop(walks, "node", jumps, n_hops)
+        joins = _hop_joins(jumps)
+        ahead, path = _hop(walks, "node", jumps, joins)
         visits = (
             ahead.select("walk", "step", F.posexplode(F.array(*path)).alias("hop", "node"))
             .where(F.isnotnull("node"))
@@ -51,7 +60,7 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
             visits = visits.groupBy("walk", "node").agg(F.min("step").alias("step"))
         else:
             visits = visits.where(F.col("step") <= max_steps)
-        stride *= n_hops + 1
+        stride *= len(joins) + 1
 
         reached_stride = F.col("step") == stride
         visits, progress = materialize_with(visits, n_going=F.count_if(reached_stride))
@@ -60,7 +69,7 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
         going, _ = sized(visits.where(reached_stride).select("walk"))
         ended.append(lookup_join(visits, going, "walk", "left_anti"))
         walks = lookup_join(visits, going, "walk", "left_semi")
-        farther, path = _hop(jumps, "next", jumps, n_hops)
+        farther, path = _hop(jumps, "next", jumps, joins)
         jumps = materialize(farther.select("node", F.col(path[-1]).alias("next")).dropna())
 
 
@@ -68,7 +77,7 @@ def find_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for a forest of ``node, next``, in which a root is its own ``next``."""
     jumps = links.select("node", "next")
     while True:
-        farther, path = _hop(jumps, "next", jumps, _hops_per_iteration(jumps))
+        farther, path = _hop(jumps, "next", jumps, _hop_joins(jumps))
         moving = (F.col(path[-1]) != F.col(path[-2])).alias("moving")
         jumps, progress = materialize_with(
             farther.select("node", F.col(path[-1]).alias("next"), moving),
@@ -143,12 +152,12 @@ def _extend_spans(spans: DataFrame) -> tuple[DataFrame, int]:
     ]
     stride, n_open = 1, None
     while True:
-        n_hops = _hops_per_iteration(spans)
+        joins = _hop_joins(spans)
         following = spans.toDF("next", *(f"then_{column}" for column in spans.columns[1:]))
         longer = spans.where(is_open)
-        for _ in range(n_hops):
-            longer = lookup_join(longer, following, "next", "left").select(joined_span)
-        stride *= n_hops + 1
+        for join in joins:
+            longer = join(longer, following, "next", "left").select(joined_span)
+        stride *= len(joins) + 1
         spans, progress = materialize_with(
             longer.unionByName(spans.where(~is_open)), n_open=F.count_if(is_open)
         )

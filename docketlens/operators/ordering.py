@@ -9,6 +9,9 @@ from docketlens.operators.joins import shuffle_join
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize, materialize_with
 
+# Scores are ranked at this precision, so that the order in which they were summed decides no tie.
+SCORE_PRECISION = 1e-6
+
 _RANGE = "_range"
 
 
@@ -81,13 +84,10 @@ def top_per_group(
 
 
 def best_cases(scored: DataFrame, group: str, score: str, top: int) -> DataFrame:
-    """Each group's ``top`` cases with their ``hit_rank``, by score and then by lowest id.
-
-    Scores count to six decimals, so that the order in which they were summed decides no tie.
-    """
-    rounded = scored.withColumn("_millionths", F.rint(F.col(score) * 1e6))
-    order = [F.desc("_millionths"), "case_id"]
-    return top_per_group(rounded, group, order, top, "hit_rank").drop("_millionths")
+    """Each group's ``top`` cases with their ``hit_rank``, by score and then by lowest id."""
+    rounded = scored.withColumn("_rounded", F.rint(F.col(score) / SCORE_PRECISION))
+    order = [F.desc("_rounded"), "case_id"]
+    return top_per_group(rounded, group, order, top, "hit_rank").drop("_rounded")
 
 
 def find_runs(rows: DataFrame, group: str, value: str, order_by: Sequence[str]) -> DataFrame:

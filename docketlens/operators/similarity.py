@@ -1,25 +1,36 @@
 """How alike the wording of all cases is to that of a few chosen ones."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from docketlens.operators.frames import literal_rows, union_all
 from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.ordering import SCORE_PRECISION, best_cases
 from docketlens.operators.postings import posting_lists, word_places
 from docketlens.sources.workspace import materialize, materialize_with
 
 # Each query case is a column of one aggregation, and Spark compiles those of up to 100 columns.
 _QUERIES_PER_PASS = 64
+_CANDIDATES_SCHEMA = "query_id bigint, case_id bigint, similarity double"
 
 
-def cosine_similarities(cases: DataFrame, query_ids: Sequence[int]) -> DataFrame:
-    """``query_id, case_id, similarity`` for each other case with a positive TF-IDF cosine."""
-    if not query_ids:
-        schema = "query_id bigint, case_id bigint, similarity double"
-        return literal_rows(cases.sparkSession, [], schema)
+def most_similar(cases: DataFrame, query_ids: Sequence[int], top: int) -> DataFrame:
+    """Each query case's ``top`` other cases by TF-IDF cosine, among those above zero.
 
+    Gives ``query_id, case_id, similarity, hit_rank``.
+    """
+    if query_ids:
+        candidates = _candidates(cases, query_ids, top)
+    else:
+        candidates = literal_rows(cases.sparkSession, [], _CANDIDATES_SCHEMA)
+    return best_cases(candidates, "query_id", "similarity", top)
+
+
+def _candidates(cases: DataFrame, query_ids: Sequence[int], top: int) -> DataFrame:
     n_opened = F.array_size(F.filter("postings.places", lambda places: F.get(places, 0) == 0))
     lists, corpus = materialize_with(
         posting_lists(cases).select(
@@ -40,34 +51,44 @@ def cosine_similarities(cases: DataFrame, query_ids: Sequence[int]) -> DataFrame
     gains = shuffle_join(queries, queries.groupBy("case_id").agg(length), "case_id").select(
         "case_id", "word", (weight / F.col("length") * F.col("rarity")).alias("gain")
     )
-    passes = [
-        _cosines(lists, lengths, gains, query_ids[start : start + _QUERIES_PER_PASS])
-        for start in range(0, len(query_ids), _QUERIES_PER_PASS)
-    ]
-    return union_all(*passes).where(F.col("case_id") != F.col("query_id"))
+    passes = []
+    for start in range(0, len(query_ids), _QUERIES_PER_PASS):
+        some_ids = list(query_ids[start : start + _QUERIES_PER_PASS])
+        products = shuffle_join(_products(lists, gains, some_ids), lengths, "case_id")
+        passes.append(_best_of_each_batch(products, some_ids, top))
+    return union_all(*passes)
 
 
-def _by_case(lists: DataFrame):
+def _by_case(lists: DataFrame) -> GroupedData:
     """The postings of the lists, each with its list's other columns, grouped by case."""
     others = lists.drop("case_id", "n_hits").columns
     return lists.select(*others, F.inline(F.arrays_zip("case_id", "n_hits"))).groupBy("case_id")
 
 
-def _cosines(
-    lists: DataFrame, lengths: DataFrame, gains: DataFrame, query_ids: Sequence[int]
-) -> DataFrame:
+def _products(lists: DataFrame, gains: DataFrame, query_ids: list[int]) -> DataFrame:
+    """Each case with the array of its ``products`` with the query cases' unit vectors."""
     names = [f"query_{number}" for number in range(len(query_ids))]
-    by_word = gains.groupBy("word").pivot("case_id", list(query_ids)).sum("gain")
-    by_word = materialize(by_word.toDF("word", *names).fillna(0.0))
+    by_word = gains.groupBy("word").pivot("case_id", query_ids).sum("gain")
+    by_word = materialize(by_word.toDF("word", *names)).fillna(0.0)
     sums = F.expr(f"array({', '.join(f'sum(n_hits * {name})' for name in names)})")
-    products = _by_case(lookup_join(lists, by_word, "word")).agg(sums.alias("products"))
-    return (
-        shuffle_join(products, lengths, "case_id")
-        .select("case_id", "length", F.posexplode("products").alias("number", "product"))
-        .where(F.col("product") > 0)
-        .select(
-            F.get(F.lit(list(query_ids)), "number").cast("long").alias("query_id"),
-            "case_id",
-            (F.col("product") / F.col("length")).alias("similarity"),
-        )
-    )
+    return _by_case(lookup_join(lists, by_word, "word")).agg(sums.alias("products"))
+
+
+def _best_of_each_batch(products: DataFrame, query_ids: list[int], top: int) -> DataFrame:
+    """The pairs that rank among the best of their Arrow batch, ties included.
+
+    No other pair can rank among the best overall, so this spares the sort all but a few of them.
+    """
+    queries = np.array(query_ids)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            case_ids = batch["case_id"].to_numpy()
+            dots = batch["products"].flatten().to_numpy().reshape(-1, len(queries))
+            cosines = dots / batch["length"].to_numpy()[:, None] * (case_ids[:, None] != queries)
+            last_in = np.sort(cosines, axis=0)[-min(top, len(cosines))]
+            rows, columns = np.nonzero((cosines > 0) & (cosines >= last_in - 2 * SCORE_PRECISION))
+            pairs = [queries[columns], case_ids[rows], cosines[rows, columns]]
+            yield pa.record_batch(pairs, ["query_id", "case_id", "similarity"])
+
+    return products.mapInArrow(select, _CANDIDATES_SCHEMA)

@@ -8,7 +8,7 @@ from docketlens.operators.geography import matching_cases
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.ordering import best_cases
 from docketlens.operators.postings import posting_lists, word_places
-from docketlens.operators.similarity import cosine_similarities
+from docketlens.operators.similarity import most_similar
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table, write_table
@@ -162,8 +162,7 @@ def similar_cases(
     """
     by_state = matching_cases(open_database(spark, data_dir), word).groupBy("state_abbr")
     query_ids = sorted(first for _, first in by_state.agg(F.min("case_id")).collect())
-    scored = cosine_similarities(scan_texts(spark, data_dir), query_ids)
-    ranked = best_cases(scored, "query_id", "similarity", top)
+    ranked = most_similar(scan_texts(spark, data_dir), query_ids, top)
     return ranked.select("query_id", "hit_rank", "case_id", "similarity")
 
 

@@ -3,14 +3,16 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
+from docketlens.operators import similarity
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.frequency import term_counts_by_date
 from docketlens.operators.matching import fitting_names, match_terms, near_names
 from docketlens.operators.postings import posting_lists
+from docketlens.plans.retrieval import similar_cases
 from docketlens.plans.search import boolean_search, keyword_in_context, proximity_search
 from tests import plain
 from tests.building import case, write_tables
-from tests.comparing import assert_rows, listed
+from tests.comparing import assert_matches_sql, assert_rows, listed
 
 _LETTERS = "aaAbbÉé \\\n\U0001d41a"
 
@@ -72,6 +74,13 @@ def test_posting_lists_hold_every_word_of_every_body(spark):
     assert_rows(lists.select("case_id", F.explode("places"), "word"), expected)
 
 
+def test_similar_cases_do_not_depend_on_batches_or_passes(spark, awkward_tables, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")
+    monkeypatch.setattr(similarity, "_QUERIES_PER_PASS", 3)
+    assert_matches_sql(similar_cases(session, awkward_tables), similar_cases, awkward_tables)
+
+
 def test_long_and_empty_word_lists_are_counted_like_short_ones(spark):
     rows = [("d1", "w1 w1 w40 x"), (None, "w2"), ("d2", None)]
     cases = literal_rows(spark, rows, "decision_date string, body string")

@@ -29,10 +29,8 @@ def for_small_state(spark: SparkSession) -> SparkSession:
     A stream saves one state file per shuffle partition in every batch. That number is set for the
     largest tables, and adaptive execution cannot lower it for a stream.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items():
-        if session.conf.get(key, None) != value:
-            session.conf.set(key, value)
+    # Unlike ``newSession``, a clone keeps the settings that were made after the session started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     n_partitions = min(spark.sparkContext.defaultParallelism, _MOST_STATE_PARTITIONS)
     session.conf.set("spark.sql.shuffle.partitions", n_partitions)
     return session

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from docketlens.streaming import cases, pages
-from docketlens.streaming.runner import FILES_PER_BATCH_SETTING
+from docketlens.streaming.runner import FILES_PER_BATCH_SETTING, for_small_state
 from tests import awkward
 from tests.building import land, write_tables
 from tests.comparing import assert_matches_sql
@@ -39,3 +39,13 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, tmp_path, out_d
         commit.unlink()
     land(folder, streamed, rows[2::3])
     assert_matches_sql(job(session, folder, out_dir), job, folder)
+
+
+def test_few_state_partitions_leave_all_other_settings_alone(spark):
+    session, partitions = spark.newSession(), "spark.sql.shuffle.partitions"
+    session.conf.set(partitions, "5000")
+    session.conf.set(FILES_PER_BATCH_SETTING, "3")
+    copy = for_small_state(session)
+    assert int(copy.conf.get(partitions)) <= spark.sparkContext.defaultParallelism
+    assert copy.conf.get(FILES_PER_BATCH_SETTING) == "3"
+    assert session.conf.get(partitions) == "5000"

@@ -27,7 +27,8 @@ def search_regex(pattern: Column) -> Column:
 
 def contains_pattern(text: Column | str, pattern: Column | str) -> Column:
     """Whether the pattern occurs anywhere in the text. A ``str`` pattern is a literal value."""
-    return F.rlike(text, search_regex(F.lit(pattern)))
+    # A text that holds the pattern just as written always matches, and bytes are searched faster.
+    return F.contains(text, F.lit(pattern)) | F.rlike(text, search_regex(F.lit(pattern)))
 
 
 def matches_pattern(text: Column | str, pattern: Column | str) -> Column:

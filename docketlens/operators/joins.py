@@ -10,15 +10,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.operators.sizing import is_small, row_bytes, sized
+from docketlens.operators.frames import literal_rows
+from docketlens.operators.sizing import is_small, row_bytes, shuffle_partitions, sized
 from docketlens.sources.workspace import materialize
 
 HOT_KEY_SETTING = "spark.docketlens.hotKeyBytes"
 DEFAULT_HOT_KEY_BYTES = 8 << 20
 
-# Bounds the broadcast list of hot keys, at two numbers each. A key beyond the list holds under
-# 1/10,000 of the rows, and is joined like any other.
-_MOST_HOT_KEYS = 10_000
+# A share is at least this fraction of all rows, so fewer than 100,000 keys can be hot at once.
+_LEAST_SHARE = 1e-5
 
 _AXIS_CHUNK_ROWS = 1_000
 # Every task has its own copy of an axis, whereas a broadcast table is shared within an executor.
@@ -45,32 +45,58 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else list(on)
     if is_small(table):
         return rows.join(F.broadcast(table), keys, how)
+    weights = rows.groupBy(_key_hash(rows, keys)).agg(F.sum(row_bytes(rows)).alias("_bytes"))
+    split, copied, salted_keys = _split_hot_keys(rows, table, keys, weights)
+    return shuffle_join(split, copied, salted_keys, how).drop("_salt")
 
-    # Equal numbers of different widths hash differently, so both sides hash the same types.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+
+def fetch_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner ``lookup_join`` for narrow rows that each fetch long or many rows of the table.
+
+    Spark would size its tasks by the narrow input. Here a key weighs what it fetches, and the
+    number of tasks is fixed, so that the result is shared out evenly.
+    """
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    if is_small(table):
+        return rows.repartition(n_tasks, *rows.columns).join(F.broadcast(table), key)
+    key_hash = _key_hash(rows, [key])
+    asked = rows.groupBy(key_hash).count()
+    offered = table.groupBy(key_hash).agg(F.sum(row_bytes(table)).alias("_each"))
+    weights = shuffle_join(asked, offered, "_key").withColumn("_bytes", F.expr("count * _each"))
+    *sides, salted_keys = _split_hot_keys(rows, table, [key], weights)
+    split, copied = (side.repartition(n_tasks, *salted_keys) for side in sides)
+    return shuffle_join(split, copied, salted_keys).drop("_salt")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # Equal numbers of different widths hash differently, so both sides hash the types of one.
+    return F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in keys)).alias("_key")
+
+
+def _split_hot_keys(
+    rows: DataFrame, table: DataFrame, keys: list[str], weights: DataFrame
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and their keys, with a ``_salt`` if any ``_key`` has too many ``_bytes``."""
+    spark = rows.sparkSession
+    per_share = F.greatest(
+        F.lit(int(spark.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_BYTES)))),
+        weights.agg(F.sum("_bytes")).scalar() * _LEAST_SHARE,
+    )
+    shares = weights.select("_key", F.ceil(F.col("_bytes") / per_share).alias("_n_salts"))
+    listed = shares.where(F.col("_n_salts") > 1).collect()
+    if not listed:
+        return rows, table, keys
+    hot_keys = F.broadcast(literal_rows(spark, listed, "_key bigint, _n_salts bigint"))
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def with_salt(side, salt):
-        marked = side.withColumn("_key", key_hash).join(hot_keys, "_key", "left")
+        marked = side.select("*", _key_hash(rows, keys)).join(hot_keys, "_key", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The salt comes from a row's content, so a retried task sends the row to the same place.
     split = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return shuffle_join(split, copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The hashes of the keys whose rows are too much for one task, with their number of shares."""
-    per_share = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_BYTES)))
-    return materialize(
-        rows.groupBy(key_hash.alias("_key"))
-        .agg(F.ceil(F.sum(row_bytes(rows)) / per_share).alias("_n_salts"))
-        .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_key")
-        .limit(_MOST_HOT_KEYS)
-    )
+    return split, copied, [*keys, "_salt"]
 
 
 def repeat_along(rows: DataFrame, axis: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -14,13 +14,14 @@ DEFAULT_SMALL_TABLE_BYTES = 64 << 20
 
 # A table of more files than this is large, without asking the file system about each of them.
 _MOST_FILES_EXAMINED = 256
-# Files this many times below the limit are not worth a job to measure their rows.
-_UNMEASURED_MARGIN = 128
 _FIELD_BYTES = 8
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _FEWEST_BYTES_PER_TASK = 32 << 10
 
+# Measured sizes, by the hashes of a query and of the names and lengths of the files that it reads.
+_measured_bytes: dict[tuple[int, int], int] = {}
+
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, (StringType, BinaryType)):
@@ -43,19 +44,19 @@ def row_bytes(rows: DataFrame) -> Column:
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether every executor may hold the rows whole, in a form ``growth`` times their size.
 
-    The size of the files behind the rows settles the clear cases for free, and otherwise a job
-    adds up the size of the rows. So a summary of a large table counts as large until it is
-    materialized, and rows that a join multiplies or draws from outside files must be materialized
-    before they are asked about.
+    Rows from large files count as large, so a summary of a large table must be materialized before
+    it is asked about. Small files prove nothing, as they may be well compressed or their rows
+    multiplied; so a job adds up the size of the rows, once for the same query on the same files.
     """
     spark = rows.sparkSession
     limit = int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))) // growth
     sizes = files.input_file_sizes(rows, _MOST_FILES_EXAMINED)
     if sizes is None or sum(sizes.values()) > limit:
         return False
-    if sizes and sum(sizes.values()) * _UNMEASURED_MARGIN <= limit:
-        return True
-    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
+    identity = rows.semanticHash(), hash(frozenset(sizes.items()))
+    if not sizes or identity not in _measured_bytes:
+        _measured_bytes[identity] = rows.agg(F.sum(row_bytes(rows))).first()[0] or 0
+    return _measured_bytes[identity] <= limit
 
 
 def sized(summary: DataFrame, growth: int = 1) -> tuple[DataFrame, bool]:
@@ -71,6 +72,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions of a shuffle. Given to ``repartition``, they are never merged again."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Share a table that is read in few pieces among all cores, ahead of heavy work on each row.
 

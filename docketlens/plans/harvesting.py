@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketlens.operators import responses
 from docketlens.operators.chains import measure_chains, walk_chains
-from docketlens.operators.joins import lookup_join
+from docketlens.operators.joins import fetch_join, lookup_join
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import is_usable, parse_pages, project_cases, scan_case_pages
@@ -92,7 +92,7 @@ def harvest_cases(
         "url", (F.col("origin") == "stored").alias("from_cache"), "payload"
     )
     cases = materialize(project_cases(scan_case_pages(pages)))
-    return lookup_join(visits, cases, "url").select(
+    return fetch_join(visits, cases, "url").select(
         *("harvest_id", "step", "pos", "from_cache"),
         *("case_name", "case_abbr", "decision_date", "court_abbr", "body"),
     )

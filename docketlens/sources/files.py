@@ -4,10 +4,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path as that file system takes it."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, _PATH_CLASS)(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,10 +37,11 @@ def input_file_sizes(rows: DataFrame, most_files: int) -> dict[str, int] | None:
     uris = rows._jdf.inputFiles()
     if len(uris) > most_files:
         return None
-    sizes = {}
+    spark, sizes = rows.sparkSession, {}
+    locate, settings = getattr(spark._jvm, _PATH_CLASS), spark._jsc.hadoopConfiguration()
     for path in map(unquote, uris):
-        file_system, location = hadoop_path(rows.sparkSession, path)
-        sizes[path] = file_system.getFileStatus(location).getLen()
+        location = locate(path)
+        sizes[path] = location.getFileSystem(settings).getFileStatus(location).getLen()
     return sizes
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.sizing import is_small, sized
-from docketlens.sources.workspace import materialize, materialize_with
+from docketlens.sources.workspace import materialize, materialize_with, release
 
 _HOPS_WHEN_BROADCAST = 7
 
@@ -46,7 +46,7 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
     """
     walks = starts.select("walk", F.lit(1).cast("long").alias("step"), "node")
     jumps = links.select("node", "next").dropna()
-    stride, ended = 1, []
+    stride, ended, outdated = 1, [], []
     while True:
         joins = _hop_joins(jumps)
         ahead, path = _hop(walks, "node", jumps, joins)
@@ -71,11 +71,13 @@ def walk_chains(starts: DataFrame, links: DataFrame, max_steps: int | None = Non
         walks = lookup_join(visits, going, "walk", "left_semi")
         farther, path = _hop(jumps, "next", jumps, joins)
         jumps = materialize(farther.select("node", F.col(path[-1]).alias("next")).dropna())
+        release(*outdated)
+        outdated = [jumps]
 
 
 def find_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for a forest of ``node, next``, in which a root is its own ``next``."""
-    jumps = links.select("node", "next")
+    jumps, outdated = links.select("node", "next"), []
     while True:
         farther, path = _hop(jumps, "next", jumps, _hop_joins(jumps))
         moving = (F.col(path[-1]) != F.col(path[-2])).alias("moving")
@@ -84,8 +86,10 @@ def find_roots(links: DataFrame) -> DataFrame:
             n_moving=F.count_if("moving"),
         )
         jumps = jumps.drop("moving")
+        release(*outdated)
         if not progress["n_moving"]:
             return jumps.toDF("node", "root")
+        outdated = [jumps]
 
 
 def measure_chains(links: DataFrame) -> DataFrame:
@@ -150,7 +154,7 @@ def _extend_spans(spans: DataFrame) -> tuple[DataFrame, int]:
         F.coalesce("then_last", "last").alias("last"),
         F.least("lowest", "then_lowest").alias("lowest"),
     ]
-    stride, n_open = 1, None
+    stride, n_open, outdated = 1, None, []
     while True:
         joins = _hop_joins(spans)
         following = spans.toDF("next", *(f"then_{column}" for column in spans.columns[1:]))
@@ -161,6 +165,8 @@ def _extend_spans(spans: DataFrame) -> tuple[DataFrame, int]:
         spans, progress = materialize_with(
             longer.unionByName(spans.where(~is_open)), n_open=F.count_if(is_open)
         )
+        release(*outdated)
+        outdated = [spans]
         n_open_before, n_open = n_open, progress["n_open"]
         if n_open == 0 or (n_open == n_open_before and stride >= n_open):
             return spans, n_open

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from docketlens.operators.chains import find_roots
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.sizing import sized
-from docketlens.sources.workspace import materialize, materialize_with
+from docketlens.sources.workspace import materialize, materialize_with, release
 
 # Most searches end sooner than this, and never pay for shortcuts.
 _STEPS_BETWEEN_SHORTCUTS = 12
@@ -55,7 +54,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     weighted = [
         wave.withColumn("amount", F.col("amount") * base) for wave, base in zip(waves, bases[1:])
     ]
-    received = union_all(*weighted).groupBy("node").agg(F.sum("amount").alias("amount"))
+    received = materialize(
+        union_all(*weighted).groupBy("node").agg(F.sum("amount").alias("amount"))
+    )
+    release(shares, wave, *waves)
     score = bases[0] + F.coalesce("amount", F.lit(0.0))
     return shuffle_join(nodes, received, "node", "left").withColumn("score", score).drop("amount")
 
@@ -67,14 +69,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merged into their roots, and the merged graph is treated likewise until no edge is left. Any two
     such iterations at least halve the nodes, whatever the diameter of the graph.
     """
-    merges = []
+    merges, outdated = [], []
     while True:
-        pointers = (
+        pointers = materialize(
             edges.withColumn("node", F.explode(F.array("source", "target")))
             .groupBy("node")
             .agg(F.min(F.least("source", "target")).alias("next"))
         )
-        roots = find_roots(materialize(pointers))
+        roots = find_roots(pointers)
         merges.append(roots.toDF("node", "component"))
         ends = lookup_join(edges, roots.toDF("source", "one"), "source")
         ends = lookup_join(ends, roots.toDF("target", "other"), "target")
@@ -82,50 +84,62 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.least("one", "other").alias("source"), F.greatest("one", "other").alias("target")
         )
         edges, size = materialize_with(merged.distinct(), n_edges=F.count("*"))
+        release(pointers, *outdated)
+        outdated = [edges]
         if not size["n_edges"]:
             break
 
+    release(*outdated)
     components = merges.pop()
     while merges:
-        later = components.toDF("component", "merged_into")
+        earlier, later = merges.pop(), components.toDF("component", "merged_into")
         components = materialize(
-            lookup_join(merges.pop(), later, "component", "left").select(
+            lookup_join(earlier, later, "component", "left").select(
                 "node", F.coalesce("merged_into", "component").alias("component")
             )
         )
+        release(earlier, later)
     return components
 
 
 def nearest_goal(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """``node, goal, hops`` for each node with a path to a ``goal``: the nearest, then the lowest.
 
-    The search spreads backwards from the goals, one edge per step. If that takes long, it adds
-    shortcuts among the nodes not yet reached, so that a long chain costs steps in the logarithm of
-    its length. A shortcut is a real path, and the search goes on until nothing improves, so the
-    distances stay exact.
+    The search spreads backwards from the goals, one edge per step, and each step writes only the
+    nodes that it improves. If that takes long, it adds shortcuts among the nodes not yet reached,
+    so that a long chain costs steps in the logarithm of its length. A shortcut is a real path, and
+    the search goes on until nothing improves, so the distances stay exact.
     """
-    paths = one_hop = edges.withColumn("length", F.lit(1).cast("long"))
-    at_goal = {"node": F.col("goal"), "hops": F.lit(0).cast("long"), "step": F.lit(0)}
-    reached = materialize(goals.withColumns(at_goal))
+    one_hop, shortcuts = edges.withColumn("length", F.lit(1).cast("long")), []
+    route = F.struct("hops", "goal")
+    at_goal = goals.select(F.col("goal").alias("node"), F.lit(0).cast("long").alias("hops"), "goal")
+    frontiers = [materialize(at_goal)]
+
+    def best_routes(routes):
+        return routes.groupBy("node").agg(F.min(route).alias("best")).select("node", "best.*")
+
     for step in count(1):
+        reached = union_all(*frontiers)
         if step % _STEPS_BETWEEN_SHORTCUTS == 0:
+            release(*shortcuts)
             done = reached.select(F.col("node").alias("source"))
-            unreached = lookup_join(one_hop, done, "source", "left_anti")
-            paths = union_all(one_hop, *_shortcuts(unreached))
-        improved, _ = sized(reached.where(F.col("step") == step - 1))
-        offers = lookup_join(paths, improved.withColumnRenamed("node", "target"), "target").select(
-            F.col("source").alias("node"),
-            (F.col("hops") + F.col("length")).alias("hops"),
-            "goal",
-            F.lit(step).alias("step"),
+            shortcuts = _shortcuts(lookup_join(one_hop, done, "source", "left_anti"))
+        arrived = frontiers[-1].withColumnRenamed("node", "target")
+        longer = lookup_join(union_all(one_hop, *shortcuts), arrived, "target").select(
+            F.col("source").alias("node"), (F.col("hops") + F.col("length")).alias("hops"), "goal"
         )
-        best = F.min(F.struct("hops", "goal", "step")).alias("best")
-        reached, progress = materialize_with(
-            reached.unionByName(offers).groupBy("node").agg(best).select("node", "best.*"),
-            n_improved=F.count_if(F.col("step") == step),
+        offers = materialize(best_routes(longer))
+        known = best_routes(lookup_join(reached, offers.select("node"), "node", "left_semi"))
+        compared = shuffle_join(offers, known.select("node", route.alias("known")), "node", "left")
+        improved, size = materialize_with(
+            compared.where(F.isnull("known") | (route < F.col("known"))).drop("known"),
+            n_nodes=F.count("*"),
         )
-        if not progress["n_improved"]:
-            return reached.select("node", "goal", "hops")
+        release(offers)
+        if not size["n_nodes"]:
+            release(improved, *shortcuts)
+            return best_routes(reached).select("node", "goal", "hops")
+        frontiers.append(improved)
 
 
 def _shortcuts(one_hop: DataFrame) -> list[DataFrame]:

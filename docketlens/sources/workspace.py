@@ -14,6 +14,9 @@ from docketlens.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch tables that this process wrote, by the name of their folder.
+_scratch_folders: dict[str, str] = {}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in one process on one machine."""
@@ -21,17 +24,27 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one."""
+    """The session's checkpoint folder.
+
+    Only a local session may do without one. It gets a temporary folder that goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="docketlens-"))
+    folder = tempfile.mkdtemp(prefix="docketlens-")
+    _remove_at_exit(spark, folder)
+    context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+def _remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, created = hadoop_path(spark, own_folder)
+    file_system.deleteOnExit(created)
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -42,8 +55,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
-    file_system, created = hadoop_path(spark, folder)
-    file_system.deleteOnExit(created)
+    _remove_at_exit(spark, folder)
+    _scratch_folders[folder.rpartition("/")[2]] = folder
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -56,3 +69,16 @@ def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return materialize(rows.observe(observation, *named)), observation.get
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` wrote and that nothing will read again.
+
+    Each may be given as any view of that one table. Tables of other origin are left alone.
+    """
+    for table in tables:
+        uris = table._jdf.inputFiles()
+        if len(uris) and (folder := _scratch_folders.pop(uris[0].split("/")[-2], None)):
+            file_system, created = hadoop_path(table.sparkSession, folder)
+            file_system.cancelDeleteOnExit(created)
+            file_system.delete(created, True)

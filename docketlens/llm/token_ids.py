@@ -5,11 +5,12 @@ cuts that far faster than an array, and a training loop can view it as a tensor
 """
 
 import os
+from collections.abc import Iterable
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
@@ -18,7 +19,6 @@ from docketlens.llm.batches import (
     ArrayFunction,
     Memo,
     Parts,
-    bounds_of,
     cut_bytes,
     split_at,
     text_function,
@@ -29,6 +29,8 @@ from docketlens.llm.tokenizer_files import DEFAULT_TOKENIZER_NAME, read_tokenize
 ID_BYTES = 4
 
 _TEXTS_PER_CALL = 512
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_IS_STOP = np.isin(np.arange(256), list(b'.,;:!?")#*$%&'))
 _TRIAL_TEXT = " It's a  test,\tnot U.S.A.: 12.5 (Ünï)...\n\n \ncafé, ok; x \u0301y \u00a0 end. "
 
 
@@ -37,14 +39,48 @@ def id_bytes(token_id: int) -> bytes:
     return token_id.to_bytes(ID_BYTES, "little")
 
 
+def _strings(texts: pa.Array) -> list[str]:
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
+def _packed(id_lists: Iterable[list[int]]) -> pa.Array:
+    ids, bounds = [], [0]
+    for found in id_lists:
+        ids += found
+        bounds.append(len(ids))
+    return cut_bytes(np.array(ids, "<u4"), ID_BYTES * np.array(bounds), pa.binary())
+
+
 def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    encoded = [pa.array([], pa.binary())]
-    for start in range(0, len(texts), _TEXTS_PER_CALL):
-        strings = texts[start : start + _TEXTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        lists = [e.ids for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
-        ids = np.fromiter(chain.from_iterable(lists), "<u4")
-        encoded.append(cut_bytes(ids, ID_BYTES * bounds_of(list(map(len, lists))), pa.binary()))
-    return pa.concat_arrays(encoded)
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    starts = range(0, len(texts), _TEXTS_PER_CALL)
+    calls = (encode(_strings(texts[start : start + _TEXTS_PER_CALL])) for start in starts)
+    return _packed(encoding.ids for encodings in calls for encoding in encodings)
+
+
+def _spellings(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the steps before the tokenizer's model make of each Latin letter and a leading space."""
+
+    def prepared(text):
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is not None:
+            text = "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text))
+        return text
+
+    space = prepared(" a").removesuffix(prepared("a"))
+    return str.maketrans({" ": space} | {letter: prepared(letter) for letter in _LATIN_LETTERS})
+
+
+def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Array) -> pa.Array:
+    """Words of Latin letters go straight to the model, which saves most of their time."""
+    is_plain = pc.match_substring_regex(words, f"^ ?[{_LATIN_LETTERS}]+$")
+    spelled = (word.translate(spellings) for word in _strings(words.filter(is_plain)))
+    cut = map(tokenizer.model.tokenize, spelled)
+    plain = _packed([token.id for token in tokens] for tokens in cut)
+    others = _encode_each(tokenizer, words.filter(pc.invert(is_plain)))
+    places = pc.rank(is_plain, tiebreaker="first").to_numpy() - 1
+    return pa.concat_arrays([others, plain]).take(places)
 
 
 def _split_after_words(texts: pa.Array) -> Parts:
@@ -55,8 +91,8 @@ def _split_after_words(texts: pa.Array) -> Parts:
     # Two bytes that start with 0xC3 are an accented letter, or else one of two arithmetic signs.
     follows_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] & 0xDF != 0x97)
     follows_visible = follows_letter | (before > ord(" ")) & (before <= ord("~"))
-    is_stop = (after == ord(".")) | (after == ord(","))
-    return split_at(data, bounds, follows_visible & (after == ord(" ")) | follows_letter & is_stop)
+    is_border = follows_visible & (after == ord(" ")) | follows_letter & _IS_STOP[after]
+    return split_at(data, bounds, is_border)
 
 
 def _encode_by_words(ids_of: ArrayFunction, texts: pa.Array) -> pa.Array:
@@ -77,9 +113,10 @@ def new_encoder(description: bytes) -> ArrayFunction:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     whole = partial(_encode_each, tokenizer)
-    by_words = partial(_encode_by_words, Memo(whole, pa.binary()))
+    ids_of = Memo(partial(_encode_words, tokenizer, _spellings(tokenizer)), pa.binary())
+    by_words = partial(_encode_by_words, ids_of)
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    trial = pa.array([_TRIAL_TEXT, *(f"a {token} b{token}." for token in added)])
+    trial = pa.array([_TRIAL_TEXT, *(f"a {word} b{word}." for word in [_LATIN_LETTERS, *added])])
     return by_words if by_words(trial) == whole(trial) else whole
 
 

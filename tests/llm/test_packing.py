@@ -46,7 +46,7 @@ def test_ids_are_those_of_the_whole_text(name, marks_the_start):
     tokenizer, chance = Tokenizer.from_file(corpus.tokenizer_file(name)), random.Random(8)
     if marks_the_start:
         tokenizer.normalizer = normalizers.Prepend("#")
-    pieces = [*"aZé×÷Σ1.,.,!'    \n\t\u0301\u00a0\u3000", "'s", "<|endoftext|>", "the"]
+    pieces = [*"aZé×÷Σ1.,;#)!'    \n\t\u0301\u00a0\u3000", "'s", "<|endoftext|>", "the"]
     texts = corpus.ODD_TEXTS[1:] + ["".join(chance.choices(pieces, k=30)) for _ in range(2_000)]
     encoded = new_encoder(tokenizer.to_str().encode())(pa.array(texts))
     assert encoded.to_pylist() == [_ids(tokenizer, text) for text in texts]

@@ -36,28 +36,37 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (SOURCE_ID,)) -> DataF
     The verdict is ``ok``, ``empty``, ``not_json`` or ``no_results``.
     """
     payload = F.col("payload")
-    # Spark stops reading after the first JSON value. A field placed behind the payload is reached
-    # only if the payload is neither cut off nor followed by anything.
-    sealed = F.concat(F.lit('{"page":'), payload, F.lit(',"sealed":true}'))
-    page = f"struct<next string, results array<struct<{', '.join(fields)}>>>"
-    decoded = F.from_json(sealed, f"page {page}, sealed boolean, unparsed string", _STRICT_JSON)
+    # Spark stops reading after the first JSON value, so the payload is put in a list between two
+    # seals. Only a single whole value leaves a list of three, and no payload can forge a seal,
+    # which holds its own hash.
+    mark = F.xxhash64(payload)
+    seal = F.format_string('{"seal":%d}', mark)
+    sealed = F.concat(F.lit("["), seal, F.lit(","), payload, F.lit(","), seal, F.lit("]"))
+    page = f"struct<next string, results array<struct<{', '.join(fields)}>>, seal bigint>"
+    wrapped = F.concat(F.lit('{"page":'), sealed, F.lit("}"))
+    decoded = F.from_json(wrapped, f"page array<{page}>, unparsed string", _STRICT_JSON)
+
+    def lies_between(items: Column, end: Column) -> Column:
+        return (F.array_size(items) == 3) & (F.get(items, 0) == end) & (F.get(items, 2) == end)
 
     # A value of the wrong type upsets the parser just as broken syntax does. Only such pages are
     # read a second time, for their syntax alone.
-    syntax_only = F.from_json(sealed, "sealed boolean", _STRICT_JSON)["sealed"]
-    is_json = F.when(F.isnull("_json.unparsed"), F.col("_json.sealed")).otherwise(syntax_only)
+    syntax_only = lies_between(F.from_json(sealed, "array<string>", _STRICT_JSON), seal)
+    is_sound = lies_between(F.col("_json.page.seal"), mark)
+    is_json = F.when(F.isnull("_json.unparsed"), is_sound).otherwise(syntax_only)
+    content = F.get("_json.page", 1)
     verdict = (
         F.when(payload.isNull() | (payload == ""), "empty")
-        .when(is_json.isNull(), "not_json")
-        .when(F.isnull("_json.page.results"), "no_results")
+        .when(~is_json.eqNullSafe(True), "not_json")
+        .when(content["results"].isNull(), "no_results")
         .otherwise("ok")
     )
     judged = with_column_once(with_column_once(pages, "_json", decoded), "verdict", verdict)
     return judged.select(
         *pages.columns,
         "verdict",
-        F.when(is_usable(), F.col("_json.page.next")).alias("next_url"),
-        F.when(is_usable(), F.col("_json.page.results")).alias("results"),
+        F.when(is_usable(), content["next"]).alias("next_url"),
+        F.when(is_usable(), content["results"]).alias("results"),
     )
 
 

@@ -1,6 +1,7 @@
 """Reading raw inputs. The pages and lines here are made up, and many are broken on purpose."""
 
 import csv
+import json
 from html.parser import HTMLParser
 from pathlib import Path
 from types import SimpleNamespace
@@ -118,6 +119,24 @@ def test_only_a_whole_json_object_with_results_is_usable(spark):
     assert_rows(parse_pages(pages).select("payload", "verdict"), expected)
 
 
+def test_cut_and_suffixed_pages_are_judged_as_a_strict_parser_judges_them(spark):
+    def verdict(text):
+        try:
+            page = json.loads(text)
+        except ValueError:
+            return "not_json"
+        has_list = isinstance(page, dict) and isinstance(page.get("results"), list)
+        return "ok" if has_list else "no_results"
+
+    whole = payload(result(1), next_url="u")
+    starts = [whole[:end] for end in range(1, len(whole) + 1)] + ["7", '{"results":[],"next":{}}']
+    suffixes = ["", " ", "}", "]", "]}", ',"error":"timeout"', ',"sealed":true} <html>', ',"a":1']
+    suffixes += [",{}", ',{"seal":1}]}', f'],"page":[{whole}', f'],"page":[{{}},{whole}']
+    expected = [(start + end, verdict(start + end)) for start in starts for end in suffixes]
+    pages = literal_rows(spark, [(text,) for text, _ in expected], "payload string")
+    assert_rows(parse_pages(pages).select("payload", "verdict"), expected)
+
+
 def test_opinions_are_joined_with_nothing_between_them(spark):
     page = payload(result(1, ["the end.", None, "Women"]), result(2, []), result(3, None), None)
     cases = project_cases(scan_case_pages(literal_rows(spark, [(page,)], "payload string")))

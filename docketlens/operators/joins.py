@@ -68,6 +68,15 @@ def fetch_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return shuffle_join(split, copied, salted_keys).drop("_salt")
 
 
+def absent_keys(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a materialized table, one per key, whose key a much larger table lacks.
+
+    The stored keys are probed with the wanted ones, so they are not shuffled while those are few.
+    """
+    present = lookup_join(stored.select(key), wanted.select(key), key, "left_semi")
+    return shuffle_join(wanted, present, key, "left_anti")
+
+
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     # Equal numbers of different widths hash differently, so both sides hash the types of one.
     return F.xxhash64(*(F.col(k).try_cast(rows.schema[k].dataType) for k in keys)).alias("_key")

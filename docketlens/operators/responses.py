@@ -4,24 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.operators.chains import walk_chains
-from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.joins import absent_keys, lookup_join, shuffle_join
+from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources import files
-from docketlens.sources.case_pages import usable_pages
-from docketlens.sources.tables import table_path
+from docketlens.sources.case_pages import is_usable, parse_pages, usable_pages
+from docketlens.sources.tables import table_path, write_table
 from docketlens.sources.workspace import materialize
 
 CACHE_TABLE = "responses"
 CACHE_SCHEMA = "url string, origin string, fetch_id bigint, fetched_at timestamp, payload string"
 
 
-def one_page_per_url(pages: DataFrame) -> DataFrame:
-    """The pages without any that landed under a url that an earlier page already had."""
+def split_repeated_urls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first page of each url, and the pages that landed under a url that an earlier one had."""
     urls = pages.groupBy("url").agg(F.min("page_no").alias("first_no"), F.count("*").alias("n"))
     repeated = urls.where(F.col("n") > 1).drop("n")
     if repeated.isEmpty():
-        return pages
+        return pages, pages.limit(0)
     marked = lookup_join(pages, materialize(repeated), "url", "left")
-    return marked.where(F.col("page_no") == F.coalesce("first_no", "page_no")).drop("first_no")
+    is_first = F.col("page_no") == F.coalesce("first_no", "page_no")
+    return tuple(marked.where(side).select(pages.columns) for side in (is_first, ~is_first))
 
 
 def read_cache(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,10 +32,15 @@ def read_cache(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def open_cache(case_pages: DataFrame, folder: str) -> DataFrame:
-    """The cache in a folder, which starts as a copy of the given pages if it is not there yet."""
+    """The cache in a folder, which starts as a copy of the given pages if it is not there yet.
+
+    The later pages of a repeated url are then set aside in ``repeated_pages``.
+    """
     spark, path = case_pages.sparkSession, table_path(folder, CACHE_TABLE)
     if not files.is_complete(spark, path):
-        stored = case_pages.select(
+        first_pages, later_pages = split_repeated_urls(case_pages)
+        write_table(later_pages, folder, "repeated_pages")
+        stored = first_pages.select(
             "url",
             F.lit("stored").alias("origin"),
             F.lit(None).cast("long").alias("fetch_id"),
@@ -53,12 +60,24 @@ def add_to_cache(additions: DataFrame, folder: str) -> DataFrame:
     return read_cache(additions.sparkSession, folder)
 
 
-def absent_downloads(downloads: DataFrame, cache: DataFrame) -> DataFrame:
-    """The first usable download of each url that the cache lacks, in the cache's columns."""
-    usable = usable_pages(downloads.select("url", "fetch_id", "fetched_at", "payload"))
-    first = F.min(F.struct("fetch_id", "fetched_at", "payload")).alias("first")
-    absent = shuffle_join(usable.groupBy("url").agg(first), cache.select("url"), "url", "left_anti")
-    return absent.select("url", F.lit("fetched").alias("origin"), "first.*")
+def judge_downloads(downloads: DataFrame) -> DataFrame:
+    """``fetch_id, url, verdict`` for each distinct download, as a table without the payloads."""
+    return materialize(parse_pages(downloads).select("fetch_id", "url", "verdict").distinct())
+
+
+def absent_downloads(
+    downloads: DataFrame, cache: DataFrame, verdicts: DataFrame | None = None
+) -> DataFrame:
+    """The first usable download of each url that the cache lacks, in the cache's columns.
+
+    The choice is made on the ``verdicts`` of ``judge_downloads``, so only its payloads move.
+    """
+    usable = (judge_downloads(downloads) if verdicts is None else verdicts).where(is_usable())
+    firsts = materialize(usable.groupBy("url").agg(F.min("fetch_id").alias("fetch_id")))
+    chosen = broadcast_if_small(materialize(absent_keys(firsts, cache, "url").select("fetch_id")))
+    absent = downloads.join(chosen, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
+    origin = F.lit("fetched").alias("origin")
+    return absent.select("url", origin, "fetch_id", "fetched_at", "payload")
 
 
 def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:

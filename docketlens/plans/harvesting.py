@@ -1,14 +1,21 @@
 """Jobs that keep the response cache and follow harvests through it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docketlens.functions.dates import calendar_day
 from docketlens.operators import responses
 from docketlens.operators.chains import measure_chains, walk_chains
-from docketlens.operators.joins import fetch_join, lookup_join
+from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.plans import shared_sql as sql
-from docketlens.sources.case_pages import is_usable, parse_pages, project_cases, scan_case_pages
+from docketlens.sources.case_pages import (
+    DATE,
+    is_usable,
+    parse_pages,
+    project_cases,
+    scan_case_pages,
+)
 from docketlens.sources.tables import scan_table, write_table
 from docketlens.sources.workspace import materialize, new_folder
 
@@ -16,7 +23,7 @@ MAX_PAGES = 25
 
 
 def _cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.one_page_per_url(scan_table(spark, data_dir, "case_pages"))
+    return responses.split_repeated_urls(scan_table(spark, data_dir, "case_pages"))[0]
 
 
 _CACHED_SQL = "(SELECT * FROM case_pages QUALIFY page_no = min(page_no) OVER (PARTITION BY url))"
@@ -49,15 +56,16 @@ def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Add the first usable download of each absent url to the cache table ``responses``.
 
     A stored payload is never replaced, so merging again changes nothing. Unusable downloads go to
-    ``rejected_downloads``. Returns the cache as read back.
+    ``rejected_downloads``, and the later stored pages of a repeated url to ``repeated_pages``.
+    Returns the cache as read back.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(_cached_pages(spark, data_dir), out_dir)
+    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
     downloads = scan_table(spark, data_dir, "fetched_pages")
-    unusable = parse_pages(downloads).where(~is_usable())
-    rejected = unusable.select(*downloads.columns, F.col("verdict").alias("reason"))
-    write_table(rejected, out_dir, "rejected_downloads")
-    return responses.add_to_cache(responses.absent_downloads(downloads, cache), out_dir)
+    verdicts = responses.judge_downloads(downloads)
+    reasons = verdicts.where(~is_usable()).select("fetch_id", F.col("verdict").alias("reason"))
+    write_table(lookup_join(downloads, reasons, "fetch_id"), out_dir, "rejected_downloads")
+    return responses.add_to_cache(responses.absent_downloads(downloads, cache, verdicts), out_dir)
 
 
 MERGE_RESPONSES_SQL = f"""
@@ -78,7 +86,7 @@ def harvest_cases(
     finds them. ``from_cache`` tells the pages that the cache held from the start.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(_cached_pages(spark, data_dir), out_dir)
+    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
     downloads = scan_table(spark, data_dir, "fetched_pages")
     on_offer = materialize(responses.absent_downloads(downloads, cache))
     harvests = scan_table(spark, data_dir, "harvests")
@@ -220,3 +228,48 @@ SELECT harvest_id,
        CASE WHEN stop NOT IN (SELECT url FROM links) THEN stop END AS resume_url, n_pages, n_cases
 FROM stops
 """
+
+
+def harvest_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which runs of days the cached harvests cover in each jurisdiction, and the gaps between.
+
+    A harvest covers all days from the first to the last real calendar date on its pages of a
+    jurisdiction. ``n_harvests`` counts those that cover some of a run, and is 0 for a gap.
+    """
+    links = _page_links(spark, data_dir).dropna(subset="node")
+    harvests = scan_table(spark, data_dir, "harvests").groupBy(F.col("start_url").alias("url"))
+    starts = materialize(shuffle_join(harvests.count(), links.select("url", "node"), "url"))
+    starts = starts.withColumn("walk", F.col("node"))
+    days = F.transform("results", lambda case: F.unix_date(calendar_day(case["decision_date"])))
+    pages = parse_pages(scan_table(spark, data_dir, "case_pages"), [DATE])
+    dated = pages.select("page_no", "jurisdiction", F.array_min(days), F.array_max(days) + 1)
+    dated = materialize(dated.toDF("node", "jurisdiction", "start", "end")).dropna(subset="start")
+    spans = (
+        lookup_join(walk_chains(starts, links), dated, "node")
+        .groupBy("walk", "jurisdiction")
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    )
+    return _covered_runs(lookup_join(spans, starts.select("walk", "count"), "walk"))
+
+
+def _covered_runs(spans: DataFrame) -> DataFrame:
+    """Sweep over the days on which ``count`` harvests ``start``, or have come to an ``end``."""
+    n_started = F.when(F.col("day") == F.col("start"), F.col("count")).otherwise(0)
+    by_day = Window.partitionBy("jurisdiction").orderBy("day")
+    turns = ~F.col("covered").eqNullSafe(F.lag("covered").over(by_day))
+    return (
+        spans.withColumn("day", F.explode(F.array("start", "end")))
+        .groupBy("jurisdiction", "day")
+        .agg(F.sum(n_started).alias("n"), F.sum(2 * n_started - F.col("count")).alias("change"))
+        .withColumn("covered", F.sum("change").over(by_day) > 0)
+        .withColumn("until", F.lead("day").over(by_day) - 1)
+        .withColumn("run", F.count_if(turns).over(by_day))
+        .groupBy("jurisdiction", "run", "covered")
+        .agg(
+            F.date_from_unix_date(F.min("day")).alias("first_day"),
+            F.date_from_unix_date(F.max("until")).alias("last_day"),
+            F.sum("n").alias("n_harvests"),
+        )
+        .dropna(subset="last_day")
+        .select("jurisdiction", "first_day", "last_day", "covered", "n_harvests")
+    )

@@ -4,25 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_case
+from docketlens.operators.arrivals import new_rows
 from docketlens.operators.frames import patch_rows
-from docketlens.operators.geography import count_by_court
+from docketlens.operators.geography import count_by_court, join_courts_states
 from docketlens.operators.joins import lookup_join, shuffle_join, zero_fill
-from docketlens.operators.loading import numbered_cases, outline_pages, resolve_case_court
+from docketlens.operators.loading import (
+    build_courts,
+    build_states,
+    numbered_cases,
+    outline_pages,
+    resolve_case_court,
+)
 from docketlens.plans import shared_sql as sql
 from docketlens.schemas import TABLES
 from docketlens.sources import files
 from docketlens.sources.case_pages import project_cases, scan_case_pages
-from docketlens.sources.incremental import AppendTable, UpsertTable
+from docketlens.sources.incremental import AppendTable, MergedTable
 from docketlens.sources.tables import open_database, scan_table, write_table
-from docketlens.sources.workspace import materialize, new_folder
+from docketlens.sources.workspace import materialize, new_folder, release
 
 _LEDGER_SCHEMA = "page_no bigint, url string, verdict string, n_rows int"
 
 # The later of two deliveries of a case is the one that sorts higher by these columns.
 _RECENCY = ("fetched_at", "is_download", "row_id", "pos")
 _CASE_VALUES = ("case_name", "case_abbr", "decision_date", "body")
-# A million consecutive ids share a bucket, so a batch of recent cases rewrites few buckets.
-_NEIGHBOURING_ID_BITS = 20
 _DELIVERY_SCHEMA = (
     "source_id bigint, fetched_at timestamp, is_download boolean, row_id bigint, pos int, "
     "case_name string, case_abbr string, decision_date string, body string"
@@ -89,41 +94,33 @@ FROM {sql.loaded_cases()}
 """
 
 
+def case_versions(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The table that ``upsert_case_versions`` keeps in a folder, to be read or compacted."""
+    schema = f"{_DELIVERY_SCHEMA}, n_deliveries bigint"
+    return MergedTable(spark, out_dir, "case_versions", schema, _latest)
+
+
 def upsert_case_versions(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    batch: str = "downloads",
-    n_buckets: int = 256,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep the latest delivery of each source case in table ``case_versions``.
 
-    The table is written from the cached pages, and the downloads are then merged into it under the
-    name ``batch``. A name that was merged before is skipped, so each new log of downloads needs its
-    own. ``n_buckets`` must stay the same for the life of the table. Cases without an id go to
+    Each run takes in the cached pages and then the downloads that no earlier run has seen, so it
+    can be repeated whenever rows have landed, however late or often. Cases without an id go to
     ``cases_without_id``. Returns the table as read back.
     """
     out_dir = out_dir or new_folder(spark, "versions")
-    schema = f"{_DELIVERY_SCHEMA}, n_deliveries bigint, bucket int"
-    versions = UpsertTable(spark, out_dir, "case_versions", schema, "bucket")
+    versions = case_versions(spark, out_dir)
     without_id = AppendTable(spark, out_dir, "cases_without_id", _DELIVERY_SCHEMA)
-    bucket = F.pmod(F.shiftright("source_id", _NEIGHBOURING_ID_BITS), F.lit(n_buckets)).cast("int")
-
-    cached = scan_table(spark, data_dir, "case_pages")
-    downloads = scan_table(spark, data_dir, "fetched_pages").dropDuplicates(["fetch_id"])
-    merged = versions.recover()
-    for name, deliveries in (
-        ("cached", _deliveries(cached, "page_no", is_download=False)),
-        (batch, _deliveries(downloads, "fetch_id", is_download=True)),
-    ):
-        if name in merged:
-            continue
-        deliveries = materialize(deliveries)
-        without_id.append(deliveries.where(F.isnull("source_id")), name)
-        counted = deliveries.dropna(subset="source_id").withColumns(
-            {"n_deliveries": F.lit(1), "bucket": bucket}
-        )
-        versions.upsert(_latest(counted), name, lambda old, new: _latest(old.unionByName(new)))
+    for name, row_id in (("case_pages", "page_no"), ("fetched_pages", "fetch_id")):
+        if arrived := new_rows(scan_table(spark, data_dir, name), row_id, versions, name):
+            (pages, ids), is_download = arrived, name == "fetched_pages"
+            once = pages.dropDuplicates([row_id]) if is_download else pages
+            deliveries = materialize(_deliveries(once, row_id, is_download))
+            without_id.append(deliveries.where(F.isnull("source_id")), versions.next_batch())
+            counted = deliveries.dropna(subset="source_id").withColumn("n_deliveries", F.lit(1))
+            versions.add(counted, name, ids)
+            release(deliveries)
     return versions.read().select("source_id", "fetched_at", *_CASE_VALUES, "n_deliveries")
 
 
@@ -133,14 +130,22 @@ def _deliveries(pages: DataFrame, row_id: str, is_download: bool) -> DataFrame:
 
 
 def _latest(versions: DataFrame) -> DataFrame:
-    """One row per source case: its most recent row, with the deliveries of all its rows."""
+    """One row per source case: its most recent row, with the deliveries of all its rows.
+
+    Winners are chosen without the texts, and only for the cases that have several rows.
+    """
+    recency = F.struct(*_RECENCY)
+    summary = versions.groupBy("source_id").agg(
+        F.max(recency).alias("latest"),
+        F.sum("n_deliveries").alias("total"),
+        F.count("*").alias("n"),
+    )
+    contested = materialize(summary.where(F.col("n") > 1).drop("n"))
     return (
-        versions.groupBy("source_id", "bucket")
-        .agg(
-            F.max(F.struct(*_RECENCY, *_CASE_VALUES)).alias("latest"),
-            F.sum("n_deliveries").alias("n_deliveries"),
-        )
-        .select("source_id", "latest.*", "n_deliveries", "bucket")
+        lookup_join(versions, contested, "source_id", "left")
+        .where(F.isnull("latest") | (recency == F.col("latest")))
+        .withColumn("n_deliveries", F.coalesce("total", "n_deliveries"))
+        .select(versions.columns)
     )
 
 
@@ -190,3 +195,41 @@ FROM (SELECT court_id, court_name, state_id AS old_id,
               ORDER BY length(state_name) DESC, s.state_id LIMIT 1) AS found_id
       FROM courts) c
 """
+
+
+def relink_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move the stored cases onto a new edition of the state file and the court list.
+
+    A case goes to the first new court with its old court's citation, the case of A-Z ignored. All
+    three tables are written anew in ``out_dir`` and the stored ones are only read, so a rerun never
+    mixes old and new ids. Each case's ``outcome`` is ``no_court`` if it had none, ``unlisted`` if
+    the new list lacks it, ``state_changed`` or ``kept``.
+    """
+    out_dir = out_dir or new_folder(spark, "database")
+    if files.is_same_place(spark, out_dir, data_dir):
+        raise ValueError("The relinked tables need a folder other than that of the stored ones.")
+    old = open_database(spark, data_dir)
+    states = build_states(scan_table(spark, data_dir, "state_lines"), out_dir)
+    courts = build_courts(scan_table(spark, data_dir, "court_pages"), states, out_dir)
+
+    citation = fold_case("citation").alias("citation")
+    listed = join_courts_states(courts, states, "left").groupBy(citation)
+    first_listed = listed.agg(F.min(F.struct("court_id", "state_abbr")).alias("new"))
+    stored = join_courts_states(old.courts, old.states, "left").select(
+        "court_id", F.col("state_abbr").alias("old_state_abbr"), citation
+    )
+    moves = materialize(lookup_join(stored, first_listed, "citation", "left"))
+    moved = lookup_join(old.cases, moves, "court_id", "left").withColumns(
+        {"old_court_id": F.col("court_id"), "court_id": F.col("new.court_id")}
+    )
+    write_table(moved, out_dir, "cases")
+    outcome = (
+        F.when(F.isnull("citation"), "no_court")
+        .when(F.isnull("court_id"), "unlisted")
+        .when(F.col("new.state_abbr").eqNullSafe(F.col("old_state_abbr")), "kept")
+        .otherwise("state_changed")
+    )
+    return moved.select(
+        *("case_id", "old_court_id", "old_state_abbr", "court_id", "new.state_abbr"),
+        outcome.alias("outcome"),
+    )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.functions.dates import year_partition
 from docketlens.functions.numbers import ratio
 from docketlens.functions.text import tokenize
+from docketlens.operators.arrivals import new_rows
 from docketlens.operators.frequency import (
     contrast_groups,
     count_listed_tokens,
@@ -25,7 +25,7 @@ from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import open_texts, scan_texts
 from docketlens.sources import files
 from docketlens.sources.case_pages import project_cases, scan_case_pages
-from docketlens.sources.incremental import UpsertTable
+from docketlens.sources.incremental import MergedTable
 from docketlens.sources.tables import read_saved, scan_table, table_path, write_table
 from docketlens.sources.workspace import materialize, new_folder
 
@@ -69,38 +69,38 @@ def frequency_from_counts(spark: SparkSession, out_dir: str, words: Sequence[str
     return points.select("word_pos", "word", "decision_date", "frequency")
 
 
+def merged_token_counts(spark: SparkSession, out_dir: str) -> MergedTable:
+    """The table that ``refresh_token_counts`` keeps in a folder, to be read or compacted."""
+
+    def add_up(counts):
+        sums = (F.sum(name).alias(name) for name in ("n_hits", "n_added"))
+        return counts.groupBy("decision_date", "token").agg(*sums)
+
+    schema = "decision_date string, token string, n_hits bigint, n_added bigint"
+    return MergedTable(spark, out_dir, "merged_token_counts", schema, add_up)
+
+
 def refresh_token_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch: str = "pages"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the token counts of the cached pages into table ``merged_token_counts``.
+    """Merge the token counts of newly landed pages into table ``merged_token_counts``.
 
     The first run starts from the ``token_counts`` in ``out_dir``, or else counts the stored cases.
-    The pages are merged under the name ``batch``; a name that was merged before is skipped, so each
-    new set of pages needs its own. Returns each date's tokens and distinct tokens, and how many of
-    them came from pages.
+    Each run then adds the cached pages that no earlier run has seen. Returns each date's tokens
+    and distinct tokens, and how many of them came from pages.
     """
-    schema = "decision_date string, token string, n_hits bigint, n_added bigint, year int"
     out_dir = out_dir or new_folder(spark, "token-counts")
-    table = UpsertTable(spark, out_dir, "merged_token_counts", schema, "year")
-
-    def as_changes(hits, n_added):
-        return hits.withColumns({"n_added": n_added, "year": year_partition("decision_date")})
-
-    def add_up(stored, changes):
-        return (
-            stored.unionByName(changes)
-            .groupBy("decision_date", "token", "year")
-            .agg(F.sum("n_hits").alias("n_hits"), F.sum("n_added").alias("n_added"))
-        )
-
-    if files.is_complete(spark, table_path(out_dir, "token_counts")):
-        old = read_saved(spark, out_dir, "token_counts")
-    else:
-        old = token_hits(scan_texts(spark, data_dir), "decision_date")
-    pages = spread(scan_table(spark, data_dir, "case_pages"), "page_no")
-    new = token_hits(project_cases(scan_case_pages(pages)), "decision_date")
-    table.upsert(as_changes(old, F.lit(0)), "stored", add_up)
-    table.upsert(as_changes(new, F.col("n_hits")), batch, add_up)
+    table, pages = merged_token_counts(spark, out_dir), scan_table(spark, data_dir, "case_pages")
+    if not table.next_batch():
+        if files.is_complete(spark, table_path(out_dir, "token_counts")):
+            old = read_saved(spark, out_dir, "token_counts")
+        else:
+            old = token_hits(scan_texts(spark, data_dir), "decision_date")
+        table.add(old.withColumn("n_added", F.lit(0)), "cases", spark.range(0))
+    if arrived := new_rows(pages, "page_no", table, "case_pages"):
+        pages, page_numbers = arrived
+        new = token_hits(project_cases(scan_case_pages(spread(pages, "page_no"))), "decision_date")
+        table.add(new.withColumn("n_added", F.col("n_hits")), "case_pages", page_numbers)
     return (
         table.read()
         .groupBy("decision_date")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlens.sources import files
 from docketlens.sources.tables import conform, table_path
-from docketlens.sources.workspace import materialize_with
+from docketlens.sources.workspace import materialize, materialize_with
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -41,14 +41,64 @@ class AppendTable:
         return reader.parquet(*folders)
 
 
+class MergedTable:
+    """A table that takes each input row in once, and whose batches are merged when it is read.
+
+    A batch only appends its own rows, so it costs what it holds. It counts once the ids of its
+    input rows are in the *ledger* beside the table; until then, the next batch writes over it.
+    A table takes one writer at a time.
+    """
+
+    _COMPACTED = "-compacted"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        name: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+    ):
+        self._rows = AppendTable(spark, folder, name, schema)
+        self._ledger = AppendTable(spark, folder, f"{name}_ledger", "input string, row_id bigint")
+        self._merge = merge
+
+    def next_batch(self) -> int:
+        """The number of the batch that is written next, from 0."""
+        return len(self._ledger.batches())
+
+    def taken_ids(self, input_name: str) -> DataFrame:
+        """The ``row_id`` of each row that was taken in from an input."""
+        return self._ledger.read().where(F.col("input") == input_name).select("row_id")
+
+    def add(self, rows: DataFrame, input_name: str, row_ids: DataFrame) -> None:
+        """Append the rows that were made from these ids of an input."""
+        batch = self.next_batch()
+        self._rows.append(rows, batch)
+        self._ledger.append(row_ids.toDF("row_id").withColumn("input", F.lit(input_name)), batch)
+
+    def read(self) -> DataFrame:
+        """The merged rows of all batches that count."""
+        names = self._ledger.batches()
+        starts = (int(name.partition("-")[0]) for name in names if name.endswith(self._COMPACTED))
+        counts = F.col("batch").cast("int").between(max(starts, default=0), len(names) - 1)
+        return self._merge(self._rows.read().where(counts).drop("batch"))
+
+    def compact(self) -> None:
+        """Write the merged rows as one batch, after which no earlier batch is read any more."""
+        batch = self.next_batch()
+        self._rows.append(materialize(self.read()), batch)
+        self._ledger.append(self._ledger.read().limit(0), f"{batch}{self._COMPACTED}")
+
+
 class UpsertTable:
     """A partitioned table in which a batch rewrites only the partitions that it has rows for.
 
     The partition of a key must never change. Replacing partitions is not atomic, so their new
     contents are first staged in a journal folder beside the table. A stop before the staging ends
-    leaves the table as it was; after that, the next upsert finishes the batch from what was
-    staged. The journal also names the finished batches, and a repeated one is skipped. A table
-    takes one writer at a time.
+    leaves the table as it was; after that, repeating the batch finishes it from what was
+    staged. A batch that was cut short must be repeated before any other, as a stream does, and one
+    that was finished is skipped. A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, partition: str):
@@ -65,27 +115,27 @@ class UpsertTable:
 
     def upsert(self, changes: DataFrame, batch: int | str, merge: Merge) -> None:
         """Replace the partitions that the changes touch with ``merge(stored rows, changes)``."""
-        finished = self.recover()
-        if str(batch) in finished:
+        if self.finish(batch):
             return
         changes = conform(changes, self.schema)
-        if not finished:
+        if not files.exists(self.spark, f"{self.journal}/finished"):
             self._publish(changes, batch, overwrite="static")
             return
         changes, seen = materialize_with(changes, partitions=F.collect_set(self.partition))
         stored = self.read().where(F.col(self.partition).isin(list(seen["partitions"])))
         merge(stored, changes).write.mode("overwrite").parquet(f"{self.journal}/rows")
         files.touch(self.spark, f"{self.journal}/staged/{batch}")
-        self.recover()
-
-    def recover(self) -> set[str]:
-        """Finish a batch that is staged but not published, and name all finished batches."""
-        staged = set(files.child_names(self.spark, f"{self.journal}/staged"))
-        finished = set(files.child_names(self.spark, f"{self.journal}/finished"))
-        for batch in staged - finished:
+        self.finish(batch)
+
+    def finish(self, batch: int | str) -> bool:
+        """Publish a batch if it is only staged, and tell whether it is finished now."""
+        if files.exists(self.spark, f"{self.journal}/finished/{batch}"):
+            return True
+        is_staged = files.exists(self.spark, f"{self.journal}/staged/{batch}")
+        if is_staged:
             rows = self.spark.read.schema(self.schema).parquet(f"{self.journal}/rows")
             self._publish(rows, batch, overwrite="dynamic")
-        return finished | staged
+        return is_staged
 
     def _publish(self, rows: DataFrame, batch: int | str, overwrite: str) -> None:
         (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import utc_day
-from docketlens.operators.joins import shuffle_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.loading import (
     REJECTED_PAGES_SCHEMA,
     outline_pages,
@@ -16,8 +16,8 @@ from docketlens.operators.responses import absent_downloads
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import OPINIONS_WITHOUT_TEXT, is_usable, opinions_of, parse_pages
 from docketlens.sources.incremental import AppendTable, UpsertTable, replace_by
-from docketlens.sources.tables import scan_table
-from docketlens.sources.workspace import new_folder
+from docketlens.sources.tables import scan_table, table_path
+from docketlens.sources.workspace import materialize, materialize_with, new_folder
 from docketlens.streaming.runner import catch_up, read_stream
 
 _LOADED_CASES_SCHEMA = (
@@ -70,11 +70,13 @@ def stream_response_cache(
     additions = UpsertTable(spark, out_dir, "cache_additions", _ADDITIONS_SCHEMA, "batch")
 
     def store(downloads: DataFrame, batch: int) -> None:
-        additions.recover()
+        if additions.finish(batch):
+            return
+        absent = materialize(absent_downloads(downloads, scan_table(spark, data_dir, "case_pages")))
         held = additions.read().select("url", F.col("fetch_id").alias("held_id"), "batch")
-        absent = absent_downloads(downloads, scan_table(spark, data_dir, "case_pages"))
+        contested = lookup_join(held, absent.select("url"), "url", "left_semi")
         changes = (
-            shuffle_join(absent, held, "url", "left")
+            shuffle_join(absent, contested, "url", "left")
             .where(F.isnull("held_id") | (F.col("fetch_id") < F.col("held_id")))
             .fillna(batch, "batch")
         )
@@ -98,17 +100,21 @@ def stream_daily_quota(
 
     A row that is delivered again counts once, however late, so its id must be remembered for good.
     Rather than in the stream's state, downloads are noted without their payloads in table
-    ``downloads``, from which each batch recounts its own days. Returns the usage so far.
+    ``downloads``, of which each batch reads and recounts only its own days. Returns the usage.
     """
     out_dir = out_dir or new_folder(spark, "stream")
-    noted = AppendTable(spark, out_dir, "downloads", _DOWNLOADS_SCHEMA)
+    noted = table_path(out_dir, "downloads")
     usage = UpsertTable(spark, out_dir, "daily_usage", _USAGE_SCHEMA, "month")
 
     def recount(downloads: DataFrame, batch: int) -> None:
-        noted.append(_download_notes(downloads).distinct(), batch)
-        notes = noted.read()
-        days = notes.where(F.col("batch") == str(batch)).agg(F.collect_set("day")).first()[0]
-        counts = _daily_usage(notes.where(F.col("day").isin(days)).drop("batch").distinct())
+        new = _download_notes(downloads).hint("rebalance", "day")
+        new, seen = materialize_with(new, days=F.collect_set(F.col("day").cast("string")))
+        # A repeated batch adds its notes again, which the distinct rows do not show.
+        new.write.partitionBy("day").mode("append").parquet(noted)
+        if not (folders := [f"{noted}/day={day}" for day in seen["days"]]):
+            return
+        notes = spark.read.schema(_DOWNLOADS_SCHEMA).option("basePath", noted).parquet(*folders)
+        counts = _daily_usage(notes.distinct())
         flagged = counts.withColumn("over_quota", F.col("n_full_cases") > allowance)
         usage.upsert(flagged, batch, replace_by("account", "day"))
 

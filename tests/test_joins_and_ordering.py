@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 from docketlens.operators.frames import literal_rows, patch_rows
 from docketlens.operators.joins import lookup_join, repeat_along, zero_fill
 from docketlens.operators.ordering import assign_ids, find_runs, number_rows
-from docketlens.operators.sizing import SMALL_TABLE_SETTING, is_small
-from docketlens.sources.workspace import materialize
+from docketlens.operators.sizing import SMALL_TABLE_SETTING, is_small, shuffle_partitions
+from docketlens.plans.harvesting import harvest_cases
+from docketlens.sources.files import exists, input_file_sizes
+from docketlens.sources.tables import write_table
+from docketlens.sources.workspace import materialize, release
+from tests.building import hour, payload, result, write_tables
 from tests.comparing import assert_rows, listed
 
 
@@ -38,6 +42,31 @@ def test_a_table_is_measured_by_its_rows_and_not_by_its_compressed_files(spark):
     assert not is_small(table.select("id"), growth=16)
 
 
+def test_a_tiny_file_of_huge_rows_is_not_small_at_the_default_limit(spark):
+    numbers = spark.range(60_000, numPartitions=1)
+    table = materialize(numbers.select(F.repeat(F.lit("x"), 10_000).alias("text")))
+    assert sum(input_file_sizes(table, 9).values()) < 117_000
+    assert not is_small(table)
+
+
+def test_many_harvests_of_one_page_are_shared_evenly(any_spark, tmp_path):
+    session = any_spark.newSession()
+    session.conf.set(SMALL_TABLE_SETTING, any_spark.conf.get(SMALL_TABLE_SETTING, str(64 << 20)))
+    page = (1, "u", "us", hour(0), payload(*(result(n, ["text " * 200]) for n in range(20))))
+    harvests = [(number, "u") for number in range(20_000)]
+    cases = harvest_cases(session, write_tables(tmp_path, case_pages=[page], harvests=harvests))
+    loads = [n for _, n in listed(cases.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 400_000 and max(loads) < 2 * 400_000 / shuffle_partitions(session)
+
+
+def test_only_scratch_tables_are_ever_released(spark, out_dir):
+    scratch, saved = materialize(spark.range(3)), write_table(spark.range(3), out_dir, "numbers")
+    written = input_file_sizes(scratch, 9)
+    release(scratch.where("id > 0"), saved, spark.range(3))
+    assert written and not any(exists(spark, path) for path in written)
+    assert saved.count() == 3
+
+
 def test_rows_are_repeated_along_a_long_axis(any_spark):
     rows = literal_rows(any_spark, [("a",), ("a",), (None,)], "word string")
     grid = repeat_along(rows, any_spark.range(2500))

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from docketlens.operators.frames import literal_rows
 from docketlens.plans import harvesting, loading, quality, upkeep, vocabulary
-from docketlens.sources.incremental import AppendTable, UpsertTable
+from docketlens.sources.incremental import AppendTable, UpsertTable, replace_by
 from docketlens.sources.tables import read_saved, scan_table, table_path
 from tests import awkward
 from tests.building import case, hour, land, payload, result, write_tables
@@ -48,23 +49,79 @@ def test_an_append_resumes_after_a_half_written_batch(spark, tmp_path, out_dir,
     assert_matches_sql(job(spark, folder, out_dir), job, folder)
 
 
-@pytest.mark.parametrize("job", [upkeep.upsert_case_versions, vocabulary.refresh_token_counts])
-def test_an_upsert_survives_a_stop_that_destroys_a_partition(
-    spark, awkward_tables, out_dir, monkeypatch, job
-):
-    publish = UpsertTable._publish
+def test_an_upsert_survives_a_stop_that_destroys_a_partition(spark, out_dir, monkeypatch):
+    schema = "key int, value string, part int"
+    table = UpsertTable(spark, out_dir, "values", schema, "part")
+    changes = literal_rows(spark, [(2, "new", 0)], schema)
+    table.upsert(literal_rows(spark, [(1, "a", 0), (2, "b", 0), (3, "c", 1)], schema), 0, None)
 
     def stop_while_replacing(table, rows, batch, overwrite):
-        if overwrite == "dynamic":
-            shutil.rmtree(Path(table.path, f"{table.partition}={rows.first()[table.partition]}"))
-            raise Stop
-        publish(table, rows, batch, overwrite)
+        shutil.rmtree(Path(table.path, "part=0"))
+        raise Stop
 
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(UpsertTable, "_publish", stop_while_replacing)
-        job(spark, awkward_tables, out_dir)
+        table.upsert(changes, 1, replace_by("key"))
     for _ in range(2):
-        assert_matches_sql(job(spark, awkward_tables, out_dir), job, awkward_tables)
+        table.upsert(changes, 1, replace_by("key"))
+        assert_rows(table.read(), [(1, "a", 0), (2, "new", 0), (3, "c", 1)])
+
+
+@pytest.mark.parametrize(
+    ("job", "table_of", "columns", "expected"),
+    [
+        (
+            upkeep.upsert_case_versions,
+            upkeep.case_versions,
+            ["source_id", "body", "n_deliveries"],
+            [(1, "a b", 1), (2, "corrected", 4), (3, "b c d", 1)],
+        ),
+        (
+            vocabulary.refresh_token_counts,
+            vocabulary.merged_token_counts,
+            ["n_tokens", "n_added", "n_distinct", "n_new_distinct"],
+            [(8, 6, 5, 3)],
+        ),
+    ],
+)
+def test_a_merge_takes_each_row_in_once_and_rewrites_nothing(
+    spark, tmp_path, out_dir, monkeypatch, job, table_of, columns, expected
+):
+    download = (7, "u", "x", hour(2), payload(result(2, ["second"])))
+    folder = write_tables(
+        tmp_path,
+        cases=[case(1, "a z")],
+        case_pages=[(5, "u", "us", hour(0), payload(result(1, ["a b"]), result(2, ["a"])))],
+        fetched_pages=[download],
+    )
+    job(spark, folder, out_dir)
+    stored = {path: path.stat().st_mtime_ns for path in Path(out_dir).rglob("part-*")}
+
+    late = (3, "u", "x", hour(1), payload(result(2, ["late"])))
+    corrected = (8, "u", "x", hour(3), payload(result(2, ["corrected"])))
+    land(folder, "fetched_pages", [download, late, corrected, corrected])
+    land(folder, "case_pages", [(4, "v", "us", hour(0), payload(result(3, ["b c d"])))])
+    append = AppendTable.append
+
+    def stop_before_the_ledger(table, rows, batch):
+        if "ledger" in Path(table.path).name:
+            raise Stop
+        append(table, rows, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(AppendTable, "append", stop_before_the_ledger)
+        job(spark, folder, out_dir)
+    assert_rows(job(spark, folder, out_dir).select(columns), expected)
+    assert all(path.stat().st_mtime_ns == time for path, time in stored.items())
+    table_of(spark, out_dir).compact()
+    assert_matches_sql(job(spark, folder, out_dir), job, folder)
+
+
+def test_the_later_stored_pages_of_a_url_are_set_aside(spark, tmp_path, out_dir):
+    pages = [(2, "u", "us", hour(0), payload()), (1, "u", "us", hour(1), "broken")]
+    cache = harvesting.merge_responses(spark, write_tables(tmp_path, case_pages=pages), out_dir)
+    assert listed(cache.select("url", "payload")) == [("u", "broken")]
+    assert listed(read_saved(spark, out_dir, "repeated_pages").select("page_no")) == [(2,)]
 
 
 def test_merging_the_same_downloads_again_changes_nothing(spark, awkward_tables, out_dir):

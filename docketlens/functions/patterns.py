@@ -31,6 +31,12 @@ def contains_pattern(text: Column | str, pattern: Column | str) -> Column:
     return F.contains(text, F.lit(pattern)) | F.rlike(text, search_regex(F.lit(pattern)))
 
 
+def contains_word(text: Column | str, word: str) -> Column:
+    """Whether the word occurs anywhere in the text, with ``%`` and ``_`` taken as themselves."""
+    quoted = "".join(f"\\x{{{ord(character):x}}}" for character in word)
+    return F.contains(text, F.lit(word)) | F.rlike(text, F.lit(f"(?i){quoted}"))
+
+
 def matches_pattern(text: Column | str, pattern: Column | str) -> Column:
     """Whether the whole text fits the pattern. A ``str`` pattern is a literal value."""
     middle = F.regexp_replace(_escape(F.lit(pattern)), "%++([^%]++)(?=%)", "(?>.*?$1)")

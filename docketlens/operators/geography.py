@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.dates import decision_month, month_number
 from docketlens.functions.numbers import ratio
-from docketlens.functions.patterns import contains_pattern
+from docketlens.functions.patterns import contains_pattern, contains_word
 from docketlens.operators.filters import filter_contains, filter_resolved
 from docketlens.operators.joins import lookup_join, repeat_along, zero_fill
 from docketlens.operators.matching import match_terms
@@ -37,8 +37,8 @@ def placed_cases(db: Database, *columns: Column | str) -> DataFrame:
 
 
 def is_match(word: str) -> Column:
-    """The column ``is_match``: whether a case's body contains the word."""
-    return contains_pattern("body", word).alias("is_match")
+    """The column ``is_match``: whether a case's body contains the word, taken literally."""
+    return contains_word("body", word).alias("is_match")
 
 
 def count_matches(cases: DataFrame, *by: str) -> DataFrame:
@@ -102,7 +102,8 @@ def cases_by_state(db: Database) -> DataFrame:
 
 def match_rate_by_state(db: Database, word: str) -> DataFrame:
     """``state_abbr, match_rate``: the fraction of a state's cases that contain the word."""
-    counts = count_matches(placed_cases(db, is_match(word)), "state_abbr")
+    fits = contains_pattern("body", word).alias("is_match")
+    counts = count_matches(placed_cases(db, fits), "state_abbr")
     return counts.select("state_abbr", ratio("n_matching", "n_cases").alias("match_rate"))
 
 

@@ -7,6 +7,8 @@ test on the pairs that the join finds.
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
 import ahocorasick
 import pyarrow as pa
@@ -21,9 +23,9 @@ from docketlens.functions.patterns import (
     matches_pattern,
     search_regex,
 )
-from docketlens.functions.text import fold_case
+from docketlens.functions.text import SPACE_CHARACTER, fold_case, tokenize
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.sizing import sized
+from docketlens.operators.sizing import broadcast_if_small, sized
 from docketlens.sources.workspace import materialize
 
 _ANCHOR_LENGTH = 5
@@ -71,11 +73,11 @@ def match_terms(cases: DataFrame, terms: DataFrame, keep: Sequence[str]) -> Data
     """One row per case and distinct ``term`` that its body contains: columns ``keep`` and ``term``.
 
     Terms that pass the size check are all searched for in one pass over each body, with no
-    shuffle. Beyond that size, terms and bodies are joined on the anchors they share.
+    shuffle. Beyond that size they are looked for in the distinct tokens, which lead to the cases.
     """
     terms, small = sized(terms.select("term").dropna().distinct(), _AUTOMATON_GROWTH)
     if not small:
-        return _match_by_anchors(cases, terms, keep)
+        return _match_by_tokens(cases, terms, keep)
     return cases.select(*keep, F.explode(_terms_in(F.col("body"), terms)).alias("term"))
 
 
@@ -83,39 +85,64 @@ def _terms_in(body: Column, terms: DataFrame) -> Column:
     """The terms, out of a small table, that a body contains."""
     term = F.col("term")
     needs_test = has_wildcard(term) | (term == "")
-    by_literal = defaultdict(list)
+    certain, doubtful = defaultdict(list), defaultdict(list)
     for text, literal, regex in terms.select(
         term, fold_case(longest_literal(term)), F.when(needs_test, search_regex(term))
     ).collect():
-        by_literal[literal].append((text, regex and re.compile(regex, re.ASCII)))
-    without_literal = by_literal.pop("", [])
+        if regex:
+            doubtful[literal].append((text, re.compile(regex, re.ASCII)))
+        else:
+            certain[literal].append(text)
 
     @F.arrow_udf("array<string>")
     def find_terms(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = ahocorasick.Automaton()
-        for literal in by_literal:
+        for literal in {*certain, *doubtful} - {""}:
             automaton.add_word(literal, literal)
         automaton.make_automaton()
 
         def found_in(text):
-            literals = {literal for _, literal in automaton.iter(text)} if by_literal else ()
-            candidates = without_literal + [c for found in literals for c in by_literal[found]]
-            return [term for term, test in candidates if test is None or test.search(text)]
+            # Built-in iterators reduce the occurrences, so no Python code runs for each of them.
+            literals = set(map(itemgetter(1), automaton.iter(text) if len(automaton) else ()))
+            tests = chain.from_iterable(map(doubtful.get, doubtful.keys() & {"", *literals}))
+            passed = [term for term, test in tests if test.search(text)]
+            return [*chain.from_iterable(map(certain.get, certain.keys() & literals)), *passed]
 
         for bodies in batches:
-            folded = pc.ascii_lower(bodies).to_pylist()
-            found = [[] if text is None else found_in(text) for text in folded]
+            texts = (text.as_py() for text in pc.ascii_lower(bodies))
+            found = [[] if text is None else found_in(text) for text in texts]
             yield pa.array(found, pa.list_(pa.string()))
 
     return find_terms(body)
 
 
-def _match_by_anchors(cases: DataFrame, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
-    offered = cases.select("case_id", F.explode(_anchors_in(F.col("body"))).alias("_piece"))
-    anchored = terms.withColumn("_piece", _anchor(F.col("term")))
-    candidates = lookup_join(offered, anchored, "_piece").select("case_id", "term")
-    tested = shuffle_join(cases, candidates, "case_id")
-    return tested.where(contains_pattern("body", F.col("term"))).select(*keep, "term")
+def _match_by_tokens(cases: DataFrame, terms: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Every match holds the term's *core*, its longest piece without spaces, inside one token.
+
+    A term that is all core needs no further test, so bodies are fetched only for the others.
+    """
+    term, no_core = F.col("term"), ""
+    core = fold_case(longest_literal(F.regexp_replace(term, SPACE_CHARACTER, "%")))
+    tokens = F.array_append(F.array_distinct(tokenize(fold_case("body"))), no_core)
+    postings = cases.select("case_id", F.explode(tokens).alias("token"))
+    vocabulary = materialize(postings.select("token").distinct())
+
+    is_certain = (core == fold_case(term)).alias("is_certain")
+    sought = materialize(terms.select(term, core.alias("core"), is_certain))
+    token = F.col("token")
+    pieces = F.filter(_anchors_in(token), lambda piece: (piece != no_core) | (token == no_core))
+    sharing = lookup_join(
+        vocabulary.withColumn("_piece", F.explode(pieces)),
+        sought.withColumn("_piece", _anchor(F.col("core"))),
+        "_piece",
+    )
+    holders = materialize(sharing.where(token.contains(F.col("core"))).drop("_piece", "core"))
+    candidates = materialize(lookup_join(postings, holders, "token").drop("token").distinct())
+
+    certain = shuffle_join(cases, candidates.where("is_certain"), "case_id")
+    doubtful = cases.join(broadcast_if_small(candidates.where("NOT is_certain")), "case_id")
+    passed = doubtful.where(contains_pattern("body", term))
+    return certain.select(*keep, "term").unionByName(passed.select(*keep, "term"))
 
 
 def near_names(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.dates import decision_year
 from docketlens.functions.numbers import ratio
-from docketlens.functions.patterns import contains_pattern
+from docketlens.functions.patterns import contains_word
 from docketlens.functions.text import token_count, tokenize
 from docketlens.operators.frequency import with_month
 from docketlens.operators.geography import placed_cases
@@ -136,7 +136,7 @@ def sampled_match_rate(
         .where(F.col("rank") == F.col("n_to_take"))
         .select("state_abbr", "n_cases", F.col("draw").alias("last_draw"))
     )
-    n_matching = F.count_if(contains_pattern("body", word))
+    n_matching = F.count_if(contains_word("body", word))
     return (
         lookup_join(placed_cases(db, draw, "body"), last_draws, "state_abbr")
         .where(F.col("draw") <= F.col("last_draw"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.dates import decision_year
 from docketlens.functions.numbers import ratio, wilson_interval
-from docketlens.functions.patterns import contains_pattern
+from docketlens.functions.patterns import contains_word
 from docketlens.operators import geography
 from docketlens.operators.geography import count_matches, is_match, over_all_states, placed_cases
 from docketlens.plans import shared_sql as sql
@@ -125,7 +125,7 @@ def match_rate_by_opinion_type(
         .groupBy(F.col("opinion.type").alias("opinion_type"))
         .agg(
             F.count("*").alias("n_opinions"),
-            F.count_if(contains_pattern("opinion.text", word)).alias("n_matching"),
+            F.count_if(contains_word("opinion.text", word)).alias("n_matching"),
         )
         .withColumn("match_rate", ratio("n_matching", "n_opinions"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import split_words
-from docketlens.operators.geography import matching_cases
+from docketlens.operators.geography import is_match, placed_cases
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.ordering import best_cases
 from docketlens.operators.postings import posting_lists, word_places
@@ -160,7 +160,8 @@ def similar_cases(
     ``similarity`` is the exact cosine of TF-IDF weights. There is one query case per state at
     most, so the work grows with the corpus and not with its square.
     """
-    by_state = matching_cases(open_database(spark, data_dir), word).groupBy("state_abbr")
+    placed = placed_cases(open_database(spark, data_dir), is_match(word))
+    by_state = placed.where("is_match").groupBy("state_abbr")
     query_ids = sorted(first for _, first in by_state.agg(F.min("case_id")).collect())
     ranked = most_similar(scan_texts(spark, data_dir), query_ids, top)
     return ranked.select("query_id", "hit_rank", "case_id", "similarity")

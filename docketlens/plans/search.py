@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docketlens.functions.patterns import contains_pattern
+from docketlens.functions.patterns import contains_word
 from docketlens.functions.text import TOKEN_CHARACTER, fold_case, fold_string, split_words
 from docketlens.operators.filters import filter_contains, filter_like
 from docketlens.operators.frequency import neighbours, token_counts, word_array
@@ -52,14 +52,14 @@ def boolean_search(
     ``found`` names the alternatives that a case contains. An empty list sets no condition.
     """
     states, courts, cases = open_database(spark, data_dir)
-    found = [F.when(contains_pattern("body", word), word) for word in dict.fromkeys(any_of)]
+    found = [F.when(contains_word("body", word), word) for word in dict.fromkeys(any_of)]
     qualifies = F.isnotnull("body")
     for word in all_of:
-        qualifies &= contains_pattern("body", word)
+        qualifies &= contains_word("body", word)
     if found:
         qualifies &= F.coalesce(*found).isNotNull()
     for word in none_of:
-        qualifies &= ~contains_pattern("body", word)
+        qualifies &= ~contains_word("body", word)
     hits = cases.where(qualifies).select(
         *("case_id", "case_abbr", "decision_date", "court_id"),
         F.array_compact(F.array(*found).cast("array<string>")).alias("found"),

@@ -115,3 +115,9 @@ def test_an_empty_list_of_a_boolean_search_sets_no_condition(spark, tmp_path):
     folder = write_tables(tmp_path, cases=[case(1, "a patent"), case(2, "a tax"), case(3, None)])
     found = boolean_search(spark, folder, all_of=[], any_of=[])
     assert listed(found.select("case_id", "found")) == [(2, [])]
+
+
+def test_a_boolean_search_has_no_wildcards(spark, tmp_path):
+    folder = write_tables(tmp_path, cases=[case(1, "100 dollars, A_B"), case(2, "100% of aXb")])
+    found = boolean_search(spark, folder, all_of=[], any_of=["100%", "a_b"])
+    assert_rows(found.select("case_id", "found"), [(1, ["a_b"]), (2, ["100%"])])

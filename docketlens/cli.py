@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import sys
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -95,6 +96,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     asked = {name: getattr(args, name) for name in ("word", "words") if name in args}
+    if not args.out:
+        print("The report is only shown. Give --out to save it.", file=sys.stderr)
     return _REPORTS[args.command](spark, args.data, args.out, **asked)
 
 

@@ -11,8 +11,8 @@ from docketlens.functions.numbers import ratio
 from docketlens.operators.filters import filter_resolved
 from docketlens.operators.geography import count_by_court, matching_cases
 from docketlens.operators.graphs import connected_components, nearest_goal, page_rank
-from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.ordering import best_cases
+from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
+from docketlens.operators.ordering import best_cases, top_per_group
 from docketlens.operators.parallel import side_by_side
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
@@ -95,6 +95,41 @@ def _referrers(edges: DataFrame) -> DataFrame:
     return edges.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("n_referrers"))
 
 
+def co_cited_cases(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """List the cases that opinions most often mention together with each case, to read next.
+
+    ``overlap`` is the share of those that mention both among those that mention either. Pairs are
+    formed within one opinion's mentions only, never among the many that mention one case.
+    """
+    edges = _edges(spark, data_dir)
+    pairs = fetch_join(edges.toDF("by", "case_id"), edges.toDF("by", "partner_id"), "by")
+    together = (
+        pairs.where(F.col("case_id") != F.col("partner_id"))
+        .groupBy("case_id", "partner_id")
+        .agg(F.count("*").alias("n_together"))
+    )
+    order, referrers = [F.desc("n_together"), "partner_id"], materialize(_referrers(edges))
+    best = top_per_group(together, "case_id", order, top, "partner_rank")
+    best = lookup_join(materialize(best), referrers.toDF("case_id", "n_own"), "case_id")
+    best = lookup_join(best, referrers.toDF("partner_id", "n_other"), "partner_id")
+    overlap = ratio("n_together", F.expr("n_own + n_other - n_together")).alias("overlap")
+    return best.select("case_id", "partner_rank", "partner_id", "n_together", overlap)
+
+
+CO_CITED_CASES_SQL = f"""
+WITH links AS MATERIALIZED (
+    SELECT case_id AS referrer, target_id, count(*) OVER (PARTITION BY target_id) AS n
+    FROM ({CASE_REFERENCES_SQL}))
+SELECT a.target_id AS case_id,
+       (row_number() OVER (PARTITION BY a.target_id ORDER BY count(*) DESC, b.target_id))::INTEGER
+           AS partner_rank,
+       b.target_id AS partner_id, count(*) AS n_together,
+       count(*) / (a.n + b.n - count(*)) AS overlap
+FROM links a JOIN links b ON a.referrer = b.referrer AND a.target_id <> b.target_id
+GROUP BY a.target_id, b.target_id, a.n, b.n QUALIFY partner_rank <= 10
+"""
+
+
 def case_influence(
     spark: SparkSession, data_dir: str, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:

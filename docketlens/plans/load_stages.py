@@ -46,17 +46,23 @@ PROJECT_CASES_SQL = f"SELECT page_no, pos, {', '.join(_RAW_CASE)} FROM {sql.page
 
 
 def union_case_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cases of the cached pages and of all downloads together, repeats kept."""
+    """List the cases of the cached pages and of all downloads together, repeated cases kept.
+
+    A row is named by its table as ``batch``, the ``row_id`` of its page there, and its ``pos``.
+    """
+    cached = scan_table(spark, data_dir, "case_pages").withColumnRenamed("page_no", "row_id")
+    logged = scan_table(spark, data_dir, "fetched_pages").withColumnRenamed("fetch_id", "row_id")
     batches = [
-        _raw_cases(scan_table(spark, data_dir, name)).select(F.lit(name).alias("batch"), *_RAW_CASE)
-        for name in ("case_pages", "fetched_pages")
+        _raw_cases(pages).select(F.lit(name).alias("batch"), "row_id", "pos", *_RAW_CASE)
+        for name, pages in (("case_pages", cached), ("fetched_pages", logged.distinct()))
     ]
     return union_all(*batches)
 
 
 UNION_CASE_BATCHES_SQL = f"""
-SELECT 'case_pages' AS batch, {", ".join(_RAW_CASE)} FROM {sql.page_cases()}
-UNION ALL SELECT 'fetched_pages', {", ".join(_RAW_CASE)} FROM {sql.page_cases("fetched_pages")}
+SELECT 'case_pages' AS batch, page_no AS row_id, pos, {", ".join(_RAW_CASE)} FROM {sql.page_cases()}
+UNION ALL SELECT 'fetched_pages', fetch_id, pos, {", ".join(_RAW_CASE)}
+FROM {sql.page_cases("(SELECT DISTINCT * FROM fetched_pages)")}
 """
 
 

@@ -26,14 +26,14 @@ def cluster_cases(
     data_dir: str,
     n_clusters: int = 12,
     n_words: int = 2_000,
-    max_iterations: int = 50,
+    max_iterations: int = 300,
     seed: int = 0,
 ) -> DataFrame:
     """Cluster the cases by k-means on TF-IDF vectors over the commonest words.
 
     ``distance`` is the Euclidean distance to the mean of the case's cluster. Iterations end once
-    at most 2% of the cases are nearer to another cluster's mean. Cases with no word that tells
-    cases apart are left out.
+    at most 2% of the cases are nearer to another cluster's mean, and the job fails rather than
+    return clusters that have not settled. Cases with no word that tells cases apart are left out.
     """
     cases = scan_texts(spark, data_dir)
     matrix = CaseMatrix(cases, common_words(cases, n_words))
@@ -48,9 +48,9 @@ def cluster_cases(
         moved_to = np.vstack([used, extra])
         next_means, next_sizes, n_moved = _step(matrix, moved_to, centres[sizes > 0])
         if not len(extra) and n_moved <= _SETTLED_SHARE * sizes.sum():
-            break
+            return _assigned(matrix, centres, means).select("case_id", "cluster", "distance")
         centres, means, sizes = moved_to, next_means, next_sizes
-    return _assigned(matrix, centres, means).select("case_id", "cluster", "distance")
+    raise ArithmeticError(f"The clusters did not settle in {max_iterations} iterations.")
 
 
 def _first_centres(matrix: CaseMatrix, n_clusters: int, seed: int) -> np.ndarray:

@@ -11,7 +11,6 @@ from docketlens.operators.joins import shuffle_join
 from docketlens.sources.tables import scan_table
 
 _YEAR = 12
-_YEARS_COMPARED = 3
 _FEWEST_MONTHS_FOR_A_LEVEL = 6
 
 
@@ -29,7 +28,7 @@ def forecast_caseload(spark: SparkSession, data_dir: str, horizon: int = 3) -> D
         scan_table(spark, data_dir, "cases"), scan_table(spark, data_dir, "courts"), horizon
     )
     start, month_no = months.stop - horizon, F.col("month_no")
-    history = counts.where(month_no.between(start - _YEAR * (_YEARS_COMPARED + 1), start - 1))
+    history = counts.where(month_no < start)
     national = dict(history.groupBy("month_no").agg(F.sum("n_cases")).collect())
     scales = F.lit([_scale(national, start, ahead) for ahead in range(horizon)])
 
@@ -42,10 +41,9 @@ def forecast_caseload(spark: SparkSession, data_dir: str, horizon: int = 3) -> D
 
 
 def _scale(national: dict[int, int], start: int, ahead: int) -> float:
-    """The ratio of the month ``ahead`` to the level in earlier years; 1 without such years."""
+    """The ratio of the month ``ahead`` to the level in all earlier years; 1 without any."""
     outcomes = levels = 0.0
-    for years_back in range(1, _YEARS_COMPARED + 1):
-        then = start - _YEAR * years_back
+    for then in range(start - _YEAR, min(national, default=start), -_YEAR):
         before = [national[month] for month in range(then - _YEAR, then) if national.get(month)]
         if len(before) >= _FEWEST_MONTHS_FOR_A_LEVEL:
             outcomes += national[then + ahead]

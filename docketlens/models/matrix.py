@@ -22,14 +22,14 @@ _CASES_PER_BLOCK = 128
 class CaseMatrix:
     """The TF-IDF vectors of cases, scaled to length 1. Cases whose vector is zero are left out."""
 
-    def __init__(self, cases: DataFrame, vocabulary: Vocabulary, binary: bool = False):
+    def __init__(self, cases: DataFrame, vocabulary: Vocabulary):
         # A word that is in every case weighs nothing.
         vocabulary = vocabulary.within(1, vocabulary.n_cases - 1)
         self.words = vocabulary.words
         n_having = np.array(list(vocabulary.n_cases_by_word.values()))
         self.rarities = np.log(vocabulary.n_cases / n_having)
         indices, counts = sparse_parts("features")
-        vectors = count_vectors(cases.select("case_id", "body"), self.words, binary)
+        vectors = count_vectors(cases.select("case_id", "body"), self.words)
         rows = vectors.select("case_id", indices.alias("indices"), counts.alias("counts"))
         self.rows = materialize(rows).where(F.array_size("indices") > 0)
 

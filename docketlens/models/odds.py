@@ -18,7 +18,6 @@ _MEASURES = ("intercept", "log_length", "year")
 _TYPICAL_LOG_LENGTH = 7
 _BASE_YEAR = 2016
 
-_MOST_REGIONS = 1_000
 _MOST_PASSES = 100
 _SETTLED_STEP = 1e-6
 
@@ -47,10 +46,8 @@ def match_odds_model(spark: SparkSession, data_dir: str, word: str = "woman") ->
         is_match(word),
     )
     cells = materialize(count_matches(cases, "census_region", *_MEASURES)).dropna()
-    distinct = cells.select("census_region").distinct().take(_MOST_REGIONS + 1)
-    regions = sorted(row["census_region"] for row in distinct)
-    if len(regions) > _MOST_REGIONS:
-        raise ValueError(f"The model takes {_MOST_REGIONS} census regions at most.")
+    # There are no more regions than states.
+    regions = sorted(region for (region,) in cells.select("census_region").distinct().collect())
 
     features = [*_MEASURES, *(f"region={region}" for region in regions)]
     ratios = np.exp(_minimize(cells, regions)).tolist() if regions else []

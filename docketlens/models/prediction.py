@@ -1,25 +1,26 @@
 """Guessing a case's region or date from its wording.
 
 Both jobs train on the labelled cases, hold every fifth of them out as a test, and predict for all
-cases with a body. The model is naive Bayes, which is fitted from whole-number counts in one pass
-and so comes out the same on every run.
+cases with a body. The model is naive Bayes over all words. Its counts per label and word stay a
+table that cases are joined to, and scores are whole numbers, so they are the same on every run.
 """
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import calendar_day
 from docketlens.functions.numbers import dot_product
 from docketlens.functions.text import split_words
-from docketlens.models.features import NO_WORD, count_vectors
+from docketlens.models.features import NO_WORD
 from docketlens.operators.geography import join_cases_geo
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.plans.inputs import open_texts, scan_texts
-from docketlens.sources.workspace import materialize
+from docketlens.sources.workspace import materialize, release
 
 _HELD_OUT_ONE_IN = 5
-_MOST_LABELS = 1_000
+# Each word counts as seen this many more times, evenly over the labels, so a rare one says little.
+_NEUTRAL_SIGHTINGS = 100
+_POINTS_PER_NAT = 1e6
 
 
 def _role(label: str, without_label: str) -> Column:
@@ -27,42 +28,49 @@ def _role(label: str, without_label: str) -> Column:
     return F.when(F.isnull(label), without_label).when(held_out, "test").otherwise("train")
 
 
-def _telling_words(train: DataFrame, label: str, n_words: int) -> tuple[list, list[str]]:
-    """The sorted labels, and the words whose cases depend most on the label by chi-square."""
-    words = F.explode(F.array_append(F.array_distinct(split_words("body")), NO_WORD))
-    counts = materialize(train.select(label, words.alias("word")).groupBy(label, "word").count())
-    totals = dict(counts.groupBy(label).agg(F.sum("count")).take(_MOST_LABELS + 1))
-    if len(totals) > _MOST_LABELS:
-        raise ValueError(f"A model can tell {_MOST_LABELS} values of {label} apart at most.")
-    if not totals:
-        return [], []
+def _words(cases: DataFrame, *columns: str) -> DataFrame:
+    words = F.array_append(F.array_distinct(split_words("body")), NO_WORD)
+    return cases.select(*columns, F.explode(words).alias("word"))
 
-    shares = [total / sum(totals.values()) for total in totals.values()]
-    share = F.map_from_arrays(F.lit(list(totals)), F.lit(shares))[F.col(label)]
-    chi_square = F.sum(F.col("count") ** 2 / share) / F.sum("count") - F.sum("count")
-    scores = counts.groupBy("word").agg(F.round(chi_square, 6).alias("chi_square"))
-    best = scores.orderBy(F.desc("chi_square"), "word").take(n_words)
-    return sorted(totals), sorted(row["word"] for row in best)
 
+def _evidence(train: DataFrame) -> DataFrame:
+    """The ``points`` that each ``word`` gives a ``label``; those of "no word" are the prior."""
+    counts = materialize(_words(train, "label").groupBy("label", "word").count())
+    totals = materialize(counts.groupBy("label").agg(F.sum("count").alias("total")))
+    neutral = _NEUTRAL_SIGHTINGS * F.col("total") / totals.agg(F.sum("total")).scalar()
+    count = F.col("count")
+    nats = F.when(F.col("word") == NO_WORD, F.ln(count)).otherwise(F.log1p(count / neutral))
+    points = F.rint(nats * _POINTS_PER_NAT).cast("long").alias("points")
+    evidence = materialize(lookup_join(counts, totals, "label").select("word", "label", points))
+    release(counts, totals)
+    return evidence
 
-def _classify(cases: DataFrame, label: str, n_words: int) -> tuple[DataFrame, list]:
-    """Replace ``body`` with ``chances``: the probability of each label of the training rows.
 
-    Also gives those labels in the same order. Without training rows the chances are null.
+def _classify(cases: DataFrame, label: Column) -> DataFrame:
+    """Replace ``body`` with the ``labels`` of the training rows, likeliest first, and ``odds``.
+
+    The odds of a label are its probability over that of the first. Without training rows both
+    columns are null.
     """
-    is_train = F.col("role") == "train"
-    labels, words = _telling_words(cases.where(is_train), label, n_words)
-    if not labels:
-        return cases.drop("body").withColumn("chances", F.lit(None).cast("array<double>")), []
-    vectors = materialize(count_vectors(cases, words, binary=True))
-    number = F.array_position(F.lit(labels), F.col(label)) - 1
-    learner = NaiveBayes(rawPredictionCol="", predictionCol="")
-    model = learner.fit(vectors.where(is_train).select("features", number.alias("label")))
-    scored = model.transform(vectors).withColumn("chances", vector_to_array("probability"))
-    return scored.drop("features", "probability"), labels
-
-
-def predict_census_region(spark: SparkSession, data_dir: str, n_words: int = 500) -> DataFrame:
+    evidence = _evidence(cases.where(F.col("role") == "train").withColumn("label", label))
+    scores = (
+        lookup_join(_words(cases, "case_id"), evidence, "word")
+        .groupBy("case_id", "label")
+        .agg((-F.sum("points")).alias("cost"))
+        .groupBy("case_id")
+        .agg(F.sort_array(F.collect_list(F.struct("cost", "label"))).alias("ranked"))
+    )
+    costs = F.col("ranked.cost")
+    odds = F.transform(costs, lambda cost: F.exp((costs[0] - cost) / _POINTS_PER_NAT))
+    ranked = scores.select("case_id", F.col("ranked.label").alias("labels"), odds.alias("odds"))
+    return shuffle_join(cases.drop("body"), ranked, "case_id", "left")
+
+
+def _sum_of_odds() -> Column:
+    return F.aggregate("odds", F.lit(0.0), lambda total, odds: total + odds)
+
+
+def predict_census_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn regional wording, and suggest a census region for every case with a body.
 
     ``role`` is ``train``, ``test``, or ``unlabelled`` for a case whose region is not known.
@@ -74,19 +82,14 @@ def predict_census_region(spark: SparkSession, data_dir: str, n_words: int = 500
         .select("case_id", region, "body")
         .withColumn("role", _role("census_region", "unlabelled"))
     )
-    scored, regions = _classify(labelled, "census_region", n_words)
-    confidence = F.array_max("chances")
-    best = (F.array_position("chances", confidence) - 1).cast("int")
-    return scored.select(
+    return _classify(labelled, F.col("census_region")).select(
         *("case_id", "role", "census_region"),
-        F.get(F.lit(regions).cast("array<string>"), best).alias("predicted_region"),
-        confidence.alias("confidence"),
+        F.col("labels")[0].alias("predicted_region"),
+        (1 / _sum_of_odds()).alias("confidence"),
     )
 
 
-def predict_decision_date(
-    spark: SparkSession, data_dir: str, n_words: int = 500, n_periods: int = 16
-) -> DataFrame:
+def predict_decision_date(spark: SparkSession, data_dir: str, n_periods: int = 16) -> DataFrame:
     """Learn how wording changes over time, and estimate a date for every case with a body.
 
     The training days are cut into periods with about equally many cases, and the estimate is the
@@ -102,10 +105,10 @@ def predict_decision_date(
     mean_days = _periods(cases.where(F.col("role") == "train"), n_periods)
     first_days = F.lit(list(mean_days)).cast("array<int>")
     period = F.array_max(F.filter(first_days, lambda first: first <= F.unix_date("day")))
-    scored, periods = _classify(cases.withColumn("period", period), "period", n_words)
-
-    centres = F.lit([mean_days[period] for period in periods]).cast("array<double>")
-    predicted_day = F.date_from_unix_date(F.round(dot_product("chances", centres)).cast("int"))
+    centres = F.map_from_arrays(first_days, F.lit(list(mean_days.values())).cast("array<double>"))
+    scored = _classify(cases, period)
+    mean_day = dot_product("odds", F.transform("labels", lambda first: centres[first]))
+    predicted_day = F.date_from_unix_date(F.round(mean_day / _sum_of_odds()).cast("int"))
     return scored.select("case_id", "role", "day", predicted_day.alias("predicted_day"))
 
 

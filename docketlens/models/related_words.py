@@ -1,24 +1,27 @@
-"""Word meanings by latent semantic analysis: words are alike if they occur in alike cases."""
+"""Word meanings by latent semantic analysis: words are alike if they occur in alike cases.
+
+The case-by-word matrix is a table of its cells, and the vectors of cases and of words are tables
+with a row for each. Multiplying them is a join and an aggregation, so every word takes part.
+"""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import split_words
-from docketlens.models.features import common_words
-from docketlens.models.matrix import CaseMatrix
+from docketlens.operators.frames import with_column_once
+from docketlens.operators.joins import lookup_join, repeat_along
+from docketlens.operators.ordering import top_per_group
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import scan_table
-
-_FEWEST_CASES = 3
+from docketlens.sources.workspace import materialize, materialize_with, release
 
 
 def related_search_words(
     spark: SparkSession,
     data_dir: str,
     top: int = 10,
-    n_words: int = 5_000,
     n_dimensions: int = 32,
     n_passes: int = 3,
     seed: int = 0,
@@ -26,46 +29,91 @@ def related_search_words(
     """Suggest the words closest in meaning to each saved search, to widen it with.
 
     Gives ``term_id, term, word_rank, word, similarity``, where similarity is a cosine. A search
-    means the sum of its words, and one with no word among the ``n_words`` commonest gets no rows.
+    means the sum of its words, and gets no rows only if no case has any of them.
     """
-    cases = scan_texts(spark, data_dir)
-    vocabulary = common_words(cases, n_words)
-    matrix = CaseMatrix(cases, vocabulary.within(_FEWEST_CASES, vocabulary.n_cases), binary=True)
-    meanings = _word_vectors(matrix, n_dimensions, n_passes, seed)
-    nearest = _nearest_words(split_words("term"), matrix.words, meanings, top)
-    return (
-        scan_table(spark, data_dir, "search_terms")
-        .select("term_id", "term", F.posexplode(nearest).alias("place", "near"))
-        .select("term_id", "term", (F.col("place") + 1).alias("word_rank"), "near.*")
+    meanings = _word_vectors(scan_texts(spark, data_dir), n_dimensions, n_passes, seed)
+    terms = scan_table(spark, data_dir, "search_terms")
+    asked = terms.select("term_id", F.explode(split_words("term")).alias("word"))
+    searches = (
+        lookup_join(asked, meanings, "word")
+        .groupBy("term_id")
+        .agg(_vector_sum("1", n_dimensions), F.collect_set("word").alias("own"))
     )
+    searches = materialize(_unit_vectors(searches)).withColumnRenamed("vector", "sought")
+    cosine = F.expr(" + ".join(f"vector[{i}] * sought[{i}]" for i in range(n_dimensions)))
+    scored = (
+        repeat_along(meanings, searches)
+        .where(~F.array_contains("own", F.col("word")))
+        .select("term_id", "word", (F.rint(cosine * 10_000) / 10_000).alias("similarity"))
+    )
+    best = top_per_group(scored, "term_id", [F.desc("similarity"), "word"], top, "word_rank")
+    named = lookup_join(best, terms, "term_id")
+    return named.select("term_id", "term", "word_rank", "word", "similarity")
+
+
+def _vector_sum(weight: str, n_dimensions: int) -> Column:
+    sums = ", ".join(f"sum({weight} * vector[{i}])" for i in range(n_dimensions))
+    return F.expr(f"array({sums})").alias("vector")
+
+
+def _unit_vectors(rows: DataFrame) -> DataFrame:
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    measured = with_column_once(rows, "length", length).where(F.col("length") > 0)
+    scaled = F.transform("vector", lambda x: x / F.col("length"))
+    return measured.withColumn("vector", scaled).drop("length")
+
+
+def _cells(cases: DataFrame) -> DataFrame:
+    """``case_id, word, weight``: the rarity of each word of a case, scaled to length 1 per case."""
+    words = F.posexplode(F.array_distinct(split_words("body"))).alias("place", "word")
+    n_cases = F.count_if(F.col("place") == 0)
+    found, size = materialize_with(cases.select("case_id", words), n=n_cases)
+    rarity = F.log1p(size["n"] / F.count("*")).alias("rarity")
+    rarities = materialize(found.groupBy("word").agg(rarity))
+    length = F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("case_id")))
+    weight = (F.col("rarity") / length).alias("weight")
+    cells = materialize(lookup_join(found, rarities, "word").select("case_id", "word", weight))
+    release(found, rarities)
+    return cells
+
+
+def _word_vectors(cases: DataFrame, n_dimensions: int, n_passes: int, seed: int) -> DataFrame:
+    """A unit ``vector`` for each ``word``, in the space of the matrix's leading directions.
+
+    Found by subspace iteration (Halko et al., "Finding structure with randomness", 2011).
+    """
+    cells, total = _cells(cases), _vector_sum("weight", n_dimensions)
+    guess = F.array(*(F.hash("case_id", F.lit(seed), F.lit(i)) for i in range(n_dimensions)))
+    by_word = materialize(cells.withColumn("vector", guess).groupBy("word").agg(total))
+    for _ in range(n_passes):
+        by_case = materialize(lookup_join(cells, by_word, "word").groupBy("case_id").agg(total))
+        basis = materialize(_orthonormal(by_case, n_dimensions))
+        release(by_word, by_case)
+        by_word = materialize(lookup_join(cells, basis, "case_id").groupBy("word").agg(total))
+        release(basis)
+    meanings = materialize(_unit_vectors(by_word))
+    release(cells, by_word)
+    return meanings
 
 
-def _word_vectors(matrix: CaseMatrix, n_dimensions: int, n_passes: int, seed: int) -> np.ndarray:
-    """A unit vector for each word of the matrix, in the space of its leading directions."""
-    if not matrix.words:
-        return np.zeros((0, n_dimensions))
-    directions, values = matrix.leading_directions(n_dimensions, n_passes, seed)
-    vectors = directions * values
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+def _orthonormal(rows: DataFrame, n: int) -> DataFrame:
+    """The vectors in a basis in which their ``n`` columns are orthonormal, or else zero."""
 
+    def as_matrix(vectors):
+        return vectors.flatten().to_numpy().reshape(-1, n)
 
-def _nearest_words(asked: Column, words: list[str], meanings: np.ndarray, top: int) -> Column:
-    """The words whose meanings are nearest to that of a list of words, without these themselves."""
-    numbers = {word: number for number, word in enumerate(words)}
+    def add_up(batches):
+        matrices = (as_matrix(batch["vector"]) for batch in batches)
+        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((n, n)))
+        yield pa.record_batch([np.arange(n * n), total.ravel()], ["cell", "value"])
 
-    @F.arrow_udf("array<struct<word string, similarity double>>")
-    def nearest_words(searches: pa.Array) -> pa.Array:
-        def nearest(search):
-            own = [numbers[word] for word in search or () if word in numbers]
-            meaning = meanings[own].sum(axis=0)
-            if not meaning.any():
-                return []
-            similarity = np.round(meanings @ meaning / np.linalg.norm(meaning), 4)
-            similarity[own] = 0
-            best = np.argsort(-similarity, kind="stable")[:top]
-            return [(words[number], similarity[number]) for number in best[similarity[best] > 0]]
+    sums = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value")
+    values, axes = np.linalg.eigh(np.array(sorted(sums.collect()))[:, 1].reshape(n, n))
+    change = axes / np.sqrt(np.where(values > values.max() * 1e-12, values, np.inf))
 
-        entry = pa.struct([("word", pa.string()), ("similarity", pa.float64())])
-        return pa.array(map(nearest, searches.to_pylist()), pa.list_(entry))
+    @F.arrow_udf("array<double>")
+    def rebase(vectors: pa.Array) -> pa.Array:
+        rebased = (as_matrix(vectors) @ change).ravel()
+        return pa.ListArray.from_arrays(n * np.arange(len(vectors) + 1), rebased)
 
-    return nearest_words(asked)
+    return rows.withColumn("vector", rebase("vector"))

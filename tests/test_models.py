@@ -80,8 +80,8 @@ def test_topics_recover_the_subjects_of_the_states(spark, tmp_path):
         courts=[court(n, n) for n in range(len(subjects))],
     )
     by_state = defaultdict(list)
-    for _, words, abbr, month, n, share in listed(opinion_topics(spark, folder, n_updates=8)):
-        assert (month, n) == (("2016-01", 40) if abbr else (None, 2))
+    for _, words, abbr, month, n, share in listed(opinion_topics(spark, folder, n_passes=8)):
+        assert (month, n) == (("2016-01", 40) if abbr else (None, 3))
         by_state[abbr].append((share, words))
     assert by_state.keys() == {*subjects, None}
     for subject in subjects:
@@ -91,7 +91,7 @@ def test_topics_recover_the_subjects_of_the_states(spark, tmp_path):
 
 
 def test_related_words_are_of_the_same_subject(spark, tmp_path):
-    terms = ["A1", "c2, c3 unknown", "unknown", "the", "", None]
+    terms = ["A1", "c2, c3 unknown", "unknown", "", None]
     cases = _subject_cases("abcdef")
     folder = write_tables(tmp_path, cases=cases, search_terms=list(enumerate(terms)))
     rows = sorted(listed(related_search_words(spark, folder, n_dimensions=8)))
@@ -101,6 +101,19 @@ def test_related_words_are_of_the_same_subject(spark, tmp_path):
         assert 0.8 < similarity <= 1
 
 
+def test_the_rarest_and_the_commonest_word_get_suggestions(spark, tmp_path):
+    common = " ".join(f"w{number}" for number in range(6_000))
+    cases = [*(case(n, f"the {common}") for n in range(3)), case(3, "the zebra zoo")]
+    folder = write_tables(tmp_path, cases=cases, search_terms=[(1, "zebra"), (2, "the")])
+    rows = sorted(listed(related_search_words(spark, folder, top=1, n_dimensions=4, n_passes=1)))
+    assert rows[0] == (1, "zebra", 1, "zoo", 1.0) and rows[1][:3] == (2, "the", 1)
+
+
+def test_clusters_that_have_not_settled_are_not_returned(spark, tmp_path):
+    with pytest.raises(ArithmeticError):
+        cluster_cases(spark, write_tables(tmp_path, cases=_subject_cases("ab")), max_iterations=0)
+
+
 def test_regions_are_predicted_better_than_by_the_commonest(spark, larger_tables):
     rows = predict_census_region(spark, larger_tables).collect()
     trained = Counter(row.census_region for row in rows if row.role == "train")
@@ -145,8 +158,10 @@ def test_models_without_anything_to_learn_from_predict_nothing(spark, tmp_path):
     folder = write_tables(tmp_path, cases=[case(1, "word", date=None)], search_terms=[(1, "word")])
     assert listed(predict_census_region(spark, folder)) == [(1, "unlabelled", None, None, None)]
     assert listed(predict_decision_date(spark, folder)) == [(1, "undated", None, None)]
-    for job in (cluster_cases, opinion_topics, related_search_words, match_odds_model):
+    for job in (cluster_cases, related_search_words, match_odds_model):
         assert listed(job(spark, folder)) == []
+    topics = opinion_topics(spark, folder, n_topics=2, n_passes=1)
+    assert_rows(topics, [(topic, ["word"], None, None, 1, 0.5) for topic in range(2)])
     assert listed(forecast_caseload(spark, folder)) == []
 
 
@@ -205,3 +220,9 @@ def test_a_forecast_has_three_months_even_without_any_history(spark, tmp_path):
         ("1", "2016-12", 0, 0.0),
         ("1", "2017-01", 1, 0.0),
     ]
+
+
+def test_a_forecast_learns_its_season_from_all_earlier_years(spark, tmp_path):
+    steady = [f"{year}-{month:02}" for year in range(2001, 2017) for month in range(1, 13)]
+    rows = _forecast(spark, tmp_path, {1: [*steady, *["2002-03"] * 15, "2017-03"]})
+    assert rows[2][3] == pytest.approx(2 * rows[1][3])

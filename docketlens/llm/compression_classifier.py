@@ -23,10 +23,12 @@ THRESHOLD = 0.3
 _LEVEL = 3
 _DICTIONARY_BYTES = 110 << 10
 _EXCERPT_CHARACTERS = 2_048
+_FEWEST_TRAINING_TEXTS = 10
+_FEWEST_TRAINING_BYTES = 4_096
 # A long text would soon be its own best dictionary, so it is compressed in parts.
-_PART_BYTES = 4_096
+_PART_BYTES = 1_024
 # A text is judged as if it had this many more bytes of typical text, since a short one says little.
-_PRIOR_BYTES = 300
+_PRIOR_BYTES = 150
 
 
 class Dictionaries(NamedTuple):
@@ -47,7 +49,7 @@ class Classifier(NamedTuple):
 
 def _train_dictionary(excerpts: list[bytes]) -> bytes:
     """A trained dictionary or, where the texts are too few to train on, the texts themselves."""
-    if len(excerpts) < 10 or sum(map(len, excerpts)) < _PART_BYTES:
+    if len(excerpts) < _FEWEST_TRAINING_TEXTS or sum(map(len, excerpts)) < _FEWEST_TRAINING_BYTES:
         return b" ".join(excerpts)
     trained = zstandard.train_dictionary(
         _DICTIONARY_BYTES, excerpts, k=200, d=8, split_point=1.0, level=_LEVEL

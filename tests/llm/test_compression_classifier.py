@@ -20,7 +20,7 @@ def test_held_out_scores_are_accurate_and_calibrated(spark, larger_tables):
     scored = jobs.quality_scores(spark, larger_tables).where("held_out")
     rows = scored.join(read_saved(spark, larger_tables, "labels"), "doc_id").collect()
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert fmean(row.predicted == row.quality for row in rows) > 0.97
+    assert fmean(row.predicted == row.quality for row in rows) > 0.98
     assert fmean((row.score - row.quality) ** 2 for row in rows) < 0.025
     assert abs(fmean(row.score - row.quality for row in rows)) < 0.02
 

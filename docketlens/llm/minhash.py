@@ -1,6 +1,7 @@
 """What near-duplicate detection computes inside a task: sketches of texts, and their comparison."""
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -13,10 +14,12 @@ from docketlens.llm.batches import bounds_of, cut_bytes, struct_of, utf8_bytes
 SKETCH_COLUMNS = (
     "n_shingles bigint, fingerprint binary, signature array<bigint>, marks binary, parities binary"
 )
+PAIR_COLUMNS = ["component", "partner_component", "n_unequal", "doc_id", "partner", "choice"]
 
 _PARITY_BITS = 2_048
 _MISS_CHANCE = 1e-6
 _PROBES_AT_ONCE = 64
+_PAIRS_AT_ONCE = 100_000
 
 
 class Similarity(NamedTuple):
@@ -87,6 +90,7 @@ def sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
 class _Members(NamedTuple):
     """The members of some tiles, one entry or row of each array per member."""
 
+    doc_id: np.ndarray
     component: np.ndarray
     is_probe: np.ndarray
     is_target: np.ndarray
@@ -100,49 +104,72 @@ def _read_members(records: pa.StructArray) -> _Members:
         data, _ = utf8_bytes(records.field(name).cast(pa.binary()))
         return data.view(dtype).reshape(len(records), -1)
 
-    plain = (records.field(name).to_numpy(zero_copy_only=False) for name in _Members._fields[:4])
+    plain = (records.field(name).to_numpy(zero_copy_only=False) for name in _Members._fields[:5])
     return _Members(*plain, matrix("marks", np.uint16), matrix("parities", np.uint64))
 
 
-def _best_partners(
-    members: _Members, probes: np.ndarray, targets: np.ndarray, needs: tuple[int, float], most: int
-) -> np.ndarray:
-    """Rows of probe, target and collisions: each probe's ``most`` best pairs that may be links."""
-    min_collisions, threshold = needs
-    collisions = np.count_nonzero(members.marks[probes, None] == members.marks[targets], axis=2)
-    is_apart = members.component[probes, None] != members.component[targets]
-    rows, columns = np.nonzero(is_apart & (collisions >= min_collisions))
-    pairs = np.column_stack([probes[rows], targets[columns], collisions[rows, columns]])
+def _retained_pairs(similarity: Similarity, tiles: pa.ListArray) -> Iterator[np.ndarray]:
+    """The pairs of a tile's probes with its targets in other components that may be links.
 
-    # Each cell of unequal parity holds a shingle that only one of the two has.
-    one, other = pairs[:, 0], pairs[:, 1]
-    sizes = members.n_shingles[one], members.n_shingles[other]
-    n_odd = np.bitwise_count(members.parities[one] ^ members.parities[other]).sum(1, np.int64)
-    n_unshared = np.maximum(n_odd, np.abs(sizes[0] - sizes[1]))
-    pairs = pairs[(sum(sizes) - n_unshared) / (sum(sizes) + n_unshared) >= threshold]
-
-    pairs = pairs[np.lexsort([pairs[:, 1], -pairs[:, 2], pairs[:, 0]])]
-    return pairs[np.arange(len(pairs)) - pairs[:, 0].searchsorted(pairs[:, 0]) < most]
-
-
-def count_collisions(similarity: Similarity, most: int, tiles: pa.ListArray) -> pa.RecordBatch:
-    """Compare the probes of each tile with its targets in other components.
-
-    Gives ``doc_id, component, partner, partner_component, collisions`` for up to ``most`` pairs per
-    probe and tile. A pair is left out if it has too few collisions, or if its sizes and parities
-    prove it to be below the threshold.
+    A pair is left out if it has too few collisions, or if its sizes and parities prove it to be
+    below the threshold. Rows have the ``PAIR_COLUMNS``, with 0 for the last.
     """
-    records, needs = tiles.flatten(), (similarity.min_collisions(), similarity.threshold)
-    members, found = _read_members(records), [np.zeros((0, 3), np.int64)]
+    members, min_collisions = _read_members(tiles.flatten()), similarity.min_collisions()
+    ids, components, is_probe, is_target, sizes, marks, parities = members
     for start, stop in pairwise(bounds_of(tiles.value_lengths().to_numpy())):
-        probes = start + np.flatnonzero(members.is_probe[start:stop])
-        targets = start + np.flatnonzero(members.is_target[start:stop])
+        probes = start + np.flatnonzero(is_probe[start:stop])
+        targets = start + np.flatnonzero(is_target[start:stop])
         for first in range(0, len(probes), _PROBES_AT_ONCE):
             some = probes[first : first + _PROBES_AT_ONCE]
-            found.append(_best_partners(members, some, targets, needs, most))
-    one, other, collisions = np.concatenate(found).T
-    ids, components = records.field("doc_id").to_numpy(), members.component
-    return pa.record_batch(
-        [ids[one], components[one], ids[other], components[other], collisions],
-        ["doc_id", "component", "partner", "partner_component", "collisions"],
-    )
+            collisions = np.count_nonzero(marks[some, None] == marks[targets], axis=2)
+            is_apart = components[some, None] != components[targets]
+            rows, columns = np.nonzero(is_apart & (collisions >= min_collisions))
+            one, other = some[rows], targets[columns]
+
+            # Each cell of unequal parity holds a shingle that only one of the two has.
+            n_odd = np.bitwise_count(parities[one] ^ parities[other]).sum(1, np.int64)
+            n_unshared = np.maximum(n_odd, np.abs(sizes[one] - sizes[other]))
+            n_both = sizes[one] + sizes[other]
+            may_hold = (n_both - n_unshared) / (n_both + n_unshared) >= similarity.threshold
+            n_unequal = similarity.n_hashes - collisions[rows, columns]
+            fields = components[one], components[other], n_unequal, ids[one], ids[other], 0 * one
+            yield np.column_stack(fields)[may_hold]
+
+
+def _places_in_runs(keys: np.ndarray) -> np.ndarray:
+    """The place, from 0, of each sorted row among the rows that equal it."""
+    places, starts_run = np.arange(len(keys)), np.ones(len(keys), bool)
+    starts_run[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    return places - np.maximum.accumulate(places * starts_run)
+
+
+def _shortlist(pairs: np.ndarray, most: int) -> np.ndarray:
+    pairs = pairs[np.lexsort(pairs.T[-2::-1])]
+    pairs = pairs[_places_in_runs(pairs[:, :-1]) == 0]
+    pairs[:, -1] = _places_in_runs(pairs[:, :2])
+    component, partner_component, n_unequal, _, _, choice = pairs.T
+    pairs = pairs[np.lexsort([n_unequal, partner_component > component, choice, component])]
+    return pairs[_places_in_runs(pairs[:, :1]) < most]
+
+
+def propose_pairs(
+    similarity: Similarity, most: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From a task's tiles, each component's ``most`` promising pairs, with the ``PAIR_COLUMNS``.
+
+    A pair's ``choice`` is its place, by most collisions, among the pairs of its two components.
+    First choices come first, so that a component tries all its neighbours before any of them twice.
+    Lower neighbours come before higher ones, so that two components do not just choose each other.
+    """
+    held, n_held = [], 0
+    for batch in batches:
+        for pairs in _retained_pairs(similarity, batch["members"]):
+            held.append(pairs)
+            n_held += len(pairs) + 1
+            if n_held > 2 * _PAIRS_AT_ONCE:
+                held = [_shortlist(np.concatenate(held), most)]
+                if (n_held := len(held[0])) > _PAIRS_AT_ONCE:
+                    yield pa.record_batch(list(held.pop().T), PAIR_COLUMNS)
+                    n_held = 0
+    if held:
+        yield pa.record_batch(list(_shortlist(np.concatenate(held), most).T), PAIR_COLUMNS)

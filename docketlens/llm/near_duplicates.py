@@ -14,7 +14,6 @@ growing *effort*, each of which looks only at pairs that are not yet connected,
 one that had to leave out no tile and no pair.
 """
 
-from collections.abc import Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -22,7 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docketlens.llm.batches import text_function
-from docketlens.llm.minhash import SKETCH_COLUMNS, Similarity, count_collisions, sketch_texts
+from docketlens.llm.minhash import (
+    PAIR_COLUMNS,
+    SKETCH_COLUMNS,
+    Similarity,
+    propose_pairs,
+    sketch_texts,
+)
 from docketlens.operators.frames import literal_rows, union_all
 from docketlens.operators.graphs import connected_components
 from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
@@ -82,7 +87,7 @@ def _open_lists(postings: DataFrame, block_documents: int) -> DataFrame:
     sizes = postings.groupBy("key", "component").count()
     n_members = F.sum("count")
     lists = sizes.groupBy("key").agg(
-        F.max(F.struct("count", "component"))["component"].alias("main"),
+        F.min(F.struct(-F.col("count"), "component"))["component"].alias("main"),
         F.ceil((n_members - F.max("count")) / block_documents).alias("n_probe_blocks"),
         F.ceil(n_members / block_documents).alias("n_target_blocks"),
     )
@@ -134,25 +139,22 @@ def _tiles(members: DataFrame, effort: int) -> DataFrame:
 def _candidates(
     tiles: DataFrame, sketches: DataFrame, similarity: Similarity, effort: int
 ) -> DataFrame:
-    """Each probe's pairs with the ``effort`` partners that it collides with most.
+    """The ``effort`` most promising pairs of each component, in the order of ``propose_pairs``.
 
     A pair has its ids ``low, high``, its components ``source, target``, and its worst ``rank``.
     """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield count_collisions(similarity, effort, batch["members"])
-
     sketched = tiles.join(broadcast_if_small(sketches), "doc_id")
     members = F.sort_array(F.collect_list(F.struct(sketched.drop("tile").columns)))
-    ends = "doc_id bigint, component bigint, partner bigint, partner_component bigint"
-    best_first = Window.partitionBy("doc_id").orderBy(F.desc("collisions"), "partner")
+    schema = ", ".join(f"{name} bigint" for name in PAIR_COLUMNS)
+    is_upward = F.col("partner_component") > F.col("component")
+    order = "choice", is_upward, "n_unequal", "doc_id", "partner"
     return (
         sketched.groupBy("tile")
         .agg(members.alias("members"))
-        .mapInArrow(compare, f"{ends}, collisions bigint")
-        .distinct()
-        .withColumn("rank", F.row_number().over(best_first))
+        .mapInArrow(lambda batches: propose_pairs(similarity, effort, batches), schema)
+        .groupBy(PAIR_COLUMNS[:-1])
+        .agg(F.min("choice").alias("choice"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy(*order)))
         .where(F.col("rank") <= effort)
         .groupBy(
             F.least("doc_id", "partner").alias("low"),

@@ -12,7 +12,7 @@ from docketlens.operators.frames import literal_rows
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, lang string, source string"
 ODD_TEXTS = [
-    *(None, "", " ", "\n\t ", "a", "  two  gaps  ", "Ünï İi ß ΑΣ \u212a e\u0301", "tab\tand\r\nline\n"),
+    *(None, "", " ", "\n\t ", "a", "  two  gaps  ", "Ünï İi ß ΑΣ \u212a e\u0301", "a\tb\r\nc\n"),
     *("no\u00a0break\u2003wide\u0085\x1c", "日本語のテキスト 🙂 \U0010fffd", "nul\x00byte"),
     *("<s> </s> <unk> <0x41>", "<|endoftext|> <|ENDOFTEXT|>", "it's 3×.5, é, ÷, done.\n"),
 ]

@@ -61,7 +61,7 @@ def test_a_large_group_is_joined_without_confirming_all_its_pairs(spark, monkeyp
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
     assert_rows(kept.select("doc_id", "text"), [group[0], alone, (None, "no id")])
-    assert sum(n_confirmed) < 17 * len(group)
+    assert sum(n_confirmed) < 2 * len(group)
 
 
 def test_an_empty_table_gives_no_rows(spark):

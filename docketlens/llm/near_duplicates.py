@@ -10,8 +10,8 @@
 4. Retained pairs are confirmed on their full sets, and confirmed links merge components.
 
 A group of n near copies has n * n pairs but needs only n links. So steps 3 and 4 run in passes of
-growing *effort*, each of which looks only at pairs that are not yet connected, and passes end with
-one that had to leave out no tile and no pair.
+growing *effort*, each of which looks only at pairs that are not yet connected. A document leaves a
+list once all its pairs there are settled, and the passes end when no list spans two components.
 """
 
 from functools import partial
@@ -38,6 +38,8 @@ DEFAULT_SIMILARITY = Similarity()
 BLOCK_DOCUMENTS = 256
 
 _EFFORT_GROWTH = 16
+# Effort first widens the blocks, since a few large tiles copy fewer members than many small ones.
+_MOST_WIDENING = 8
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -94,16 +96,16 @@ def _open_lists(postings: DataFrame, block_documents: int) -> DataFrame:
     return lists.where(F.col("n_probe_blocks") > 0)
 
 
-def _tiles(members: DataFrame, effort: int) -> DataFrame:
+def _tiles(members: DataFrame, reach: int) -> DataFrame:
     """``tile`` and its members' ``doc_id, component, is_probe, is_target``, a row for each.
 
-    Target block j of a list meets the probe blocks j, j + 1, ..., up to ``effort`` of them. Tiles
+    Target block j of a list meets the probe blocks j, j + 1, ..., up to ``reach`` of them. Tiles
     with the same members, as the many lists of one small group are, count once.
     """
     n_probe_blocks, n_target_blocks = F.col("n_probe_blocks"), F.col("n_target_blocks")
     lot, is_probe = F.xxhash64("key", "doc_id"), F.col("component") != F.col("main")
     probe_block, target_block = F.pmod(lot, n_probe_blocks), F.pmod(lot, n_target_blocks)
-    shifts = F.sequence(F.lit(0), F.least(n_probe_blocks, F.lit(effort)) - 1)
+    shifts = F.sequence(F.lit(0), F.least(n_probe_blocks, F.lit(reach)) - 1)
 
     def place(probes: Column, targets: Column) -> Column:
         return F.struct(probes.alias("probes"), targets.alias("targets"))
@@ -201,6 +203,16 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     return components
 
 
+def _unfinished(members: DataFrame, pairs: DataFrame, effort: int, reach: int) -> DataFrame:
+    """The postings without the probes that met all of their list and had no pair held back."""
+    last_choices = pairs.where(F.col("rank") == effort)
+    crowded = last_choices.select(F.explode(F.array("source", "target")).alias("component"))
+    crowded = crowded.distinct().withColumn("is_crowded", F.lit(True))
+    was_passed_over = (F.col("component") == F.col("main")) | (F.col("n_probe_blocks") > reach)
+    marked = lookup_join(members, crowded, "component", "left")
+    return materialize(marked.where(was_passed_over | F.col("is_crowded")).select("key", "doc_id"))
+
+
 def _link(
     postings: DataFrame,
     sketches: DataFrame,
@@ -208,31 +220,32 @@ def _link(
     similarity: Similarity,
     block_documents: int,
 ) -> DataFrame:
-    """``node, component`` for each representative that has a near copy."""
+    """``node, component`` for each representative that has a near copy. Uses up the postings."""
     spark, pair = postings.sparkSession, ["low", "high"]
     components = literal_rows(spark, [], "node bigint, component bigint")
-    tried, effort, is_complete = [literal_rows(spark, [], "low bigint, high bigint")], 1, False
-    while not is_complete:
-        labelled = _with_component(postings, "doc_id", components)
-        lists, widest = materialize_with(
-            _open_lists(labelled, block_documents), n_blocks=F.max("n_probe_blocks")
+    tried, effort = [literal_rows(spark, [], "low bigint, high bigint")], 1
+    while True:
+        widening = min(effort, _MOST_WIDENING)
+        labelled, reach = _with_component(postings, "doc_id", components), effort // widening
+        lists, size = materialize_with(
+            _open_lists(labelled, widening * block_documents), n_lists=F.count("*")
         )
-        tiles = _tiles(lookup_join(labelled, lists, "key"), effort)
+        if not size["n_lists"]:
+            release(lists, postings, *tried)
+            return components
+
+        members = lookup_join(labelled, lists, "key")
+        proposed = _candidates(_tiles(members, reach), sketches, similarity, effort)
         refuted = broadcast_if_small(union_all(*tried).withColumn("refuted", F.lit(True)))
-        pairs, found = materialize_with(
-            _candidates(tiles, sketches, similarity, effort).join(refuted, pair, "left"),
-            worst_rank=F.max("rank"),
-            n_new=F.count_if(F.isnull("refuted")),
-        )
-        release(lists)
-        untried = pairs.where(F.isnull("refuted")).drop("rank", "refuted")
-        if found["n_new"]:
+        is_new = F.isnull("refuted")
+        pairs, size = materialize_with(proposed.join(refuted, pair, "left"), n=F.count_if(is_new))
+        walked, postings = postings, _unfinished(members, pairs, effort, reach)
+        release(lists, walked)
+        untried = pairs.where(is_new).drop("rank", "refuted")
+        if size["n"]:
             components = _merge(components, _confirm(untried, texts, similarity))
         tried.append(untried.select(pair))
-        is_complete = (widest["n_blocks"] or 0) <= effort and (found["worst_rank"] or 0) < effort
         effort *= _EFFORT_GROWTH
-    release(*tried)
-    return components
 
 
 def _classify(documents: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
@@ -260,7 +273,7 @@ def _classify(documents: DataFrame, similarity: Similarity, block_documents: int
     texts = materialize(named.join(wanted, version, "left_semi").drop("text_hash"))
 
     components = _link(postings, suspects.drop("text_hash"), texts, similarity, block_documents)
-    release(postings, suspects, texts)
+    release(suspects, texts)
     return _with_component(folded, "representative", components)
 
 

@@ -44,7 +44,7 @@ def test_components_are_those_of_comparing_all_pairs(any_spark):
     texts += ["Same  TEXT", "same\ttext", "É", "é", None, ""] * 3
     rows = corpus.odd_rows() + list(zip(chance.sample(range(100, 10**12), len(texts)), texts))
     table = corpus.documents(any_spark, rows)
-    found = find_near_duplicates(table, Similarity(shingle_words=4), block_documents=8)
+    found = find_near_duplicates(table, Similarity(shingle_words=4), block_documents=2)
     assert_rows(found, _brute_force(rows, 4))
 
 

@@ -10,8 +10,10 @@
 4. Retained pairs are confirmed on their full sets, and confirmed links merge components.
 
 A group of n near copies has n * n pairs but needs only n links. So steps 3 and 4 run in passes of
-growing *effort*, each of which looks only at pairs that are not yet connected. A document leaves a
-list once all its pairs there are settled, and the passes end when no list spans two components.
+growing *effort*, each of which looks only at pairs that are not yet connected. A list is joined
+*whole* once few enough of its members lie outside its largest component. Until then it is at most
+*scouted*, which connects most of a group at a fixed cost per member. A document leaves a list only
+when all its pairs there are settled, and the passes end when no list spans two components.
 """
 
 from functools import partial
@@ -38,8 +40,10 @@ DEFAULT_SIMILARITY = Similarity()
 BLOCK_DOCUMENTS = 256
 
 _EFFORT_GROWTH = 16
-# Effort first widens the blocks, since a few large tiles copy fewer members than many small ones.
-_MOST_WIDENING = 8
+# A whole list has wider blocks, since a few large tiles copy fewer members than many small ones.
+_WIDENING = 8
+# The lists of a group have much the same members, so scouting some finds as much as scouting all.
+_SCOUTED_ONE_IN = 4
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -67,69 +71,72 @@ def _fold_copies(sketched: DataFrame) -> DataFrame:
     return folded
 
 
-def _prefix_postings(signed: DataFrame, min_collisions: int) -> DataFrame:
-    """``key, doc_id`` for the lists in each document's prefix that hold another document too."""
+def _prefixes(signed: DataFrame, min_collisions: int) -> DataFrame:
+    """Each ``doc_id`` whose prefix has lists with other documents, and the ``keys`` of those."""
     postings = signed.select("doc_id", F.explode("signature").alias("key"))
     # As a table of its own, this shares no shuffle with the join, whose hot keys Spark then splits.
     lengths = materialize(postings.groupBy("key").count().where(F.col("count") > 1))
-    shortest_first = F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists")
-    shared = shuffle_join(postings, lengths, "key").repartition("doc_id").groupBy("doc_id")
-    n_walked = F.greatest(F.array_size("lists") - (min_collisions - 1), F.lit(0))
-    prefix = F.explode(F.slice("lists.key", 1, n_walked)).alias("key")
-    prefixes = materialize(shared.agg(shortest_first).select(prefix, "doc_id"))
+    n_walked = F.array_size("lists") - (min_collisions - 1)
+    prefixes = materialize(
+        shuffle_join(postings, lengths, "key")
+        .repartition("doc_id")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "key"))).alias("lists"))
+        .where(n_walked > 0)
+        .select("doc_id", F.slice("lists.key", 1, n_walked).alias("keys"))
+    )
     release(lengths)
     return prefixes
 
 
-def _open_lists(postings: DataFrame, block_documents: int) -> DataFrame:
+def _open_lists(postings: DataFrame, most_probes: int) -> DataFrame:
     """The lists that span several components, each with its largest, ``main`` one.
 
     All members of a list are *targets*, and those outside the main component are also *probes*.
     """
     sizes = postings.groupBy("key", "component").count()
-    n_members = F.sum("count")
     lists = sizes.groupBy("key").agg(
         F.min(F.struct(-F.col("count"), "component"))["component"].alias("main"),
-        F.ceil((n_members - F.max("count")) / block_documents).alias("n_probe_blocks"),
-        F.ceil(n_members / block_documents).alias("n_target_blocks"),
+        (F.sum("count") - F.max("count")).alias("n_probes"),
+        F.sum("count").alias("n_targets"),
     )
-    return lists.where(F.col("n_probe_blocks") > 0)
+    n_probes = F.col("n_probes")
+    return lists.where(n_probes > 0).withColumn("is_whole", n_probes <= most_probes)
 
 
-def _tiles(members: DataFrame, reach: int) -> DataFrame:
+def _tiles(members: DataFrame, block_documents: int, seed: int) -> DataFrame:
     """``tile`` and its members' ``doc_id, component, is_probe, is_target``, a row for each.
 
-    Target block j of a list meets the probe blocks j, j + 1, ..., up to ``reach`` of them. Tiles
-    with the same members, as the many lists of one small group are, count once.
+    A list's blocks of probes and of targets span a grid. A whole list has a tile in every cell, and
+    a scouted one only on the diagonal. Tiles with the same members, as the many lists of one small
+    group are, count once.
     """
-    n_probe_blocks, n_target_blocks = F.col("n_probe_blocks"), F.col("n_target_blocks")
-    lot, is_probe = F.xxhash64("key", "doc_id"), F.col("component") != F.col("main")
-    probe_block, target_block = F.pmod(lot, n_probe_blocks), F.pmod(lot, n_target_blocks)
-    shifts = F.sequence(F.lit(0), F.least(n_probe_blocks, F.lit(reach)) - 1)
-
-    def place(probes: Column, targets: Column) -> Column:
-        return F.struct(probes.alias("probes"), targets.alias("targets"))
-
-    def hosted(shift: Column) -> Column:
-        return place((target_block + shift) % n_probe_blocks, target_block)
-
-    def visited(shift: Column) -> Column:
-        first = F.pmod(probe_block - shift, n_probe_blocks)
-        blocks = F.sequence(first, n_target_blocks - 1, n_probe_blocks)
-        return F.transform(blocks, lambda block: place(probe_block, block))
-
-    as_target, as_probe = F.transform(shifts, hosted), F.flatten(F.transform(shifts, visited))
+    is_whole, is_probe = F.col("is_whole"), F.col("component") != F.col("main")
+
+    def n_blocks(n_dealt: str) -> Column:
+        wide = F.col(n_dealt) / (_WIDENING * block_documents)
+        return F.ceil(F.when(is_whole, wide).otherwise(F.col("n_targets") / block_documents))
+
+    n_rows, n_columns = n_blocks("n_probes"), n_blocks("n_targets")
+    lot, cell = F.xxhash64("key", "doc_id", F.lit(seed)), F.col("cell")
+    row_start, column = F.pmod(lot, n_rows) * n_columns, F.pmod(lot, n_columns)
+    row_end = row_start + n_columns - 1
+    as_target = F.sequence(column, n_rows * n_columns - 1, n_columns)
+    cells = (
+        F.when(~is_whole, F.array(row_start + column))
+        .when(is_probe, F.array_union(as_target, F.sequence(row_start, row_end)))
+        .otherwise(as_target)
+    )
     member = F.struct(
         "doc_id",
         "component",
-        (is_probe & (F.col("place.probes") == probe_block)).alias("is_probe"),
-        (F.col("place.targets") == target_block).alias("is_target"),
+        (is_probe & cell.between(row_start, row_end)).alias("is_probe"),
+        (cell % n_columns == column).alias("is_target"),
     )
-    elsewhere = F.filter(as_probe, lambda tile: tile["targets"] != target_block)
-    places = F.when(is_probe, F.concat(as_target, elsewhere)).otherwise(as_target)
     return (
-        members.withColumn("place", F.explode(places))
-        .groupBy("key", "place")
+        members.where(is_whole | (F.xxhash64("key", F.lit(seed)) % _SCOUTED_ONE_IN == 0))
+        .withColumn("cell", F.explode(cells))
+        .groupBy("key", "cell")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
         .select(F.xxhash64("members").alias("tile"), "members")
         .repartition(shuffle_partitions(members.sparkSession), "tile")
@@ -141,9 +148,9 @@ def _tiles(members: DataFrame, reach: int) -> DataFrame:
 def _candidates(
     tiles: DataFrame, sketches: DataFrame, similarity: Similarity, effort: int
 ) -> DataFrame:
-    """The ``effort`` most promising pairs of each component, in the order of ``propose_pairs``.
+    """The ``effort`` most promising pairs of each ``component``, as ``propose_pairs`` ranks them.
 
-    A pair has its ids ``low, high``, its components ``source, target``, and its worst ``rank``.
+    A pair has its ids ``low, high``, its components ``source, target``, and its ``rank`` from 1.
     """
     sketched = tiles.join(broadcast_if_small(sketches), "doc_id")
     members = F.sort_array(F.collect_list(F.struct(sketched.drop("tile").columns)))
@@ -154,22 +161,23 @@ def _candidates(
         sketched.groupBy("tile")
         .agg(members.alias("members"))
         .mapInArrow(lambda batches: propose_pairs(similarity, effort, batches), schema)
+        .repartition("component")
         .groupBy(PAIR_COLUMNS[:-1])
         .agg(F.min("choice").alias("choice"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy(*order)))
         .where(F.col("rank") <= effort)
-        .groupBy(
+        .select(
+            *("component", "rank"),
             F.least("doc_id", "partner").alias("low"),
             F.greatest("doc_id", "partner").alias("high"),
             F.least("component", "partner_component").alias("source"),
             F.greatest("component", "partner_component").alias("target"),
         )
-        .agg(F.max("rank").alias("rank"))
     )
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``source, target`` of the pairs whose documents are near copies by their full sets."""
+    """``source, target`` of the distinct pairs that are near copies by their full sets."""
 
     @F.arrow_udf("boolean")
     def are_near(one: pa.Array, other: pa.Array) -> pa.Array:
@@ -180,9 +188,10 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
         text = F.when(F.col("doc_id") == F.col(end), F.col("text").cast("binary"))
         return F.any_value(text, ignoreNulls=True)
 
-    ends = pairs.withColumn("doc_id", F.explode(F.array("low", "high")))
+    pair = ["low", "high", "source", "target"]
+    ends = pairs.select(*pair, F.explode(F.array("low", "high")).alias("doc_id"))
     needed = texts.join(broadcast_if_small(ends.select("doc_id")), "doc_id", "left_semi")
-    both = fetch_join(ends, needed, "doc_id").groupBy(pairs.columns)
+    both = fetch_join(ends, needed, "doc_id").groupBy(pair)
     judged = both.agg(are_near(text_of("low"), text_of("high")).alias("is_link"))
     return judged.where("is_link").select("source", "target")
 
@@ -203,48 +212,41 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
     return components
 
 
-def _unfinished(members: DataFrame, pairs: DataFrame, effort: int, reach: int) -> DataFrame:
-    """The postings without the probes that met all of their list and had no pair held back."""
-    last_choices = pairs.where(F.col("rank") == effort)
-    crowded = last_choices.select(F.explode(F.array("source", "target")).alias("component"))
-    crowded = crowded.distinct().withColumn("is_crowded", F.lit(True))
-    was_passed_over = (F.col("component") == F.col("main")) | (F.col("n_probe_blocks") > reach)
+def _unsettled(members: DataFrame, pairs: DataFrame, effort: int) -> DataFrame:
+    """``key, doc_id`` without the probes that met all of their list and had no pair held back."""
+    crowded = pairs.where(F.col("rank") == effort).select("component", "rank")
+    may_have_more = ~F.col("is_whole") | (F.col("component") == F.col("main")) | F.isnotnull("rank")
     marked = lookup_join(members, crowded, "component", "left")
-    return materialize(marked.where(was_passed_over | F.col("is_crowded")).select("key", "doc_id"))
+    return marked.where(may_have_more).select("key", "doc_id")
 
 
 def _link(
-    postings: DataFrame,
+    prefixes: DataFrame,
     sketches: DataFrame,
     texts: DataFrame,
     similarity: Similarity,
     block_documents: int,
 ) -> DataFrame:
-    """``node, component`` for each representative that has a near copy. Uses up the postings."""
-    spark, pair = postings.sparkSession, ["low", "high"]
-    components = literal_rows(spark, [], "node bigint, component bigint")
-    tried, effort = [literal_rows(spark, [], "low bigint, high bigint")], 1
+    """``node, component`` for each representative that has a near copy. Uses up the prefixes."""
+    components = literal_rows(prefixes.sparkSession, [], "node bigint, component bigint")
+    postings = prefixes.select(F.explode("keys").alias("key"), "doc_id")
+    postings, effort = postings.withColumn("component", F.col("doc_id")), 1
     while True:
-        widening = min(effort, _MOST_WIDENING)
-        labelled, reach = _with_component(postings, "doc_id", components), effort // widening
-        lists, size = materialize_with(
-            _open_lists(labelled, widening * block_documents), n_lists=F.count("*")
-        )
+        # The first pass only scouts, as that settles most lists before they cost anything.
+        most_probes = (effort - 1) * block_documents
+        lists, size = materialize_with(_open_lists(postings, most_probes), n_lists=F.count("*"))
         if not size["n_lists"]:
-            release(lists, postings, *tried)
+            release(lists, postings)
             return components
 
-        members = lookup_join(labelled, lists, "key")
-        proposed = _candidates(_tiles(members, reach), sketches, similarity, effort)
-        refuted = broadcast_if_small(union_all(*tried).withColumn("refuted", F.lit(True)))
-        is_new = F.isnull("refuted")
-        pairs, size = materialize_with(proposed.join(refuted, pair, "left"), n=F.count_if(is_new))
-        walked, postings = postings, _unfinished(members, pairs, effort, reach)
-        release(lists, walked)
-        untried = pairs.where(is_new).drop("rank", "refuted")
-        if size["n"]:
-            components = _merge(components, _confirm(untried, texts, similarity))
-        tried.append(untried.select(pair))
+        members = materialize(lookup_join(postings, lists, "key"))
+        release(lists, postings)
+        tiles = _tiles(members, block_documents, seed=effort)
+        pairs = materialize(_candidates(tiles, sketches, similarity, effort))
+        components = _merge(components, _confirm(pairs, texts, similarity))
+        unsettled = _unsettled(members, pairs, effort)
+        postings = materialize(_with_component(unsettled, "doc_id", components))
+        release(members, pairs)
         effort *= _EFFORT_GROWTH
 
 
@@ -262,8 +264,8 @@ def _classify(documents: DataFrame, similarity: Similarity, block_documents: int
     is_signed = (F.col("doc_id") == F.col("representative")) & (F.col("n_shingles") > 0)
     rows = broadcast_if_small(folded.where(is_signed).select("row"))
     signed = sketched.join(rows, "row", "left_semi")
-    postings = _prefix_postings(signed, similarity.min_collisions())
-    posted = broadcast_if_small(postings.select("doc_id").distinct())
+    prefixes = _prefixes(signed, similarity.min_collisions())
+    posted = broadcast_if_small(prefixes.select("doc_id"))
     suspects = materialize(
         signed.join(posted, "doc_id", "left_semi").drop("row", "fingerprint", "signature")
     )
@@ -272,7 +274,7 @@ def _classify(documents: DataFrame, similarity: Similarity, block_documents: int
     wanted = broadcast_if_small(suspects.select(version))
     texts = materialize(named.join(wanted, version, "left_semi").drop("text_hash"))
 
-    components = _link(postings, suspects.drop("text_hash"), texts, similarity, block_documents)
+    components = _link(prefixes, suspects.drop("text_hash"), texts, similarity, block_documents)
     release(suspects, texts)
     return _with_component(folded, "representative", components)
 

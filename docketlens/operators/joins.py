@@ -50,14 +50,15 @@ def lookup_join(
     return shuffle_join(split, copied, salted_keys, how).drop("_salt")
 
 
-def fetch_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def fetch_join(rows: DataFrame, table: DataFrame, key: str, growth: int = 1) -> DataFrame:
     """An inner ``lookup_join`` for narrow rows that each fetch long or many rows of the table.
 
     Spark would size its tasks by the narrow input. Here a key weighs what it fetches, and the
-    number of tasks is fixed, so that the result is shared out evenly.
+    number of tasks is fixed, so that the result is shared out evenly. ``growth`` is passed on to
+    ``is_small``.
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
-    if is_small(table):
+    if is_small(table, growth):
         return rows.repartition(n_tasks, *rows.columns).join(F.broadcast(table), key)
     key_hash = _key_hash(rows, [key])
     asked = rows.groupBy(key_hash).count()

@@ -44,6 +44,8 @@ _EFFORT_GROWTH = 16
 _WIDENING = 8
 # The lists of a group have much the same members, so scouting some finds as much as scouting all.
 _SCOUTED_ONE_IN = 4
+# Building a broadcast holds this many copies at once, which is much for texts that few pairs need.
+_TEXT_COPIES = 4
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -191,7 +193,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     pair = ["low", "high", "source", "target"]
     ends = pairs.select(*pair, F.explode(F.array("low", "high")).alias("doc_id"))
     needed = texts.join(broadcast_if_small(ends.select("doc_id")), "doc_id", "left_semi")
-    both = fetch_join(ends, needed, "doc_id").groupBy(pair)
+    both = fetch_join(ends, needed, "doc_id", _TEXT_COPIES).groupBy(pair)
     judged = both.agg(are_near(text_of("low"), text_of("high")).alias("is_link"))
     return judged.where("is_link").select("source", "target")
 

@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -16,6 +16,20 @@ SLICE_BYTES = 512 << 10
 MEMO_SLICE_BYTES = 4 << 20
 _MOST_MEMO_BYTES = 32 << 20
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+# A batch ends with the row that passes this size, and should still fit in one slice of a memo.
+_BATCH_BYTES = MEMO_SLICE_BYTES * 7 // 8
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few MB of rows at a time, unless a size was chosen for it.
+
+    Both sides keep the buffers of their largest batch, outside the heap, for as long as they live.
+    When one executor runs several operators in turn, these add up.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, _BATCH_BYTES)
+
 
 def text_function(
     result_type: str, prepare: Callable[[], ArrayFunction], slice_bytes: int = SLICE_BYTES
@@ -31,6 +45,9 @@ def text_function(
         for batch in batches:
             for texts in slices(batch, slice_bytes):
                 yield function(texts.cast(pa.string()).fill_null(""))
+        # The worker lives on, and its next task may need memory of another kind.
+        del function
+        pa.default_memory_pool().release_unused()
 
     return on_texts
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.llm import jobs, packing
+from docketlens.llm.batches import use_small_batches
 from docketlens.llm.compression_classifier import drop_low_scores
 from docketlens.llm.near_duplicates import drop_near_duplicates
 from docketlens.llm.quality_rules import drop_outliers
@@ -22,26 +23,31 @@ from docketlens.sources.workspace import materialize, release
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short or too repetitive, or an outlier in its language and source."""
+    use_small_batches(spark)
     return drop_outliers(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what scores low. The classifier learns from the raw documents, bad ones included."""
+    use_small_batches(spark)
     return drop_low_scores(docs, jobs.train_classifier(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group that is linked by 80% of its five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace the parts of credentials with a placeholder, and bring ``n_chars`` up to date."""
+    use_small_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize and pack: one row per piece, with its ids and its place in a sequence."""
+    use_small_batches(spark)
     examples = packing.tokenize_examples(docs, jobs.END_OF_DOCUMENT_ID)
     return packing.place_pieces(packing.cut_examples(examples))
 

@@ -7,6 +7,7 @@ from docketlens.functions.dates import calendar_day
 from docketlens.operators import responses
 from docketlens.operators.chains import measure_chains, walk_chains
 from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
+from docketlens.operators.parallel import side_by_side
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import (
@@ -60,12 +61,23 @@ def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Returns the cache as read back.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
     downloads = scan_table(spark, data_dir, "fetched_pages")
-    verdicts = responses.judge_downloads(downloads)
-    reasons = verdicts.where(~is_usable()).select("fetch_id", F.col("verdict").alias("reason"))
-    write_table(lookup_join(downloads, reasons, "fetch_id"), out_dir, "rejected_downloads")
-    return responses.add_to_cache(responses.absent_downloads(downloads, cache, verdicts), out_dir)
+    cache, verdicts = side_by_side(
+        spark,
+        lambda: responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir),
+        lambda: responses.judge_downloads(downloads),
+    )
+
+    def set_aside() -> None:
+        reasons = verdicts.where(~is_usable()).select("fetch_id", F.col("verdict").alias("reason"))
+        write_table(lookup_join(downloads, reasons, "fetch_id"), out_dir, "rejected_downloads")
+
+    def merge() -> DataFrame:
+        additions = responses.absent_downloads(downloads, cache, verdicts)
+        return responses.add_to_cache(additions, out_dir)
+
+    _, merged = side_by_side(spark, set_aside, merge)
+    return merged
 
 
 MERGE_RESPONSES_SQL = f"""

@@ -3,6 +3,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from docketlens.llm.batches import BATCH_SETTING, MEMO_SLICE_BYTES, use_small_batches
 from docketlens.operators.frames import literal_rows
 from docketlens.sources.tables import read_saved, write_table
 from tests.comparing import assert_rows, listed
@@ -45,6 +46,15 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path, out_di
     assert_rows(covered, [(doc_id, True) for doc_id, _ in redacted])
 
 
+def test_batches_are_made_small_unless_a_size_was_chosen(spark):
+    session = spark.newSession()
+    use_small_batches(session)
+    assert int(session.conf.get(BATCH_SETTING)) < MEMO_SLICE_BYTES
+    session.conf.set(BATCH_SETTING, "20m")
+    use_small_batches(session)
+    assert session.conf.get(BATCH_SETTING) == "20m"
+
+
 def test_a_corpus_of_which_nothing_stays_gives_no_pieces(spark, tmp_path):
     _write_corpus(spark, str(tmp_path), [(None, None, None, None)], [])
     assert listed(corpus_pipeline.run(spark, str(tmp_path))) == []

@@ -128,13 +128,6 @@ def split_at(data: np.ndarray, text_bounds: np.ndarray, is_border: np.ndarray) -
     return Parts(cut_bytes(data, cuts, pa.string()), np.searchsorted(cuts, text_bounds))
 
 
-def split_before_spaces(texts: pa.Array) -> Parts:
-    """Each text cut in front of every run of spaces. Put together, its parts are the text."""
-    data, bounds = utf8_bytes(texts)
-    is_space = data == ord(" ")
-    return split_at(data, bounds, is_space[1:] > is_space[:-1])
-
-
 def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
     """Numbers from 0, in order of first appearance, that are equal where the values are."""
     return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)

@@ -23,13 +23,13 @@ from docketlens.llm.batches import (
     Memo,
     bounds_of,
     code_points,
-    split_before_spaces,
     struct_of,
     text_function,
 )
 from docketlens.llm.lattices import NO_CHARACTER, PieceAutomaton, cheapest_paths
 from docketlens.llm.normaliser import Normaliser
 from docketlens.llm.piece_model import PieceModel, Weigh
+from docketlens.llm.pre_tokens import PreTokenizer
 from docketlens.llm.tokenizer_files import (
     DEFAULT_MODEL_NAME,
     ModelSpec,
@@ -46,6 +46,7 @@ class Transducer:
     def __init__(self, spec: ModelSpec):
         self._model = PieceModel(spec)
         self._normalise = Normaliser(spec)
+        self._split = PreTokenizer(spec)
         self._lexicon = PieceAutomaton(self._model)
         self._byte_ids = np.array(spec.byte_ids, np.int32)
         self._surfaces = pa.array(spec.surfaces, pa.binary())
@@ -58,7 +59,7 @@ class Transducer:
         ids_of = Memo(partial(self._shortest_paths, self._model.new_weigher()), _ID_LISTS)
 
         def encode(texts):
-            words = split_before_spaces(self._normalise(texts))
+            words = self._split(self._normalise(texts))
             ids = ids_of(words.items)
             return pa.ListArray.from_arrays(ids.offsets.take(words.bounds), ids.values)
 

@@ -1,7 +1,7 @@
 """Counting the tokens of a SentencePiece model by dynamic programming on a trie.
 
 The best way to cut a prefix into pieces does not depend on what follows it. So each task puts its
-distinct pre-tokens, the words with their leading spaces, into a trie, computes the unigram forward
+distinct pre-tokens, which are words or parts of words, into a trie, computes the unigram forward
 score of every node once for all the words below it, and stores the number of tokens at each
 terminal. No list of ids is ever built, and the counts equal those of the sentencepiece library.
 """
@@ -20,13 +20,13 @@ from docketlens.llm.batches import (
     Memo,
     code_points,
     run_sums,
-    split_before_spaces,
     struct_of,
     text_function,
 )
 from docketlens.llm.lattices import CHARACTER_BITS, NO_CHARACTER, PieceAutomaton, cheapest_paths
 from docketlens.llm.normaliser import Normaliser
 from docketlens.llm.piece_model import PieceModel, Weigh
+from docketlens.llm.pre_tokens import PreTokenizer
 from docketlens.llm.tokenizer_files import (
     DEFAULT_MODEL_NAME,
     ModelSpec,
@@ -67,6 +67,7 @@ class TokenCounter:
     def __init__(self, spec: ModelSpec):
         self._model = PieceModel(spec)
         self._normalise = Normaliser(spec)
+        self._split = PreTokenizer(spec)
         self._piece_endings = PieceAutomaton(self._model, backwards=True)
 
     def new_function(self) -> ArrayFunction:
@@ -74,7 +75,7 @@ class TokenCounter:
         n_tokens_of = Memo(partial(self._terminal_counts, self._model.new_weigher()), pa.int64())
 
         def count(texts):
-            words = split_before_spaces(self._normalise(texts))
+            words = self._split(self._normalise(texts))
             n_tokens = run_sums(n_tokens_of(words.items).to_numpy(), words.bounds)
             return struct_of(n_pretokens=np.diff(words.bounds), n_tokens=n_tokens)
 

@@ -70,6 +70,13 @@ def test_any_text_is_cut_as_the_library_cuts_it(kind, texts):
     _assert_like_the_library(kind, texts)
 
 
+def test_a_long_text_without_spaces_falls_into_short_pre_tokens():
+    text = "日本語のテキスト。🙂12" * 20_000
+    counts = compile_counter(model("bpe")).new_function()(pa.array([text]))
+    assert counts.field("n_pretokens")[0].as_py() > len(text) / 2
+    _assert_like_the_library("bpe", [text])
+
+
 def test_a_trie_has_one_node_per_distinct_prefix():
     trie = build_trie(pa.array(["tea", "ten", "te", "to", "é"]))
     assert len(trie.parents) == len({"", "t", "te", "tea", "ten", "to", "é"})

@@ -26,40 +26,39 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, keys: Sequence[str], loss_role: str = "assistant"
+    turns: DataFrame, keys: Sequence[str], loss_role: str = "assistant", carried: Sequence[str] = ()
 ) -> DataFrame:
     """One row per value of the keys, from turns with a ``position``, ``role`` and ``text``.
 
-    Positions are distinct within a conversation. Gives ``n_turns``, the ``formatted`` text and its
-    ``loss_spans``, which are the ``start`` and ``end`` of each text of the ``loss_role``, in code
-    points from 0 and without the end.
+    Positions are distinct within a conversation, and the ``carried`` columns the same throughout.
+    Gives those, ``n_turns``, the ``formatted`` text and its ``loss_spans``, which are the ``start``
+    and ``end`` of each text of the ``loss_role``, in code points from 0 and without the end. Turns
+    that are partitioned by any of the keys are not shuffled again.
     """
     role = F.replace(escape("role"), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
     parts = turns.select(
-        F.struct(*keys).alias("key"),
+        *keys,
+        *carried,
         "position",
-        F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("head"),
-        escape("text").alias("body"),
-        (F.col("role") == loss_role).alias("has_loss"),
+        F.concat(F.lit(TURN_START), role, F.lit("\n")).alias("_head"),
+        escape("text").alias("_body"),
+        (F.col("role") == loss_role).alias("_has_loss"),
     )
-    turn = F.concat("head", "body", F.lit(TURN_END))
-    turn_end = F.sum(F.length(turn)).over(Window.partitionBy("name").orderBy("position"))
-    end = F.col("turn_end") - len(TURN_END)
-    span = F.struct((end - F.length("body")).alias("start"), end.alias("end"))
+    turn = F.concat("_head", "_body", F.lit(TURN_END))
+    turn_end = F.sum(F.length(turn)).over(Window.partitionBy(*keys).orderBy("position"))
+    end = F.col("_turn_end") - len(TURN_END)
+    span = F.struct((end - F.length("_body")).alias("start"), end.alias("end"))
     in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))
-    # By one plain name, the window and the grouping share a shuffle whatever the types of the keys.
-    formatted = (
-        parts.withColumn("name", F.to_json("key"))
-        .withColumn("turn_end", turn_end)
-        .groupBy("name")
+    return (
+        parts.withColumn("_turn_end", turn_end)
+        .groupBy(*keys)
         .agg(
-            F.any_value("key").alias("key"),
+            *(F.any_value(name).alias(name) for name in carried),
             F.count("*").alias("n_turns"),
             F.array_join(in_order["turn"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("has_loss"), span))).alias("loss_spans"),
+            F.sort_array(F.collect_list(F.when(F.col("_has_loss"), span))).alias("loss_spans"),
         )
     )
-    return formatted.select("key.*", "n_turns", "formatted", "loss_spans")
 
 
 def read_turns(formatted: Column | str) -> Column:

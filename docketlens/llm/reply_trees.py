@@ -2,7 +2,7 @@
 
 A table of *messages* has ``tree_id, message_id, parent_id, role, text, score``. A *branch* is the
 path from a root to a leaf, and is named by its ``leaf_id``. Branches are found and ranked without
-the texts, which are fetched for the chosen ones only.
+the texts, which then cross the network once, unless their tree is too large for one task.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,25 +14,49 @@ from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.ordering import top_per_group
 from docketlens.sources.workspace import materialize, materialize_with, release
 
+LARGE_TREE_ROWS = 1_000
+
 _MESSAGE = ["tree_id", "message_id"]
 _BRANCH = ["tree_id", "leaf_id"]
+_RANKING = ["branch_rank", "score"]
+
+
+def _listed_trees(rows: DataFrame) -> DataFrame | None:
+    """A table of the distinct ``tree_id`` of the rows; None if there are no rows."""
+    trees, size = materialize_with(rows.select("tree_id").distinct(), n_trees=F.count("*"))
+    if size["n_trees"]:
+        return trees
+    release(trees)
+    return None
 
 
-def thread_turns(conversations: DataFrame) -> DataFrame:
-    """Flat ``conv_id, turn, role, text`` as messages, each a reply to the row before it.
+def _split_by_trees(rows: DataFrame, trees: DataFrame) -> list[DataFrame]:
+    """The rows of the listed trees, and all others."""
+    return [lookup_join(rows, trees, "tree_id", how) for how in ("left_semi", "left_anti")]
 
-    Every row is kept. A null turn comes last, and equal turns are ordered by role and text.
+
+def thread_turns(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Flat ``conv_id, turn, role, text`` as the messages and contents of ``best_conversations``.
+
+    Every row with a ``conv_id`` becomes a reply to the row before it, and its ``turn``, a whole
+    number, becomes its id. A conversation with a null or repeated turn is numbered anew: null comes
+    last, and equal turns are ordered by role and text.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order)).cast("long")
-    return conversations.select(
-        F.col("conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.when(number > 1, number - 1).alias("parent_id"),
-        "role",
-        "text",
-        F.lit(None).cast("double").alias("score"),
-    )
+    turn = F.col("turn").cast("long").alias("message_id")
+    contents = conversations.select(F.col("conv_id").alias("tree_id"), turn, "role", "text")
+    contents = contents.dropna(subset="tree_id")
+    in_tree = Window.partitionBy("tree_id")
+
+    is_unclear = F.isnull("message_id") | (F.col("count") > 1)
+    muddled = _listed_trees(contents.groupBy(_MESSAGE).count().where(is_unclear))
+    if muddled is not None:
+        unordered, ordered = _split_by_trees(contents, muddled)
+        order = [F.asc_nulls_last(name) for name in ("message_id", "role", "text")]
+        number = F.row_number().over(in_tree.orderBy(*order)).cast("long")
+        contents = ordered.unionByName(unordered.withColumn("message_id", number))
+
+    parent = F.lag("message_id").over(in_tree.orderBy("message_id")).alias("parent_id")
+    return contents.select(*_MESSAGE, parent, F.lit(None).cast("double").alias("score")), contents
 
 
 def enumerate_branches(links: DataFrame) -> DataFrame:
@@ -67,22 +91,9 @@ def enumerate_branches(links: DataFrame) -> DataFrame:
     return branches
 
 
-def best_conversations(
-    messages: DataFrame, per_tree: int = 1, loss_role: str = "assistant"
-) -> DataFrame:
-    """The ``per_tree`` best branches of each tree, each formatted by ``format_conversations``.
-
-    Gives ``tree_id, leaf_id, branch_rank, score, n_turns, formatted, loss_spans``. A branch's score
-    is the mean of its messages' scores, null and NaN ignored; one without any ranks last. Ties go
-    to the longer branch, then to the lower leaf. A tree may be of any size, and a branch as long as
-    fits in one row.
-
-    A message whose parent is null or absent is a root. Rows without a tree or message id are left
-    out, as are messages whose ancestors run in a circle. Rows that share their ids are one message
-    with the least parent, role and text and the highest score. A null role or text counts as empty,
-    and other columns are ignored.
-    """
-    known = messages.select(*_MESSAGE, "parent_id", "role", "text", "score").dropna(subset=_MESSAGE)
+def _best_steps(messages: DataFrame, per_tree: int) -> DataFrame:
+    """Each chosen branch with its ranking, once for each ``message_id`` and its ``position``."""
+    known = messages.select(*_MESSAGE, "parent_id", "score").dropna(subset=_MESSAGE)
     score = F.when(~F.isnan("score"), F.col("score").cast("double"))
     links = materialize(
         known.groupBy(_MESSAGE).agg(
@@ -97,8 +108,60 @@ def best_conversations(
     )
     order = [F.desc_nulls_last("score"), F.desc(F.array_size("path")), "leaf_id"]
     chosen = top_per_group(branches, "tree_id", order, per_tree, "branch_rank")
+    return chosen.select(*_BRANCH, *_RANKING, F.inline("path"))
+
 
-    conversation = [*_BRANCH, "branch_rank", "score"]
-    contents = known.groupBy(_MESSAGE).agg(F.min(F.struct("role", "text")).alias("content"))
-    turns = shuffle_join(chosen.select(*conversation, F.inline("path")), contents, _MESSAGE)
-    return format_conversations(turns.select("*", "content.*"), conversation, loss_role)
+def _fetch_by_tree(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """The steps with their ``content``, partitioned by tree, so that formatting moves no text."""
+    step = F.struct(steps.drop(*_MESSAGE).columns).alias("step")
+    # A join would shuffle by both of its keys, whereas a grouping makes do with one of them.
+    return (
+        contents.unionByName(steps.select(*_MESSAGE, step), allowMissingColumns=True)
+        .repartition("tree_id")
+        .groupBy(_MESSAGE)
+        .agg(F.min("content").alias("content"), F.collect_list("step").alias("steps"))
+        .select("tree_id", "content", F.inline("steps"))
+    )
+
+
+def _fetch_by_message(steps: DataFrame, contents: DataFrame) -> DataFrame:
+    """The steps with their ``content``, with each tree spread over all tasks."""
+    distinct = contents.groupBy(_MESSAGE).agg(F.min("content").alias("content"))
+    return shuffle_join(steps, distinct, _MESSAGE)
+
+
+def best_conversations(
+    messages: DataFrame,
+    contents: DataFrame | None = None,
+    per_tree: int = 1,
+    loss_role: str = "assistant",
+    large_tree_rows: int = LARGE_TREE_ROWS,
+) -> DataFrame:
+    """The ``per_tree`` best branches of each tree, each formatted by ``format_conversations``.
+
+    Gives ``tree_id, leaf_id, branch_rank, score, n_turns, formatted, loss_spans``. A branch's score
+    is the mean of its messages' scores, null and NaN ignored; one without any ranks last. Ties go
+    to the longer branch, then to the lower leaf. Roles and texts may come in a table of their own,
+    ``contents``, under the same two ids. A branch may be as long as fits in one row, and a tree of
+    any size: one with over ``large_tree_rows`` rows is shared among tasks, with the same result.
+
+    A message whose parent is null or absent is a root. Rows without a tree or message id are left
+    out, as are messages whose ancestors run in a circle. Rows that share their ids are one message
+    with the least parent, role and text and the highest score. A null role or text counts as empty,
+    and other columns are ignored.
+    """
+
+    def formatted(turns: DataFrame) -> DataFrame:
+        return format_conversations(turns.select("*", "content.*"), _BRANCH, loss_role, _RANKING)
+
+    steps = _best_steps(messages, per_tree)
+    contents = (messages if contents is None else contents).select(
+        *_MESSAGE, F.struct("role", "text").alias("content")
+    )
+    contents = contents.dropna(subset=_MESSAGE)
+    sizes = contents.groupBy("tree_id").count()
+    large = _listed_trees(sizes.where(F.col("count") > large_tree_rows))
+    if large is None:
+        return formatted(_fetch_by_tree(steps, contents))
+    of_large, of_small = zip(_split_by_trees(steps, large), _split_by_trees(contents, large))
+    return union_all(formatted(_fetch_by_message(*of_large)), formatted(_fetch_by_tree(*of_small)))

@@ -4,13 +4,18 @@ import math
 import random
 from statistics import fmean
 
+import pytest
+
 from docketlens.llm.chat_template import TURN_START, read_turns, text_under_loss
 from docketlens.llm.reply_trees import best_conversations, thread_turns
 from docketlens.operators.frames import literal_rows
+from docketlens.sources.workspace import materialize
 from tests.comparing import assert_rows, listed
 from tests.llm import corpus
+from tests.measuring import measure_work
 
 MESSAGES = "tree_id string, message_id int, parent_id int, role string, text string, score double"
+TURNS = "conv_id int, turn int, role string, text string"
 
 
 def _messages(spark, rows):
@@ -32,12 +37,13 @@ def test_the_best_branches_are_those_of_walking_up_from_every_leaf(any_spark):
             ranked.append((-fmean(given) if given else math.inf, -len(path), leaf, path))
         for rank, (*_, leaf, path) in enumerate(sorted(ranked)[:3], 1):
             expected.append((tree, leaf, rank, list(map(str, path))))
-    best = best_conversations(_messages(any_spark, rows), per_tree=3)
+    best = best_conversations(_messages(any_spark, rows), per_tree=3, large_tree_rows=100)
     texts = read_turns("formatted")["text"]
     assert_rows(best.select("tree_id", "leaf_id", "branch_rank", texts), expected)
 
 
-def test_broken_trees_have_defined_branches(spark):
+@pytest.mark.parametrize("large_tree_rows", [1, 100])
+def test_broken_trees_have_defined_branches(spark, large_tree_rows):
     def reply(tree, message, parent, score=None):
         return tree, message, parent, "user", "hi", score
 
@@ -45,7 +51,7 @@ def test_broken_trees_have_defined_branches(spark):
     rows += [reply("circle", 4, 3), reply("circle", 5, 5), reply("circle", 6, None)]
     rows += [reply("orphan", 2, 1, math.nan), reply("orphan", 3, 2, 1.0)]
     rows += [reply("orphan", 3, 2, 2.0), reply(None, 1, None), reply("nameless", None, None)]
-    best = best_conversations(_messages(spark, rows), per_tree=9)
+    best = best_conversations(_messages(spark, rows), per_tree=9, large_tree_rows=large_tree_rows)
     expected = [("circle", 6, None, 1), ("orphan", 3, 2.0, 2)]
     assert_rows(best.select("tree_id", "leaf_id", "score", "n_turns"), expected)
 
@@ -58,8 +64,8 @@ def test_turns_and_loss_are_read_back_whatever_the_texts_hold(spark):
     turns = [(chance.choice(["assistant", None, chance.choice(hostile)]), text) for text in texts]
     rows = [(1, 3 * n, *turn) for n, turn in enumerate(turns)]
     rows += [(2, None, "assistant", "é<|"), *[(2, 0, "user", "b")] * 2, (2, 0, "user", "a")]
-    flat = literal_rows(spark, rows[::-1], "conv_id int, turn int, role string, text string")
-    best = best_conversations(thread_turns(corpus.with_clashes(flat)))
+    flat = literal_rows(spark, rows[::-1], TURNS)
+    best = best_conversations(*thread_turns(corpus.with_clashes(flat)))
     loss = text_under_loss("formatted", "loss_spans")
     read_back = best.select("tree_id", "formatted", read_turns("formatted"), loss)
     first, second = sorted(listed(read_back))
@@ -73,5 +79,14 @@ def test_turns_and_loss_are_read_back_whatever_the_texts_hold(spark):
     )
 
 
+def test_the_texts_of_flat_conversations_are_shuffled_once(spark, tmp_path):
+    chance = random.Random(15)
+    rows = [(n // 2, n % 2, "user", chance.randbytes(5_000).hex()) for n in range(200)]
+    flat = materialize(literal_rows(spark, rows, TURNS))
+    work = measure_work(spark, tmp_path, lambda: listed(best_conversations(*thread_turns(flat))))
+    assert 0.5 < work.shuffled_bytes / sum(len(text) for *_, text in rows) < 1.2
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert listed(best_conversations(*thread_turns(literal_rows(spark, [], TURNS)))) == []
     assert listed(best_conversations(_messages(spark, []))) == []

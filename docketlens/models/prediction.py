@@ -1,8 +1,9 @@
 """Guessing a case's region or date from its wording.
 
 Both jobs train on the labelled cases, hold every fifth of them out as a test, and predict for all
-cases with a body. The model is naive Bayes over all words. Its counts per label and word stay a
-table that cases are joined to, and scores are whole numbers, so they are the same on every run.
+cases with a body. The model is naive Bayes over all words, each weighed by the chance that it bears
+on the label at all. Its counts per label and word stay a table that cases are joined to, and
+scores are whole numbers, so they are the same on every run.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,11 +16,13 @@ from docketlens.models.features import NO_WORD
 from docketlens.operators.geography import join_cases_geo
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.plans.inputs import open_texts, scan_texts
-from docketlens.sources.workspace import materialize, release
+from docketlens.sources.workspace import materialize, materialize_with, release
 
 _HELD_OUT_ONE_IN = 5
 # Each word counts as seen this many more times, evenly over the labels, so a rare one says little.
-_NEUTRAL_SIGHTINGS = 100
+_NEUTRAL_SIGHTINGS = 10
+# The odds that a word's frequency depends on the label, before its counts are known.
+_TELLING_ODDS = 0.01
 _POINTS_PER_NAT = 1e6
 
 
@@ -33,13 +36,33 @@ def _words(cases: DataFrame, *columns: str) -> DataFrame:
     return cases.select(*columns, F.explode(words).alias("word"))
 
 
+def _chance_of_telling(count: Column, share: Column, n_labels: int) -> Column:
+    """The chance that a word's frequency depends on the label, over its rows, one per label.
+
+    ``share`` is the label's share of all words. The Bayes factor is approximated by the likelihood
+    that a frequency per label gains over a common one, less the cost of the further parameters.
+    Without this weight, the noise of the many ordinary words would drown the few telling ones.
+    """
+    labels = Window.partitionBy("word").orderBy("label")
+    labels = labels.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    n = F.sum(count).over(labels)
+    gain = F.sum(count * F.ln(count / share)).over(labels) - n * F.ln(n)
+    cost = (n_labels - 1) / 2 * F.log1p(n / _NEUTRAL_SIGHTINGS)
+    return 1 / (1 + F.exp(cost - gain * n / (n + _NEUTRAL_SIGHTINGS)) / _TELLING_ODDS)
+
+
 def _evidence(train: DataFrame) -> DataFrame:
     """The ``points`` that each ``word`` gives a ``label``; those of "no word" are the prior."""
     counts = materialize(_words(train, "label").groupBy("label", "word").count())
-    totals = materialize(counts.groupBy("label").agg(F.sum("count").alias("total")))
-    neutral = _NEUTRAL_SIGHTINGS * F.col("total") / totals.agg(F.sum("total")).scalar()
-    count = F.col("count")
-    nats = F.when(F.col("word") == NO_WORD, F.ln(count)).otherwise(F.log1p(count / neutral))
+    totals, size = materialize_with(
+        counts.groupBy("label").agg(F.sum("count").alias("total")),
+        n_labels=F.count("*"),
+        n_words=F.sum("total"),
+    )
+    count, share = F.col("count"), F.col("total") / size["n_words"]
+    telling = _chance_of_telling(count, share, size["n_labels"])
+    lean = telling * F.log1p(count / (_NEUTRAL_SIGHTINGS * share))
+    nats = F.when(F.col("word") == NO_WORD, F.ln(count)).otherwise(lean)
     points = F.rint(nats * _POINTS_PER_NAT).cast("long").alias("points")
     evidence = materialize(lookup_join(counts, totals, "label").select("word", "label", points))
     release(counts, totals)

@@ -119,7 +119,7 @@ def test_regions_are_predicted_better_than_by_the_commonest(spark, larger_tables
     trained = Counter(row.census_region for row in rows if row.role == "train")
     held_out = [row for row in rows if row.role == "test"]
     baseline = fmean(row.census_region == trained.most_common(1)[0][0] for row in held_out)
-    assert fmean(row.census_region == row.predicted_region for row in held_out) > baseline + 0.25
+    assert fmean(row.census_region == row.predicted_region for row in held_out) > baseline + 0.36
     assert all(row.predicted_region in trained and 0 <= row.confidence <= 1 for row in rows)
 
 
@@ -128,7 +128,7 @@ def test_dates_are_predicted_better_than_by_the_median(spark, larger_tables):
     trained = sorted(row.day for row in rows if row.role == "train")
     held_out, median = [row for row in rows if row.role == "test"], median_low(trained)
     baseline = fmean(abs((row.day - median).days) for row in held_out)
-    assert fmean(abs((row.day - row.predicted_day).days) for row in held_out) < 0.5 * baseline
+    assert fmean(abs((row.day - row.predicted_day).days) for row in held_out) < 0.36 * baseline
     assert all(trained[0] <= row.predicted_day <= trained[-1] for row in rows)
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docketlens.operators.joins import shuffle_join
+from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize, materialize_with
 
@@ -15,13 +15,13 @@ SCORE_PRECISION = 1e-6
 _RANGE = "_range"
 
 
-def _cut_into_ranges(rows: DataFrame, order_by: Sequence[str]) -> tuple[DataFrame, int]:
-    """Label the rows with consecutive, evenly filled ranges of the order, and count the ranges.
+def _label_ranges(ranged: DataFrame) -> tuple[DataFrame, int]:
+    """Label rows that are partitioned by range with the number of their range, and count those.
 
     Spark draws the bounds from a sample, so the labels are written down before anything uses them.
     Sampling reads the rows once more: materialize them first if they are expensive.
     """
-    ranged = rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
+    ranged = ranged.withColumn(_RANGE, F.spark_partition_id())
     ranged, seen = materialize_with(ranged, last=F.coalesce(F.max(_RANGE), F.lit(0)))
     return ranged, seen["last"] + 1
 
@@ -39,7 +39,7 @@ def running_total(
     Each range is summed on its own and shifted by the total of the ranges before it. Only these
     totals, one per range, meet in one task.
     """
-    ranged, n_ranges = _cut_into_ranges(rows, [*within, *order_by])
+    ranged, n_ranges = _label_ranges(rows.repartitionByRange(*within, *order_by))
     part = [*within, _RANGE]
     total = F.sum(weight).over(_so_far(part, order_by))
     if n_ranges > 1:
@@ -53,8 +53,21 @@ def running_total(
 def number_rows(
     rows: DataFrame, order_by: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Add a number that runs from 1 without gaps in the given order, per group ``within``."""
-    return running_total(rows, F.lit(1), order_by, name, within)
+    """Add a number that runs from 1 without gaps in the given order, per non-null group ``within``.
+
+    The sort gives the rows of each range consecutive places. These only need shifting, by a table
+    with a row per group and range, so the rows are shuffled once.
+    """
+    placed = rows.orderBy(*within, *order_by).withColumn("_place", F.monotonically_increasing_id())
+    ranged, n_ranges = _label_ranges(placed)
+    number = F.col("_place") + 1
+    if within or n_ranges > 1:
+        part = [*within, _RANGE]
+        spans = ranged.groupBy(*part).agg(F.count("*").alias("_n"), F.max("_place").alias("_last"))
+        shift = F.sum("_n").over(_so_far(within, [_RANGE])) - F.col("_last") - 1
+        ranged = lookup_join(ranged, materialize(spans.select(*part, shift.alias("_shift"))), part)
+        number += F.col("_shift")
+    return ranged.select(*rows.columns, number.alias(name))
 
 
 def assign_ids(
@@ -101,7 +114,7 @@ def find_runs(rows: DataFrame, group: str, value: str, order_by: Sequence[str])
     """
     part = [group, _RANGE]
     previous = F.lag(value).over(Window.partitionBy(*part).orderBy(*order_by))
-    ranged, _ = _cut_into_ranges(rows, [group, *order_by])
+    ranged, _ = _label_ranges(rows.repartitionByRange(group, *order_by))
     pieces = materialize(
         ranged.withColumn("_changes", (~F.col(value).eqNullSafe(previous)).cast("int"))
         .withColumn("_piece", F.sum("_changes").over(_so_far(part, order_by)))

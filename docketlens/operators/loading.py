@@ -49,13 +49,16 @@ def resolve_case_court(cases: DataFrame, outline: DataFrame, courts: DataFrame)
     return lookup_join(cases, found, "court_abbr", "left")
 
 
+def _with_court_id(records: DataFrame) -> DataFrame:
+    return records.withColumn("court_id", F.col("row_pos").cast("long"))
+
+
 def linked_courts(
     records: DataFrame, states: DataFrame, capital_state_id: int = CAPITAL_STATE_ID
 ) -> DataFrame:
     """Raw court records with the columns of the courts table, the capital's court attached."""
-    courts = resolve_court_state(records, states).withColumns(
+    courts = resolve_court_state(_with_court_id(records), states).withColumns(
         {
-            "court_id": F.col("row_pos").cast("long"),
             "court_circuit": circuit_code("circuit"),
             "established": coerce_int("established"),
             "num_judges": coerce_int("judges"),
@@ -146,17 +149,23 @@ def build_tables(
     list_url: str = CURRENT_LIST_URL,
     capital_state_id: int = CAPITAL_STATE_ID,
 ) -> Database:
-    """Build the whole database in ``out_dir``, each table linked to the one built before it.
+    """Build the whole database in ``out_dir``, with courts linked to states and cases to courts.
 
     Every table is replaced whole and depends on the inputs alone, so a stopped build is repaired
     by running it again.
     """
-    states, records, (cases, outline) = side_by_side(
-        case_pages.sparkSession,
+    spark = case_pages.sparkSession
+    states, records, (unlinked, outline) = side_by_side(
+        spark,
         lambda: build_states(state_lines, out_dir),
         lambda: _listed_courts(court_pages, list_url),
         lambda: _prepare_cases(case_pages, out_dir),
     )
-    courts = write_table(linked_courts(records, states, capital_state_id), out_dir, "courts")
-    cases = write_table(resolve_case_court(cases, outline, courts), out_dir, "cases")
+    # A case needs only the ids and citations of the courts, so it need not wait for their states.
+    cited = _with_court_id(records).select("court_id", "citation")
+    courts, cases = side_by_side(
+        spark,
+        lambda: write_table(linked_courts(records, states, capital_state_id), out_dir, "courts"),
+        lambda: write_table(resolve_case_court(unlinked, outline, cited), out_dir, "cases"),
+    )
     return Database(states, courts, cases)

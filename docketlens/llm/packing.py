@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.llm.batches import bounds_of
@@ -105,6 +105,13 @@ def fill_sequences(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarra
     return sequences, offsets
 
 
+def _lot(pieces: DataFrame, shard_pieces: int) -> Column:
+    """The number that deals a written piece to its shard, and that a retried task draws again."""
+    copies = pieces.groupBy("doc_id", "start").count()
+    is_flooded = (copies.agg(F.max("count")).first()[0] or 0) > shard_pieces
+    return F.xxhash64(F.monotonically_increasing_id() if is_flooded else "*")
+
+
 def place_pieces(
     pieces: DataFrame, limits: Limits = DEFAULT_LIMITS, shard_pieces: int = 4_096
 ) -> DataFrame:
@@ -113,8 +120,10 @@ def place_pieces(
     The pieces are dealt by a hash into shards of about ``shard_pieces``, which mixes the sources
     and bounds each task, and every shard is packed on its own. Sequence ids are unique but not
     consecutive. Ties go to the lowest ``doc_id`` and ``start``, so the result does not depend on
-    the partitioning. Repeated pieces and those with a null id are placed like any other. Further
-    columns travel along, except earlier placements, which are replaced.
+    the partitioning. Repeated pieces and those with a null id are placed like any other; but if
+    more than a shard of them share an id and start, pieces are dealt by their place in the table
+    instead of by their content. Further columns travel along, except earlier placements, which are
+    replaced.
     """
     pieces, size = materialize_with(pieces.drop("sequence_id", "offset"), n_pieces=F.count("*"))
     n_shards, capacity = max(1, math.ceil(size["n_pieces"] / shard_pieces)), np.array(limits)
@@ -136,7 +145,8 @@ def place_pieces(
         *("doc_id", "start", "length", "loss_tokens"),
         F.xxhash64("*").alias("hash"),
         F.struct("*").alias("piece"),
-    ).withColumn("shard", F.pmod("hash", F.lit(n_shards)))
+        F.pmod(_lot(pieces, shard_pieces), F.lit(n_shards)).alias("shard"),
+    )
     schema = f"{dealt.select('piece').schema.toDDL()}, sequence_id bigint, offset bigint"
     # Narrow pieces take few bytes but much work, so Spark must not merge their partitions.
     n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))

@@ -1,6 +1,6 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -108,6 +108,16 @@ def test_each_id_of_an_odd_row_lies_in_one_piece(spark, tokenizer):
     assert_rows(placed.select("doc_id", "start", "ids"), cut)
 
 
+def test_a_flood_of_equal_pieces_is_dealt_over_all_shards(spark):
+    doc_ids, n_shards = [None] * 1_000 + list(range(2_000)), 30
+    schema = "doc_id bigint, ids binary, prompt_tokens bigint"
+    examples = literal_rows(spark, [(doc_id, bytes(400), 0) for doc_id in doc_ids], schema)
+    pieces = packing.place_pieces(packing.cut_examples(examples), shard_pieces=100).collect()
+    _sequences(pieces, Limits())
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_ids)
+    assert max(Counter(piece.sequence_id % n_shards for piece in pieces).values()) < 200
+
+
 def test_an_empty_table_gives_no_rows(spark):
     pieces = packing.cut_examples(packing.tokenize_examples(corpus.documents(spark, []), 1))
     assert listed(packing.build_sequences(packing.place_pieces(pieces), 0)) == []

@@ -112,7 +112,8 @@ def judge_urls(
     confirmed = lookup_join(hits, indexed, "digest")
     rule = F.concat("host", "path").alias("rule")
     precedence = F.struct("is_literal", F.length(rule), F.length("host"), "blocks", rule)
-    winners = confirmed.groupBy("page").agg(F.max(precedence).alias("winner"))
+    # As a table of its own, this shares no shuffle with the join, whose hot keys Spark then splits.
+    winners = materialize(confirmed.groupBy("page").agg(F.max(precedence).alias("winner")))
     blocks = F.col("winner.blocks")
     return shuffle_join(parsed, winners, "page", "left").select(
         *("page.page_id", "host", "path"),

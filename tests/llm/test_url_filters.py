@@ -2,6 +2,9 @@
 
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from docketlens.llm import jobs
 from docketlens.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
@@ -58,6 +61,18 @@ def test_odd_urls_and_rules_have_defined_verdicts(spark):
     assert_rows(judged, [(n, *rest) for n, (_, *rest) in rows])
 
 
+def test_a_flood_of_equal_rows_is_shared_among_tasks(spark):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "100")
+    rows = [(None, "http://a.net/")] * 8_000
+    pages = _pages(session, rows).repartition(8)
+    judged = judge_urls(pages, rule_table(session, jobs.URL_RULES))
+    verdicts, tasks = zip(*listed(judged.select("verdict", F.spark_partition_id())))
+    assert Counter(verdicts) == {BLOCK: len(rows)}
+    assert max(Counter(tasks).values()) < len(rows) / 2
+
+
 def test_empty_tables_give_no_rows_or_the_default(spark):
     assert listed(judge_urls(_pages(spark, []), rule_table(spark, jobs.URL_RULES))) == []
     judged = judge_urls(_pages(spark, [(1, "http://a.net/")]), rule_table(spark, []))

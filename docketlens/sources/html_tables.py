@@ -1,7 +1,7 @@
 """Tables in saved HTML pages.
 
 Real pages are not well-formed XML, so Spark's XML functions cannot read them. The table, its rows
-and its cells are cut out in the JVM; Python only decodes the entities of the distinct cells.
+and its cells are cut out in the JVM; Python sees only the cells that may hold an entity.
 """
 
 import html
@@ -19,6 +19,7 @@ _TAG_NAME = r"/?[a-z][^\s/>]*+"
 _COMMENT = r"<!--.*?(?:-->|\z)|<[!?][^>]*+>"
 _CODE = r"<script\b.*?(?:</script|\z)|<style\b.*?(?:</style|\z)"
 _PIECE = rf"(?:[^<]++|{_COMMENT}|{_CODE}|<{_TAG_NAME}{_REST_OF_TAG}|<)"
+_BARE_TAG = "<![^>]*>"
 
 
 def _table_content(page: Column, css_class: str) -> Column:
@@ -56,14 +57,18 @@ def _texts(cells: Column) -> Column:
     def decode_cells(rows: pa.Array) -> pa.Array:
         encoded = rows.values.dictionary_encode()
         texts = [
-            "".join(map(html.unescape, re.split("<![^>]*>", cell)))
+            "".join(map(html.unescape, re.split(_BARE_TAG, cell)))
             for cell in encoded.dictionary.to_pylist()
         ]
         return pa.ListArray.from_arrays(
             rows.offsets, pa.array(texts, pa.string()).take(encoded.indices)
         )
 
-    return decode_cells(cells)
+    def text(cell: Column, decoded: Column) -> Column:
+        return F.coalesce(decoded, F.regexp_replace(cell, _BARE_TAG, ""))
+
+    with_entities = F.transform(cells, lambda cell: F.when(cell.contains("&"), cell))
+    return F.zip_with(cells, decode_cells(with_entities), text)
 
 
 def extract_html_table(pages: DataFrame, css_class: str) -> DataFrame:
@@ -78,5 +83,5 @@ def extract_html_table(pages: DataFrame, css_class: str) -> DataFrame:
     rows = pages.select(
         *page_columns, F.posexplode(_elements(table, "tr", "tr")).alias("row_pos", "_row")
     ).where(F.col("row_pos") > 0)
-    cells = _texts(_elements(F.col("_row"), "td", "td|th"))
-    return with_column_once(rows, "cells", cells).drop("_row")
+    rows = with_column_once(rows, "_cells", _elements(F.col("_row"), "td", "td|th"))
+    return with_column_once(rows, "cells", _texts(F.col("_cells"))).drop("_row", "_cells")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.llm import packing, quality_rules
+from docketlens.llm.common_lines import deduplicate_lines
 from docketlens.llm.compression_classifier import Classifier, fit_classifier, score_documents
 from docketlens.llm.minhash import Similarity
 from docketlens.llm.near_duplicates import find_near_duplicates
@@ -16,6 +17,7 @@ from docketlens.llm.sentence_pieces import encode_documents
 from docketlens.llm.token_counts import count_tokens
 from docketlens.llm.top_k_search import quantize, top_inner_products
 from docketlens.llm.url_filters import ALLOW, BLOCK, judge_urls, rule_table
+from docketlens.llm.whitening import fit_whitening, to_fixed_point, whiten
 from docketlens.operators.sizing import spread
 from docketlens.sources.tables import read_saved
 
@@ -181,3 +183,51 @@ winners AS (
 SELECT page_id, host, path, rule, coalesce(verdict, 'allow') AS verdict
 FROM parsed LEFT JOIN winners USING (page_id)
 """
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop the lines that ten or more documents share, and digest what each document keeps."""
+    kept = deduplicate_lines(scan_documents(spark, data_dir))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return kept.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, place, line,
+           translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+          FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents))),
+judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS is_common
+    FROM lines)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (is_common) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT is_common), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, scale: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Whiten the embeddings in fixed point: a row for each vector and each of 16 components.
+
+    ``deviation`` grows with the square of ``n``, and is null once it does not fit in 64 bits.
+    """
+    embeddings = read_saved(spark, data_dir, "embeddings")
+    vector = to_fixed_point("embedding", scale, zero_point).alias("vector")
+    vectors = embeddings.select("vec_id", vector)
+    model = fit_whitening(vectors, padding=zero_point)
+    entries = F.posexplode("whitened").alias("place", "whitened")
+    rows = whiten(vectors, model).select("vec_id", F.col("deviation").try_cast("long"), entries)
+    return rows.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained).cast("array<double>"), "place").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )

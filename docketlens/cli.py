@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.catalog import Job, jobs
+from docketlens.operators.frames import literal_rows
 from docketlens.operators.loading import CAPITAL_STATE_ID, build_tables
 from docketlens.operators.requests import ALL_CASES, CASES_MATCHING, MAP_MATCHING, TIME_PLOT
 from docketlens.plans import reports
@@ -16,7 +17,8 @@ from docketlens.plans.quality import validate_database
 from docketlens.session import get_session
 from docketlens.sources.court_list import CURRENT_LIST_URL
 from docketlens.sources.raw_files import read_case_files, read_court_page, read_state_file
-from docketlens.sources.tables import write_table
+from docketlens.sources.snapshots import kept_versions, restore
+from docketlens.sources.tables import table_path, write_table
 
 _REPORTS = {
     ALL_CASES: reports.case_count_map,
@@ -65,6 +67,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--cases", required=True, metavar="DIR", help="folder of JSON pages")
     load.add_argument("--capital-state-id", type=int, default=CAPITAL_STATE_ID, metavar="ID")
 
+    add_command("versions", "List the kept versions of the tables.", _versions, saves=False)
+    undo = add_command("restore", "Make a kept version current again.", _restore, saves=False)
+    undo.add_argument("version", type=int, metavar="VERSION")
+
     for name, job in _REPORTS.items():
         report = add_command(name, _summary(job), _report)
         if name == TIME_PLOT:
@@ -94,6 +100,20 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_database(spark, args.data)
 
 
+def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    tables = (
+        (version.number, name, table_path(version.folder_of(".", name), name))
+        for version in kept_versions(spark, args.data)
+        for name in sorted(version.slots)
+    )
+    return literal_rows(spark, tables, "version bigint, table string, path string")
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    restore(spark, args.data, args.version)
+    return _versions(spark, args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     asked = {name: getattr(args, name) for name in ("word", "words") if name in args}
     if not args.out:

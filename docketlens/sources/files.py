@@ -1,5 +1,7 @@
 """Questions about files, asked through Hadoop so that any file system Spark reads will do."""
 
+import uuid
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,3 +66,25 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, unless it is there."""
     file_system, location = hadoop_path(spark, path)
     file_system.createNewFile(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which appears whole or not at all. Until then its name starts with a dot.
+
+    Raises ``FileExistsError`` if the path is taken.
+    """
+    folder, _, name = path.rpartition("/")
+    file_system, location = hadoop_path(spark, path)
+    _, draft = hadoop_path(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if file_system.exists(location) or not file_system.rename(draft, location):
+        file_system.delete(draft, False)
+        raise FileExistsError(f"Another job has written {path}.")

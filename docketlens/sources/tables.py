@@ -1,6 +1,11 @@
-"""Stored tables. Table ``name`` of a folder is the Parquet file or folder ``name.parquet``."""
+"""Stored tables. Table ``name`` of a folder is the Parquet file or folder ``name.parquet``.
 
-from collections.abc import Sequence
+Tables that were saved through ``replacing`` lie in subfolders instead, as ``snapshots`` describes.
+All readers here find them.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +13,10 @@ from pyspark.sql.types import StructType
 
 from docketlens.schemas import TABLES
 from docketlens.sources import files
+from docketlens.sources.snapshots import Draft, find_version
+
+# Takes rows and the name of a table, replaces that table, and returns it as read back.
+Save = Callable[[DataFrame, str], DataFrame]
 
 
 class SchemaMismatch(ValueError):
@@ -23,27 +32,41 @@ class Database(NamedTuple):
 
 
 def table_path(folder: str, name: str) -> str:
-    """Where a table of a folder lies."""
+    """Where a table that lies directly in a folder is."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def locate_table(spark: SparkSession, folder: str, name: str) -> str:
+    """Where the current version of a table is, for any tool that reads Parquet."""
+    return table_path(find_version(spark, folder).folder_of(folder, name), name)
+
+
 def declared_types(name: str) -> dict[str, str]:
     """The declared columns of a table in order, each with its type."""
     return dict(field.split() for field in TABLES[name].split(","))
 
 
-def scan_table(
-    spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None
+def scan_files(
+    spark: SparkSession, paths: Sequence[str], name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read a declared table, or some of its columns, without a job to infer its schema."""
-    table = spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """Read files or folders of a declared table, without a job to infer their schema."""
+    table = spark.read.schema(TABLES[name]).parquet(*paths)
     columns = list(columns or declared_types(name))
     return table if table.columns == columns else table.select(columns)
 
 
-def open_database(spark: SparkSession, folder: str) -> Database:
-    """Read the states, courts and cases of a folder."""
-    return Database(*(scan_table(spark, folder, name) for name in Database._fields))
+def scan_table(
+    spark: SparkSession, folder: str, name: str, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a declared table, or some of its columns."""
+    return scan_files(spark, [locate_table(spark, folder, name)], name, columns)
+
+
+def open_database(spark: SparkSession, folder: str, version: int | None = None) -> Database:
+    """Read the states, courts and cases of one version of a folder, by default the current one."""
+    found = find_version(spark, folder, version)
+    paths = {name: table_path(found.folder_of(folder, name), name) for name in Database._fields}
+    return Database(*(scan_files(spark, [path], name) for name, path in paths.items()))
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -52,11 +75,7 @@ def conform(rows: DataFrame, schema: str) -> DataFrame:
     return rows.select(declared.names).to(declared)
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Replace a table with the rows, and return it as read back.
-
-    A declared table gets exactly its declared columns and types.
-    """
+def _overwrite(rows: DataFrame, folder: str, name: str) -> DataFrame:
     if name in TABLES:
         rows = conform(rows, TABLES[name])
     path = table_path(folder, name)
@@ -64,14 +83,39 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str, **notes: object) -> Iterator[Save]:
+    """Give a function that saves tables, all of which become current when the block ends.
+
+    If the block fails or is cut short, the folder keeps all its tables as they were. A declared
+    table gets exactly its declared columns and types. The ``notes`` are kept with the version.
+    """
+    draft = Draft(spark, folder)
+    draft.version.notes.update(notes)
+    yield lambda rows, name: _overwrite(rows, draft.new_folder_of(name), name)
+    draft.publish()
+
+
+def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Replace a table with the rows, and return it as read back.
+
+    A declared table gets exactly its declared columns and types. A table that has versions gets a
+    new one, and any other is written over.
+    """
+    if name not in find_version(rows.sparkSession, folder).slots:
+        return _overwrite(rows, folder, name)
+    with replacing(rows.sparkSession, folder) as save:
+        return save(rows, name)
+
+
 def read_saved(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table that a job saved, with the schema found in its files."""
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(locate_table(spark, folder, name))
 
 
 def read_if_written(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     """Read a table that a job may not have saved yet, in which case it has no rows."""
-    path = table_path(folder, name)
+    path = locate_table(spark, folder, name)
     return spark.read.schema(schema).parquet(*([path] if files.exists(spark, path) else []))
 
 

@@ -1,24 +1,37 @@
-"""Telling the input rows that a merged table has not yet taken in."""
+"""Telling the input rows that a stored table has not yet taken in."""
+
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlens.operators.in_place import pick_rows
 from docketlens.operators.joins import absent_keys
-from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.incremental import MergedTable
-from docketlens.sources.workspace import materialize, materialize_with
+from docketlens.sources.workspace import materialize, materialize_with, release
 
 
-def new_rows(
-    rows: DataFrame, id_column: str, table: MergedTable, input_name: str
-) -> tuple[DataFrame, DataFrame] | None:
-    """The rows of an input that the table's ledger lacks, and their distinct ids; None if none.
+class Arrivals(NamedTuple):
+    """Rows that have newly landed, and their distinct ids."""
+
+    rows: DataFrame
+    ids: DataFrame
+
 
-    Rows may land in any order, so no highest id can stand in for the ledger.
+def unseen_rows(rows: DataFrame, taken_ids: DataFrame) -> Arrivals | None:
+    """The rows whose ids, which are all columns of ``taken_ids``, are not taken; None if none.
+
+    Rows may land in any order, so no highest id can stand in for the list.
     """
-    offered = materialize(rows.select(id_column).distinct())
-    unseen = absent_keys(offered, table.taken_ids(input_name).toDF(id_column), id_column)
+    offered = materialize(rows.select(taken_ids.columns).distinct())
+    unseen = absent_keys(offered, taken_ids, taken_ids.columns)
     ids, size = materialize_with(unseen, n_ids=F.count("*"))
-    if not size["n_ids"]:
-        return None
-    return rows.join(broadcast_if_small(ids), id_column, "left_semi"), ids
+    release(offered)
+    return Arrivals(pick_rows(rows, ids), ids) if size["n_ids"] else None
+
+
+def new_rows(
+    rows: DataFrame, id_column: str, table: MergedTable, input_name: str
+) -> Arrivals | None:
+    """The rows of an input that a merged table's ledger lacks; None if none."""
+    return unseen_rows(rows, table.taken_ids(input_name).toDF(id_column))

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -20,6 +20,20 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def _is_hashable(data_type: DataType) -> bool:
+    if isinstance(data_type, ArrayType):
+        return _is_hashable(data_type.elementType)
+    if isinstance(data_type, StructType):
+        return all(_is_hashable(field.dataType) for field in data_type)
+    return not isinstance(data_type, (MapType, VariantType))
+
+
+def content_hash(rows: DataFrame) -> Column:
+    """A hash of each row. Columns that hold maps or variants, which Spark refuses, are left out."""
+    hashable = (rows[n] for n, field in enumerate(rows.schema) if _is_hashable(field.dataType))
+    return F.xxhash64(*hashable)
+
+
 def patch_rows(rows: DataFrame, condition: Column, column: str, value: object) -> DataFrame:
     """Set a column to a value or expression where the condition holds, keeping its type."""
     replacement = F.lit(value).cast(rows.schema[column].dataType)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.operators.frames import literal_rows
+from docketlens.operators.frames import content_hash, literal_rows
 from docketlens.operators.sizing import is_small, row_bytes, shuffle_partitions, sized
 from docketlens.sources.workspace import materialize
 
@@ -59,7 +59,7 @@ def fetch_join(rows: DataFrame, table: DataFrame, key: str, growth: int = 1) ->
     """
     n_tasks = shuffle_partitions(rows.sparkSession)
     if is_small(table, growth):
-        return rows.repartition(n_tasks, *rows.columns).join(F.broadcast(table), key)
+        return rows.repartition(n_tasks, content_hash(rows)).join(F.broadcast(table), key)
     key_hash = _key_hash(rows, [key])
     asked = rows.groupBy(key_hash).count()
     offered = table.groupBy(key_hash).agg(F.sum(row_bytes(table)).alias("_each"))
@@ -69,7 +69,7 @@ def fetch_join(rows: DataFrame, table: DataFrame, key: str, growth: int = 1) ->
     return shuffle_join(split, copied, salted_keys).drop("_salt")
 
 
-def absent_keys(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def absent_keys(wanted: DataFrame, stored: DataFrame, key: str | list[str]) -> DataFrame:
     """The rows of a materialized table, one per key, whose key a much larger table lacks.
 
     The stored keys are probed with the wanted ones, so they are not shuffled while those are few.
@@ -104,7 +104,7 @@ def _split_hot_keys(
         return marked.select(*side.columns, salt.alias("_salt"))
 
     # The salt comes from a row's content, so a retried task sends the row to the same place.
-    split = with_salt(rows, F.pmod(F.xxhash64(*rows.columns), n_salts))
+    split = with_salt(rows, F.pmod(content_hash(rows), n_salts))
     copied = with_salt(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return split, copied, [*keys, "_salt"]
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from docketlens.operators.in_place import lookup_in_place
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize, materialize_with
 
 # Scores are ranked at this precision, so that the order in which they were summed decides no tie.
@@ -76,11 +76,12 @@ def assign_ids(
     """Add ids that continue from ``after`` without gaps, by batch and then by position.
 
     ``position`` counts from 0 within each batch, and ``batch_sizes`` has each batch's ``n_rows``.
-    Only the sizes are sorted, so rows with long texts are shuffled once at most.
+    Only the sizes are sorted. Each batch's first id is then taken to the files that hold its rows,
+    so these are not shuffled however many batches there are.
     """
     ends = running_total(batch_sizes.select(batch, "n_rows"), F.col("n_rows"), [batch], "_end")
     firsts = ends.select(batch, (F.col("_end") - F.col("n_rows") + after + 1).alias("_first"))
-    placed = rows.join(broadcast_if_small(firsts), batch)
+    placed = lookup_in_place(rows, firsts, batch)
     return placed.select((F.col("_first") + F.col(position)).alias(name), *rows.columns)
 
 

@@ -9,10 +9,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from docketlens.sources.files import hadoop_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+HOME = "_home"
 
 # The scratch tables that this process wrote, by the name of their folder.
 _scratch_folders: dict[str, str] = {}
@@ -23,6 +25,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def session_with(spark: SparkSession, setting: str, value: int | bool) -> SparkSession:
+    """A copy of the session that differs from it in one setting."""
+    # Unlike ``newSession``, a clone keeps the settings that were made after the session started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    session.conf.set(setting, value)
+    return session
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder.
 
@@ -50,16 +60,42 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def _note_scratch(spark: SparkSession, own_folder: str) -> None:
+    _remove_at_exit(spark, own_folder)
+    _scratch_folders[own_folder.rpartition("/")[2]] = own_folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to a table that lasts until the application ends, and read them back."""
     spark = rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.mode("errorifexists").parquet(folder)
-    _remove_at_exit(spark, folder)
-    _scratch_folders[folder.rpartition("/")[2]] = folder
+    _note_scratch(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def park(rows: DataFrame) -> DataFrame:
+    """``materialize`` wide rows so that a join whose keys include ``HOME`` does not move them.
+
+    ``HOME`` is the number of the task that wrote a row. The table is bucketed by it, which takes no
+    shuffle, since each task writes one file into one bucket. Only a table of the catalog can have
+    buckets, so one is registered until the rows have been opened again.
+    """
+    spark, name = rows.sparkSession, f"docketlens_{uuid.uuid4().hex}"
+    folder = new_folder(spark, "scratch")
+    n_wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), len(rows._jdf.inputFiles()))
+    n_buckets = min(n_wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.withColumn(HOME, F.spark_partition_id()).write.bucketBy(n_buckets, HOME)
+    writer.saveAsTable(name, "parquet", path=folder)
+    _note_scratch(spark, folder)
+    # Without this setting, Spark uses buckets only for a join on exactly their column.
+    session = session_with(spark, "spark.sql.requireAllClusterKeysForCoPartition", False)
+    try:
+        return session.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def materialize_with(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize`` the rows, and take aggregates over all of them in the same pass.
 

@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.schemas import TABLES
+from docketlens.sources.snapshots import find_version
 from docketlens.sources.tables import declared_types, table_path
-from docketlens.sources.workspace import materialize
+from docketlens.sources.workspace import materialize, session_with
 
 FILES_PER_BATCH_SETTING = "spark.docketlens.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 10_000
@@ -18,7 +19,7 @@ def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A declared table as a stream of the files that land in it, a bounded number per batch."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     # The file source accepts a folder or a glob. As a glob, the path may also be a single file.
-    glob = table_path(folder, f"{{{name}}}")
+    glob = table_path(find_version(spark, folder).folder_of(folder, name), f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(glob).select(*declared_types(name))
 
@@ -29,11 +30,8 @@ def for_small_state(spark: SparkSession) -> SparkSession:
     A stream saves one state file per shuffle partition in every batch. That number is set for the
     largest tables, and adaptive execution cannot lower it for a stream.
     """
-    # Unlike ``newSession``, a clone keeps the settings that were made after the session started.
-    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     n_partitions = min(spark.sparkContext.defaultParallelism, _MOST_STATE_PARTITIONS)
-    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
-    return session
+    return session_with(spark, "spark.sql.shuffle.partitions", n_partitions)
 
 
 def catch_up(

@@ -1,6 +1,7 @@
 """Building small input tables by hand. All names, texts and addresses are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -40,6 +41,11 @@ def hour(number: float) -> datetime:
     return datetime(2019, 4, 1, tzinfo=UTC) + timedelta(hours=number)
 
 
+def noise(seed: int) -> str:
+    """A made-up text of 4 KB that hardly compresses."""
+    return random.Random(seed).randbytes(2_000).hex(" ", 100)
+
+
 def state(state_id, name, abbr, region="North", division="Lakes") -> tuple:
     return state_id, name, abbr, "", region, division, "1"
 

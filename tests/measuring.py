@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 
 
 class Work(NamedTuple):
+    """What all tasks moved, and how many of the queries that ran parse JSON pages."""
+
     shuffled_bytes: int
     written_bytes: int
+    parsing_queries: int
 
 
 def measure_work(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
@@ -32,9 +35,14 @@ def measure_work(spark: SparkSession, folder: Path, action: Callable[[], object]
         context.listenerBus().waitUntilEmpty()
         context.removeSparkListener(listener)
         listener.stop()
-    events = map(json.loads, (logs / "events").read_bytes().splitlines())
+    events = list(map(json.loads, (logs / "events").read_bytes().splitlines()))
+    # A command that only wraps a query repeats its plan, but starts no job of its own.
+    ran = {event.get("Properties", {}).get("spark.sql.execution.id") for event in events}
+    queries = (event for event in events if event["Event"].endswith("SQLExecutionStart"))
+    plans = (q["physicalPlanDescription"] for q in queries if str(q["executionId"]) in ran)
     tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
     return Work(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
+        sum("from_json(StructField(page" in plan for plan in plans),
     )

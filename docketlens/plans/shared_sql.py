@@ -82,7 +82,7 @@ def parsed(pages: str) -> str:
 def page_cases(pages: str = "case_pages") -> str:
     """One row per case of a usable page, with the page's columns."""
     return f"""(
-    SELECT *, json_extract_string(item, '$.id')::BIGINT AS source_id,
+    SELECT *, TRY_CAST(json_extract_string(item, '$.id') AS BIGINT) AS source_id,
            json_extract_string(item, '$.name') AS case_name,
            json_extract_string(item, '$.name_abbreviation') AS case_abbr,
            json_extract_string(item, '$.decision_date') AS decision_date,
@@ -104,6 +104,18 @@ def loaded_cases(courts: str = "courts") -> str:
     FROM {page_cases()})"""
 
 
+def latest_deliveries(condition: str = "true") -> str:
+    """Each source case's latest delivery among the cached pages and downloads that are chosen."""
+    delivered = f"""(
+    FROM (SELECT fetched_at, false AS is_download, page_no AS row_id, payload FROM case_pages
+          UNION SELECT fetched_at, true, fetch_id, payload FROM fetched_pages) WHERE {condition})"""
+    return f"""(
+    SELECT *, count(*) OVER (PARTITION BY source_id) AS n_deliveries
+    FROM {page_cases(delivered)} WHERE source_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY source_id
+        ORDER BY fetched_at DESC, is_download DESC, row_id DESC, pos DESC) = 1)"""
+
+
 # These two read simply written pages only, and know few named entities.
 LIST_ROWS = r"""(
     SELECT url, revised_at, row_pos, list_transform(

@@ -2,6 +2,9 @@
 
 A page is *usable* if its payload is, as a whole, a valid JSON object with a ``results`` array. Each
 element of that array is a case, and ``next`` is the url of the following page.
+
+A value of another type than the declared one costs only itself: it is converted if a cast can do
+so, and is otherwise null. So an element that is no object is a case whose fields are all null.
 """
 
 from collections.abc import Sequence
@@ -50,11 +53,13 @@ def parse_pages(pages: DataFrame, fields: Sequence[str] = (SOURCE_ID,)) -> DataF
         return (F.array_size(items) == 3) & (F.get(items, 0) == end) & (F.get(items, 2) == end)
 
     # A value of the wrong type upsets the parser just as broken syntax does. Only such pages are
-    # read a second time, for their syntax alone.
+    # read again: for their syntax alone, and then as a variant, which is cast value by value.
     syntax_only = lies_between(F.from_json(sealed, "array<string>", _STRICT_JSON), seal)
     is_sound = lies_between(F.col("_json.page.seal"), mark)
-    is_json = F.when(F.isnull("_json.unparsed"), is_sound).otherwise(syntax_only)
-    content = F.get("_json.page", 1)
+    is_upset = F.isnotnull("_json.unparsed")
+    is_json = F.when(is_upset, syntax_only).otherwise(is_sound)
+    value_by_value = F.try_variant_get(F.try_parse_json(payload), "$", page)
+    content = F.coalesce(F.when(is_upset, value_by_value), F.get("_json.page", 1))
     verdict = (
         F.when(payload.isNull() | (payload == ""), "empty")
         .when(~is_json.eqNullSafe(True), "not_json")

@@ -62,6 +62,10 @@ _BROKEN_PAYLOADS = [
     *('{"results": {}}', '[{"results": []}]', '{"results": []} x', "{'results': []}"),
     *('{"results": []', '{"next": "page/1", "results": [{"id": 1}, {"id', '{"results": []}}'),
 ]
+_MISTYPED_RESULTS = [
+    *(1, result(70, ["women"], "N.D. Ard."), "text", [], result(71) | {"court": "D. Év."}),
+    *(result(72) | {"id": "none", "name": 7, "casebody": [1]}, result(73, ["gender"], "D. Év.")),
+]
 _COMMANDS = [
     *("all_cases", "all_cases now", "ALL_CASES", "help", "exit now", "", None, " ", "plot the"),
     *("cases_matching", "map_matching", "time_plot", "cases_matching woman women"),
@@ -159,7 +163,8 @@ def _case_pages(chance: random.Random) -> list[tuple]:
     payloads |= dict(enumerate(_BROKEN_PAYLOADS, 50))
     numbers = chance.sample(range(-5, 300), len(payloads))
     landed_again = [(300 + n, f"page/{n}", "us", hour(9), _payload(chance, 0)) for n in (2, 50)]
-    return landed_again + [
+    mistyped = (400, "page/48", "us", hour(2), payload(*_MISTYPED_RESULTS, next_url="page/33"))
+    return [*landed_again, mistyped] + [
         (number, f"page/{n}", chance.choice(["us", "us", "US", None]), hour(n % 4), text)
         for number, (n, text) in zip(numbers, payloads.items())
     ]

@@ -148,6 +148,27 @@ def test_opinions_are_joined_with_nothing_between_them(spark):
     ]
 
 
+def test_a_value_of_the_wrong_type_costs_only_itself(spark):
+    opinions = [{"text": "kept "}, 5, {"text": "too"}]
+    mistyped = payload(
+        *(1, result(2), ["x"], result(4) | {"court": "D.", "id": "four"}),
+        result(5) | {"casebody": {"data": {"opinions": opinions}}, "decision_date": 2016},
+        result(6) | {"casebody": {"data": {"opinions": "withheld"}}},
+        next_url="on",
+    )
+    pages = literal_rows(spark, [(mistyped,)], "payload string")
+    assert listed(parse_pages(pages).select("verdict", "next_url")) == [("ok", "on")]
+    cases = project_cases(scan_case_pages(pages)).drop("case_name")
+    assert listed(cases) == [
+        (0, None, None, None, None, None),
+        (1, 2, "C2", "2016-01-05", "D.", "text"),
+        (2, None, None, None, None, None),
+        (3, None, "C4", "2016-01-05", None, "text"),
+        (4, 5, "C5", "2016", "D.", "kept too"),
+        (5, 6, "C6", "2016-01-05", "D.", None),
+    ]
+
+
 def test_state_lines_are_read_as_the_csv_module_reads_them(spark):
     names = ['a "b"', '"', '""', "a,b", "a\\", '\\"', " a ", "", "null", "x" * 10_000]
     lines = [state_line(name, "AB") for name in names]

@@ -1,4 +1,4 @@
-"""Jobs that find cases, or places in them, by scanning the texts."""
+"""Jobs that find cases, or places in them, by the very characters of their texts."""
 
 import math
 import re
@@ -12,9 +12,12 @@ from docketlens.functions.text import TOKEN_CHARACTER, fold_case, fold_string, s
 from docketlens.operators.filters import filter_contains, filter_like
 from docketlens.operators.frequency import neighbours, token_counts, word_array
 from docketlens.operators.geography import join_cases_geo, matching_cases, sort_by_state
+from docketlens.operators.joins import zero_fill
+from docketlens.operators.trigrams import TrigramIndex
 from docketlens.plans import shared_sql as sql
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table
+from docketlens.sources.workspace import new_folder
 
 
 def cases_matching(spark: SparkSession, data_dir: str, word: str = "woman") -> DataFrame:
@@ -28,6 +31,57 @@ FROM {sql.PLACED} WHERE {sql.has("woman")} ORDER BY state_abbr, case_id
 """
 
 
+def _updated_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrigramIndex:
+    index = TrigramIndex(spark, data_dir, out_dir or new_folder(spark, "index"))
+    index.update()
+    return index
+
+
+def indexed_cases_matching(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, word: str = "wom_n%gender"
+) -> DataFrame:
+    """List what ``cases_matching`` does, reading only the files that can hold the word.
+
+    The index ``case_trigrams`` is kept in ``out_dir``. Each run first adds the files that it lacks,
+    so the first run reads all texts, and a later one for a rare word hardly any.
+    """
+    cases = _updated_index(spark, data_dir, out_dir).cases_to_search(word)
+    return sort_by_state(matching_cases(open_database(spark, data_dir)._replace(cases=cases), word))
+
+
+INDEXED_CASES_MATCHING_SQL = f"""
+SELECT case_id, state_abbr, state_name, case_name, case_abbr, court_name, citation
+FROM {sql.PLACED} WHERE {sql.fits("body", "'%wom_n%gender%'")} ORDER BY state_abbr, case_id
+"""
+
+
+def preview_search_terms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Tell from the index alone the most cases that each saved search can match.
+
+    ``n_candidates`` counts the cases that have every run of three characters that the term has
+    outside its wildcards. A term with 0 is certain to match nothing, and one that is too short for
+    the index has all cases with a body. The index ``case_trigrams`` is kept in ``out_dir``.
+    """
+    terms = scan_table(spark, data_dir, "search_terms")
+    by_file = _updated_index(spark, data_dir, out_dir).count_candidates(terms)
+    counts = by_file.groupBy("term").agg(F.sum("n_candidates").alias("n_candidates"))
+    return zero_fill(terms, counts, ["term"])
+
+
+PREVIEW_SEARCH_TERMS_SQL = f"""
+WITH bodies AS MATERIALIZED (SELECT {sql.fold("body")} AS body FROM cases WHERE body IS NOT NULL),
+needs AS MATERIALIZED (
+    SELECT *, [{sql.fold("term")}[i:i + 2] FOR i IN range(1, length(term) - 1)
+               IF NOT regexp_matches(term[i:i + 2], '[%_]')] AS trigrams FROM search_terms)
+SELECT term_id, term,
+       (SELECT count(*) FROM bodies
+        WHERE len([t FOR t IN trigrams IF NOT contains(body, t)]) = 0) AS n_candidates
+FROM needs
+"""
+
+
 def cases_named_like(spark: SparkSession, data_dir: str, pattern: str = "union v_ %") -> DataFrame:
     """List the cases whose whole short name fits a wildcard pattern."""
     columns = ["case_id", "case_abbr", "decision_date", "court_id"]

@@ -1,98 +1,157 @@
-"""The response cache: one payload per url, which once stored is never replaced."""
+"""The response cache, and the index of links beside it.
 
-from pyspark.sql import DataFrame, SparkSession
+An *entry* is a response with its ``origin`` and its ``row_id`` there: ``stored`` with a page
+number, or ``fetched`` with the id of a download. Of the entries of one url, any stored page
+outranks any download, and then the lowest id wins. That order never changes, so what the cache
+answers depends on the entries that it was offered, and not on when they came.
+
+An id is taken to name the same response for good. Entries are ranked, chosen and followed without
+their payloads, which are only ever read in place.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlens.operators.arrivals import unseen_rows
 from docketlens.operators.chains import walk_chains
+from docketlens.operators.in_place import pick_rows
 from docketlens.operators.joins import absent_keys, lookup_join, shuffle_join
-from docketlens.operators.sizing import broadcast_if_small
-from docketlens.sources import files
 from docketlens.sources.case_pages import is_usable, parse_pages, usable_pages
-from docketlens.sources.tables import table_path, write_table
-from docketlens.sources.workspace import materialize
+from docketlens.sources.incremental import AppendTable
+from docketlens.sources.workspace import materialize, materialize_with
 
-CACHE_TABLE = "responses"
-CACHE_SCHEMA = "url string, origin string, fetch_id bigint, fetched_at timestamp, payload string"
+STORED, FETCHED = "stored", "fetched"
+ENTRY_ID = ["origin", "row_id"]
 
+_ENTRY_SCHEMA = "url string, origin string, row_id bigint, fetched_at timestamp, payload string"
+_LINK_SCHEMA = (
+    "url string, origin string, row_id bigint, verdict string, next_url string, n_cases int"
+)
 
-def split_repeated_urls(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The first page of each url, and the pages that landed under a url that an earlier one had."""
-    urls = pages.groupBy("url").agg(F.min("page_no").alias("first_no"), F.count("*").alias("n"))
-    repeated = urls.where(F.col("n") > 1).drop("n")
-    if repeated.isEmpty():
-        return pages, pages.limit(0)
-    marked = lookup_join(pages, materialize(repeated), "url", "left")
-    is_first = F.col("page_no") == F.coalesce("first_no", "page_no")
-    return tuple(marked.where(side).select(pages.columns) for side in (is_first, ~is_first))
 
+def as_entries(pages: DataFrame, origin: str) -> DataFrame:
+    """Rows of ``case_pages`` as stored entries, or rows of ``fetched_pages`` as fetched ones."""
+    row_id = F.col("page_no" if origin == STORED else "fetch_id").alias("row_id")
+    return pages.select("url", F.lit(origin).alias("origin"), row_id, "fetched_at", "payload")
 
-def read_cache(spark: SparkSession, folder: str) -> DataFrame:
-    """The cache in a folder as it is now. ``origin`` is ``stored`` or ``fetched``."""
-    return spark.read.schema(CACHE_SCHEMA).parquet(table_path(folder, CACHE_TABLE))
 
+def is_stored() -> Column:
+    """Whether an entry is a stored page."""
+    return F.col("origin") == STORED
 
-def open_cache(case_pages: DataFrame, folder: str) -> DataFrame:
-    """The cache in a folder, which starts as a copy of the given pages if it is not there yet.
 
-    The later pages of a repeated url are then set aside in ``repeated_pages``.
-    """
-    spark, path = case_pages.sparkSession, table_path(folder, CACHE_TABLE)
-    if not files.is_complete(spark, path):
-        first_pages, later_pages = split_repeated_urls(case_pages)
-        write_table(later_pages, folder, "repeated_pages")
-        stored = first_pages.select(
-            "url",
-            F.lit("stored").alias("origin"),
-            F.lit(None).cast("long").alias("fetch_id"),
-            "fetched_at",
-            "payload",
-        )
-        stored.write.mode("overwrite").parquet(path)
-    return read_cache(spark, folder)
-
-
-def add_to_cache(additions: DataFrame, folder: str) -> DataFrame:
-    """Append rows from ``absent_downloads`` to the cache, and return the cache as read back.
-
-    No stored file is touched, so a stop loses nothing, and a rerun adds what is still absent.
+def _rank() -> Column:
+    return F.struct((~is_stored()).alias("is_download"), "row_id")
+
+
+def best_entries(entries: DataFrame) -> DataFrame:
+    """Of entries without payloads, the one that outranks all others of its url."""
+    best = F.min_by(F.struct(entries.drop("url").columns), _rank()).alias("best")
+    return entries.groupBy("url").agg(best).select("url", "best.*")
+
+
+def split_outranked(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entry that answers each url, and all other entries, both with their payloads."""
+    keys = entries.select("url", *ENTRY_ID)
+    urls = keys.groupBy("url").agg(F.min(_rank()).alias("best"), F.count("*").alias("n"))
+    contested, size = materialize_with(urls.where(F.col("n") > 1), n_urls=F.count("*"))
+    if not size["n_urls"]:
+        return entries, entries.limit(0)
+    outranked = lookup_join(keys, contested, "url").where(_rank() != F.col("best"))
+    ids = materialize(outranked.select(ENTRY_ID))
+    return pick_rows(entries, ids, listed=False), pick_rows(entries, ids)
+
+
+class ResponseCache:
+    """Table ``responses`` of a folder: a layer of stored pages over a layer of downloads.
+
+    Entries are appended in batches that count once they are whole, and none is ever rewritten. So
+    a stop loses nothing, and a rerun adds what is still absent. A download stays when a page that
+    is stored later hides it, which ``split_outranked`` shows.
     """
-    additions.write.mode("append").parquet(table_path(folder, CACHE_TABLE))
-    return read_cache(additions.sparkSession, folder)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = AppendTable(spark, folder, "responses", _ENTRY_SCHEMA)
+
+    def entries(self) -> DataFrame:
+        """All entries of both layers as they are now, hidden or not."""
+        return self._table.read().drop("batch")
 
-def judge_downloads(downloads: DataFrame) -> DataFrame:
-    """``fetch_id, url, verdict`` for each distinct download, as a table without the payloads."""
-    return materialize(parse_pages(downloads).select("fetch_id", "url", "verdict").distinct())
+    def read(self) -> DataFrame:
+        """The entry that answers each url."""
+        return split_outranked(self.entries())[0]
 
+    def store(self, case_pages: DataFrame) -> None:
+        """Take in the pages whose numbers the cache has not seen, usable or not."""
+        offered, batch = as_entries(case_pages, STORED), len(self._table.batches())
+        if not batch:
+            self._table.append(offered, batch)
+        elif arrived := unseen_rows(offered, self.entries().select(ENTRY_ID)):
+            self._table.append(arrived.rows, batch)
 
-def absent_downloads(
-    downloads: DataFrame, cache: DataFrame, verdicts: DataFrame | None = None
-) -> DataFrame:
-    """The first usable download of each url that the cache lacks, in the cache's columns.
+    def add_downloads(self, downloads: DataFrame, chosen: DataFrame) -> None:
+        """Take in, once each, the downloads among the ``chosen`` entries that the cache lacks."""
+        wanted, held = (e.where(~is_stored()).select(ENTRY_ID) for e in (chosen, self.entries()))
+        absent = shuffle_join(wanted, held, ENTRY_ID, "left_anti")
+        absent, size = materialize_with(absent, n_ids=F.count("*"))
+        if size["n_ids"]:
+            added = pick_rows(as_entries(downloads, FETCHED), absent).dropDuplicates(ENTRY_ID)
+            self._table.append(added, len(self._table.batches()))
 
-    The choice is made on the ``verdicts`` of ``judge_downloads``, so only its payloads move.
+
+def index_links(entries: DataFrame, folder: str) -> DataFrame:
+    """Each distinct entry without its payload, but with its ``verdict, next_url, n_cases``.
+
+    These are kept in table ``page_links`` of the folder, so a payload is parsed by the first job
+    that asks about it and by no later one.
     """
-    usable = (judge_downloads(downloads) if verdicts is None else verdicts).where(is_usable())
-    firsts = materialize(usable.groupBy("url").agg(F.min("fetch_id").alias("fetch_id")))
-    chosen = broadcast_if_small(materialize(absent_keys(firsts, cache, "url").select("fetch_id")))
-    absent = downloads.join(chosen, "fetch_id", "left_semi").dropDuplicates(["fetch_id"])
-    origin = F.lit("fetched").alias("origin")
-    return absent.select("url", origin, "fetch_id", "fetched_at", "payload")
+    table = AppendTable(entries.sparkSession, folder, "page_links", _LINK_SCHEMA)
+    batch = len(table.batches())
+
+    def add(new_entries: DataFrame) -> None:
+        n_cases = F.array_size("results").alias("n_cases")
+        links = parse_pages(new_entries).select("url", *ENTRY_ID, "verdict", "next_url", n_cases)
+        table.append(links.distinct(), batch)
+
+    if not batch:
+        add(entries)
+        return table.read().drop("batch")
+    if arrived := unseen_rows(entries, table.read().select(ENTRY_ID)):
+        add(arrived.rows)
+    return shuffle_join(table.read().drop("batch"), entries.select(ENTRY_ID).distinct(), ENTRY_ID)
+
 
+def answering_links(entries: DataFrame, folder: str) -> DataFrame:
+    """The row of ``index_links`` that answers each url. An unusable download answers nothing."""
+    return materialize(best_entries(index_links(entries, folder).where(is_stored() | is_usable())))
 
-def lookup_responses(urls: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each distinct ``url`` with ``is_hit`` and the columns of its response, null for a miss."""
-    hits = responses.withColumn("is_hit", F.lit(True))
-    return shuffle_join(urls.select("url").distinct(), hits, "url", "left").fillna(False, "is_hit")
+
+def absent_downloads(downloads: DataFrame, pages: DataFrame) -> DataFrame:
+    """``url, fetch_id, fetched_at, payload``: the first usable download of each url not stored."""
+    firsts = usable_pages(downloads).groupBy("url").agg(F.min("fetch_id").alias("fetch_id"))
+    chosen = materialize(absent_keys(materialize(firsts), pages, "url").select("fetch_id"))
+    absent = pick_rows(downloads, chosen).dropDuplicates(["fetch_id"])
+    return absent.select("url", "fetch_id", "fetched_at", "payload")
+
+
+def lookup_responses(urls: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each distinct ``url`` with ``is_hit`` and the entry that answers it, null for a miss.
+
+    Hits are decided on the urls alone, so no payload is shuffled, and the misses read none.
+    """
+    held = best_entries(entries.select("url", *ENTRY_ID))
+    answers = materialize(shuffle_join(urls.select("url").distinct(), held, "url", "left"))
+    hits = pick_rows(entries, answers.select(ENTRY_ID).dropna()).withColumn("is_hit", F.lit(True))
+    misses = answers.where(F.isnull("row_id")).withColumn("is_hit", F.lit(False))
+    return hits.unionByName(misses, allowMissingColumns=True)
 
 
-def limit_page_chain(harvests: DataFrame, responses: DataFrame, max_pages: int) -> DataFrame:
-    """``harvest_id, step, url`` for the first pages along the links from each ``start_url``.
+def limit_page_chain(harvests: DataFrame, answers: DataFrame, max_pages: int) -> DataFrame:
+    """``harvest_id, step, url`` for the first pages along ``answering_links`` from each start.
 
     A walk ends before a url without a usable response. It follows loops up to the limit.
     """
-    pages = usable_pages(responses.select("url", "payload"))
-    links = materialize(pages.select(F.col("url").alias("node"), F.col("next_url").alias("next")))
+    links = answers.where(is_usable()).select("url", "next_url").toDF("node", "next")
     starts = harvests.select("harvest_id", "start_url").toDF("walk", "node")
     visits = walk_chains(starts, links, max_pages)
     return lookup_join(visits, links.select("node"), "node", "left_semi").select(

@@ -1,14 +1,25 @@
 """Jobs that keep the response cache and follow harvests through it."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from datetime import UTC, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import calendar_day
 from docketlens.operators import responses
 from docketlens.operators.chains import measure_chains, walk_chains
+from docketlens.operators.changes import compare_rows
+from docketlens.operators.in_place import pick_rows
 from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
 from docketlens.operators.parallel import side_by_side
-from docketlens.operators.sizing import broadcast_if_small
+from docketlens.operators.responses import (
+    ENTRY_ID,
+    FETCHED,
+    STORED,
+    ResponseCache,
+    as_entries,
+    is_stored,
+)
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import (
     DATE,
@@ -21,28 +32,43 @@ from docketlens.sources.tables import scan_table, write_table
 from docketlens.sources.workspace import materialize, new_folder
 
 MAX_PAGES = 25
+REHARVEST_CUTOFF = "2019-03-15T00:00:00Z"
+
+_PLACE = ["harvest_id", "step", "pos"]
+_CASE_VALUES = ["case_name", "case_abbr", "decision_date", "court_abbr", "body"]
+
+
+def _stored_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return as_entries(scan_table(spark, data_dir, "case_pages"), STORED)
+
 
+def _cached_links(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+    """The link of the page that answers each cached url, from the index in ``out_dir``."""
+    entries = _stored_entries(spark, data_dir)
+    return responses.answering_links(entries, out_dir or new_folder(spark, "cache"))
 
-def _cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return responses.split_repeated_urls(scan_table(spark, data_dir, "case_pages"))[0]
 
+def _cached_sql(condition: str = "true") -> str:
+    return f"""(
+    FROM case_pages WHERE {condition} QUALIFY page_no = min(page_no) OVER (PARTITION BY url))"""
 
-_CACHED_SQL = "(SELECT * FROM case_pages QUALIFY page_no = min(page_no) OVER (PARTITION BY url))"
+
+_CACHED_SQL = _cached_sql()
 
 
 def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Look up each harvest's start and each cached page's next link in the cache.
 
-    The misses are saved as ``urls_to_fetch``. A cached url is a hit even if its payload is broken.
+    The misses are saved as ``urls_to_fetch``, and the links in the index ``page_links``. A cached
+    url is a hit even if its payload is broken.
     """
-    pages = _cached_pages(spark, data_dir).select("url", "page_no", "payload")
-    starts = scan_table(spark, data_dir, "harvests").select(F.col("start_url").alias("url"))
-    linked = parse_pages(pages).select(F.col("next_url").alias("url")).dropna()
-    wanted = materialize(starts.unionByName(linked))
-    answers = responses.lookup_responses(wanted, pages)
-    misses = answers.where(~F.col("is_hit")).select("url")
-    write_table(misses, out_dir or new_folder(spark, "cache"), "urls_to_fetch")
-    return answers.select("url", "is_hit", "page_no", "payload")
+    out_dir = out_dir or new_folder(spark, "cache")
+    starts = scan_table(spark, data_dir, "harvests", ["start_url"])
+    linked = _cached_links(spark, data_dir, out_dir).select("next_url").dropna()
+    wanted = starts.union(linked).toDF("url")
+    answers = responses.lookup_responses(wanted, _stored_entries(spark, data_dir))
+    write_table(answers.where(~F.col("is_hit")).select("url"), out_dir, "urls_to_fetch")
+    return answers.select("url", "is_hit", F.col("row_id").alias("page_no"), "payload")
 
 
 LOOKUP_RESPONSES_SQL = f"""
@@ -56,66 +82,86 @@ LEFT JOIN {_CACHED_SQL} USING (url)
 def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the first usable download of each absent url to the cache table ``responses``.
 
-    A stored payload is never replaced, so merging again changes nothing. Unusable downloads go to
-    ``rejected_downloads``, and the later stored pages of a repeated url to ``repeated_pages``.
-    Returns the cache as read back.
+    Every run first takes in the pages that have been stored since the last, which outrank earlier
+    downloads of their urls. So a rerun gives what a first run would, and no stored payload is ever
+    replaced by a download. Unusable downloads go to ``rejected_downloads``, and the later stored
+    pages of a repeated url to ``repeated_pages``. Returns the cache as read back.
     """
     out_dir = out_dir or new_folder(spark, "cache")
-    downloads = scan_table(spark, data_dir, "fetched_pages")
-    cache, verdicts = side_by_side(
+    cache, downloads = ResponseCache(spark, out_dir), scan_table(spark, data_dir, "fetched_pages")
+    _, judged = side_by_side(
         spark,
-        lambda: responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir),
-        lambda: responses.judge_downloads(downloads),
+        lambda: cache.store(scan_table(spark, data_dir, "case_pages")),
+        lambda: responses.index_links(as_entries(downloads, FETCHED), out_dir),
     )
 
     def set_aside() -> None:
-        reasons = verdicts.where(~is_usable()).select("fetch_id", F.col("verdict").alias("reason"))
+        reasons = judged.where(~is_usable()).select("row_id", "verdict").toDF("fetch_id", "reason")
         write_table(lookup_join(downloads, reasons, "fetch_id"), out_dir, "rejected_downloads")
 
     def merge() -> DataFrame:
-        additions = responses.absent_downloads(downloads, cache, verdicts)
-        return responses.add_to_cache(additions, out_dir)
+        held = cache.entries().select("url", *ENTRY_ID)
+        offered = judged.where(is_usable()).select(held.columns)
+        cache.add_downloads(downloads, responses.best_entries(held.union(offered)))
+        answering, outranked = responses.split_outranked(cache.entries())
+        repeated = outranked.where(is_stored()).withColumnRenamed("row_id", "page_no")
+        write_table(repeated.drop("origin"), out_dir, "repeated_pages")
+        return answering
 
     _, merged = side_by_side(spark, set_aside, merge)
-    return merged
+    fetch_id = F.when(~is_stored(), F.col("row_id")).alias("fetch_id")
+    return merged.select("url", "origin", fetch_id, "fetched_at", "payload")
 
 
-MERGE_RESPONSES_SQL = f"""
-SELECT url, 'stored' AS origin, NULL::BIGINT AS fetch_id, fetched_at, payload FROM {_CACHED_SQL}
+def _merged_sql(cached: str) -> str:
+    return f"""
+SELECT url, 'stored' AS origin, NULL::BIGINT AS fetch_id, fetched_at, payload FROM {cached}
 UNION ALL
 SELECT url, 'fetched', fetch_id, fetched_at, payload FROM {sql.parsed("fetched_pages")}
-WHERE usable AND url NOT IN (SELECT url FROM case_pages)
+WHERE usable AND url NOT IN (SELECT url FROM {cached})
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetch_id) = 1
 """
 
 
+MERGE_RESPONSES_SQL = _merged_sql(_CACHED_SQL)
+
+
+def _landed_before(cutoff: str | None) -> Column:
+    if cutoff is None:
+        return F.lit(True)
+    moment = datetime.fromisoformat(cutoff)
+    return F.col("fetched_at") < moment.replace(tzinfo=moment.tzinfo or UTC)
+
+
 def harvest_cases(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_pages: int = MAX_PAGES
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_pages: int = MAX_PAGES,
+    cutoff: str | None = None,
 ) -> DataFrame:
     """Collect the cases on each harvest's first pages, asking the cache before the downloads.
 
-    Downloads that a harvest visits are added to the cache table ``responses``, where a later run
-    finds them. ``from_cache`` tells the pages that the cache held from the start.
+    The cache table ``responses`` takes in the newly stored pages, and then the downloads that a
+    harvest visits, where a later run finds them. Links are followed in the index ``page_links``,
+    and only visited pages are decoded. ``from_cache`` tells the stored pages. With a ``cutoff`` in
+    ISO 8601, by default in UTC, pages that were stored from then on are not seen.
     """
-    out_dir = out_dir or new_folder(spark, "cache")
-    cache = responses.open_cache(scan_table(spark, data_dir, "case_pages"), out_dir)
-    downloads = scan_table(spark, data_dir, "fetched_pages")
-    on_offer = materialize(responses.absent_downloads(downloads, cache))
+    out_dir, is_seen = out_dir or new_folder(spark, "cache"), _landed_before(cutoff)
+    cache, downloads = ResponseCache(spark, out_dir), scan_table(spark, data_dir, "fetched_pages")
+    cache.store(scan_table(spark, data_dir, "case_pages").where(is_seen))
+    held = cache.entries().where(is_seen | ~is_stored())
+    answers = responses.answering_links(held.unionByName(as_entries(downloads, FETCHED)), out_dir)
     harvests = scan_table(spark, data_dir, "harvests")
-    visits = materialize(
-        responses.limit_page_chain(harvests, cache.unionByName(on_offer), max_pages)
-    )
+    visits = materialize(responses.limit_page_chain(harvests, answers, max_pages))
 
-    visited = broadcast_if_small(visits.select("url").distinct())
-    cache = responses.add_to_cache(on_offer.join(visited, "url", "left_semi"), out_dir)
-    pages = cache.join(visited, "url", "left_semi").select(
-        "url", (F.col("origin") == "stored").alias("from_cache"), "payload"
-    )
-    cases = materialize(project_cases(scan_case_pages(pages)))
-    return fetch_join(visits, cases, "url").select(
-        *("harvest_id", "step", "pos", "from_cache"),
-        *("case_name", "case_abbr", "decision_date", "court_abbr", "body"),
-    )
+    visited = shuffle_join(answers, visits.select("url").distinct(), "url")
+    visited = materialize(visited.select(ENTRY_ID))
+    cache.add_downloads(downloads, visited)
+    pages = pick_rows(cache.entries(), visited)
+    marked = pages.select("url", is_stored().alias("from_cache"), "payload")
+    cases = materialize(project_cases(scan_case_pages(marked)))
+    return fetch_join(visits, cases, "url").select(*_PLACE, "from_cache", *_CASE_VALUES)
 
 
 def _first_visits_sql(pages: str) -> str:
@@ -130,48 +176,99 @@ SELECT harvest_id, step, url FROM visits
 """
 
 
-HARVEST_CASES_SQL = f"""
-WITH merged AS MATERIALIZED ({MERGE_RESPONSES_SQL})
+def _harvested_sql(cached: str) -> str:
+    return f"""
+WITH merged AS MATERIALIZED ({_merged_sql(cached)})
 SELECT harvest_id, step, pos, origin = 'stored' AS from_cache, case_name, case_abbr, decision_date,
        court_abbr, body
 FROM ({_first_visits_sql("merged")}) JOIN {sql.page_cases("merged")} USING (url)
 """
 
 
-def limit_page_chain(spark: SparkSession, data_dir: str, max_pages: int = MAX_PAGES) -> DataFrame:
-    """List the pages that each harvest gets from the cache alone, up to the page limit."""
+HARVEST_CASES_SQL = _harvested_sql(_CACHED_SQL)
+
+
+def reharvest_changes(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: str = REHARVEST_CUTOFF,
+    max_pages: int = MAX_PAGES,
+) -> DataFrame:
+    """Show the cases that each harvest gains, loses or sees changed by the pages stored lately.
+
+    All harvests run twice on one cache: with the pages stored before the ``cutoff``, and then with
+    all. Their cases are saved as ``first_harvest`` and ``second_harvest``. Each place in a harvest
+    gets the ``outcome`` ``added``, ``removed``, ``changed`` or ``kept``, and the last case that it
+    had. Cases are compared by a SHA-256 digest of their values, so no body is shuffled for that.
+    """
+    out_dir = out_dir or new_folder(spark, "cache")
+
+    def harvest(name: str, until: str | None) -> DataFrame:
+        cases = harvest_cases(spark, data_dir, out_dir, max_pages, until)
+        return write_table(cases, out_dir, name).select(
+            *(*_PLACE, "case_abbr", "decision_date"),
+            F.length("body").cast("long").alias("body_chars"),
+            F.unhex(F.sha2(F.to_json(F.struct(_CASE_VALUES)), 256)).alias("digest"),
+        )
+
+    first, second = harvest("first_harvest", cutoff), harvest("second_harvest", None)
+    compared = compare_rows(first, second, _PLACE).withColumn("last", F.coalesce("new", "old"))
+    return compared.select(*_PLACE, "outcome", "last.*").drop("digest")
+
+
+_EARLY_PAGES_SQL = _cached_sql(f"epoch_us(fetched_at) < epoch_us(TIMESTAMPTZ '{REHARVEST_CUTOFF}')")
+
+REHARVEST_CHANGES_SQL = f"""
+SELECT harvest_id, step, pos,
+       CASE WHEN a.pos IS NULL THEN 'added' WHEN b.pos IS NULL THEN 'removed'
+            WHEN {" OR ".join(f"a.{name} IS DISTINCT FROM b.{name}" for name in _CASE_VALUES)}
+            THEN 'changed' ELSE 'kept' END AS outcome,
+       if(b.pos IS NULL, a.case_abbr, b.case_abbr) AS case_abbr,
+       if(b.pos IS NULL, a.decision_date, b.decision_date) AS decision_date,
+       length(if(b.pos IS NULL, a.body, b.body)) AS body_chars
+FROM ({_harvested_sql(_EARLY_PAGES_SQL)}) a
+FULL JOIN ({HARVEST_CASES_SQL}) b USING (harvest_id, step, pos)
+"""
+
+
+def limit_page_chain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_pages: int = MAX_PAGES
+) -> DataFrame:
+    """List the pages that each harvest gets from the cache alone, up to the page limit.
+
+    Links are kept in the index ``page_links``, so a rerun parses only the pages that are new.
+    """
     harvests = scan_table(spark, data_dir, "harvests")
-    pages = _cached_pages(spark, data_dir)
-    return responses.limit_page_chain(harvests, pages, max_pages)
+    return responses.limit_page_chain(harvests, _cached_links(spark, data_dir, out_dir), max_pages)
 
 
 LIMIT_PAGE_CHAIN_SQL = _first_visits_sql(_CACHED_SQL)
 
 
-def _page_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def _page_links(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     """Each cached page without its payload, and what the cache holds at its ``next_url``.
 
     ``node`` is the number of a usable page and ``next`` that of the usable page it links to, so
     that iterations move numbers instead of urls.
     """
-    pages = materialize(
-        parse_pages(_cached_pages(spark, data_dir)).select(
-            "url",
-            F.when(is_usable(), F.col("page_no")).alias("node"),
-            "next_url",
-            F.array_size("results").alias("weight"),
-        )
+    pages = _cached_links(spark, data_dir, out_dir).select(
+        "url",
+        F.when(is_usable(), F.col("row_id")).alias("node"),
+        "next_url",
+        F.col("n_cases").alias("weight"),
     )
     targets = pages.select("url", "node", F.lit(True)).toDF("next_url", "next", "next_cached")
     return materialize(lookup_join(pages, targets, "next_url", "left"))
 
 
-def number_page_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+def number_page_chains(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Number each harvest's cached pages along their links, however long the chain.
 
-    A chain ends before a page that is missing, unusable or already visited by that harvest.
+    A chain ends before a page that is missing, unusable or already visited by that harvest. Links
+    are kept in the index ``page_links``.
     """
-    pages = _page_links(spark, data_dir).dropna(subset="node")
+    pages = _page_links(spark, data_dir, out_dir).dropna(subset="node")
     numbers = pages.select("url", "node")
     harvests = scan_table(spark, data_dir, "harvests").toDF("walk", "url")
     visits = lookup_join(walk_chains(lookup_join(harvests, numbers, "url"), pages), numbers, "node")
@@ -195,13 +292,16 @@ visits AS (
 NUMBER_PAGE_CHAINS_SQL = f"{_WALKS_SQL} SELECT harvest_id, step, url, page_no FROM visits"
 
 
-def harvest_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def harvest_resume_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell how far each harvest's cached chain reaches, why it ends, and where to restart it.
 
     ``status`` is ``complete`` or ``loop``, or else ``missing`` or ``unusable`` with a
-    ``resume_url``. Each page is summed up once, however many harvests pass through it.
+    ``resume_url``. Each page is summed up once, however many harvests pass through it. Links are
+    kept in the index ``page_links``.
     """
-    pages = _page_links(spark, data_dir)
+    pages = _page_links(spark, data_dir, out_dir)
     usable = pages.dropna(subset="node")
     chains = measure_chains(usable.select("node", "next", "weight"))
     ends = usable.select(F.col("node").alias("last"), "next_url", "next_cached")
@@ -242,13 +342,16 @@ FROM stops
 """
 
 
-def harvest_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def harvest_date_coverage(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Show which runs of days the cached harvests cover in each jurisdiction, and the gaps between.
 
     A harvest covers all days from the first to the last real calendar date on its pages of a
-    jurisdiction. ``n_harvests`` counts those that cover some of a run, and is 0 for a gap.
+    jurisdiction. ``n_harvests`` counts those that cover some of a run, and is 0 for a gap. Links
+    are kept in the index ``page_links``.
     """
-    links = _page_links(spark, data_dir).dropna(subset="node")
+    links = _page_links(spark, data_dir, out_dir).dropna(subset="node")
     harvests = scan_table(spark, data_dir, "harvests").groupBy(F.col("start_url").alias("url"))
     starts = materialize(shuffle_join(harvests.count(), links.select("url", "node"), "url"))
     starts = starts.withColumn("walk", F.col("node"))

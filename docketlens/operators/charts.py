@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import calendar_day
@@ -67,3 +67,11 @@ def frequency_series_data(cases: DataFrame, words: Sequence[str]) -> DataFrame:
     """``word_pos, word, point_no, decision_date, day, frequency``: one series per listed word."""
     points = series_points(term_counts_by_date(spread(cases, "case_id"), words), cases)
     return points.select("word_pos", "word", "point_no", "decision_date", "day", "frequency")
+
+
+def as_figures(
+    report: str, rows: DataFrame, word: Column, label: str = "location", value: str = "value"
+) -> DataFrame:
+    """``report, word, label, value``: the data of any chart in one shape, to be listed together."""
+    named = rows.select(F.lit(report), word.cast("string"), label, F.col(value).cast("double"))
+    return named.toDF("report", "word", "label", "value")

@@ -2,8 +2,13 @@
 
 Ids follow load order. A lookup takes the incoming value as a wildcard pattern, gives the lowest id
 that fits or else null, and never drops or multiplies a row.
+
+Each payload is decoded once. Ids and courts are then worked out on the narrow columns of the
+decoded cases and joined to them in place, so no body is shuffled at any size.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,27 +16,26 @@ from docketlens.functions.courts import CAPITAL_DISTRICT, circuit_code
 from docketlens.functions.numbers import coerce_int
 from docketlens.functions.patterns import matches_pattern
 from docketlens.operators.frames import patch_rows
+from docketlens.operators.in_place import lookup_in_place
 from docketlens.operators.joins import lookup_join
 from docketlens.operators.matching import lowest_fitting_ids
 from docketlens.operators.ordering import assign_ids, number_rows
 from docketlens.operators.parallel import side_by_side
-from docketlens.sources.case_pages import (
-    COURT,
-    is_usable,
-    parse_pages,
-    project_cases,
-    scan_case_pages,
-)
+from docketlens.operators.sizing import is_small
+from docketlens.sources.case_pages import WHOLE_CASE, is_usable, parse_pages, project_cases
 from docketlens.sources.court_list import CURRENT_LIST_URL, scan_court_lists
 from docketlens.sources.state_file import N_FIELDS, project_states, scan_states_csv
-from docketlens.sources.tables import Database, write_table
-from docketlens.sources.workspace import materialize
+from docketlens.sources.tables import Database, Save, replacing
+from docketlens.sources.workspace import materialize, park, release
 
 # The state file lists the capital after the fifty states, under a name that its court does not use.
 CAPITAL_STATE_ID = 51
 
 REJECTED_PAGES_SCHEMA = "page_no bigint, url string, reason string, payload string"
 
+# The first ids of the pages take this many times the room of their numbers.
+_ID_TABLE_GROWTH = 2
+
 
 def resolve_court_state(courts: DataFrame, states: DataFrame) -> DataFrame:
     """Add the ``state_id`` that each court record's ``state_name`` resolves to."""
@@ -39,14 +43,10 @@ def resolve_court_state(courts: DataFrame, states: DataFrame) -> DataFrame:
     return lookup_join(courts, found, "state_name", "left")
 
 
-def resolve_case_court(cases: DataFrame, outline: DataFrame, courts: DataFrame) -> DataFrame:
-    """Add the ``court_id`` that each case's ``court_abbr`` resolves to.
-
-    The abbreviations that occur are taken from the outline of the cases' pages.
-    """
-    occurring = outline.select(F.explode("court_abbrs").alias("court_abbr"))
-    found = lowest_fitting_ids(occurring, "court_abbr", courts, "citation", "court_id")
-    return lookup_join(cases, found, "court_abbr", "left")
+def resolve_case_court(cases: DataFrame, courts: DataFrame) -> DataFrame:
+    """Add the ``court_id`` that each ``court_abbr`` of a written table of cases resolves to."""
+    found = lowest_fitting_ids(cases, "court_abbr", courts, "citation", "court_id")
+    return lookup_in_place(cases, found, "court_abbr", "left")
 
 
 def _with_court_id(records: DataFrame) -> DataFrame:
@@ -68,20 +68,30 @@ def linked_courts(
     return patch_rows(courts, is_capital, "state_id", capital_state_id)
 
 
-def outline_pages(pages: DataFrame) -> DataFrame:
-    """What a load must know in advance: each page's verdict, size and court abbreviations.
+class DecodedPages(NamedTuple):
+    """Two views of one written table, each of which reads only the columns that it is asked for.
 
-    Texts are not decoded, and only unusable pages keep their payload.
+    ``outline`` has each page's ``page_no, url, verdict, n_rows``, and the ``payload`` of an unusable
+    one. ``cases`` has the flattened cases of the usable pages, by ``page_no`` and ``pos``.
     """
-    return materialize(
-        parse_pages(pages, [COURT]).select(
-            "page_no",
-            "url",
-            "verdict",
-            F.array_size("results").alias("n_rows"),
-            F.array_distinct("results.court.name_abbreviation").alias("court_abbrs"),
-            F.when(~is_usable(), F.col("payload")).alias("payload"),
-        )
+
+    outline: DataFrame
+    cases: DataFrame
+
+
+def decode_pages(pages: DataFrame) -> DecodedPages:
+    """Parse every page once, and write down all that a load needs of it."""
+    about_page = ["page_no", "url", "verdict", "n_rows", "payload"]
+    parsed = parse_pages(pages, WHOLE_CASE).withColumns(
+        {"n_rows": F.array_size("results"), "payload": F.when(~is_usable(), F.col("payload"))}
+    )
+    # A page without cases keeps one row, whose position is null.
+    rows = parsed.select(*about_page, F.posexplode_outer("results").alias("pos", "case"))
+    write = materialize if is_small(pages.select("page_no"), _ID_TABLE_GROWTH) else park
+    decoded = write(project_cases(rows).drop("source_id"))
+    return DecodedPages(
+        decoded.where(F.isnull("pos") | (F.col("pos") == 0)).select(about_page),
+        decoded.where(F.isnotnull("pos")).drop(*about_page[1:]),
     )
 
 
@@ -91,25 +101,28 @@ def rejected_pages(outline: DataFrame) -> DataFrame:
     return outline.where(~is_usable()).select("page_no", "url", reason, "payload")
 
 
-def raw_cases(pages: DataFrame) -> DataFrame:
-    """The flattened cases of the usable pages, by ``page_no`` and ``pos``."""
-    return project_cases(scan_case_pages(pages.select("page_no", "payload")))
-
-
-def numbered_cases(pages: DataFrame, outline: DataFrame, after: int = 0) -> DataFrame:
-    """The outlined pages' cases with a ``case_id`` that continues from ``after`` in page order."""
-    sizes = outline.where(is_usable())
-    return assign_ids(raw_cases(pages), sizes, "page_no", "pos", "case_id", after)
+def loaded_cases(decoded: DecodedPages, courts: DataFrame, after: int = 0) -> DataFrame:
+    """The cases with their ``court_id``, and a ``case_id`` that continues from ``after``."""
+    outline, cases = decoded
+    numbered, found = side_by_side(
+        cases.sparkSession,
+        lambda: assign_ids(cases, outline.where(is_usable()), "page_no", "pos", "case_id", after),
+        lambda: lowest_fitting_ids(cases, "court_abbr", courts, "citation", "court_id"),
+    )
+    return lookup_in_place(numbered, found, "court_abbr", "left")
 
 
-def build_states(state_lines: DataFrame, out_dir: str) -> DataFrame:
-    """Replace tables ``states`` and ``rejected_state_lines``; return the states as read back."""
+def build_states(state_lines: DataFrame, save: Save) -> DataFrame:
+    """Save tables ``states`` and ``rejected_state_lines``; return the states as read back."""
     records = materialize(scan_states_csv(state_lines))
     reason = F.lit(f"fewer than {N_FIELDS} fields").alias("reason")
     rejected = records.where(F.isnull("fields")).select("line_no", "line", reason)
-    write_table(rejected, out_dir, "rejected_state_lines")
-    states = number_rows(project_states(records), ["line_no"], "state_id")
-    return write_table(states, out_dir, "states")
+    _, states = side_by_side(
+        state_lines.sparkSession,
+        lambda: save(rejected, "rejected_state_lines"),
+        lambda: save(number_rows(project_states(records), ["line_no"], "state_id"), "states"),
+    )
+    return states
 
 
 def _listed_courts(court_pages: DataFrame, list_url: str) -> DataFrame:
@@ -119,26 +132,28 @@ def _listed_courts(court_pages: DataFrame, list_url: str) -> DataFrame:
 def build_courts(
     court_pages: DataFrame,
     states: DataFrame,
-    out_dir: str,
+    save: Save,
     list_url: str = CURRENT_LIST_URL,
     capital_state_id: int = CAPITAL_STATE_ID,
 ) -> DataFrame:
-    """Replace table ``courts`` with the list saved from ``list_url``; return it as read back."""
+    """Save the list that was landed from ``list_url`` as table ``courts``; return it as read back."""
     records = _listed_courts(court_pages, list_url)
-    return write_table(linked_courts(records, states, capital_state_id), out_dir, "courts")
+    return save(linked_courts(records, states, capital_state_id), "courts")
 
 
-def _prepare_cases(case_pages: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The part of loading cases that needs no courts. Gives the numbered cases and the outline."""
-    outline = outline_pages(case_pages)
-    write_table(rejected_pages(outline), out_dir, "rejected_pages")
-    return numbered_cases(case_pages, outline), outline
+def _save_cases(decoded: DecodedPages, courts: DataFrame, save: Save) -> DataFrame:
+    _, cases = side_by_side(
+        courts.sparkSession,
+        lambda: save(rejected_pages(decoded.outline), "rejected_pages"),
+        lambda: save(loaded_cases(decoded, courts), "cases"),
+    )
+    release(decoded.cases)
+    return cases
 
 
-def build_cases(case_pages: DataFrame, courts: DataFrame, out_dir: str) -> DataFrame:
-    """Replace tables ``cases`` and ``rejected_pages``; return the cases as read back."""
-    cases, outline = _prepare_cases(case_pages, out_dir)
-    return write_table(resolve_case_court(cases, outline, courts), out_dir, "cases")
+def build_cases(case_pages: DataFrame, courts: DataFrame, save: Save) -> DataFrame:
+    """Save tables ``cases`` and ``rejected_pages``; return the cases as read back."""
+    return _save_cases(decode_pages(case_pages), courts, save)
 
 
 def build_tables(
@@ -151,21 +166,22 @@ def build_tables(
 ) -> Database:
     """Build the whole database in ``out_dir``, with courts linked to states and cases to courts.
 
-    Every table is replaced whole and depends on the inputs alone, so a stopped build is repaired
-    by running it again.
+    All tables become current together, as a new version. A build that fails or is stopped leaves
+    the tables before it as they were, and is repaired by running it again.
     """
     spark = case_pages.sparkSession
-    states, records, (unlinked, outline) = side_by_side(
-        spark,
-        lambda: build_states(state_lines, out_dir),
-        lambda: _listed_courts(court_pages, list_url),
-        lambda: _prepare_cases(case_pages, out_dir),
-    )
-    # A case needs only the ids and citations of the courts, so it need not wait for their states.
-    cited = _with_court_id(records).select("court_id", "citation")
-    courts, cases = side_by_side(
-        spark,
-        lambda: write_table(linked_courts(records, states, capital_state_id), out_dir, "courts"),
-        lambda: write_table(resolve_case_court(unlinked, outline, cited), out_dir, "cases"),
-    )
+    with replacing(spark, out_dir) as save:
+        states, records, decoded = side_by_side(
+            spark,
+            lambda: build_states(state_lines, save),
+            lambda: _listed_courts(court_pages, list_url),
+            lambda: decode_pages(case_pages),
+        )
+        # A case needs only the ids and citations of the courts, and need not wait for their states.
+        cited = _with_court_id(records).select("court_id", "citation")
+        courts, cases = side_by_side(
+            spark,
+            lambda: save(linked_courts(records, states, capital_state_id), "courts"),
+            lambda: _save_cases(decoded, cited, save),
+        )
     return Database(states, courts, cases)

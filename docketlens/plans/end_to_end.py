@@ -5,17 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docketlens.functions.text import paren_label
+from docketlens.operators.charts import as_figures
 from docketlens.operators.frames import union_all
-from docketlens.operators.geography import count_matching_by_state
 from docketlens.operators.joins import lookup_join
-from docketlens.operators.loading import build_courts, build_states
-from docketlens.operators.matching import lowest_fitting_ids
+from docketlens.operators.loading import build_courts, build_states, resolve_case_court
 from docketlens.operators.ordering import assign_ids
 from docketlens.operators.parallel import side_by_side
 from docketlens.operators.requests import ALL_CASES, CASES_MATCHING, MAP_MATCHING, TIME_PLOT
 from docketlens.plans import reports
 from docketlens.plans.harvesting import harvest_cases
-from docketlens.sources.tables import Database, scan_table, write_table
+from docketlens.sources.tables import Database, replacing, scan_table
 from docketlens.sources.workspace import materialize, new_folder
 
 
@@ -35,35 +35,37 @@ def harvest_to_reports(
     """
     out_dir = out_dir or new_folder(spark, "database")
     db = _build_from_harvests(spark, data_dir, out_dir)
-    counts, rates, _, series = side_by_side(
+    counts, rates, table, series = side_by_side(
         spark,
         lambda: reports.case_count_map(spark, out_dir, out_dir),
         lambda: reports.match_rate_map(spark, out_dir, out_dir, map_word),
         lambda: reports.case_table_report(spark, out_dir, out_dir, table_word),
         lambda: reports.frequency_series_report(spark, out_dir, out_dir, plot_words),
     )
-    listed = write_table(count_matching_by_state(db, table_word), out_dir, "case_table_sizes")
-
-    def figures(report, rows, word, label, value):
-        named = rows.select(F.lit(report), word.cast("string"), label, F.col(value).cast("double"))
-        return named.toDF("report", "word", "label", "value")
-
+    listed = _rows_by_state(table, db.states)
     return union_all(
-        figures(ALL_CASES, counts, F.lit(None), "location", "value"),
-        figures(MAP_MATCHING, rates, F.lit(map_word), "location", "value"),
-        figures(CASES_MATCHING, listed, F.lit(table_word), "state_abbr", "n_matching"),
-        figures(TIME_PLOT, series, F.col("word"), "decision_date", "frequency").distinct(),
+        as_figures(ALL_CASES, counts, F.lit(None)),
+        as_figures(MAP_MATCHING, rates, F.lit(map_word)),
+        as_figures(CASES_MATCHING, listed, F.lit(table_word)),
+        as_figures(TIME_PLOT, series, F.col("word"), "decision_date", "frequency").distinct(),
     )
 
 
+def _rows_by_state(table: DataFrame, states: DataFrame) -> DataFrame:
+    """``location, value``: the rows of a display table, counted by the state in their label."""
+    labels = states.groupBy(paren_label("state_name", "state_abbr").alias("state"))
+    locations = labels.agg(F.min("state_abbr").alias("location"))
+    counts = lookup_join(table.groupBy("state").count(), locations, "state")
+    return counts.groupBy("location").agg(F.sum("count").alias("value"))
+
+
 def _build_from_harvests(spark: SparkSession, data_dir: str, out_dir: str) -> Database:
-    """Replace the three tables. Cases are numbered by harvest, page and position."""
-    cases = harvest_cases(spark, data_dir, out_dir)
-    states = build_states(scan_table(spark, data_dir, "state_lines"), out_dir)
-    courts = build_courts(scan_table(spark, data_dir, "court_pages"), states, out_dir)
-    found = lowest_fitting_ids(cases, "court_abbr", courts, "citation", "court_id")
-    cases = cases.withColumn("visit", F.struct("harvest_id", "step"))
+    """Replace the three tables together. Cases are numbered by harvest, page and position."""
+    visit = F.struct("harvest_id", "step")
+    cases = harvest_cases(spark, data_dir, out_dir).withColumn("visit", visit)
     sizes = materialize(cases.groupBy("visit").agg(F.count("*").alias("n_rows")))
-    numbered = assign_ids(cases, sizes, "visit", "pos", "case_id")
-    linked = lookup_join(numbered, found, "court_abbr", "left")
-    return Database(states, courts, write_table(linked, out_dir, "cases"))
+    with replacing(spark, out_dir) as save:
+        states = build_states(scan_table(spark, data_dir, "state_lines"), save)
+        courts = build_courts(scan_table(spark, data_dir, "court_pages"), states, save)
+        numbered = assign_ids(resolve_case_court(cases, courts), sizes, "visit", "pos", "case_id")
+        return Database(states, courts, save(numbered, "cases"))

@@ -68,8 +68,9 @@ FROM {sql.page_cases("(SELECT DISTINCT * FROM fetched_pages)")}
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each ``case_id`` that a load gives out to its page and position."""
-    outline = loading.outline_pages(scan_table(spark, data_dir, "case_pages"))
-    sizes = outline.where(F.col("n_rows") > 0)
+    pages = case_pages.parse_pages(scan_table(spark, data_dir, "case_pages"))
+    counted = pages.select("page_no", "url", F.array_size("results").alias("n_rows"))
+    sizes = materialize(counted.where(F.col("n_rows") > 0))
     positions = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1)).alias("pos")
     places = sizes.select("page_no", "url", positions)
     return ordering.assign_ids(places, sizes, "page_no", "pos", "case_id")
@@ -81,9 +82,11 @@ ASSIGN_IDS_SQL = f"SELECT case_id, page_no, url, pos FROM {sql.loaded_cases()}"
 def resolve_case_court(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each cached case's raw court abbreviation beside the stored court it resolves to."""
     pages = scan_table(spark, data_dir, "case_pages")
-    courts = scan_table(spark, data_dir, "courts")
-    cases = loading.resolve_case_court(_raw_cases(pages), loading.outline_pages(pages), courts)
-    return cases.select("page_no", "pos", "court_abbr", "court_id")
+    court_abbr = F.col("case.court.name_abbreviation").alias("court_abbr")
+    cases = case_pages.scan_case_pages(pages, [case_pages.COURT])
+    named = materialize(cases.select("page_no", "pos", court_abbr))
+    linked = loading.resolve_case_court(named, scan_table(spark, data_dir, "courts"))
+    return linked.select("page_no", "pos", "court_abbr", "court_id")
 
 
 RESOLVE_CASE_COURT_SQL = f"SELECT page_no, pos, court_abbr, court_id FROM {sql.loaded_cases()}"

@@ -16,7 +16,7 @@ from docketlens.operators.ordering import number_rows
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import DATE, NAMES, scan_case_pages
 from docketlens.sources.court_list import CURRENT_LIST_URL
-from docketlens.sources.tables import scan_table
+from docketlens.sources.tables import replacing, scan_table
 from docketlens.sources.workspace import materialize, new_folder
 
 
@@ -25,8 +25,8 @@ def load_states(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Lines with too few fields go to ``rejected_state_lines``. Returns the table as read back.
     """
-    lines = scan_table(spark, data_dir, "state_lines")
-    return build_states(lines, out_dir or new_folder(spark, "database"))
+    with replacing(spark, out_dir or new_folder(spark, "database")) as save:
+        return build_states(scan_table(spark, data_dir, "state_lines"), save)
 
 
 LOAD_STATES_SQL = """
@@ -51,13 +51,9 @@ def load_courts(
 
     A court whose state is not found stays, without one. Returns the table as read back.
     """
-    return build_courts(
-        scan_table(spark, data_dir, "court_pages"),
-        scan_table(spark, data_dir, "states"),
-        out_dir or new_folder(spark, "database"),
-        list_url,
-        capital_state_id,
-    )
+    pages, states = (scan_table(spark, data_dir, name) for name in ("court_pages", "states"))
+    with replacing(spark, out_dir or new_folder(spark, "database")) as save:
+        return build_courts(pages, states, save, list_url, capital_state_id)
 
 
 def _loaded_courts_sql(states: str) -> str:
@@ -75,11 +71,9 @@ def load_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     Cases are numbered by page and position, repeats kept. Unusable pages go to ``rejected_pages``.
     Returns the table as read back.
     """
-    return build_cases(
-        scan_table(spark, data_dir, "case_pages"),
-        scan_table(spark, data_dir, "courts"),
-        out_dir or new_folder(spark, "database"),
-    )
+    pages, courts = (scan_table(spark, data_dir, name) for name in ("case_pages", "courts"))
+    with replacing(spark, out_dir or new_folder(spark, "database")) as save:
+        return build_cases(pages, courts, save)
 
 
 LOAD_CASES_SQL = f"""
@@ -94,7 +88,7 @@ def rebuild_database(
     list_url: str = CURRENT_LIST_URL,
     capital_state_id: int = CAPITAL_STATE_ID,
 ) -> DataFrame:
-    """Build all three tables from the raw inputs, replacing those in ``out_dir``.
+    """Build all three tables from the raw inputs, replacing those in ``out_dir`` together.
 
     Returns each case as read back, with the length of its body, its court and its state. Other
     jobs can then take ``out_dir`` as their ``data_dir``.

@@ -4,35 +4,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_case
-from docketlens.operators.arrivals import new_rows
+from docketlens.operators import deliveries
 from docketlens.operators.frames import patch_rows
 from docketlens.operators.geography import count_by_court, join_courts_states
 from docketlens.operators.joins import lookup_join, shuffle_join, zero_fill
-from docketlens.operators.loading import (
-    build_courts,
-    build_states,
-    numbered_cases,
-    outline_pages,
-    resolve_case_court,
-)
+from docketlens.operators.loading import build_courts, build_states, decode_pages, loaded_cases
 from docketlens.plans import shared_sql as sql
 from docketlens.schemas import TABLES
 from docketlens.sources import files
-from docketlens.sources.case_pages import project_cases, scan_case_pages
 from docketlens.sources.incremental import AppendTable, MergedTable
-from docketlens.sources.tables import open_database, scan_table, write_table
+from docketlens.sources.tables import (
+    locate_table,
+    open_database,
+    replacing,
+    scan_table,
+    write_table,
+)
 from docketlens.sources.workspace import materialize, new_folder, release
 
 _LEDGER_SCHEMA = "page_no bigint, url string, verdict string, n_rows int"
 
-# The later of two deliveries of a case is the one that sorts higher by these columns.
-_RECENCY = ("fetched_at", "is_download", "row_id", "pos")
-_CASE_VALUES = ("case_name", "case_abbr", "decision_date", "body")
-_DELIVERY_SCHEMA = (
-    "source_id bigint, fetched_at timestamp, is_download boolean, row_id bigint, pos int, "
-    "case_name string, case_abbr string, decision_date string, body string"
-)
-
 
 def append_case_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, n_batches: int = 2
@@ -40,30 +31,35 @@ def append_case_batches(
     """Append the cached pages' cases to a copy of the stored cases, continuing their ids.
 
     Batch 0 is the copy, and each further batch is a range of pages. A batch counts once its pages
-    are listed, with their verdicts, in ``appended_pages``. A rerun takes up the pages after the
-    last one listed, whether a stop left them or they have landed since, and writes over a batch
-    that was cut short. Returns the table as read back, with the length of each body.
+    are listed, with their verdicts, in ``appended_pages``. A rerun takes up all pages that are not
+    listed. Ids follow the page numbers, so if a page has landed late, the batches with higher pages
+    are withdrawn and appended again after it. Returns the table as read back, with the length of
+    each body.
     """
     out_dir = out_dir or new_folder(spark, "database")
-    if files.is_same_place(spark, out_dir, data_dir):
-        raise ValueError("The copy of the cases needs a folder other than the one they are in.")
     db = open_database(spark, data_dir)
     table = AppendTable(spark, out_dir, "cases", TABLES["cases"])
     ledger = AppendTable(spark, out_dir, "appended_pages", _LEDGER_SCHEMA)
+    is_loaded = locate_table(spark, out_dir, "cases") != table.path
+    if is_loaded or files.is_same_place(spark, out_dir, data_dir):
+        raise ValueError("The copy of the cases needs a folder that holds no other cases.")
     if "0" not in table.batches():
         table.append(db.cases, 0)
 
-    pages, n_done = scan_table(spark, data_dir, "case_pages"), len(ledger.batches())
-    if n_done:
-        pages = pages.where(F.col("page_no") > ledger.read().agg(F.max("page_no")).first()[0])
     batch_no = F.col("batch").cast("int")
-    last_id = table.read().where(batch_no <= n_done).agg(F.max("case_id")).first()[0] or 0
-    outline = outline_pages(pages)
-    cases = resolve_case_court(numbered_cases(pages, outline, after=last_id), outline, db.courts)
-    for batch, (first, last) in enumerate(_page_ranges(outline, n_batches), n_done + 1):
-        in_batch = F.col("page_no").between(first, last)
-        table.append(cases.where(in_batch), batch)
-        ledger.append(outline.where(in_batch), batch)
+    if pending := _pending_pages(scan_table(spark, data_dir, "case_pages"), ledger.read()):
+        n_done, pages = pending
+        # The ledger comes last, so that a stop in between leads the next run to the same point.
+        table.withdraw_after(n_done)
+        ledger.withdraw_after(n_done)
+        last_id = table.read().agg(F.max("case_id")).first()[0] or 0
+        decoded = decode_pages(pages)
+        cases = loaded_cases(decoded, db.courts, after=last_id)
+        for batch, (first, last) in enumerate(_page_ranges(decoded.outline, n_batches), n_done + 1):
+            in_batch = F.col("page_no").between(first, last)
+            table.append(cases.where(in_batch), batch)
+            ledger.append(decoded.outline.where(in_batch), batch)
+        release(decoded.cases)
 
     return table.read().select(
         "case_id",
@@ -75,6 +71,20 @@ def append_case_batches(
     )
 
 
+def _pending_pages(pages: DataFrame, listed: DataFrame) -> tuple[int, DataFrame] | None:
+    """The last batch that ends before every unlisted page, and all pages after it; None if none."""
+    page_no = F.col("page_no")
+    first_new = shuffle_join(pages, listed, "page_no", "left_anti").agg(F.min(page_no)).first()[0]
+    if first_new is None:
+        return None
+    ends = listed.groupBy(F.col("batch").cast("int")).agg(F.max(page_no).alias("page_no"))
+    n_done, end = max(ends.where(page_no < first_new).collect(), default=(0, None))
+    is_pending = page_no > end if n_done else F.lit(True)
+    if not shuffle_join(listed.where(is_pending), pages, "page_no", "left_anti").isEmpty():
+        raise ValueError(f"Page {first_new} is late, and pages that were appended after it are gone.")
+    return n_done, pages.where(is_pending)
+
+
 def _page_ranges(pages: DataFrame, n_ranges: int) -> list[tuple[int, int]]:
     """The first and last number of consecutive, equally wide ranges that cover the pages."""
     first, last = pages.agg(F.min("page_no"), F.max("page_no")).first()
@@ -96,8 +106,7 @@ FROM {sql.loaded_cases()}
 
 def case_versions(spark: SparkSession, out_dir: str) -> MergedTable:
     """The table that ``upsert_case_versions`` keeps in a folder, to be read or compacted."""
-    schema = f"{_DELIVERY_SCHEMA}, n_deliveries bigint"
-    return MergedTable(spark, out_dir, "case_versions", schema, _latest)
+    return MergedTable(spark, out_dir, "case_versions", deliveries.SCHEMA, deliveries.latest)
 
 
 def upsert_case_versions(
@@ -111,53 +120,15 @@ def upsert_case_versions(
     """
     out_dir = out_dir or new_folder(spark, "versions")
     versions = case_versions(spark, out_dir)
-    without_id = AppendTable(spark, out_dir, "cases_without_id", _DELIVERY_SCHEMA)
-    for name, row_id in (("case_pages", "page_no"), ("fetched_pages", "fetch_id")):
-        if arrived := new_rows(scan_table(spark, data_dir, name), row_id, versions, name):
-            (pages, ids), is_download = arrived, name == "fetched_pages"
-            once = pages.dropDuplicates([row_id]) if is_download else pages
-            deliveries = materialize(_deliveries(once, row_id, is_download))
-            without_id.append(deliveries.where(F.isnull("source_id")), versions.next_batch())
-            counted = deliveries.dropna(subset="source_id").withColumn("n_deliveries", F.lit(1))
-            versions.add(counted, name, ids)
-            release(deliveries)
-    return versions.read().select("source_id", "fetched_at", *_CASE_VALUES, "n_deliveries")
-
-
-def _deliveries(pages: DataFrame, row_id: str, is_download: bool) -> DataFrame:
-    marked = pages.withColumns({"is_download": F.lit(is_download), "row_id": F.col(row_id)})
-    return project_cases(scan_case_pages(marked)).select("source_id", *_RECENCY, *_CASE_VALUES)
-
-
-def _latest(versions: DataFrame) -> DataFrame:
-    """One row per source case: its most recent row, with the deliveries of all its rows.
-
-    Winners are chosen without the texts, and only for the cases that have several rows.
-    """
-    recency = F.struct(*_RECENCY)
-    summary = versions.groupBy("source_id").agg(
-        F.max(recency).alias("latest"),
-        F.sum("n_deliveries").alias("total"),
-        F.count("*").alias("n"),
-    )
-    contested = materialize(summary.where(F.col("n") > 1).drop("n"))
-    return (
-        lookup_join(versions, contested, "source_id", "left")
-        .where(F.isnull("latest") | (recency == F.col("latest")))
-        .withColumn("n_deliveries", F.coalesce("total", "n_deliveries"))
-        .select(versions.columns)
-    )
+    for name in deliveries.ROW_IDS:
+        deliveries.take_in(scan_table(spark, data_dir, name), name, versions, out_dir)
+    values = ("case_name", "case_abbr", "decision_date", "body")
+    return versions.read().select("source_id", "fetched_at", *values, "n_deliveries")
 
 
 UPSERT_CASE_VERSIONS_SQL = f"""
-WITH delivered AS (
-    SELECT fetched_at, false AS is_download, page_no AS row_id, payload FROM case_pages
-    UNION SELECT fetched_at, true, fetch_id, payload FROM fetched_pages)
-SELECT source_id, fetched_at, case_name, case_abbr, decision_date, body,
-       count(*) OVER (PARTITION BY source_id) AS n_deliveries
-FROM {sql.page_cases("delivered")} WHERE source_id IS NOT NULL
-QUALIFY row_number() OVER (
-    PARTITION BY source_id ORDER BY fetched_at DESC, is_download DESC, row_id DESC, pos DESC) = 1
+SELECT source_id, fetched_at, case_name, case_abbr, decision_date, body, n_deliveries
+FROM {sql.latest_deliveries()}
 """
 
 
@@ -209,20 +180,21 @@ def relink_cases(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     if files.is_same_place(spark, out_dir, data_dir):
         raise ValueError("The relinked tables need a folder other than that of the stored ones.")
     old = open_database(spark, data_dir)
-    states = build_states(scan_table(spark, data_dir, "state_lines"), out_dir)
-    courts = build_courts(scan_table(spark, data_dir, "court_pages"), states, out_dir)
-
-    citation = fold_case("citation").alias("citation")
-    listed = join_courts_states(courts, states, "left").groupBy(citation)
-    first_listed = listed.agg(F.min(F.struct("court_id", "state_abbr")).alias("new"))
-    stored = join_courts_states(old.courts, old.states, "left").select(
-        "court_id", F.col("state_abbr").alias("old_state_abbr"), citation
-    )
-    moves = materialize(lookup_join(stored, first_listed, "citation", "left"))
-    moved = lookup_join(old.cases, moves, "court_id", "left").withColumns(
-        {"old_court_id": F.col("court_id"), "court_id": F.col("new.court_id")}
-    )
-    write_table(moved, out_dir, "cases")
+    with replacing(spark, out_dir) as save:
+        states = build_states(scan_table(spark, data_dir, "state_lines"), save)
+        courts = build_courts(scan_table(spark, data_dir, "court_pages"), states, save)
+
+        citation = fold_case("citation").alias("citation")
+        listed = join_courts_states(courts, states, "left").groupBy(citation)
+        first_listed = listed.agg(F.min(F.struct("court_id", "state_abbr")).alias("new"))
+        stored = join_courts_states(old.courts, old.states, "left").select(
+            "court_id", F.col("state_abbr").alias("old_state_abbr"), citation
+        )
+        moves = materialize(lookup_join(stored, first_listed, "citation", "left"))
+        moved = lookup_join(old.cases, moves, "court_id", "left").withColumns(
+            {"old_court_id": F.col("court_id"), "court_id": F.col("new.court_id")}
+        )
+        save(moved, "cases")
     outcome = (
         F.when(F.isnull("citation"), "no_court")
         .when(F.isnull("court_id"), "unlisted")

@@ -20,18 +20,24 @@ class AppendTable:
         self.path = table_path(folder, name)
         self.schema = schema
 
+    def _begun(self) -> list[str]:
+        children = files.child_names(self.spark, self.path)
+        return [child.removeprefix("batch=") for child in children if child.startswith("batch=")]
+
     def batches(self) -> list[str]:
         """The names of the batches that were written to their end."""
-        return [
-            child.removeprefix("batch=")
-            for child in files.child_names(self.spark, self.path)
-            if child.startswith("batch=") and files.is_complete(self.spark, f"{self.path}/{child}")
-        ]
+        return [b for b in self._begun() if files.is_complete(self.spark, f"{self.path}/batch={b}")]
 
     def append(self, rows: DataFrame, batch: int | str) -> None:
         """Write the rows as the named batch."""
         conform(rows, self.schema).write.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
+    def withdraw_after(self, batch: int) -> None:
+        """Leave the batches with higher numbers without rows, starting with the last."""
+        for later in sorted(map(int, self._begun()), reverse=True):
+            if later > batch:
+                self.append(self.spark.read.schema(self.schema).parquet(), later)
+
     def read(self) -> DataFrame:
         """The rows of all complete batches, each with the name of its ``batch``."""
         reader = self.spark.read.schema(f"{self.schema}, batch string")
@@ -84,6 +90,12 @@ class MergedTable:
         counts = F.col("batch").cast("int").between(max(starts, default=0), len(names) - 1)
         return self._merge(self._rows.read().where(counts).drop("batch"))
 
+    def history(self) -> DataFrame:
+        """All rows that were ever added, unmerged, each with the number of its ``batch``."""
+        added = [name for name in self._ledger.batches() if not name.endswith(self._COMPACTED)]
+        rows = self._rows.read().where(F.col("batch").isin(added))
+        return rows.withColumn("batch", F.col("batch").cast("int"))
+
     def compact(self) -> None:
         """Write the merged rows as one batch, after which no earlier batch is read any more."""
         batch = self.next_batch()

@@ -7,8 +7,7 @@ from docketlens.functions.dates import utc_day
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.operators.loading import (
     REJECTED_PAGES_SCHEMA,
-    outline_pages,
-    raw_cases,
+    decode_pages,
     rejected_pages,
     resolve_case_court,
 )
@@ -17,7 +16,7 @@ from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import OPINIONS_WITHOUT_TEXT, is_usable, opinions_of, parse_pages
 from docketlens.sources.incremental import AppendTable, UpsertTable, replace_by
 from docketlens.sources.tables import scan_table, table_path
-from docketlens.sources.workspace import materialize, materialize_with, new_folder
+from docketlens.sources.workspace import materialize, materialize_with, new_folder, release
 from docketlens.streaming.runner import catch_up, read_stream
 
 _LOADED_CASES_SCHEMA = (
@@ -43,10 +42,10 @@ def stream_load_cases(spark: SparkSession, data_dir: str, out_dir: str | None =
     rejected = AppendTable(spark, out_dir, "unloaded_pages", REJECTED_PAGES_SCHEMA)
 
     def load(pages: DataFrame, batch: int) -> None:
-        outline = outline_pages(pages)
+        outline, decoded = decode_pages(pages)
         rejected.append(rejected_pages(outline), batch)
-        courts = scan_table(spark, data_dir, "courts")
-        cases.append(resolve_case_court(raw_cases(pages), outline, courts), batch)
+        cases.append(resolve_case_court(decoded, scan_table(spark, data_dir, "courts")), batch)
+        release(decoded)
 
     catch_up(read_stream(spark, data_dir, "case_pages"), out_dir, "loaded_cases", load)
     return cases.read().drop("batch")

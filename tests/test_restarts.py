@@ -12,10 +12,7 @@ from docketlens.sources.tables import read_saved, scan_table, table_path
 from tests import awkward
 from tests.building import case, hour, land, payload, result, write_tables
 from tests.comparing import assert_matches_sql, assert_rows, listed
-
-
-class Stop(Exception):
-    """Stands for the application being killed."""
+from tests.stopping import Stop, stopped_in
 
 
 def test_a_rebuild_replaces_whatever_was_stored(spark, awkward_tables, out_dir):
@@ -49,6 +46,26 @@ def test_an_append_resumes_after_a_half_written_batch(spark, tmp_path, out_dir,
     assert_matches_sql(job(spark, folder, out_dir), job, folder)
 
 
+def test_a_late_page_is_appended_in_its_place(spark, tmp_path, out_dir):
+    def page(number):
+        return number, f"page-{number}", "us", hour(0), payload(result(number))
+
+    job, stored = upkeep.append_case_batches, [case(7, "stored")]
+    folder = write_tables(tmp_path / "all", cases=stored, case_pages=list(map(page, (10, 20, 30))))
+    job(spark, folder, out_dir, n_batches=3)
+    untouched = set(Path(table_path(out_dir, "cases"), "batch=1").iterdir())
+    with pytest.raises(ValueError, match="Page 15 is late"):
+        job(spark, write_tables(tmp_path / "rotated", case_pages=[page(15)]), out_dir)
+
+    land(folder, "case_pages", [page(15)])
+    with stopped_in("appended_pages"):
+        job(spark, folder, out_dir)
+    appended = job(spark, folder, out_dir, n_batches=1).select("case_id", "case_abbr")
+    assert_rows(appended, [(7, "C7"), (8, "C10"), (9, "C15"), (10, "C20"), (11, "C30")])
+    assert scan_table(spark, out_dir, "cases").count() == 5
+    assert all(path.exists() for path in untouched)
+
+
 def test_an_upsert_survives_a_stop_that_destroys_a_partition(spark, out_dir, monkeypatch):
     schema = "key int, value string, part int"
     table = UpsertTable(spark, out_dir, "values", schema, "part")

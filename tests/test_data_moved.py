@@ -1,27 +1,20 @@
 """Jobs shuffle and write no more than their work calls for."""
 
-import random
-
 import pytest
 
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.ordering import number_rows
-from docketlens.plans import upkeep, vocabulary
+from docketlens.plans import harvesting, loading, revisions, upkeep, vocabulary
 from docketlens.sources.workspace import materialize
 from docketlens.streaming import pages
-from tests.building import hour, land, payload, result, write_tables
-from tests.comparing import assert_rows
+from tests.building import court, hour, land, noise, payload, result, write_tables
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.measuring import measure_work
 
 
-def _noise(seed: int) -> str:
-    """A made-up text of 4 KB that hardly compresses."""
-    return random.Random(seed).randbytes(2_000).hex(" ", 100)
-
-
 def _page(number: int, hours: int) -> tuple:
     """A row of either table of pages, whose account or jurisdiction is as bulky as its case."""
-    text = _noise(number)
+    text = noise(number)
     return number, f"page-{number}", text, hour(hours), payload(result(number, [text]))
 
 
@@ -30,6 +23,9 @@ def _page(number: int, hours: int) -> tuple:
     [
         (upkeep.upsert_case_versions, "fetched_pages"),
         (vocabulary.refresh_token_counts, "case_pages"),
+        (harvesting.merge_responses, "case_pages"),
+        (harvesting.merge_responses, "fetched_pages"),
+        (revisions.revise_reports, "fetched_pages"),
         (pages.stream_response_cache, "fetched_pages"),
         (pages.stream_daily_quota, "fetched_pages"),
     ],
@@ -47,10 +43,26 @@ def test_a_small_batch_neither_shuffles_nor_rewrites_what_is_stored(
     assert 0 < second.written_bytes < 100_000
 
 
+@pytest.mark.parametrize("job", [harvesting.lookup_responses, loading.load_cases])
+def test_pages_are_parsed_once_and_no_text_is_shuffled_at_any_size(any_spark, tmp_path, job):
+    folder = write_tables(
+        tmp_path,
+        courts=[court(1, None)],
+        harvests=[(n, f"page-{n}") for n in range(100, 700)],
+    )
+    for first in range(3):
+        land(folder, "case_pages", [_page(n, 0) for n in range(first, 600, 3)])
+    work = measure_work(
+        any_spark, tmp_path, lambda: assert_matches_sql(job(any_spark, folder), job, folder)
+    )
+    assert work.parsing_queries == 1
+    assert work.shuffled_bytes < 0.05 * 600 * len(noise(0))
+
+
 def test_numbering_shuffles_the_rows_once(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    texts = [_noise(n) for n in range(500)]
+    texts = [noise(n) for n in range(500)]
     rows = materialize(literal_rows(session, zip(texts), "text string"))
 
     def number():

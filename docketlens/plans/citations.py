@@ -21,6 +21,14 @@ from docketlens.sources.workspace import materialize
 
 # Starting only at the first letter of a run, and never giving letters back, keeps a scan linear.
 _MENTION = r"(?<!\p{L})\p{L}++ v\. \p{L}++"
+_FULL_CITE = rf"({_MENTION}) \(([^()]+) ([0-9]{{4}})\)"
+# From the best to the worst, each with what a case must have in common with the cite to earn it.
+_VERDICTS = {
+    "ok": ("court", "year"),
+    "wrong_year": ("court",),
+    "wrong_court": ("year",),
+    "wrong_both": (),
+}
 
 
 def _mentions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +90,73 @@ ANTI JOIN (SELECT case_abbr FROM cases) USING (case_abbr) GROUP BY ALL
 """
 
 
+def _by_verdict(rows: DataFrame, *kept: str) -> DataFrame:
+    """A row for each verdict's ``rank``, under a ``key`` of the name and what that verdict needs."""
+    keys = (F.to_json(F.struct("cited_abbr", *needed)) for needed in _VERDICTS.values())
+    return rows.select(*kept, F.posexplode(F.array(*keys)).alias("rank", "key"))
+
+
+def check_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each full citation, ``A v. B (court year)``, against the stored cases of that name.
+
+    A case's court fits if it has the cited abbreviation, or if neither is a district court. The
+    ``verdict`` is the best that some case earns: ``ok``, ``wrong_year``, ``wrong_court`` or
+    ``wrong_both``, with the lowest such id as ``target_id``; without a case it is ``unknown``.
+
+    Cites are never paired with cases. The cases are reduced to one per key of each verdict, and
+    each distinct cite looks up its four keys, so a very common name costs no more than a rare one.
+    """
+    _, courts, cases = open_database(spark, data_dir)
+    cite = ["cited_abbr", "cited_court", "cited_year"]
+    found = F.posexplode(F.regexp_extract_all("body", F.lit(_FULL_CITE), 0)).alias("place", "text")
+    citing = scan_texts(spark, data_dir).where(F.col("body").contains(" v. "))
+    listed = citing.select("case_id", found).select(
+        "case_id",
+        (F.col("place") + 1).alias("cite_no"),
+        *(F.regexp_extract("text", _FULL_CITE, n).alias(name) for n, name in enumerate(cite, 1)),
+    )
+    year = F.left("decision_date", F.lit(4)).alias("year")
+    name = F.col("case_abbr").alias("cited_abbr")
+    named = cases.where(name.contains(" v. ")).select("case_id", "court_id", name, year)
+    citations = courts.select("court_id", F.col("citation").alias("court"))
+    candidates = lookup_join(named, citations, "court_id", "left")
+    firsts = _by_verdict(candidates, "case_id").groupBy("rank", "key")
+    cites, targets = side_by_side(
+        spark,
+        lambda: materialize(listed),
+        lambda: materialize(firsts.agg(F.min("case_id").alias("target_id"))),
+    )
+
+    known = citations.select("court", F.col("court").alias("cited_court")).distinct()
+    distinct = lookup_join(cites.select(cite).distinct(), known, "cited_court", "left")
+    asking = _by_verdict(distinct.withColumn("year", F.col("cited_year")), *cite)
+    earned = lookup_join(asking, targets, ["rank", "key"])
+    best = materialize(earned.groupBy(cite).agg(F.min(F.struct("rank", "target_id")).alias("best")))
+    verdict = F.coalesce(F.get(F.lit(list(_VERDICTS)), "best.rank"), F.lit("unknown"))
+    checked = lookup_join(cites, best, cite, "left")
+    return checked.select("case_id", "cite_no", *cite, verdict.alias("verdict"), "best.target_id")
+
+
+CHECK_CITATIONS_SQL = r"""
+WITH cites AS (
+    SELECT case_id, cite_no::INTEGER AS cite_no, unnest(regexp_extract(
+        text, '(?s)(.+) \((.+) (.{4})\)', ['cited_abbr', 'cited_court', 'cited_year']))
+    FROM (SELECT case_id, unnest(found) AS text, generate_subscripts(found, 1) AS cite_no
+          FROM (SELECT case_id, regexp_extract_all(
+                    body, '\p{L}+ v\. \p{L}+ \([^()]+ [0-9]{4}\)') AS found FROM cases))),
+pairs AS (
+    SELECT cites.*, c.case_id AS target_id,
+           4 - 2 * coalesce(citation = cited_court,
+                            cited_court NOT IN (SELECT citation FROM courts))::INTEGER
+             - coalesce(starts_with(decision_date, cited_year), false)::INTEGER AS rank
+    FROM cites LEFT JOIN cases c ON case_abbr = cited_abbr LEFT JOIN courts USING (court_id))
+SELECT case_id, cite_no, cited_abbr, cited_court, cited_year,
+       if(target_id IS NULL, 'unknown', ['ok', 'wrong_year', 'wrong_court', 'wrong_both'][rank])
+           AS verdict, target_id
+FROM pairs QUALIFY row_number() OVER (PARTITION BY case_id, cite_no ORDER BY rank, target_id) = 1
+"""
+
+
 def _edges(spark: SparkSession, data_dir: str) -> DataFrame:
     links = case_references(spark, data_dir).select("case_id", "target_id")
     return materialize(links.toDF("source", "target"))

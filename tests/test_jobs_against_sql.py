@@ -16,7 +16,7 @@ ACTING_ON_COUNTS = """
     harvest_resume_points indexed_phrase_search monthly_caseload_by_circuit precedent_reach
     ranked_search rebuild_database reference_families refresh_token_counts run_commands
     similar_cases stream_response_cache stream_search_alerts stream_state_dashboard
-    validate_database word_bursts
+    validate_database word_bursts indexed_cases_matching merge_responses revise_reports
 """.split()
 
 # Jobs that between them take every path meant for tables too large to broadcast.
@@ -24,6 +24,7 @@ ACTING_ON_SIZES = """
     boolean_search case_references cases_by_state frequency_series_report indexed_phrase_search
     limit_page_chain load_cases match_rate_all_terms phrase_frequency_by_date ranked_search
     stream_search_alerts suggest_court_matches word_collocates word_series_correlation
+    check_citations lookup_responses merge_responses preview_search_terms revise_reports
 """.split()
 
 RUNS = [

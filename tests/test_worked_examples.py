@@ -53,6 +53,24 @@ DOCKET = PLACES | {
     "search_terms": [(1, "wom_n"), (2, ""), (3, None), (4, "zz")],
 }
 example("count_cases", DOCKET, (3,))
+example("count_by_state", DOCKET, ("AA", "Aa", 2), ("BB", "Bb", 1))
+example(
+    "cases_named_like",
+    DOCKET,
+    (1, "Ames v. Bell", "2016-01-05", 1),
+    pattern="aMES v_ %",
+)
+example(
+    "preview_search_terms",
+    DOCKET | {"search_terms": list(enumerate(["WOM_n", "", None, "manly%(d.", "a%b", "mane"]))},
+    *[(0, "WOM_n", 4), (1, "", 5), (2, None, 0), (3, "manly%(d.", 1), (4, "a%b", 5), (5, "mane", 0)],
+)
+example(
+    "word_list_frequency",
+    DOCKET | {"command_lines": list(enumerate(["time_plot B.\twoman B.", "TIME_PLOT A", None]))},
+    *[("B.", "2016-01", 2, 0.25), ("B.", "2017-01", 0, None), ("B.", "2016-02", 0, 0.0)],
+    *[("woman", "2016-01", 0, 0.0), ("woman", "2017-01", 0, None), ("woman", "2016-02", 1, 1.0)],
+)
 example("filter_token_equals", DOCKET, (4, None, 0, "woman"), (5, "2016-02-30", 0, "woman"))
 example(
     "tokens_by_date",
@@ -217,6 +235,37 @@ CITING = PLACES | {
 example("case_references", CITING, (2, 1, "A v. B", 2), (2, 3, "C v. D", 1), (4, 3, "C v. D", 1))
 example("missing_precedents", CITING, ("X v. Y", 2, 3, 2))
 example("co_cited_cases", CITING, (1, 1, 3, 1, 0.5), (3, 1, 1, 1, 0.5))
+example(
+    "co_cited_cases",
+    {
+        "cases": [
+            *(case(n, None, abbr=f"{side} v. X") for n, side in enumerate("ABCD", 1)),
+            *(case(5, "A v. X B v. X C v. X D v. X"), case(6, "A v. X D v. X D v. X")),
+        ]
+    },
+    *[(1, 1, 4, 2, 1.0), (1, 2, 2, 1, 0.5), (4, 1, 1, 2, 1.0), (4, 2, 2, 1, 0.5)],
+    *[(2, 1, 1, 1, 0.5), (2, 2, 3, 1, 1.0), (3, 1, 1, 1, 0.5), (3, 2, 2, 1, 1.0)],
+    top=2,
+)
+CHECKED_CITES = [
+    *[("Éa v. B", "D. A.", "2016", "ok", 2), ("Éa v. B", "D. A.", "2017", "wrong_year", 1)],
+    *[("Éa v. B", "D. B.", "2016", "wrong_court", 2), ("Éa v. B", "D. B.", "1999", "wrong_both", 1)],
+    *[("Éa v. B", "9th\nCir. 1900", "2017", "ok", 4), ("Éa v. B", "d. a.", "2018", "ok", 5)],
+    *[("xÉa v. B", "D. A.", "2016", "unknown", None), ("Éa v. B", "D. A.", "2016", "ok", 2)],
+]
+example(
+    "check_citations",
+    {
+        "courts": PLACES["courts"],
+        "cases": [
+            case(1, "Éa v. B (2016) Éa v. B (D. (A.) 2016) Éa v. B (D. A. 16)", 1, None, "Éa v. B"),
+            *(case(n, None, 1, "2016-02", "Éa v. B") for n in (3, 2)),
+            *(case(4, "", None, "2017", "Éa v. B"), case(5, "", 99, "2018", "Éa v. B")),
+            case(6, "".join("Z v. {} ({} {})".format(*cite[:3]) for cite in CHECKED_CITES)),
+        ],
+    },
+    *[(6, number, *cite) for number, cite in enumerate(CHECKED_CITES, 1)],
+)
 example(
     "leading_cases_matching",
     CITING,
@@ -242,6 +291,27 @@ PAGES = PLACES | {
     "harvests": list(enumerate(["a", "broken", "round", "new"], 1)),
 }
 example("filter_corpus", PAGES, (1, 1, 1, "C1", "2016-01-01"))
+example("assign_ids", PAGES, (1, 1, "a", 0), (2, 1, "a", 1), (3, 2, "b", 0))
+example("resolve_case_court", PAGES, (1, 0, "D.", None), (1, 1, "d. a.", 1), (2, 0, "D. B.", 2))
+ABBREVIATED = payload(*(result(1, court_abbr=a) for a in ("d. b.", "d. b.", "D. _.", "D.")), {})
+example(
+    "resolve_court_abbreviations",
+    PLACES | {"case_pages": [page(1, "a", ABBREVIATED), page(2, "b", "{")]},
+    *[("d. b.", 2, 1, 2), ("D. _.", 1, 4, 1), ("D.", 1, 0, None), (None, 1, 0, None)],
+)
+example("number_page_chains", PAGES, (1, 1, "a", 1), (1, 2, "b", 2), (3, 1, "round", 4))
+example(
+    "limit_page_chain",
+    PAGES,
+    *[(1, 1, "a"), (1, 2, "b"), (3, 1, "round"), (3, 2, "round"), (3, 3, "round")],
+    max_pages=3,
+)
+example(
+    "lookup_responses",
+    PAGES | {"harvests": [(1, "broken"), (2, "new"), (3, "new"), (4, "B")]},
+    *[("b", True, 2, LATER), ("broken", True, 3, "{"), ("new", False, None, None)],
+    *[("round", True, 4, payload(next_url="round")), ("B", False, None, None)],
+)
 example("opinions_by_author", PAGES, ("Ames, Judge", 3, 1, 1 / 3), (None, 1, 0, 0.0))
 example(
     "match_rate_by_opinion_type",
@@ -319,6 +389,31 @@ EDITION = {
         (CURRENT_LIST_URL, hour(2), listing("d. b.", "D. A.", "D. B.")),
     ],
 }
+example(
+    "load_states",
+    EDITION,
+    *[(1, "Bb", "BB", "Pr.", "North", "Lakes", "3"), (2, "Aa", "AA", "Pr.", "North", "Lakes", "3")],
+)
+ODD_LIST = court_list(
+    ("Eastern District of BB", " E.D. ", "11th", "1900", "2[a]"),
+    ("District of Columbia", "D.C.", "D.C.", "May", "+3"),
+    ("District of Far Away", "F."),
+)
+LISTED = PLACES | {"court_pages": [(CURRENT_LIST_URL, hour(0), ODD_LIST), ("lost", hour(1), None)]}
+example(
+    "load_courts",
+    LISTED,
+    (1, 2, "Eastern District of BB", "E.D.", "11", 1900, None),
+    (2, 51, "District of Columbia", "D.C.", "D.C.", None, 3),
+    (3, None, "District of Far Away", "F.", None, None, None),
+)
+example(
+    "scrape_court_lists",
+    LISTED,
+    (CURRENT_LIST_URL, 1, "BB", "Eastern District of BB", "E.D.", "11th", "1900", "2[a]"),
+    (CURRENT_LIST_URL, 2, *["District of Columbia"] * 2, "D.C.", "D.C.", "May", "+3"),
+    (CURRENT_LIST_URL, 3, "Far Away", "District of Far Away", "F.", None, None, None),
+)
 example(
     "court_list_changes",
     EDITION,

@@ -1,147 +1,244 @@
 """Exact search for the highest inner products, by aggregation without random access.
 
-The vectors are dealt into blocks, and each block keeps one sorted list per dimension. A query reads
-the lists from the end that its weights favour. A vector's entries that were read are known, and the
-others lie between the last entry read and the end of their list, which bounds its score from both
-sides. Reading stops once no vector outside the k best lower bounds can reach them (Fagin, Lotem and
-Naor, "Optimal aggregation algorithms for middleware", 2003). Only then are the winners' exact
-scores resolved, and the winners of all blocks merged.
+The vectors are dealt into tiles, and a task splits its tile into blocks of similar vectors. Each
+block keeps one sorted list per dimension, which the queries read from both ends. A vector's entries
+that were read are known, and the others lie between the last two entries read, which bounds its
+score from both sides. Reading stops once no vector outside the k best lower bounds can reach them
+(Fagin, Lotem and Naor, "Optimal aggregation algorithms for middleware", 2003). Only then are the
+winners' exact scores resolved.
+
+A query starts with its most promising block and carries its k-th best score on to the others, so it
+leaves many of them early or unread. The winners of all tiles are merged by Spark.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlens.operators.frames import with_column_once
 from docketlens.operators.ordering import top_per_group
 from docketlens.operators.sizing import shuffle_partitions
 from docketlens.sources.workspace import materialize_with
 
 # The shares of the lists after which a query checks whether it may stop.
-_CHECKPOINTS = (1 / 16, 1 / 2, 7 / 8, 31 / 32, 127 / 128, 1)
-_QUERIES_AT_ONCE = 128
+_CHECKPOINTS = (3 / 4, 15 / 16, 1)
+_BLOCK_VECTORS = 512
+_QUERIES_AT_ONCE = 1_024
+# A vector is copied to every tile of queries, so these are wider.
+_QUERY_TILE_WIDENING = 4
 _EXACT_IN_A_DOUBLE = 2**53
+_LEAST_LONG, _MOST_LONG = -(2**63), 2**63 - 1
 
 
 def quantize(embedding: Column | str, scale: int) -> Column:
-    """Each component times ``scale``, rounded down; null where it is null or not finite."""
+    """Each component times ``scale``, rounded down; null where it is null or not finite.
+
+    The results are doubles, which hold them exactly however large they are.
+    """
 
     def whole(component: Column) -> Column:
         scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        rounded = F.when(F.abs(scaled) < _EXACT_IN_A_DOUBLE, F.floor(scaled))
+        return rounded.when(F.abs(scaled) < math.inf, scaled)
 
     return F.transform(embedding, whole)
 
 
+def _exactly(values: np.ndarray, kind: np.dtype | type) -> np.ndarray:
+    """Whole numbers as doubles, or with the kind ``object`` as Python's unbounded integers."""
+    return values.astype(float) if kind == float else np.frompyfunc(int, 1, 1)(values)
+
+
 class SortedLists:
-    """A block's lists, read from the top, with the bounds that this puts on every entry.
+    """A block's lists, as the steps in which they are read from both ends towards the middle.
 
-    Each dimension is also listed negated, which serves the queries that weigh it negatively.
+    Entries are counted from the middle of their list. A step has the entries that it reads, with 0
+    for all others, and the least and the most that an entry can be which is still unread.
     """
 
     def __init__(self, vectors: np.ndarray):
-        entries = np.hstack([vectors, -vectors])
-        self._owners = np.argsort(-entries, axis=0)
-        self._entries = np.take_along_axis(entries, self._owners, axis=0)
-        self.depth = 0
-        self.at_least = np.tile(self._entries[-1], (len(vectors), 1))
-        self.at_most = np.tile(self._entries[0], (len(vectors), 1))
-
-    def read_to(self, depth: int) -> None:
-        """Read on in all lists until ``depth`` entries of each are known."""
-        unread = slice(self.depth, depth)
-        np.put_along_axis(self.at_least, self._owners[unread], self._entries[unread], axis=0)
-        self.at_most, self.depth = np.maximum(self.at_least, self._entries[depth - 1]), depth
-
-
-def best_in_block(queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Rows of query, vector and the depth read, for each query's ``k`` best vectors in no order.
-
-    ``own`` is the vector that each query must pass over, or -1. Ties go to the earlier vector.
+        n, owners = len(vectors), np.argsort(vectors, axis=0)
+        entries = np.take_along_axis(vectors, owners, axis=0)
+        self.middle, self.steps = entries[n // 2], []
+        entries, low, high = entries - self.middle, 0, n
+        self.ends = entries[[0, -1]]
+        for share in _CHECKPOINTS:
+            depth = math.ceil(share * n / 2)
+            new, newly_read = np.r_[low:depth, n - depth : high], np.zeros_like(vectors)
+            np.put_along_axis(newly_read, owners[new], entries[new], axis=0)
+            low, high = depth, n - depth
+            self.steps.append((newly_read, entries[[low - 1, high]] * (low < high)))
+
+
+def _reach(queries: np.ndarray, least: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """The highest inner product of each query with a vector between these bounds."""
+    return np.maximum(queries, 0) @ most + np.minimum(queries, 0) @ least
+
+
+def best_in_block(
+    queries: np.ndarray, lists: SortedLists, floors: np.ndarray, is_barred: np.ndarray, k: int
+) -> tuple[np.ndarray, int]:
+    """Which vectors win for each query, and the number of list entries that went into any bound.
+
+    The winners are the ``k`` best that are not barred, less those that are proven to score below
+    the query's floor. Ties go to the earlier vector.
+    """
+    wins, n_touched = np.zeros_like(is_barred), len(queries) * lists.ends.size
+    floors, alive = floors - queries @ lists.middle, np.arange(wins.shape[1])
+    reading = np.flatnonzero(_reach(queries, *lists.ends) >= floors)
+    known = np.where(is_barred[reading], -math.inf, np.zeros(1, queries.dtype))
+    floors = floors[reading]
+    for newly_read, unread in lists.steps:
+        weights, entries = queries[reading], newly_read[alive]
+        known += weights @ entries.T
+        n_touched += len(reading) * np.count_nonzero(entries)
+        rise, fall = _reach(weights, *unread), _reach(-weights, *unread)
+        if len(rising := np.flatnonzero((known > (floors + fall)[:, None]).sum(axis=1) >= k)):
+            floors[rising] = np.partition(known[rising], -k)[:, -k] - fall[rising]
+        may_qualify = (known >= (floors - rise)[:, None]) & (known > -math.inf)
+        goes_on = may_qualify.sum(axis=1) > k
+        rows, columns = np.nonzero(may_qualify[~goes_on])
+        wins[reading[~goes_on][rows], alive[columns]] = True
+        survives = may_qualify[goes_on].any(axis=0)
+        reading, floors, alive = reading[goes_on], floors[goes_on], alive[survives]
+        known = known[goes_on][:, survives]
+    # Only a tie outlasts the lists.
+    wins[reading[:, None], alive[np.argsort(-known, kind="stable")[:, :k]]] = True
+    return wins, n_touched
+
+
+def _similar_blocks(vectors: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows in ascending blocks, halved across the line between two vectors far apart."""
+    if len(rows) > _BLOCK_VECTORS:
+        points = np.arcsinh(vectors[rows])
+        one = points[abs(points - points[0]).sum(axis=1).argmax()]
+        other = points[abs(points - one).sum(axis=1).argmax()]
+        for half in np.array_split(rows[np.argsort(points @ (one - other))], 2):
+            yield from _similar_blocks(vectors, half)
+    elif len(rows):
+        yield np.sort(rows)
+
+
+class TileSearch:
+    """The best vectors that each query of a task has met so far, by falling score.
+
+    ``rows`` has their row numbers, or -1, and ``scores`` their exact scores. ``own`` is the row
+    that each query must pass over, or -1. Doubles are used wherever they are exact, so a huge
+    vector slows down only the sums that it takes part in.
     """
-    n, n_dimensions = vectors.shape
-    reach = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) + 1
-    exact = float if reach * n_dimensions * n < _EXACT_IN_A_DOUBLE else object
-    # Bounds are on n * score - position, under which no two vectors tie.
-    weights = n * np.maximum(np.hstack([queries, -queries]), 0).astype(exact)
-    lists, positions, last = SortedLists(vectors.astype(exact)), np.arange(n), n - min(k, n)
-    is_reading, winners = np.ones(len(queries), bool), []
-    for share in _CHECKPOINTS:
-        lists.read_to(math.ceil(share * n))
-        reading = np.flatnonzero(is_reading)
-        for start in range(0, len(reading), _QUERIES_AT_ONCE):
-            some = reading[start : start + _QUERIES_AT_ONCE]
-            lower = weights[some] @ lists.at_least.T - positions
-            upper = weights[some] @ lists.at_most.T - positions
-            is_own = own[some, None] == positions
-            lower[is_own] = -math.inf
-            may_qualify = (upper >= np.partition(lower, last)[:, last, None]) & ~is_own
-            stops = np.count_nonzero(may_qualify, axis=1) <= k
-            rows, columns = np.nonzero(may_qualify[stops])
-            depths = np.full(len(rows), lists.depth)
-            winners.append(np.column_stack([some[stops][rows], columns, depths]))
-            is_reading[some[stops]] = False
-        if not is_reading.any():
-            break
-    return np.concatenate(winners)
+
+    def __init__(self, queries: np.ndarray, vectors: np.ndarray, own: np.ndarray, k: int):
+        self._queries, self._vectors, self._own, self._k = queries, vectors, own, k
+        self.rows = np.full((len(queries), k), -1)
+        self.scores = np.full((len(queries), k), -math.inf, object)
+        self.n_touched = 0
+
+    def run(self) -> None:
+        """Let every query meet every block, the one with its highest bound first."""
+        limit = math.isqrt(_EXACT_IN_A_DOUBLE // (8 * self._vectors.shape[1]))
+        asks_huge, is_huge = (
+            (abs(matrix.astype(float)) > limit).any(axis=1)
+            for matrix in (self._queries, self._vectors)
+        )
+        kinds = map(np.flatnonzero, (~is_huge, is_huge))
+        blocks = [block for rows in kinds for block in _similar_blocks(self._vectors, rows)]
+        rough = [self._vectors[block].astype(float) for block in blocks]
+        bounds = [_reach(self._queries, some.min(axis=0), some.max(axis=0)) for some in rough]
+        firsts, lists = np.argmax(bounds, axis=0), list(map(SortedLists, rough))
+        for is_first_visit in (True, False):
+            for number, block in enumerate(blocks):
+                visits = (firsts == number) == is_first_visit
+                needs_ints = asks_huge | is_huge[block[0]]
+                self._visit(np.flatnonzero(visits & ~needs_ints), block, lists[number])
+                if len(asking := np.flatnonzero(visits & needs_ints)):
+                    self._visit(asking, block, SortedLists(_exactly(self._vectors[block], object)))
+
+    def _visit(self, asking: np.ndarray, block: np.ndarray, lists: SortedLists) -> None:
+        kind = lists.middle.dtype
+        for start in range(0, len(asking), _QUERIES_AT_ONCE):
+            some = asking[start : start + _QUERIES_AT_ONCE]
+            queries, is_own = _exactly(self._queries[some], kind), self._own[some, None] == block
+            floors = self.scores[some, -1].astype(kind)
+            wins, n_touched = best_in_block(queries, lists, floors, is_own, self._k)
+            self.n_touched += n_touched
+            winning, won = np.nonzero(wins)
+            scores = (queries[winning] * _exactly(self._vectors[block[won]], kind)).sum(axis=1)
+            self._merge(some[winning], block[won], _exactly(scores, object))
+
+    def _merge(self, asking: np.ndarray, rows: np.ndarray, scores: np.ndarray) -> None:
+        changed = np.unique(asking)
+        asking = np.append(asking, changed.repeat(self._k))
+        rows, scores = np.append(rows, self.rows[changed]), np.append(scores, self.scores[changed])
+        order = np.lexsort([rows, -scores, asking])
+        best = order[asking[order].searchsorted(changed)[:, None] + np.arange(self._k)]
+        self.rows[changed], self.scores[changed] = rows[best], scores[best]
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own: bool) -> pa.Table:
+    """Each query's winners. A ``score`` beyond 64 bits is clipped, with an ``excess`` of 1 or -1."""
     tile = tile.sort_by("vec_id")
     lists = tile["vector"].combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    matrix = np.zeros((len(tile), max(1, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    lengths, entries = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()
+    matrix = np.zeros((len(tile), max(1, lengths.max())), entries.dtype)
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = entries
     ids, is_query = tile["vec_id"].to_numpy(), tile["is_query"].to_numpy()
-    queries, vectors = matrix[is_query], matrix[~is_query]
     query_ids, vec_ids = ids[is_query], ids[~is_query]
 
-    winners = np.zeros((0, 3), np.int64)
-    if len(queries) and len(vectors):
-        has_own = skip_own & np.isin(query_ids, vec_ids)
-        own = np.where(has_own, vec_ids.searchsorted(query_ids), -1)
-        winners = best_in_block(queries, vectors, own, k)
-    asking, found, _ = winners.T
-    scores = (queries[asking] * vectors[found]).sum(axis=1)
-    return pa.table({"query_id": query_ids[asking], "vec_id": vec_ids[found], "score": scores})
+    own = np.where(skip_own & np.isin(query_ids, vec_ids), vec_ids.searchsorted(query_ids), -1)
+    search = TileSearch(matrix[is_query], matrix[~is_query], own, min(k, len(vec_ids)))
+    if search.rows.size:
+        search.run()
+    found = np.nonzero(search.rows >= 0)
+    clipped = np.clip(search.scores[found], _LEAST_LONG, _MOST_LONG)
+    return pa.table(
+        {
+            "query_id": query_ids[found[0]],
+            "vec_id": vec_ids[search.rows[found]],
+            "score": clipped.astype(np.int64),
+            "excess": np.sign(search.scores[found] - clipped).astype(np.int8),
+        }
+    )
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    """The vectors that take part, each with its ``block``, and the number of blocks."""
-    vector = F.col("vector").cast("array<bigint>")
-    squared_length = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.isnotnull("vec_id") & (squared_length < 2.0**63))
-    by_id = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    distinct, size = materialize_with(by_id.agg(F.min(vector).alias("vector")), n=F.count("*"))
-    n_blocks = max(1, math.ceil(size["n"] / block_rows))
-    return distinct.withColumn("block", F.pmod(F.xxhash64("vec_id"), n_blocks)), n_blocks
+def _in_parts(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
+    """The vectors that take part, each with its ``part``, and the number of parts."""
+    given = rows.select(F.col("vec_id").cast("long"), "vector")
+    usable = with_column_once(given, "vector", F.col("vector"))
+    by_id = usable.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull)).groupBy("vec_id")
+    distinct, size = materialize_with(by_id.agg(F.min("vector").alias("vector")), n=F.count("*"))
+    n_parts = max(1, math.ceil(size["n"] / part_rows))
+    return distinct.withColumn("part", F.pmod(F.xxhash64("vec_id"), n_parts)), n_parts
 
 
 def top_inner_products(
-    queries: DataFrame, vectors: DataFrame, k: int, skip_own: bool = True, block_rows: int = 4_096
+    queries: DataFrame, vectors: DataFrame, k: int, skip_own: bool = True, tile_rows: int = 8_192
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, all if fewer.
 
-    Both tables have ``vec_id`` and a ``vector`` of whole numbers; other columns are ignored. With
-    ``skip_own``, a query passes over the vector that has its id. Ties go to the lower ``vec_id``.
-    A task holds one block of each table at a time, of about ``block_rows`` rows.
+    Both tables have ``vec_id`` and a ``vector`` of whole numbers, as integers or doubles of any
+    size; other columns are ignored. With ``skip_own``, a query passes over the vector that has its
+    id. Ties go to the lower ``vec_id``. A task holds about ``tile_rows`` vectors at a time, and
+    four times as many queries. Scores are exact, and it is an error only if one that is returned
+    does not fit in 64 bits.
 
     A shorter vector counts as padded with zeros. Rows take no part if their id, their vector or one
-    of its components is null, or if their squared length does not fit in 64 bits. Rows that share
-    an id count once, with the least of their vectors.
+    of its components is null. Rows that share an id count once, with the least of their vectors.
+    If either table is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    asking, n_query_blocks = _in_blocks(queries, block_rows)
-    offered, n_vector_blocks = _in_blocks(vectors, block_rows)
-    n_tiles, first_tile = n_query_blocks * n_vector_blocks, F.col("block") * n_vector_blocks
-    query_tiles = F.sequence(first_tile, first_tile + n_vector_blocks - 1)
-    vector_tiles = F.sequence("block", F.lit(n_tiles - 1), F.lit(n_vector_blocks))
+    asking, n_query_parts = _in_parts(queries, _QUERY_TILE_WIDENING * tile_rows)
+    offered, n_vector_parts = _in_parts(vectors, tile_rows)
+    n_tiles, first_tile = n_query_parts * n_vector_parts, F.col("part") * n_vector_parts
+    query_tiles = F.sequence(first_tile, first_tile + n_vector_parts - 1)
+    vector_tiles = F.sequence("part", F.lit(n_tiles - 1), F.lit(n_vector_parts))
     asking = asking.withColumn("is_query", F.lit(True)).withColumn("tile", F.explode(query_tiles))
     offered = offered.withColumn("is_query", F.lit(False))
-    tiles = asking.unionByName(offered.withColumn("tile", F.explode(vector_tiles))).drop("block")
+    tiles = asking.unionByName(offered.withColumn("tile", F.explode(vector_tiles))).drop("part")
 
     def search(tile: pa.Table) -> pa.Table:
         return _search_tile(tile, k, skip_own)
@@ -149,7 +246,10 @@ def top_inner_products(
     winners = (
         tiles.repartition(min(4 * n_tiles, shuffle_partitions(queries.sparkSession)), "tile")
         .groupBy("tile")
-        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+        .applyInArrow(search, "query_id bigint, vec_id bigint, score bigint, excess tinyint")
     )
-    best = top_per_group(winners, "query_id", [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    order = [F.desc("excess"), F.desc("score"), "vec_id"]
+    too_large = F.raise_error(F.lit("One of the highest scores does not fit in 64 bits."))
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(too_large).alias("score")
+    best = top_per_group(winners, "query_id", order, k, "rank")
+    return best.select("query_id", "rank", "vec_id", score)

@@ -3,9 +3,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PySparkException
 
 from docketlens.llm import jobs
-from docketlens.llm.top_k_search import best_in_block, quantize, top_inner_products
+from docketlens.llm.top_k_search import TileSearch, quantize, top_inner_products
 from docketlens.operators.frames import literal_rows
 from tests.comparing import assert_rows, assert_same_table, listed
 from tests.llm import corpus
@@ -29,25 +30,63 @@ def test_the_winners_are_those_of_scoring_every_pair(spark, largest, n_rows):
     values = [-largest, 1 - largest, -1, 0, 1, largest - 1, largest]
     sound = [(n, chance.choices(values, k=chance.choice([6, 6, 6, 4, 0]))) for n in range(n_rows)]
     sound += [(-n, sound[0][1]) for n in range(1, n_rows // 2)]
-    odd = [(900, None), (901, [1, None]), (None, [5] * 6), (902, [2**62]), sound[1]]
+    odd = [(900, None), (901, [1, None]), (None, [5] * 6), sound[1]]
     queries = sound[::7]
     found = top_inner_products(
-        _vectors(spark, queries + odd[:4]), _vectors(spark, sound + odd), 5, block_rows=50
+        _vectors(spark, queries + odd[:3]), _vectors(spark, sound + odd), 5, tile_rows=50
     )
     assert_rows(found, _brute_force(queries, sound, 5))
 
 
+def _search(queries, vectors, k=5):
+    """The share of all pairs' entries that a search touches, after a check of its winners."""
+    search = TileSearch(queries, vectors, np.full(len(queries), -1), k)
+    search.run()
+    scores = queries @ vectors.T
+    assert search.rows.tolist() == np.argsort(-scores, kind="stable")[:, :k].tolist()
+    assert search.scores.tolist() == np.take_along_axis(scores, search.rows, axis=1).tolist()
+    return search.n_touched / (len(queries) * vectors.size)
+
+
+@pytest.mark.parametrize("largest", [1, 3, 1_000])
+def test_scores_are_carried_between_blocks_without_losing_a_tie(largest):
+    vectors = np.random.default_rng(17).integers(-largest, largest + 1, (3_001, 5))
+    _search(vectors[::3], vectors)
+
+
+def test_a_search_of_clustered_vectors_touches_few_entries():
+    chance = np.random.default_rng(16)
+    centres = chance.integers(-100, 100, (16, 32))
+    vectors = centres[chance.integers(0, 16, 8_192)] + chance.integers(-5, 5, (8_192, 32))
+    assert _search(vectors[::20], vectors) < 0.4
+
+
 def test_reading_stops_early_where_a_few_vectors_lead_all_lists():
-    vectors = np.random.default_rng(16).integers(0, 10, (1_600, 8))
+    vectors = np.random.default_rng(16).integers(0, 10, (8_192, 8))
     vectors[[5, 50, 500]] += 100
-    winners = best_in_block(np.ones((1, 8), int), vectors, np.array([50]), 2)
-    assert winners.tolist() == [[0, 5, 100], [0, 500, 100]]
+    assert _search(np.ones((1, 8), int), vectors, k=3) < 1 / 16
+
+
+def test_finite_vectors_take_part_however_large_they_are(spark):
+    rows = [(0, [1, 1]), (1, [2e7, 0]), (2, [0.5, 0.5]), (50, [0, 2e7])]
+    rows.append((3, [2.0**99, -(2.0**99)]))
+    given = literal_rows(spark, rows, "vec_id bigint, embedding array<float>")
+    vectors = given.select("vec_id", quantize("embedding", 256).alias("vector"))
+    far, queries = 256 * 256 * 20_000_000, vectors.where("vec_id % 50 = 0")
+    assert_rows(
+        top_inner_products(queries, vectors, 3),
+        [(0, 1, 1, far), (0, 2, 50, far), (0, 3, 2, 65_536)]
+        + [(50, 1, 0, far), (50, 2, 2, far // 2), (50, 3, 1, 0)],
+    )
+    assert (0, 4, 3, 0) in listed(top_inner_products(queries.where("vec_id = 0"), vectors, 4))
+    with pytest.raises(PySparkException, match="64 bits"):
+        listed(top_inner_products(queries, vectors, 4))
 
 
 def test_components_are_rounded_down_unless_they_are_not_finite(spark):
-    rows = [([0.5, -0.001, None, math.nan, math.inf, -math.inf, 1e30],), (None,)]
+    rows = [([0.5, -0.001, None, math.nan, math.inf, -math.inf, 2.0**100],), (None,)]
     quantized = literal_rows(spark, rows, "given array<float>").select(quantize("given", 256))
-    assert listed(quantized) == [([128, -1, *[None] * 5],), (None,)]
+    assert listed(quantized) == [([128, -1, *[None] * 4, 2**108],), (None,)]
 
 
 def test_an_empty_table_gives_no_rows(spark):

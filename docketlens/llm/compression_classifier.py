@@ -5,10 +5,13 @@ saves per byte when it is compressed with the first instead of the second, and a
 fitted on further labelled texts, turns the margin into the probability that the text is good.
 """
 
+from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +25,6 @@ THRESHOLD = 0.3
 
 _LEVEL = 3
 _DICTIONARY_BYTES = 110 << 10
-_EXCERPT_CHARACTERS = 2_048
-_FEWEST_TRAINING_TEXTS = 10
-_FEWEST_TRAINING_BYTES = 4_096
 # A long text would soon be its own best dictionary, so it is compressed in parts.
 _PART_BYTES = 1_024
 # A text is judged as if it had this many more bytes of typical text, since a short one says little.
@@ -47,13 +47,20 @@ class Classifier(NamedTuple):
     slope: float
 
 
-def _train_dictionary(excerpts: list[bytes]) -> bytes:
-    """A trained dictionary or, where the texts are too few to train on, the texts themselves."""
-    if len(excerpts) < _FEWEST_TRAINING_TEXTS or sum(map(len, excerpts)) < _FEWEST_TRAINING_BYTES:
-        return b" ".join(excerpts)
-    trained = zstandard.train_dictionary(
-        _DICTIONARY_BYTES, excerpts, k=200, d=8, split_point=1.0, level=_LEVEL
-    )
+def _parts(data: bytes) -> Iterator[bytes]:
+    return (data[at : at + _PART_BYTES] for at in range(0, len(data), _PART_BYTES))
+
+
+def _train_dictionary(sample: DataFrame) -> bytes:
+    """A dictionary trained on all distinct parts of the texts, in an order that they alone fix."""
+    texts = sample.select(F.col("text").cast("binary")).toLocalIterator()
+    parts = sorted({part for (text,) in texts for part in _parts(text)}, key=xxhash.xxh3_128_digest)
+    try:
+        trained = zstandard.train_dictionary(
+            _DICTIONARY_BYTES, parts, k=200, d=8, split_point=1.0, level=_LEVEL
+        )
+    except zstandard.ZstdError:
+        return b" ".join(parts)
     return trained.as_bytes()
 
 
@@ -69,8 +76,7 @@ def _savings(text: str, dictionaries: Dictionaries) -> Column:
         )
 
         def saved(data):
-            parts = (data[at : at + _PART_BYTES] for at in range(0, len(data), _PART_BYTES))
-            return sum(len(bad(part)) - len(good(part)) for part in parts)
+            return sum(len(bad(part)) - len(good(part)) for part in _parts(data))
 
         def measure(texts):
             encoded = texts.cast(pa.binary()).to_pylist()
@@ -120,27 +126,39 @@ def _sample(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFr
     return texts.groupBy("doc_id", "is_good").agg(text.alias("text"))
 
 
+def _within(sample: DataFrame, most_bytes: int) -> DataFrame:
+    """The whole rows of a sample, from the lowest hash on, that have at most so many bytes."""
+    lot, n_bytes = F.xxhash64("doc_id"), F.octet_length("text")
+    fitting = sample.where(n_bytes <= most_bytes)
+    sizes = sorted(fitting.select(lot, n_bytes).collect())
+    for (first_left_out, _), total in zip(sizes, accumulate(size for _, size in sizes)):
+        if total > most_bytes:
+            return fitting.where(lot < first_left_out)
+    return fitting
+
+
 def fit_classifier(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = 16_000
+    documents: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 16_000,
+    sample_bytes: int = 256 << 20,
 ) -> Classifier:
-    """Learn from at most ``sample_rows`` documents whose ``labels`` give a ``quality`` of 0 or 1.
+    """Learn from a sample of the documents whose ``labels`` give a ``quality`` of 0 or 1.
 
-    The sample follows from the ids alone. Half of its texts each give the dictionaries an excerpt
-    of at most 2,048 characters, and the other half, taken whole, calibrate the score.
+    The sample is the documents whose ids have the lowest hashes: at most ``sample_rows``, and fewer
+    if their texts would pass ``sample_bytes``. No text is cut. Half of them train the dictionaries,
+    and the other half calibrate the score. Only where zstandard refuses to train, as it does on a
+    handful of short texts, do those texts themselves serve as the dictionary.
 
     Labels that are null or have no document are ignored, and an id with both labels counts as bad.
     With labels of one kind only, all texts score towards that kind; with none, all score 0.5.
     """
-    sample = materialize(_sample(documents, labels, sample_rows))
+    sample = _within(materialize(_sample(documents, labels, sample_rows)), sample_bytes)
     # Copies of a text fall into the same half, or the calibration would be too confident.
     builds = F.xxhash64("text") < 0
-    n_starts = F.greatest(F.length("text") - _EXCERPT_CHARACTERS, F.lit(0)) + 1
-    excerpt = F.substring("text", F.pmod(F.hash("text"), n_starts) + 1, _EXCERPT_CHARACTERS)
-    building = sample.where(builds).select(F.hash("text"), "is_good", excerpt)
-    excerpts = sorted(set(building.collect()))
     dictionaries = Dictionaries(
-        good=_train_dictionary([text.encode() for _, is_good, text in excerpts if is_good]),
-        bad=_train_dictionary([text.encode() for _, is_good, text in excerpts if not is_good]),
+        good=_train_dictionary(sample.where(builds & F.col("is_good"))),
+        bad=_train_dictionary(sample.where(builds & ~F.col("is_good"))),
     )
 
     measured = sample.where(~builds).select("is_good", _savings("text", dictionaries).alias("size"))
@@ -166,8 +184,8 @@ def score_documents(
     """``doc_id, score, predicted, margin`` from each row's whole ``text`` alone, without a shuffle.
 
     ``predicted`` is 1 from the threshold on, else 0. A null or empty text scores like a typical
-    one. Every row gives one row, whether or not its id is null or repeated. Other columns are
-    ignored.
+    one. Every row gives one row, whether or not its id is null or repeated, and an empty table
+    none. Other columns are ignored.
     """
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     scored = _with_score(documents.select("doc_id", "text"), classifier)

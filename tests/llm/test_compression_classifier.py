@@ -1,7 +1,9 @@
+import math
 import random
 from statistics import fmean
 
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from docketlens.llm import jobs
@@ -16,6 +18,18 @@ def _labels(spark, rows):
     return corpus.with_clashes(literal_rows(spark, rows, "doc_id bigint, quality int"))
 
 
+def _plain_score(classifier, text):
+    """Score, prediction and margin from plain calls of zstandard."""
+    data, sizes = (text or "").encode(), []
+    for content in classifier.dictionaries:
+        dictionary = zstandard.ZstdCompressionDict(content)
+        compress = zstandard.ZstdCompressor(3, dictionary, write_dict_id=False).compress
+        sizes.append(sum(len(compress(data[at : at + 1024])) for at in range(0, len(data), 1024)))
+    margin = (sizes[1] - sizes[0] + 150 * classifier.typical_margin) / (len(data) + 150)
+    score = 1 / (1 + math.exp(-classifier.intercept - classifier.slope * margin))
+    return score, int(score >= 0.3), margin
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, larger_tables):
     scored = jobs.quality_scores(spark, larger_tables).where("held_out")
     rows = scored.join(read_saved(spark, larger_tables, "labels"), "doc_id").collect()
@@ -46,11 +60,21 @@ def test_odd_rows_are_scored_and_whole_texts_decide(spark):
     scores = listed(score_documents(table, classifier))
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score, *_ in scores)
     assert scores[0][1:] == scores[1][1:]
+    assert scores == [pytest.approx((n, *_plain_score(classifier, text))) for n, text in rows]
     kept = drop_low_scores(table, classifier)
     assert kept.dtypes == table.dtypes
     assert_rows(kept.select("doc_id", "text"), rows[:-1])
 
 
+def test_the_ends_of_long_texts_are_learned_from_within_the_bounds_of_the_sample(spark):
+    chance, ending = random.Random(7), "Quoth Jyx, vexed by fjords. "
+    rows = [(n, corpus.prose(chance, 300) + ending) for n in range(40)]
+    table, labels = corpus.documents(spark, rows), _labels(spark, [(n, 1) for n in range(40)])
+    assert ending[:20].encode() in fit_classifier(table, labels).dictionaries.good
+    few_rows = fit_classifier(table, labels, sample_rows=5)
+    assert fit_classifier(table, labels, sample_bytes=len(rows[0][1]) * 11 // 2) == few_rows
+
+
 @pytest.mark.parametrize(("label", "low", "high"), [(None, 0.5, 0.5), (1, 0.6, 1), (0, 0, 0.4)])
 def test_without_both_kinds_of_label_the_score_is_their_share(spark, label, low, high):
     table = corpus.documents(spark, list(enumerate(corpus.ODD_TEXTS)))

@@ -5,6 +5,9 @@ vector of transformed statistics. For each group, the minimum covariance determi
 a centre and a scatter that the junk in the group cannot pull towards itself (Rousseeuw and Van
 Driessen, Technometrics 1999), and a document far from that centre by Mahalanobis distance goes.
 
+Every source of every language has its own estimate, however few its documents. That is drawn
+towards the language's, and the language's towards the corpus's, the more the smaller the group is.
+
 The fit uses every document and never gathers a group: each concentration step is one aggregation
 of moments by shells of distance, and only those sums meet in one task.
 """
@@ -17,27 +20,30 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.llm.text_statistics import STATISTICS, text_statistics
+from docketlens.llm.text_statistics import REPEAT_WINDOW, STATISTICS, text_statistics
 from docketlens.operators.frames import union_all
 from docketlens.operators.joins import lookup_join
+from docketlens.operators.sizing import is_small
 from docketlens.sources.workspace import materialize, materialize_with, release
 
-# The transformed statistics, each with the difference that is too small to matter. The arcsine of
-# the root gives a share the same noise whether it is small or large. Most clean texts have no
-# symbol and no repeat at all, so without these differences the scatter would be singular.
+SUPPORT = 0.75
+PRIOR_DOCUMENTS = 60
+
+# The transformed statistics, each with the number of trials behind it. The arcsine of the root
+# gives a share of n trials the variance 1 / 4n, whether it is small or large. The same holds for
+# the log of a mean word length, as lengths vary by about half. Words repeat two windows at a time.
 _FEATURES = {
-    "ln(word_chars / n_words)": 0.05,
-    "asin(sqrt(n_symbols / word_chars))": 0.03,
-    "asin(sqrt(n_capitals / word_chars))": 0.05,
-    "asin(sqrt(n_dup_lines / n_lines))": 0.15,
-    "asin(sqrt(n_repeat_words / n_words))": 0.15,
-    "asin(sqrt(n_doubled_words / n_words))": 0.06,
+    "ln(word_chars / n_words)": "n_words",
+    "asin(sqrt(n_symbols / word_chars))": "word_chars",
+    "asin(sqrt(n_capitals / word_chars))": "word_chars",
+    "asin(sqrt(n_dup_lines / n_lines))": "n_lines",
+    "asin(sqrt(n_repeat_words / n_words))": f"n_words / {2 * REPEAT_WINDOW}",
+    "asin(sqrt(n_doubled_words / n_words))": "n_words",
 }
 _N_FEATURES = len(_FEATURES)
-_RIDGE = np.diag(np.square(list(_FEATURES.values())))
 _UPPER_TRIANGLE = list(combinations_with_replacement(range(_N_FEATURES), 2))
 
-_MODEL_SCHEMA = "peers string, centre array<double>, precision array<double>, log_det double"
+_MODEL_SCHEMA = "peers string, centre array<double>, precision array<double>"
 _SHELLS_PER_DOUBLING = 8
 _SETTLED_LOG_DET = 0.01
 _REWEIGHTED_SHARE = 0.975
@@ -48,10 +54,22 @@ def _features() -> Column:
     return F.when(~F.col("base_failed"), F.expr(f"array({', '.join(_FEATURES)})"))
 
 
-def _peer_groups() -> list[Column]:
-    """The names of a document's groups, narrowest first. As JSON they tell null from any text."""
-    lang, source = F.col("lang").cast("string"), F.col("source").cast("string")
-    return [F.to_json(F.array(lang, source)), F.to_json(F.array(lang))]
+def _peer_groups(path: Column | None = None) -> list[Column]:
+    """The names of the corpus, a language and a source. As JSON they tell null from any text."""
+    if path is None:
+        path = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
+    return [F.to_json(F.slice(path, 1, depth)) for depth in range(3)]
+
+
+def _symmetric(upper_triangle: np.ndarray, size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def _model(peers: str, centre: np.ndarray, scatter: np.ndarray, **more: float) -> pa.Table:
+    precision = np.linalg.inv(scatter)[np.triu_indices(_N_FEATURES)]
+    return pa.Table.from_pylist([{"peers": peers, "centre": centre, "precision": precision} | more])
 
 
 def _squared_distance() -> Column:
@@ -79,33 +97,40 @@ def _chi_square_quantile(share: float) -> float:
     return high
 
 
-def _first_models(vectors: DataFrame, min_documents: int) -> DataFrame:
+def _sampling_noise(statistics: DataFrame) -> list[float]:
+    """The variance that chance alone gives each feature, on average over the documents.
+
+    Most clean texts have no symbol and no repeat at all, so without it a scatter would be singular.
+    """
+    means = (F.expr(f"nvl(avg(0.25D / ({trials})), 1D)") for trials in _FEATURES.values())
+    return list(statistics.agg(*means).first())
+
+
+def _first_models(vectors: DataFrame, noise: list[float]) -> DataFrame:
     """Medians and quartile ranges. Rounding bounds the state of the exact percentiles."""
     rounded = (F.rint(F.col("features")[i] * 100) / 100 for i in range(_N_FEATURES))
     quartiles = [F.percentile(value, [0.25, 0.5, 0.75]) for value in rounded]
     spreads = [(found[2] - found[0]) / _NORMAL_QUARTILE_RANGE for found in quartiles]
     precision = [
-        1 / (spreads[i] ** 2 + float(_RIDGE[i, i])) if i == j else F.lit(0.0)
-        for i, j in _UPPER_TRIANGLE
+        1 / (spreads[i] ** 2 + noise[i]) if i == j else F.lit(0.0) for i, j in _UPPER_TRIANGLE
     ]
-    models = vectors.groupBy("peers").agg(
+    return vectors.groupBy("peers").agg(
         F.array(*(found[1] for found in quartiles)).alias("centre"),
         F.array(*precision).alias("precision"),
         F.lit(math.inf).alias("log_det"),
-        F.count("*").alias("n"),
     )
-    return models.where(F.col("n") >= min_documents).drop("n")
 
 
-def _refit(vectors: DataFrame, models: DataFrame, share: float, by_rank: bool) -> DataFrame:
-    """New models from each group's innermost vectors, with the ``gain`` in log determinant.
+def _refit(
+    vectors: DataFrame, models: DataFrame, noise: list[float], share: float, by_rank: bool
+) -> DataFrame:
+    """New models from each group's innermost vectors, with its ``n`` and the ``gain`` in fit.
 
     Innermost are the nearest ``share`` of the group if ``by_rank``, and otherwise those within the
     distance that holds this share of a normal distribution.
     """
-    radius = _chi_square_quantile(share)
+    radius, distance = _chi_square_quantile(share), _squared_distance()
     consistency = share / _chi_square_share(radius, _N_FEATURES + 2)
-    distance, upper = _squared_distance(), np.triu_indices(_N_FEATURES + 1)
     shell = F.floor(_SHELLS_PER_DOUBLING * F.log2(1 + distance)) if by_rank else distance > radius
     factors = ["1D", *(f"features[{i}]" for i in range(_N_FEATURES))]
     sums = ", ".join(f"sum({a} * {b})" for a, b in combinations_with_replacement(factors, 2))
@@ -115,77 +140,93 @@ def _refit(vectors: DataFrame, models: DataFrame, share: float, by_rank: bool) -
         totals = np.array(shells["moments"].to_pylist())
         sizes = totals[:, 0]
         wanted = share * sizes.sum() if by_rank else sizes[0]
-        moments = np.zeros((_N_FEATURES + 1,) * 2)
-        moments[upper] = np.clip((wanted - sizes.cumsum()) / sizes + 1, 0, 1) @ totals / wanted
-        moments += np.triu(moments, 1).T
+        weights = np.clip((wanted - sizes.cumsum()) / sizes + 1, 0, 1)
+        moments = _symmetric(weights @ totals / wanted, _N_FEATURES + 1)
         centre = moments[0, 1:]
-        scatter = consistency * (moments[1:, 1:] - np.outer(centre, centre)) + _RIDGE
-        log_det = np.linalg.slogdet(scatter).logabsdet
-        model = {
-            "peers": shells["peers"][0].as_py(),
-            "centre": centre,
-            "precision": np.linalg.inv(scatter)[np.triu_indices(_N_FEATURES)],
-            "log_det": log_det,
-            "gain": shells["log_det"][0].as_py() - log_det,
-        }
-        return pa.Table.from_pylist([model])
+        scatter = consistency * (moments[1:, 1:] - np.outer(centre, centre)) + np.diag(noise)
+        peers, log_det = shells["peers"][0].as_py(), np.linalg.slogdet(scatter).logabsdet
+        gain = shells["log_det"][0].as_py() - log_det
+        return _model(peers, centre, scatter, n=sizes.sum(), log_det=log_det, gain=gain)
 
     return (
         lookup_join(vectors, models, "peers")
         .groupBy("peers", "log_det", shell.alias("shell"))
         .agg(F.expr(f"array({sums})").alias("moments"))
         .groupBy("peers")
-        .applyInArrow(estimate, f"{_MODEL_SCHEMA}, gain double")
+        .applyInArrow(estimate, f"{_MODEL_SCHEMA}, n double, log_det double, gain double")
     )
 
 
-def fit_models(statistics: DataFrame, support: float = 0.75, min_documents: int = 60) -> DataFrame:
-    """The robust ``centre`` and ``precision`` of each language, and of each source within it.
+def _shrink(estimates: DataFrame, prior_documents: float) -> DataFrame:
+    """Each group's estimate, as if it had so many more documents like those of the wider group."""
+
+    def blend(lineage: pa.Table) -> pa.Table:
+        centre = scatter = 0
+        for own in lineage.sort_by("depth").to_pylist():
+            weight = own["n"] / (own["n"] + prior_documents) if own["depth"] else 1
+            own_scatter = np.linalg.inv(_symmetric(own["precision"], _N_FEATURES))
+            shift = np.array(own["centre"]) - centre
+            between = weight * (1 - weight) * np.outer(shift, shift)
+            centre = centre + weight * shift
+            scatter = weight * own_scatter + (1 - weight) * scatter + between
+        return _model(lineage["group"][0].as_py(), centre, scatter)
+
+    path = F.from_json("group", "array<string>")
+    lineage = F.slice(F.array(*_peer_groups(path)), 1, F.array_size(path) + 1)
+    groups = estimates.select(F.col("peers").alias("group"))
+    wider = groups.select("group", F.posexplode(lineage).alias("depth", "peers"))
+    return lookup_join(wider, estimates, "peers").groupBy("group").applyInArrow(blend, _MODEL_SCHEMA)
+
+
+def fit_models(
+    statistics: DataFrame, support: float = SUPPORT, prior_documents: float = PRIOR_DOCUMENTS
+) -> DataFrame:
+    """The robust ``centre`` and ``precision`` of the corpus, each language, and each source in it.
 
     ``support`` is the share of a group that is taken to be clean. A group's steps go on until its
-    determinant falls by less than 1%, and a last one takes back in all documents that fit. Groups
-    with fewer than ``min_documents`` that pass the base rules get no model.
+    determinant falls by less than 1%, and a last one takes back in all documents that fit. A group
+    of ``prior_documents`` that pass the base rules owes half of its model to the wider group.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least 0.5 and below 1.")
-    peers = F.explode(F.array(*_peer_groups())).alias("peers")
-    vectors = statistics.where(~F.col("base_failed")).select(_features().alias("features"), peers)
-    first_models = materialize(_first_models(vectors, min_documents))
+    passed = statistics.where(~F.col("base_failed"))
+    noise, peers = _sampling_noise(passed), F.explode(F.array(*_peer_groups())).alias("peers")
+    vectors = passed.withColumn("features", _features()).select("features", peers)
+    first_models = materialize(_first_models(vectors, noise))
     is_falling = F.col("gain") > _SETTLED_LOG_DET
     falling, n_falling, settled = first_models, 1, []
     while n_falling:
         step, progress = materialize_with(
-            _refit(vectors, falling, support, by_rank=True), n_falling=F.count_if(is_falling)
+            _refit(vectors, falling, noise, support, by_rank=True), n_falling=F.count_if(is_falling)
         )
         settled.append(step.where(~is_falling))
         falling, n_falling = step.where(is_falling), progress["n_falling"]
-    models = materialize(_refit(vectors, union_all(*settled), _REWEIGHTED_SHARE, by_rank=False))
-    release(first_models, *settled)
-    return models.select("peers", "centre", "precision")
+    reweighted = _refit(vectors, union_all(*settled), noise, _REWEIGHTED_SHARE, by_rank=False)
+    estimates = materialize(reweighted)
+    models = materialize(_shrink(estimates, prior_documents))
+    release(first_models, estimates, *settled)
+    return models
 
 
 def apply_models(statistics: DataFrame, models: DataFrame, false_alarms: float = 1e-5) -> DataFrame:
-    """Add the Mahalanobis ``distance`` under a document's narrowest model, and ``kept``.
+    """Add the Mahalanobis ``distance`` and ``kept`` to the documents that the models were fit on.
 
     Were clean documents normally distributed, the share ``false_alarms`` of them would be rejected.
     """
-    judged = statistics.withColumn("features", _features())
-    judged = judged.withColumn("distance", F.lit(None).cast("double"))
-    for peers in _peer_groups():
-        modelled = lookup_join(judged.withColumn("peers", peers), models, "peers", "left")
-        distance = F.coalesce("distance", F.sqrt(_squared_distance()))
-        judged = modelled.withColumn("distance", distance).select(judged.columns)
+    vectors = statistics.withColumns({"features": _features(), "peers": _peer_groups()[-1]})
+    modelled = lookup_join(vectors, models, "peers", "left")
+    judged = modelled.select(*statistics.columns, F.sqrt(_squared_distance()).alias("distance"))
     is_outlier = F.col("distance") > math.sqrt(_chi_square_quantile(1 - false_alarms))
-    return judged.withColumn("kept", ~F.coalesce(is_outlier, "base_failed")).drop("features")
+    return judged.withColumn("kept", ~F.coalesce(is_outlier, "base_failed"))
 
 
 def judge_documents(documents: DataFrame) -> DataFrame:
     """``doc_id``, the ``STATISTICS`` of its whole text, ``base_failed``, ``kept`` and ``distance``.
 
-    A null or empty text has no words and so fails the base rules. Null is a language and a source
-    like any other. A source with few documents is judged by the model of its language; if that has
-    few too, the base rules decide alone and the distance is null. Every row gives one row and
-    counts in the fit, whether or not its id is null or repeated. Other columns are ignored.
+    A null or empty text has no words and so fails the base rules. Every document that passes them
+    gets a distance, and null is a language and a source like any other. Every row gives one row and
+    counts in the fit, whether or not its id is null or repeated; an empty table gives none. Other
+    columns are ignored.
     """
     statistics = materialize(text_statistics(documents))
     judged = apply_models(statistics, fit_models(statistics))
@@ -195,10 +236,17 @@ def judge_documents(documents: DataFrame) -> DataFrame:
 def drop_outliers(documents: DataFrame) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns.
 
-    The texts are measured a second time, which costs less than shuffling them to their verdicts.
+    No text is shuffled. If the rejected rows are too many to broadcast, the texts are measured a
+    second time instead, and judged where they are read.
     """
-    statistics = materialize(text_statistics(documents))
+    # Rows that agree in their text and their peers get the same verdict.
+    version = F.array(F.xxhash64("text"), F.xxhash64(_peer_groups()[-1], "text")).alias("version")
+    statistics = materialize(text_statistics(documents, version))
     models = fit_models(statistics)
+    rejected = materialize(apply_models(statistics, models).where("NOT kept").select("version"))
     release(statistics)
-    rows = text_statistics(documents, F.struct("*").alias("row"))
-    return apply_models(rows, models).where("kept").select("row.*")
+    row = F.struct("*").alias("row")
+    if not is_small(rejected):
+        return apply_models(text_statistics(documents, row), models).where("kept").select("row.*")
+    rows = documents.select(row, version)
+    return rows.join(F.broadcast(rejected), "version", "left_anti").select("row.*")

@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from docketlens.llm import jobs
-from docketlens.llm.quality_rules import drop_outliers, fit_models, judge_documents
+from docketlens.llm.quality_rules import apply_models, drop_outliers, fit_models, judge_documents
 from docketlens.llm.text_statistics import STATISTICS
 from docketlens.operators.frames import literal_rows
 from docketlens.sources.tables import read_saved
 from tests.comparing import assert_rows, listed
 from tests.llm import corpus
 
+# The distance that one in 100,000 normally distributed vectors of six features exceeds.
+CUT_OFF = 5.7539
+
 
 def _plain_statistics(text):
     words = re.findall(r"[^ \t-\r]+", text or "")
@@ -37,9 +40,58 @@ def test_statistics_are_those_of_a_plain_count(spark):
     texts += ["x\nx\n x\n\n \n \nx\r\nx", distinct[:46], distinct[:49]]
     texts += ["".join(chance.choices("aaaaaB#  \n", k=n)) for n in range(0, 900, 30)]
     rows = corpus.odd_rows() + list(enumerate(texts, 100))
-    # Too few documents pass the base rules for a model, so these rules decide alone.
-    expected = [(n, *(found := _plain_statistics(text)), not found[-1], None) for n, text in rows]
-    assert_rows(judge_documents(corpus.documents(spark, rows)), expected)
+    judged = judge_documents(corpus.documents(spark, rows))
+    assert_rows(judged.drop("kept", "distance"), [(n, *_plain_statistics(t)) for n, t in rows])
+    for failed, kept, distance in listed(judged.select("base_failed", "kept", "distance")):
+        assert (distance is None) == failed and kept == (not failed and distance <= CUT_OFF)
+
+
+def _distances(points, centre, scatter):
+    return np.sqrt((np.linalg.solve(scatter, (points - centre).T).T * (points - centre)).sum(1))
+
+
+def _plain_estimate(points, noise):
+    """The reweighted minimum covariance determinant, by sorting all points in every step."""
+    quartiles = np.percentile(points, [25, 50, 75], axis=0)
+    model = quartiles[1], np.diag(((quartiles[2] - quartiles[0]) / 1.349) ** 2) + noise
+    for _ in range(20):
+        inner = points[np.argsort(_distances(points, *model))[: -(len(points) // 4) or None]]
+        model = inner.mean(axis=0), 1.3615 * np.cov(inner.T, bias=True) + noise
+    inner = points[_distances(points, *model) ** 2 <= 14.449]
+    return inner.mean(axis=0), 1.0493 * np.cov(inner.T, bias=True) + noise
+
+
+def test_groups_of_any_size_get_the_distances_of_a_plain_fit(spark):
+    sizes = {("en", "big"): 3_000, ("en", "one"): 1, ("en", "59"): 59, ("en", "60"): 60, ("xx", ""): 1}
+    groups = np.repeat(list(sizes), list(sizes.values()), axis=0)
+    chance, n_words = np.random.default_rng(25), 100_000
+    # Long words go with many capitals. The first document has long words and few capitals.
+    style = np.append(2, chance.normal(size=len(groups) - 1))
+    capitals = np.append(-2, style[1:] + chance.normal(0, 0.2, len(groups) - 1))
+    word_chars = np.rint(n_words * np.exp(1.5 + 0.1 * style + 0.05 * (groups[:, 1] == "59")))
+    n_capitals = np.rint(word_chars * np.sin(0.5 + 0.1 * capitals) ** 2)
+    n_symbols = np.where(np.arange(len(groups)) % 10 == 9, word_chars // 9, 0)
+    counts = np.column_stack([word_chars, n_capitals, n_symbols]).astype(int).tolist()
+    rows = [(n, *group, *own) for n, (group, own) in enumerate(zip(groups.tolist(), counts))]
+    schema = "n int, lang string, source string, word_chars int, n_capitals int, n_symbols int"
+    constants = {"n_words": n_words, "n_lines": 100, "base_failed": False}
+    constants |= dict.fromkeys(["n_dup_lines", "n_repeat_words", "n_doubled_words"], 0)
+    table = literal_rows(spark, rows, schema).withColumns({n: F.lit(v) for n, v in constants.items()})
+    judged = sorted(apply_models(table, fit_models(table)).collect())
+
+    shares = np.arcsin(np.sqrt([n_symbols / word_chars, n_capitals / word_chars]))
+    points = np.column_stack([np.log(word_chars / n_words), *shares])
+    noise = np.diag([0.25 / n_words, *[np.mean(0.25 / word_chars)] * 2])
+    for group in sizes:
+        model = _plain_estimate(points, noise)
+        for peers in (groups[:, 0] == group[0], (groups == group).all(axis=1)):
+            weight, own = peers.sum() / (peers.sum() + 60), _plain_estimate(points[peers], noise)
+            centre = weight * own[0] + (1 - weight) * model[0]
+            mine, wider = (scatter + np.outer(c - centre, c - centre) for c, scatter in (own, model))
+            model = centre, weight * mine + (1 - weight) * wider
+        found = [judged[n].distance for n in np.flatnonzero(peers)]
+        assert found == pytest.approx(_distances(points[peers], *model), rel=0.03, abs=0.03)
+    assert [row.n for row in judged if not row.kept] == [0, *np.flatnonzero(n_symbols)]
 
 
 def test_a_fifth_of_outliers_moves_neither_centre_nor_scatter(spark):

@@ -3,6 +3,7 @@
 Usage: python corpus_pipeline.py DATA_DIR OUT_DIR
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Every stage works on whole texts, however long, and gives no rows for an empty table.
 """
 
 import argparse
@@ -10,7 +11,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.llm import jobs, packing
+from docketlens.llm import jobs
 from docketlens.llm.batches import use_small_batches
 from docketlens.llm.compression_classifier import drop_low_scores
 from docketlens.llm.near_duplicates import drop_near_duplicates
@@ -22,34 +23,53 @@ from docketlens.sources.workspace import materialize, release
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or too repetitive, or an outlier in its language and source."""
+    """Drop what is too short or too repetitive, or an outlier in its language and source.
+
+    A null or empty text is too short, and null is a language and a source like any other. Repeated
+    rows all count and share their verdict, whatever their ids. Extra columns stay as they are.
+    """
     use_small_batches(spark)
     return drop_outliers(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores low. The classifier learns from the raw documents, bad ones included."""
+    """Drop what scores low. The classifier learns from the raw documents, bad ones included.
+
+    Only the text decides, so repeated rows share their verdict. A null or empty text scores like a
+    typical one, and a score right at the threshold stays. Extra columns stay as they are.
+    """
     use_small_batches(spark)
     return drop_low_scores(docs, jobs.train_classifier(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group that is linked by 80% of its five-word shingles."""
+    """Keep the lowest id of each group that is linked by 80% of its five-word shingles.
+
+    Texts that are null or have no words are linked with nothing, and rows without an id all stay.
+    Of rows that share an id, one with the most shingles stays. Extra columns stay as they are.
+    """
     use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the parts of credentials with a placeholder, and bring ``n_chars`` up to date."""
+    """Replace the parts of credentials with a placeholder, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not, with its extra columns. A null text stays null, and so does
+    its ``n_chars``. Findings that overlap are replaced as one.
+    """
     use_small_batches(spark)
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its ids and its place in a sequence."""
+    """Tokenize and pack: one row per piece, with its ids and its place in a sequence.
+
+    A null or empty text has only the id that ends a document. Repeated rows and those without an
+    id are packed like any other, and ties follow from a hash. Extra columns are left out.
+    """
     use_small_batches(spark)
-    examples = packing.tokenize_examples(docs, jobs.END_OF_DOCUMENT_ID)
-    return packing.place_pieces(packing.cut_examples(examples))
+    return jobs.pack_documents(docs)
 
 
 STAGES = [

@@ -22,6 +22,8 @@ from docketlens.operators.sizing import spread
 from docketlens.sources.tables import read_saved
 
 END_OF_DOCUMENT_ID = 1
+# A document with any text has two ids at least, so its sequences never run out of segments.
+DOCUMENT_LIMITS = packing.Limits(tokens=2048, segments=1024, loss_tokens=2048)
 URL_RULES = (
     (BLOCK, "net", "/"),
     (ALLOW, "example.net", "/en/"),
@@ -90,11 +92,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted", "margin")
 
 
+def pack_documents(documents: DataFrame) -> DataFrame:
+    """Tokenize documents, and place their pieces in sequences that are filled by cutting."""
+    examples = packing.tokenize_examples(documents, END_OF_DOCUMENT_ID)
+    pieces = packing.cut_examples(examples, DOCUMENT_LIMITS)
+    return packing.place_pieces(pieces, DOCUMENT_LIMITS, may_cut=True)
+
+
 def packing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out the documents in sequences of 2,048 tokens, with a checksum for each piece's ids."""
-    examples = packing.tokenize_examples(scan_documents(spark, data_dir), END_OF_DOCUMENT_ID)
-    pieces = packing.cut_examples(examples).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.place_pieces(pieces).select(
+    pieces = pack_documents(scan_documents(spark, data_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         *("doc_id", "start", "length", "ids_crc32", "doc_tokens"),
         *("sequence_id", "offset", "loss_tokens"),
     )

@@ -4,7 +4,8 @@ A sequence has room for so many tokens, so many segments and so many tokens that
 makes this vector bin packing. The dot-product heuristic (Panigrahy et al., "Heuristics for Vector
 Bin Packing", 2011) fills one sequence at a time, always with the piece that fits and whose demand
 points most along the room that is left. So a long prompt is put with a long answer, and tiny pieces
-are spread out before their segments run short.
+are spread out before their segments run short. Where examples may be cut anywhere, as documents
+may, a sequence in which no piece fits is filled with the start of one, whose rest opens the next.
 
 The steps are ``tokenize_examples``, ``cut_examples``, ``place_pieces`` and ``build_sequences``.
 Ids are binary throughout, as ``token_ids`` describes.
@@ -15,14 +16,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.llm.batches import bounds_of
 from docketlens.llm.token_ids import ID_BYTES, id_bytes, token_ids
+from docketlens.operators.frames import content_hash
+from docketlens.operators.in_place import lookup_in_place
+from docketlens.operators.joins import lookup_join
+from docketlens.operators.ordering import number_rows
 from docketlens.operators.sizing import shuffle_partitions
-from docketlens.sources.workspace import materialize_with
+from docketlens.sources.workspace import materialize, materialize_with, park
 
 
 class Limits(NamedTuple):
@@ -35,6 +39,10 @@ class Limits(NamedTuple):
 
 DEFAULT_LIMITS = Limits()
 
+# No piece is cut to fill less than this share of a sequence.
+_TOLERATED_PADDING = 1 / 256
+_PLACEMENT = ["row", "skipped", "length", "loss_tokens", "sequence_id", "offset"]
+
 
 def tokenize_examples(
     documents: DataFrame, end_id: int, tokenizer_file: str | None = None, prompt: str | None = None
@@ -51,6 +59,10 @@ def tokenize_examples(
     return documents.select("doc_id", ids.alias("ids"), n_asked.alias("prompt_tokens"))
 
 
+def _ids_between(ids: Column, start: Column, length: Column) -> Column:
+    return F.substring(ids, (ID_BYTES * start + 1).cast("int"), (ID_BYTES * length).cast("int"))
+
+
 def cut_examples(examples: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Cut the examples that no sequence could hold, so that each id lies in exactly one piece.
 
@@ -67,91 +79,120 @@ def cut_examples(examples: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     )
     starts = F.explode(F.when(n_tokens > 0, F.sequence(F.lit(0), n_tokens - 1, stride)))
     length = F.least(stride, n_tokens - start)
-    first_byte, n_bytes = (ID_BYTES * start + 1).cast("int"), (ID_BYTES * length).cast("int")
     return examples.select("doc_id", "ids", "prompt_tokens", starts.alias("start")).select(
         "doc_id",
         "start",
         length.alias("length"),
         F.greatest(F.least(length, start + length - n_asked), F.lit(0)).alias("loss_tokens"),
         n_tokens.alias("doc_tokens"),
-        F.substring("ids", first_byte, n_bytes).alias("ids"),
+        _ids_between(F.col("ids"), start, length).alias("ids"),
     )
 
 
-def fill_sequences(demands: np.ndarray, capacity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence, from 0, and the offset in it of each row of demands; tokens come first.
+def fill_sequences(demands: np.ndarray, capacity: np.ndarray, may_cut: bool = False) -> np.ndarray:
+    """Rows of the ``_PLACEMENT`` columns, for rows of demands in tokens, segments and loss tokens.
 
     Each dimension is measured as a share of its capacity and weighed by its mean demand, so that
-    the scarcest counts most. Pieces with equal demands are taken in their given order.
+    the scarcest counts most. Pieces with equal demands are taken in their given order. A piece that
+    is cut has two rows, the second with the tokens ``skipped`` that the first has.
     """
     if (demands > capacity).any():
         raise ValueError("A piece exceeds the limits; cut the examples under the same limits.")
     kinds, kind_of, n_left = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
-    queue, heads = np.argsort(kind_of.ravel(), kind="stable"), bounds_of(n_left)
+    queue, ends = np.argsort(kind_of.ravel(), kind="stable"), bounds_of(n_left)[1:]
     needs = kinds.T.copy()
     pulls = needs * (demands.mean(axis=0) / capacity.astype(float) ** 3)[:, None]
-    sequences, offsets = np.zeros((2, len(demands)), np.int64)
-    sequence, room, fitting = 0, capacity, np.arange(len(kinds))
-    for _ in range(len(demands)):
-        if not len(fitting):
-            sequence, room, fitting = sequence + 1, capacity, np.flatnonzero(n_left > 0)
-        kind = fitting[(room @ pulls)[fitting].argmax()]
-        piece = queue[heads[kind]]
-        heads[kind] += 1
+    placed, sequence, room = [], 0, capacity
+
+    def take(kind: int) -> int:
         n_left[kind] -= 1
-        sequences[piece], offsets[piece] = sequence, capacity[0] - room[0]
-        room = room - kinds[kind]
-        fitting = np.flatnonzero((needs <= room[:, None]).all(axis=0) & (n_left > 0))
-    return sequences, offsets
+        return queue[ends[kind] - n_left[kind] - 1]
+
+    def put(piece: int, skipped: int, demand: np.ndarray) -> np.ndarray:
+        placed.append((piece, skipped, demand[0], demand[2], sequence, capacity[0] - room[0]))
+        return room - demand
+
+    while (is_left := n_left > 0).any():
+        if len(fitting := np.flatnonzero((needs <= room[:, None]).all(axis=0) & is_left)):
+            kind = fitting[(room @ pulls)[fitting].argmax()]
+            room = put(take(kind), 0, kinds[kind])
+            continue
+        # The tokens that bear no loss come first in a piece.
+        n_free = needs[0] - needs[2]
+        n_fitting = np.minimum(room[0], n_free + room[2]) * is_left
+        kind, rest = n_fitting.argmax(), None
+        if may_cut and room[1] and n_fitting[kind] > _TOLERATED_PADDING * capacity[0]:
+            head = np.array([n_fitting[kind], 0, max(0, n_fitting[kind] - n_free[kind])])
+            rest = take(kind), head[0], kinds[kind] - head
+            put(rest[0], 0, head)
+        sequence, room = sequence + 1, capacity
+        if rest:
+            room = put(*rest)
+    return np.array(placed)
+
+
+def _with_lots(demands: DataFrame) -> DataFrame:
+    """Add the ``lot`` that deals a piece: a hash of its content and its number among its copies."""
+    counts = demands.groupBy("hash").count().where(F.col("count") > 1)
+    repeated, found = materialize_with(counts.select("hash"), n=F.count("*"))
+    numbered = demands.withColumn("copy", F.lit(1).cast("long"))
+    if found["n"]:
+        copies = lookup_join(demands, repeated, "hash", "left_semi")
+        singles = lookup_join(numbered, repeated, "hash", "left_anti")
+        numbered = singles.unionByName(number_rows(copies, ["row"], "copy", within=["hash"]))
+    return numbered.withColumn("lot", F.xxhash64("hash", "copy")).drop("hash", "copy")
+
+
+def _placements(demands: DataFrame, limits: Limits, shard_pieces: int, may_cut: bool) -> DataFrame:
+    n_shards, capacity = max(1, math.ceil(demands.count() / shard_pieces)), np.array(limits)
 
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("lot")
+        needs = np.column_stack([shard["length"], np.ones(len(shard), int), shard["loss_tokens"]])
+        pieces, *sizes, sequences, offsets = fill_sequences(needs, capacity, may_cut).T
+        sequence_ids = sequences * n_shards + shard["shard"][0].as_py()
+        return pa.table([shard["row"].take(pieces), *sizes, sequence_ids, offsets], _PLACEMENT)
 
-def _lot(pieces: DataFrame, shard_pieces: int) -> Column:
-    """The number that deals a written piece to its shard, and that a retried task draws again."""
-    copies = pieces.groupBy("doc_id", "start").count()
-    is_flooded = (copies.agg(F.max("count")).first()[0] or 0) > shard_pieces
-    return F.xxhash64(F.monotonically_increasing_id() if is_flooded else "*")
+    dealt = _with_lots(demands).withColumn("shard", F.pmod("lot", F.lit(n_shards)))
+    # Demands take few bytes but much work, so Spark must not merge their partitions.
+    shards = dealt.repartition(min(n_shards, shuffle_partitions(demands.sparkSession)), "shard")
+    schema = ", ".join(f"{name} bigint" for name in _PLACEMENT)
+    return materialize(shards.groupBy("shard").applyInArrow(pack, schema))
 
 
 def place_pieces(
-    pieces: DataFrame, limits: Limits = DEFAULT_LIMITS, shard_pieces: int = 4_096
+    pieces: DataFrame,
+    limits: Limits = DEFAULT_LIMITS,
+    shard_pieces: int = 4_096,
+    may_cut: bool = False,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which runs from 0 without gaps.
 
     The pieces are dealt by a hash into shards of about ``shard_pieces``, which mixes the sources
-    and bounds each task, and every shard is packed on its own. Sequence ids are unique but not
-    consecutive. Ties go to the lowest ``doc_id`` and ``start``, so the result does not depend on
-    the partitioning. Repeated pieces and those with a null id are placed like any other; but if
-    more than a shard of them share an id and start, pieces are dealt by their place in the table
-    instead of by their content. Further columns travel along, except earlier placements, which are
-    replaced.
+    and bounds each task, and every shard is packed on its own. Only their sizes are shuffled for
+    that, never their ids. Sequence ids are unique but not consecutive. With ``may_cut``, one piece
+    per sequence may be cut in two to fill it, which keeps padding low for any mix of lengths.
+
+    The hash is of a piece's content and its number among equal pieces. It also breaks ties, so the
+    result does not depend on the partitioning. Repeated pieces and those with a null id are placed
+    like any other, and an empty table gives no rows. Further columns travel along, except earlier
+    placements, which are replaced.
     """
-    pieces, size = materialize_with(pieces.drop("sequence_id", "offset"), n_pieces=F.count("*"))
-    n_shards, capacity = max(1, math.ceil(size["n_pieces"] / shard_pieces)), np.array(limits)
-
-    def pack(shard: pa.Table) -> pa.Table:
-        order = pc.sort_indices(shard, [(key, "ascending") for key in ("doc_id", "start", "hash")])
-        demands = np.column_stack([shard["length"], np.ones(len(shard), int), shard["loss_tokens"]])
-        sequences, offsets = fill_sequences(demands[order], capacity)
-        by_place = np.lexsort([offsets, sequences])
-        return pa.table(
-            {
-                "piece": shard["piece"].take(order.take(by_place)),
-                "sequence_id": sequences[by_place] * n_shards + shard["shard"][0].as_py(),
-                "offset": offsets[by_place],
-            }
-        )
-
-    dealt = pieces.select(
-        *("doc_id", "start", "length", "loss_tokens"),
-        F.xxhash64("*").alias("hash"),
-        F.struct("*").alias("piece"),
-        F.pmod(_lot(pieces, shard_pieces), F.lit(n_shards)).alias("shard"),
-    )
-    schema = f"{dealt.select('piece').schema.toDDL()}, sequence_id bigint, offset bigint"
-    # Narrow pieces take few bytes but much work, so Spark must not merge their partitions.
-    n_tasks = min(n_shards, shuffle_partitions(pieces.sparkSession))
-    placed = dealt.repartition(n_tasks, "shard").groupBy("shard").applyInArrow(pack, schema)
-    return placed.select("piece.*", "sequence_id", "offset")
+    pieces, row = pieces.drop("sequence_id", "offset"), F.monotonically_increasing_id().alias("row")
+    hashed = pieces.select(row, content_hash(pieces).alias("hash"), F.struct("*").alias("piece"))
+    parked = park(hashed)
+    demands = parked.select("row", "hash", "piece.length", "piece.loss_tokens")
+    placed = lookup_in_place(parked, _placements(demands, limits, shard_pieces, may_cut), "row")
+
+    piece, skipped = F.col("piece"), F.col("skipped")
+    changed = {
+        "start": piece["start"] + skipped,
+        "length": F.col("length"),
+        "loss_tokens": F.col("loss_tokens"),
+        "ids": _ids_between(piece["ids"], skipped, F.col("length")),
+    }
+    columns = (changed.get(name, piece[name]).alias(name) for name in pieces.columns)
+    return placed.select(*columns, "sequence_id", "offset")
 
 
 def build_sequences(placed: DataFrame, pad_id: int, limits: Limits = DEFAULT_LIMITS) -> DataFrame:

@@ -6,6 +6,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from docketlens.llm import jobs, packing
@@ -63,16 +64,33 @@ def test_the_heuristic_makes_the_choices_of_a_plain_loop():
             best = max(fitting, key=lambda n: (weights * demands[n] * room / capacity**2).sum())
             expected[best], room = (sequence, 1_000 - room[0]), room - demands[best]
             left.remove(best)
-    assert dict(enumerate(zip(*packing.fill_sequences(demands, capacity)))) == expected
+    placed = packing.fill_sequences(demands, capacity)
+    assert {piece: (sequence, offset) for piece, *_, sequence, offset in placed} == expected
 
 
 def test_long_prompts_are_paired_with_long_answers():
     demands = np.array([[50, 1, 45]] * 10 + [[50, 1, 5]] * 10)
-    sequences, _ = packing.fill_sequences(demands, np.array([100, 4, 50]))
+    placed = sorted(packing.fill_sequences(demands, np.array([100, 4, 50])).tolist())
+    sequences = [sequence for *_, sequence, _ in placed]
     assert sorted(sequences[:10]) == sorted(sequences[10:]) == list(range(10))
 
 
-def test_instruction_data_is_packed_under_all_three_limits(spark, tokenizer):
+@pytest.mark.parametrize("shortest_and_longest", [(1_050, 1_250), (10, 30), (2, 3), (2_000, 2_048)])
+def test_cutting_keeps_padding_low_for_any_mix_of_lengths(shortest_and_longest):
+    n_pieces = 600_000 // sum(shortest_and_longest)
+    lengths = np.random.default_rng(26).integers(*shortest_and_longest, n_pieces, endpoint=True)
+    demands = np.column_stack([lengths, np.ones(n_pieces, int), lengths])
+    placed = packing.fill_sequences(demands, np.array(jobs.DOCUMENT_LIMITS), may_cut=True)
+    covered = [0] * n_pieces
+    for piece, skipped, length, *_ in placed.tolist():
+        assert skipped == covered[piece] and length > 0
+        covered[piece] += length
+    filled = np.bincount(placed[:, 4], placed[:, 2])
+    assert covered == lengths.tolist() and 0.99 * 2048 < filled.mean() <= filled.max() <= 2048
+
+
+@pytest.mark.parametrize("may_cut", [False, True])
+def test_instruction_data_is_packed_under_all_three_limits(spark, tokenizer, may_cut):
     chance, limits = random.Random(10), Limits(tokens=128, segments=3, loss_tokens=60)
     # Made-up prompts and answers.
     rows = [
@@ -81,9 +99,10 @@ def test_instruction_data_is_packed_under_all_three_limits(spark, tokenizer):
     ]
     table = literal_rows(spark, rows, "doc_id bigint, question string, text string")
     pieces = packing.cut_examples(packing.tokenize_examples(table, 1, prompt="question"), limits)
-    placed = packing.place_pieces(pieces, limits, shard_pieces=100)
+    placed = packing.place_pieces(pieces, limits, 100, may_cut)
     _sequences(placed.collect(), limits)
-    assert_rows(packing.place_pieces(placed.repartition(5), limits, 100), listed(placed))
+    again = (pieces if may_cut else placed).repartition(5)
+    assert_rows(packing.place_pieces(again, limits, 100, may_cut), listed(placed))
 
     parts = defaultdict(dict)
     for _, ids, n_tokens, segments in listed(packing.build_sequences(placed, 7, limits)):
@@ -99,7 +118,9 @@ def test_instruction_data_is_packed_under_all_three_limits(spark, tokenizer):
 def test_each_id_of_an_odd_row_lies_in_one_piece(spark, tokenizer):
     rows = corpus.odd_rows()
     examples = packing.tokenize_examples(corpus.documents(spark, rows), 1)
-    placed = packing.place_pieces(corpus.with_clashes(packing.cut_examples(examples)))
+    tagged = packing.cut_examples(examples).withColumn("tags", F.create_map("start", "length"))
+    placed = packing.place_pieces(corpus.with_clashes(tagged))
+    assert all(piece.tags == {piece.start: piece.length} for piece in placed.collect())
     _sequences(placed.collect(), Limits())
     encoded = [(doc_id, _ids(tokenizer, text, 1)) for doc_id, text in rows]
     cut = [
@@ -108,11 +129,13 @@ def test_each_id_of_an_odd_row_lies_in_one_piece(spark, tokenizer):
     assert_rows(placed.select("doc_id", "start", "ids"), cut)
 
 
-def test_a_flood_of_equal_pieces_is_dealt_over_all_shards(spark):
+def test_a_flood_of_equal_pieces_is_dealt_over_all_shards_however_it_is_partitioned(any_spark):
     doc_ids, n_shards = [None] * 1_000 + list(range(2_000)), 30
     schema = "doc_id bigint, ids binary, prompt_tokens bigint"
-    examples = literal_rows(spark, [(doc_id, bytes(400), 0) for doc_id in doc_ids], schema)
+    examples = literal_rows(any_spark, [(doc_id, bytes(400), 0) for doc_id in doc_ids], schema)
     pieces = packing.place_pieces(packing.cut_examples(examples), shard_pieces=100).collect()
+    shuffled = packing.cut_examples(examples).repartition(7)
+    assert_rows(packing.place_pieces(shuffled, shard_pieces=100), map(tuple, pieces))
     _sequences(pieces, Limits())
     assert Counter(piece.doc_id for piece in pieces) == Counter(doc_ids)
     assert max(Counter(piece.sequence_id % n_shards for piece in pieces).values()) < 200
@@ -132,4 +155,4 @@ def test_the_sample_documents_are_packed_with_little_padding(spark, sample_table
         assert doc_tokens == len(ids[doc_id]) // 4
     n_tokens = sum(map(len, ids.values())) // 4
     assert sum(piece.length for piece in pieces) == n_tokens
-    assert n_tokens > 0.995 * 2048 * len(_sequences(pieces, Limits()))
+    assert n_tokens > 0.995 * 2048 * len(_sequences(pieces, jobs.DOCUMENT_LIMITS))

@@ -1,5 +1,6 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -55,6 +56,7 @@ def test_batches_are_made_small_unless_a_size_was_chosen(spark):
     assert session.conf.get(BATCH_SETTING) == "20m"
 
 
-def test_a_corpus_of_which_nothing_stays_gives_no_pieces(spark, tmp_path):
-    _write_corpus(spark, str(tmp_path), [(None, None, None, None)], [])
+@pytest.mark.parametrize("rows", [[], [(None, None, None, None)]])
+def test_a_corpus_of_which_nothing_stays_gives_no_pieces(spark, tmp_path, rows):
+    _write_corpus(spark, str(tmp_path), rows, [])
     assert listed(corpus_pipeline.run(spark, str(tmp_path))) == []

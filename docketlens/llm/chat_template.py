@@ -32,8 +32,9 @@ def format_conversations(
 
     Positions are distinct within a conversation, and the ``carried`` columns the same throughout.
     Gives those, ``n_turns``, the ``formatted`` text and its ``loss_spans``, which are the ``start``
-    and ``end`` of each text of the ``loss_role``, in code points from 0 and without the end. Turns
-    that are partitioned by any of the keys are not shuffled again.
+    and ``end`` of each text of the ``loss_role``, in code points from 0 and without the end, and
+    the same in UTF-8 as ``byte_start`` and ``byte_end``. Turns that are partitioned by any of the
+    keys are not shuffled again.
     """
     role = F.replace(escape("role"), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
     parts = turns.select(
@@ -45,18 +46,19 @@ def format_conversations(
         (F.col("role") == loss_role).alias("_has_loss"),
     )
     turn = F.concat("_head", "_body", F.lit(TURN_END))
-    turn_end = F.sum(F.length(turn)).over(Window.partitionBy(*keys).orderBy("position"))
-    end = F.col("_turn_end") - len(TURN_END)
-    span = F.struct((end - F.length("_body")).alias("start"), end.alias("end"))
+    so_far, edges = Window.partitionBy(*keys).orderBy("position"), []
+    for unit, length in (("", F.length), ("byte_", F.octet_length)):
+        end = F.sum(length(turn)).over(so_far) - len(TURN_END)
+        edges += [(end - length("_body")).alias(f"{unit}start"), end.alias(f"{unit}end")]
     in_order = F.sort_array(F.collect_list(F.struct("position", turn.alias("turn"))))
     return (
-        parts.withColumn("_turn_end", turn_end)
+        parts.withColumn("_span", F.when(F.col("_has_loss"), F.struct(*edges)))
         .groupBy(*keys)
         .agg(
             *(F.any_value(name).alias(name) for name in carried),
             F.count("*").alias("n_turns"),
             F.array_join(in_order["turn"], "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("_has_loss"), span))).alias("loss_spans"),
+            F.sort_array(F.collect_list("_span")).alias("loss_spans"),
         )
     )
 
@@ -76,8 +78,12 @@ def read_turns(formatted: Column | str) -> Column:
 def text_under_loss(formatted: Column | str, loss_spans: Column | str) -> Column:
     """All text that the spans cover, unescaped and with nothing between."""
 
-    def covered(span: Column) -> Column:
-        start, length = span["start"].cast("int"), (span["end"] - span["start"]).cast("int")
-        return unescape(F.substring(formatted, start + 1, length))
+    def covered(data: Column, span: Column) -> Column:
+        start, end = span["byte_start"].cast("int"), span["byte_end"].cast("int")
+        return unescape(F.substring(data, start + 1, end - start).cast("string"))
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    # A string is walked from its start for every span, whereas bytes are cut at once. As the only
+    # element of an array, they are also copied out of the string just once.
+    only = F.array(F.to_binary(formatted, F.lit("utf-8")))
+    texts = F.transform(only, lambda data: F.transform(loss_spans, lambda s: covered(data, s)))
+    return F.array_join(F.flatten(texts), "")

@@ -148,7 +148,7 @@ def best_conversations(
     A message whose parent is null or absent is a root. Rows without a tree or message id are left
     out, as are messages whose ancestors run in a circle. Rows that share their ids are one message
     with the least parent, role and text and the highest score. A null role or text counts as empty,
-    and other columns are ignored.
+    an empty table gives no rows, and other columns are ignored.
     """
 
     def formatted(turns: DataFrame) -> DataFrame:

@@ -2,11 +2,17 @@
 
 import math
 import random
+import time
 from statistics import fmean
 
 import pytest
 
-from docketlens.llm.chat_template import TURN_START, read_turns, text_under_loss
+from docketlens.llm.chat_template import (
+    TURN_START,
+    format_conversations,
+    read_turns,
+    text_under_loss,
+)
 from docketlens.llm.reply_trees import best_conversations, thread_turns
 from docketlens.operators.frames import literal_rows
 from docketlens.sources.workspace import materialize
@@ -79,6 +85,17 @@ def test_turns_and_loss_are_read_back_whatever_the_texts_hold(spark):
     )
 
 
+def test_a_conversation_of_very_many_turns_is_read_back_in_seconds(spark):
+    texts = [f"é {number} {'word ' * 50}" for number in range(40_000)]
+    rows = [(1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(texts)]
+    turns = literal_rows(spark, rows, TURNS).withColumnRenamed("turn", "position")
+    formatted, started = materialize(format_conversations(turns, ["conv_id"])), time.perf_counter()
+    read_back = read_turns("formatted")["text"], text_under_loss("formatted", "loss_spans")
+    assert listed(formatted.select(*read_back)) == [(texts, "".join(texts[1::2]))]
+    # Walking the text once for each turn would take over ten minutes.
+    assert time.perf_counter() - started < 30
+
+
 def test_the_texts_of_flat_conversations_are_shuffled_once(spark, tmp_path):
     chance = random.Random(15)
     rows = [(n // 2, n % 2, "user", chance.randbytes(5_000).hex()) for n in range(200)]

@@ -56,6 +56,18 @@ def _binary_rows(matrix: np.ndarray) -> pa.Array:
     return cut_bytes(matrix.ravel(), width * np.arange(len(matrix) + 1), pa.binary())
 
 
+def _hashed_sets(similarity: Similarity, texts: pa.Array) -> list[np.ndarray]:
+    sets = map(similarity.shingles, texts.cast(pa.binary()).to_pylist())
+    return [np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, s), np.uint64)) for s in sets]
+
+
+def hash_shingles(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    """A list for each text, with a hash of each of its distinct shingles."""
+    hashed = _hashed_sets(similarity, texts)
+    bounds = bounds_of(list(map(len, hashed)))
+    return pa.ListArray.from_arrays(bounds, np.concatenate(hashed).view(np.int64))
+
+
 def sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
     """The ``SKETCH_COLUMNS`` of each text's set of shingles.
 
@@ -63,8 +75,7 @@ def sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
     together with its least hash value, and ``marks`` keeps 16 bits of each. ``parities`` deals the
     shingles into cells and tells which cells have an odd number.
     """
-    sets = map(similarity.shingles, texts.cast(pa.binary()).to_pylist())
-    hashed = [np.sort(np.fromiter(map(xxhash.xxh3_64_intdigest, s), np.uint64)) for s in sets]
+    hashed = _hashed_sets(similarity, texts)
     sizes = np.array(list(map(len, hashed)))
     hashes, starts = np.concatenate(hashed), bounds_of(sizes)[:-1][sizes > 0]
 
@@ -87,53 +98,98 @@ def sketch_texts(similarity: Similarity, texts: pa.Array) -> pa.Array:
     )
 
 
-class _Members(NamedTuple):
-    """The members of some tiles, one entry or row of each array per member."""
+class Members(NamedTuple):
+    """The members of some tiles, one entry or row of each array per member.
+
+    The meetings that member i has before its tile are ``earlier[bounds[i] : bounds[i + 1]]``.
+    """
 
     doc_id: np.ndarray
     component: np.ndarray
+    is_larger: np.ndarray
+    is_main: np.ndarray
     is_probe: np.ndarray
     is_target: np.ndarray
     n_shingles: np.ndarray
     marks: np.ndarray
     parities: np.ndarray
+    earlier: np.ndarray
+    bounds: np.ndarray
 
 
-def _read_members(records: pa.StructArray) -> _Members:
+def read_members(tiles: pa.ListArray) -> Members:
+    """The members of all the tiles, end to end."""
+    records = tiles.flatten()
+
     def matrix(name, dtype):
         data, _ = utf8_bytes(records.field(name).cast(pa.binary()))
         return data.view(dtype).reshape(len(records), -1)
 
-    plain = (records.field(name).to_numpy(zero_copy_only=False) for name in _Members._fields[:5])
-    return _Members(*plain, matrix("marks", np.uint16), matrix("parities", np.uint64))
+    plain = (records.field(name).to_numpy(zero_copy_only=False) for name in Members._fields[:7])
+    earlier = records.field("earlier")
+    meetings = earlier.flatten().to_numpy(), bounds_of(earlier.value_lengths().to_numpy())
+    return Members(*plain, matrix("marks", np.uint16), matrix("parities", np.uint64), *meetings)
+
+
+def _merge_earlier_lists(members: Members, start: int, stop: int) -> Iterator[tuple]:
+    """A tile's members, a few at a time, with a row for each that tells whom it has met before.
+
+    The earlier meetings are inverted into lists with a bit for each member. Merging a member's
+    lists then passes over eight others with every byte, and reads none of their signatures.
+    """
+    bounds, n_members = members.bounds[start : stop + 1], stop - start
+    meetings, postings = np.unique(members.earlier[bounds[0] : bounds[-1]], return_inverse=True)
+    bounds, owners = bounds - bounds[0], np.repeat(np.arange(n_members), np.diff(bounds))
+    lists = np.zeros((len(meetings), math.ceil(n_members / 8)), np.uint8)
+    np.bitwise_or.at(lists, (postings, owners // 8), (128 >> owners % 8).astype(np.uint8))
+    for first in range(0, n_members, _PROBES_AT_ONCE):
+        edges = bounds[first : first + _PROBES_AT_ONCE + 1]
+        has_any, own = np.diff(edges) > 0, lists[postings[edges[0] : edges[-1]]]
+        merged = np.zeros((len(has_any), lists.shape[1]), np.uint8)
+        merged[has_any] = np.bitwise_or.reduceat(own, edges[:-1][has_any] - edges[0])
+        has_met = np.unpackbits(merged, axis=1, count=n_members).view(bool)
+        yield start + first + np.arange(len(merged)), has_met
+
+
+def pairs_to_compare(members: Members, tiles: pa.ListArray, threshold: float) -> Iterator[tuple]:
+    """Arrays of probes and of targets that meet here first, and whose sizes allow a link."""
+    ids, components, sizes = members.doc_id, members.component, members.n_shingles
+    for start, stop in pairwise(bounds_of(tiles.value_lengths().to_numpy())):
+        tile = slice(start, stop)
+        for some, has_met in _merge_earlier_lists(members, start, stop):
+            probes = some[members.is_probe[some], None]
+            is_due = ~has_met[members.is_probe[some]] & members.is_target[tile]
+            is_due &= members.is_main[tile] | (ids[probes] > ids[tile])
+            is_due &= components[probes] != components[tile]
+            is_due &= ~(members.is_larger[probes] & members.is_larger[tile])
+            rows, columns = np.nonzero(is_due)
+            one, other = probes[rows, 0], start + columns
+            ratios = np.minimum(sizes[one], sizes[other]) / np.maximum(sizes[one], sizes[other])
+            if (may_link := ratios >= threshold).any():
+                yield one[may_link], other[may_link]
 
 
 def _retained_pairs(similarity: Similarity, tiles: pa.ListArray) -> Iterator[np.ndarray]:
-    """The pairs of a tile's probes with its targets in other components that may be links.
+    """The compared pairs that may be links, once for each of the two that is to propose them.
 
     A pair is left out if it has too few collisions, or if its sizes and parities prove it to be
     below the threshold. Rows have the ``PAIR_COLUMNS``, with 0 for the last.
     """
-    members, min_collisions = _read_members(tiles.flatten()), similarity.min_collisions()
-    ids, components, is_probe, is_target, sizes, marks, parities = members
-    for start, stop in pairwise(bounds_of(tiles.value_lengths().to_numpy())):
-        probes = start + np.flatnonzero(is_probe[start:stop])
-        targets = start + np.flatnonzero(is_target[start:stop])
-        for first in range(0, len(probes), _PROBES_AT_ONCE):
-            some = probes[first : first + _PROBES_AT_ONCE]
-            collisions = np.count_nonzero(marks[some, None] == marks[targets], axis=2)
-            is_apart = components[some, None] != components[targets]
-            rows, columns = np.nonzero(is_apart & (collisions >= min_collisions))
-            one, other = some[rows], targets[columns]
-
-            # Each cell of unequal parity holds a shingle that only one of the two has.
-            n_odd = np.bitwise_count(parities[one] ^ parities[other]).sum(1, np.int64)
-            n_unshared = np.maximum(n_odd, np.abs(sizes[one] - sizes[other]))
-            n_both = sizes[one] + sizes[other]
-            may_hold = (n_both - n_unshared) / (n_both + n_unshared) >= similarity.threshold
-            n_unequal = similarity.n_hashes - collisions[rows, columns]
-            fields = components[one], components[other], n_unequal, ids[one], ids[other], 0 * one
-            yield np.column_stack(fields)[may_hold]
+    members, most_unequal = read_members(tiles), similarity.n_hashes - similarity.min_collisions()
+    ids, components, sizes = members.doc_id, members.component, members.n_shingles
+    for one, other in pairs_to_compare(members, tiles, similarity.threshold):
+        n_unequal = np.count_nonzero(members.marks[one] != members.marks[other], axis=1)
+        one, other, n_unequal = np.stack([one, other, n_unequal])[:, n_unequal <= most_unequal]
+
+        # Each cell of unequal parity holds a shingle that only one of the two has.
+        n_odd = np.bitwise_count(members.parities[one] ^ members.parities[other]).sum(1, np.int64)
+        n_unshared = np.maximum(n_odd, np.abs(sizes[one] - sizes[other]))
+        n_both = sizes[one] + sizes[other]
+        may_hold = (n_both - n_unshared) / (n_both + n_unshared) >= similarity.threshold
+        answers = may_hold & (members.is_larger[other] | ~members.is_main[other])
+        for own, partner, proposes in ((one, other, may_hold), (other, one, answers)):
+            fields = components[own], components[partner], n_unequal, ids[own], ids[partner], 0 * own
+            yield np.column_stack(fields)[proposes]
 
 
 def _places_in_runs(keys: np.ndarray) -> np.ndarray:

@@ -4,16 +4,22 @@
 2. Each representative is posted under every pair of coordinate and value of its signature. Near
    copies meet in at least T of these lists, so a document's T - 1 longest lists are skipped: if
    both take their lists from the shortest on, the first one that they share is in both *prefixes*.
-3. The lists of the prefixes are cut into tiles of bounded size. A tile counts all collisions of its
-   pairs from their signatures, which stands in for probing the skipped lists, and retains those
-   with at least T (Li, Lu and Lu, "Efficient merging and filtering algorithms", ICDE 2008).
+3. The lists of the prefixes are cut into tiles of bounded size. There a document's earlier lists
+   are merged, and all whom it meets in those are skipped, so a pair is compared in its first list
+   only. The remaining lists are probed through the two signatures, and pairs with at least T
+   collisions are retained (Li, Lu and Lu, "Efficient merging and filtering algorithms", ICDE 2008).
 4. Retained pairs are confirmed on their full sets, and confirmed links merge components.
 
 A group of n near copies has n * n pairs but needs only n links. So steps 3 and 4 run in passes of
 growing *effort*, each of which looks only at pairs that are not yet connected. A list is joined
 *whole* once few enough of its members lie outside its largest component. Until then it is at most
 *scouted*, which connects most of a group at a fixed cost per member. A document leaves a list only
-when all its pairs there are settled, and the passes end when no list spans two components.
+when all its pairs there are settled, and the passes end when no list has a pair left.
+
+Pages made from one template fill long lists without being near copies, so scouting never connects
+them. The members of lists that stay long therefore count the shingles that they share with any
+other component. One that shares too few to match a text of its own size can only be the *larger*
+of a linked pair, and no two such documents are ever paired.
 """
 
 from functools import partial
@@ -27,12 +33,14 @@ from docketlens.llm.minhash import (
     PAIR_COLUMNS,
     SKETCH_COLUMNS,
     Similarity,
+    hash_shingles,
     propose_pairs,
     sketch_texts,
 )
 from docketlens.operators.frames import literal_rows, union_all
 from docketlens.operators.graphs import connected_components
 from docketlens.operators.joins import fetch_join, lookup_join, shuffle_join
+from docketlens.operators.ordering import top_per_group
 from docketlens.operators.sizing import broadcast_if_small, shuffle_partitions
 from docketlens.sources.workspace import materialize, materialize_with, release
 
@@ -46,6 +54,8 @@ _WIDENING = 8
 _SCOUTED_ONE_IN = 4
 # Building a broadcast holds this many copies at once, which is much for texts that few pairs need.
 _TEXT_COPIES = 4
+# Every task may propose pairs for one large component, so these are ranked in shares first.
+_RANKING_SHARES = 8
 
 
 def _sketch(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -91,29 +101,64 @@ def _prefixes(signed: DataFrame, min_collisions: int) -> DataFrame:
     return prefixes
 
 
-def _open_lists(postings: DataFrame, most_probes: int) -> DataFrame:
-    """The lists that span several components, each with its largest, ``main`` one.
+def _side() -> Column:
+    """What the members of a list have in common who need not be paired with one another."""
+    return F.when(~F.col("is_larger"), F.col("component")).alias("side")
+
+
+def _is_main() -> Column:
+    return _side().eqNullSafe(F.col("main")).alias("is_main")
+
+
+def _open_lists(postings: DataFrame, most_probes: int) -> tuple[DataFrame, int]:
+    """The lists with several sides, each with its largest, ``main`` one, and their most probes.
 
-    All members of a list are *targets*, and those outside the main component are also *probes*.
+    All members of a list are *targets*, and those outside the main side are also *probes*.
     """
-    sizes = postings.groupBy("key", "component").count()
+    sizes = postings.groupBy("key", _side()).count()
     lists = sizes.groupBy("key").agg(
-        F.min(F.struct(-F.col("count"), "component"))["component"].alias("main"),
+        F.min(F.struct(-F.col("count"), "side"))["side"].alias("main"),
         (F.sum("count") - F.max("count")).alias("n_probes"),
         F.sum("count").alias("n_targets"),
     )
     n_probes = F.col("n_probes")
-    return lists.where(n_probes > 0).withColumn("is_whole", n_probes <= most_probes)
+    lists = lists.where(n_probes > 0).withColumn("is_whole", n_probes <= most_probes)
+    lists, longest = materialize_with(lists, n_probes=F.max(n_probes))
+    return lists, longest["n_probes"] or 0
+
+
+def _mark_larger(
+    postings: DataFrame, long_lists: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The postings with ``is_larger`` for the members of long lists who share too few shingles."""
+    members = lookup_join(postings, long_lists.select("key"), "key", "left_semi")
+    members = materialize(members.select("doc_id", "component").distinct())
+    worded = texts.join(broadcast_if_small(members), "doc_id")
+    once = worded.repartition(shuffle_partitions(texts.sparkSession), "doc_id")
+    hashes = text_function("array<bigint>", lambda: partial(hash_shingles, similarity))("text")
+    sets = materialize(once.dropDuplicates(["doc_id"]).withColumn("hashes", hashes).drop("text"))
+    shingles = sets.select("doc_id", "component", F.explode("hashes").alias("hash"))
+    holders = shingles.groupBy("hash").agg((F.min("component") < F.max("component")).alias("shared"))
+    shared = materialize(holders.where("shared"))
+    # Two sets that are no smaller than this one, and overlap in no more than it shares.
+    best_similarity = F.count("shared") / (2 * F.count("*") - F.count("shared"))
+    counted = lookup_join(shingles, shared, "hash", "left").groupBy("doc_id")
+    marks = materialize(counted.agg((best_similarity < similarity.threshold).alias("is_larger")))
+    marked = lookup_join(postings.drop("is_larger"), marks, "doc_id", "left")
+    marked = materialize(marked.fillna(False, "is_larger"))
+    release(postings, long_lists, members, sets, shared, marks)
+    return marked
 
 
 def _tiles(members: DataFrame, block_documents: int, seed: int) -> DataFrame:
-    """``tile`` and its members' ``doc_id, component, is_probe, is_target``, a row for each.
+    """A row for each member of each ``tile``, with its roles there and its ``earlier`` meetings.
 
     A list's blocks of probes and of targets span a grid. A whole list has a tile in every cell, and
-    a scouted one only on the diagonal. Tiles with the same members, as the many lists of one small
-    group are, count once.
+    a scouted one only on the diagonal. A *meeting* is a whole list or a scouted tile: all who are
+    in one get paired. Tiles with the same members, as the many lists of one small group are, count
+    once.
     """
-    is_whole, is_probe = F.col("is_whole"), F.col("component") != F.col("main")
+    is_whole, is_probe = F.col("is_whole"), ~_is_main()
 
     def n_blocks(n_dealt: str) -> Column:
         wide = F.col(n_dealt) / (_WIDENING * block_documents)
@@ -130,51 +175,59 @@ def _tiles(members: DataFrame, block_documents: int, seed: int) -> DataFrame:
         .otherwise(as_target)
     )
     member = F.struct(
-        "doc_id",
-        "component",
+        *("doc_id", "component", "is_larger", _is_main()),
         (is_probe & cell.between(row_start, row_end)).alias("is_probe"),
         (cell % n_columns == column).alias("is_target"),
     )
+    meeting = F.when(is_whole, F.col("key")).otherwise(F.xxhash64("key", "cell")).alias("meeting")
     return (
         members.where(is_whole | (F.xxhash64("key", F.lit(seed)) % _SCOUTED_ONE_IN == 0))
         .withColumn("cell", F.explode(cells))
-        .groupBy("key", "cell")
+        .groupBy(meeting, "cell")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select(F.xxhash64("members").alias("tile"), "members")
+        .withColumn("tile", F.xxhash64("members"))
         .repartition(shuffle_partitions(members.sparkSession), "tile")
-        .distinct()
-        .select("tile", F.inline("members"))
+        .groupBy("tile", "members")
+        .agg(F.min("meeting").alias("meeting"))
+        .select("tile", "meeting", F.inline("members"))
+        .withColumn("earlier", F.collect_set("meeting").over(Window.partitionBy("doc_id")))
+        .withColumn("earlier", F.filter("earlier", lambda other: other < F.col("meeting")))
+        .drop("meeting")
     )
 
 
-def _candidates(
-    tiles: DataFrame, sketches: DataFrame, similarity: Similarity, effort: int
-) -> DataFrame:
+def _gather(tiles: DataFrame, sketches: DataFrame) -> DataFrame:
+    """One row per tile, whose ``members`` have their sketches."""
+    sketched = tiles.join(broadcast_if_small(sketches), "doc_id")
+    members = F.sort_array(F.collect_list(F.struct(sketched.drop("tile").columns)))
+    dealt = sketched.repartition(shuffle_partitions(tiles.sparkSession), "tile")
+    return dealt.groupBy("tile").agg(members.alias("members"))
+
+
+def _candidates(gathered: DataFrame, similarity: Similarity, effort: int) -> DataFrame:
     """The ``effort`` most promising pairs of each ``component``, as ``propose_pairs`` ranks them.
 
     A pair has its ids ``low, high``, its components ``source, target``, and its ``rank`` from 1.
     """
-    sketched = tiles.join(broadcast_if_small(sketches), "doc_id")
-    members = F.sort_array(F.collect_list(F.struct(sketched.drop("tile").columns)))
     schema = ", ".join(f"{name} bigint" for name in PAIR_COLUMNS)
     is_upward = F.col("partner_component") > F.col("component")
     order = "choice", is_upward, "n_unequal", "doc_id", "partner"
-    return (
-        sketched.groupBy("tile")
-        .agg(members.alias("members"))
-        .mapInArrow(lambda batches: propose_pairs(similarity, effort, batches), schema)
-        .repartition("component")
-        .groupBy(PAIR_COLUMNS[:-1])
+    in_share = Window.partitionBy("component", "share").orderBy(*order)
+    shortlisted = (
+        gathered.mapInArrow(lambda batches: propose_pairs(similarity, effort, batches), schema)
+        .withColumn("share", F.pmod(F.xxhash64("doc_id", "partner"), F.lit(_RANKING_SHARES)))
+        .repartition("component", "share")
+        .groupBy(*PAIR_COLUMNS[:-1], "share")
         .agg(F.min("choice").alias("choice"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("component").orderBy(*order)))
+        .withColumn("rank", F.row_number().over(in_share))
         .where(F.col("rank") <= effort)
-        .select(
-            *("component", "rank"),
-            F.least("doc_id", "partner").alias("low"),
-            F.greatest("doc_id", "partner").alias("high"),
-            F.least("component", "partner_component").alias("source"),
-            F.greatest("component", "partner_component").alias("target"),
-        )
+    )
+    return top_per_group(shortlisted, "component", order, effort, "rank").select(
+        *("component", "rank"),
+        F.least("doc_id", "partner").alias("low"),
+        F.greatest("doc_id", "partner").alias("high"),
+        F.least("component", "partner_component").alias("source"),
+        F.greatest("component", "partner_component").alias("target"),
     )
 
 
@@ -215,11 +268,11 @@ def _merge(components: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, pairs: DataFrame, effort: int) -> DataFrame:
-    """``key, doc_id`` without the probes that met all of their list and had no pair held back."""
+    """The postings without the probes that met all of their list and had no pair held back."""
     crowded = pairs.where(F.col("rank") == effort).select("component", "rank")
-    may_have_more = ~F.col("is_whole") | (F.col("component") == F.col("main")) | F.isnotnull("rank")
+    may_have_more = ~F.col("is_whole") | _is_main() | F.isnotnull("rank")
     marked = lookup_join(members, crowded, "component", "left")
-    return marked.where(may_have_more).select("key", "doc_id")
+    return marked.where(may_have_more).select("key", "doc_id", "is_larger")
 
 
 def _link(
@@ -232,19 +285,24 @@ def _link(
     """``node, component`` for each representative that has a near copy. Uses up the prefixes."""
     components = literal_rows(prefixes.sparkSession, [], "node bigint, component bigint")
     postings = prefixes.select(F.explode("keys").alias("key"), "doc_id")
-    postings, effort = postings.withColumn("component", F.col("doc_id")), 1
+    postings = postings.withColumns({"component": F.col("doc_id"), "is_larger": F.lit(False)})
+    effort = 1
     while True:
         # The first pass only scouts, as that settles most lists before they cost anything.
         most_probes = (effort - 1) * block_documents
-        lists, size = materialize_with(_open_lists(postings, most_probes), n_lists=F.count("*"))
-        if not size["n_lists"]:
+        lists, longest = _open_lists(postings, most_probes)
+        if effort == _EFFORT_GROWTH and longest > block_documents:
+            long_lists = lists.where(F.col("n_probes") > block_documents)
+            postings = _mark_larger(postings, long_lists, texts, similarity)
+            lists, longest = _open_lists(postings, most_probes)
+        if not longest:
             release(lists, postings)
             return components
 
         members = materialize(lookup_join(postings, lists, "key"))
         release(lists, postings)
-        tiles = _tiles(members, block_documents, seed=effort)
-        pairs = materialize(_candidates(tiles, sketches, similarity, effort))
+        gathered = _gather(_tiles(members, block_documents, seed=effort), sketches)
+        pairs = materialize(_candidates(gathered, similarity, effort))
         components = _merge(components, _confirm(pairs, texts, similarity))
         unsettled = _unsettled(members, pairs, effort)
         postings = materialize(_with_component(unsettled, "doc_id", components))
@@ -294,7 +352,7 @@ def find_near_duplicates(
 
     A text that is null or has no words has no shingles and is linked with nothing. Rows without an
     id are left out. Of rows that share an id, one with the most shingles stands for the document.
-    Other columns are ignored.
+    An empty table gives no rows, and other columns are ignored.
     """
     return _classify(documents, similarity, block_documents).select(
         "doc_id",

@@ -5,8 +5,9 @@ from itertools import combinations
 import pytest
 
 from docketlens.llm import jobs, near_duplicates
-from docketlens.llm.minhash import Similarity
+from docketlens.llm.minhash import Similarity, pairs_to_compare, read_members
 from docketlens.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from docketlens.sources.workspace import materialize
 from tests import plain
 from tests.comparing import assert_rows, assert_same_table, listed
 from tests.llm import corpus
@@ -33,7 +34,25 @@ def _varied(chance, words, n_changes):
     return " ".join(f"x{chance.random()}" if at in changed else w for at, w in enumerate(words))
 
 
-def test_components_are_those_of_comparing_all_pairs(any_spark):
+@pytest.fixture
+def compared(monkeypatch):
+    """For each pass of a search, the pairs of ids whose signatures it compares."""
+    candidates, passes = near_duplicates._candidates, []
+
+    def note_pairs(gathered, similarity, effort):
+        passes.append([])
+        gathered = materialize(gathered)
+        for tiles in filter(len, gathered.toArrow()["members"].chunks):
+            members = read_members(tiles)
+            for one, other in pairs_to_compare(members, tiles, similarity.threshold):
+                passes[-1] += map(frozenset, zip(members.doc_id[one], members.doc_id[other]))
+        return candidates(gathered, similarity, effort)
+
+    monkeypatch.setattr(near_duplicates, "_candidates", note_pairs)
+    return passes
+
+
+def test_components_are_those_of_comparing_all_pairs(any_spark, compared):
     chance = random.Random(11)
     base, chain, passage, long, edge = (corpus.words(chance, n) for n in (120, 500, 80, 6_000, 53))
     texts = [_varied(chance, base, chance.randint(1, 4)) for _ in range(90)]
@@ -46,6 +65,19 @@ def test_components_are_those_of_comparing_all_pairs(any_spark):
     table = corpus.documents(any_spark, rows)
     found = find_near_duplicates(table, Similarity(shingle_words=4), block_documents=2)
     assert_rows(found, _brute_force(rows, 4))
+    assert any(compared) and all(len(pairs) == len(set(pairs)) for pairs in compared)
+
+
+def test_pages_of_one_template_do_not_cost_their_square(spark, compared):
+    template = corpus.words(random.Random(27), 200)
+    # Two pages share 71% of their shingles. The short page is a near copy of the first hundred.
+    own_words = ([f"{n}-{at}" for at in range(40 if n < 100 else 52)] for n in range(1_500))
+    rows = [(n, " ".join(template + own)) for n, own in enumerate([*own_words, ["short"]])]
+    found = find_near_duplicates(corpus.documents(spark, rows), block_documents=8)
+    linked = [*range(100), 1_500]
+    expected = [(n, 0 if n in linked else n) for n, _ in rows]
+    assert_rows(found.select("doc_id", "component_id"), expected)
+    assert sum(map(len, compared)) < 50 * len(rows)
 
 
 def test_a_large_group_is_joined_without_confirming_all_its_pairs(spark, monkeypatch):

@@ -1,6 +1,7 @@
 """Acyclic graphs whose arcs are pieces of words, and the cheapest paths through them.
 
 A graph holds thousands of words at once, and each step is one array operation over all of them.
+Where only a few long words are left, an array would hold too little, and a plain loop takes over.
 """
 
 from itertools import pairwise
@@ -13,6 +14,7 @@ from docketlens.llm.piece_model import KeyTable, PieceModel, Weigh
 
 CHARACTER_BITS = 21
 NO_CHARACTER = 2**CHARACTER_BITS - 1
+FEWEST_WORDS_IN_AN_ARRAY = 12
 
 # The code points from which UTF-8 takes one, two, three and four bytes.
 _UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
@@ -92,7 +94,9 @@ def cheapest_paths(arcs: Arcs, depths: np.ndarray, model: PieceModel, weigh: Wei
         last_pieces=np.full(len(depths), model.unknown_id),
         previous=np.arange(len(depths)),
     )
-    for start, stop in pairwise(bounds_of(np.bincount(levels)).tolist()):
+    last_wide = np.flatnonzero(np.bincount(depths) >= FEWEST_WORDS_IN_AN_ARRAY).max(initial=0)
+    bounds = bounds_of(np.bincount(levels)[: last_wide + 1]).tolist()
+    for start, stop in pairwise(bounds):
         sources, targets, pieces, widths = (column[start:stop] for column in arcs)
         costs = paths.costs[sources] + weigh(paths.last_pieces[sources], pieces)
         np.minimum.at(paths.costs, targets, costs)
@@ -104,4 +108,17 @@ def cheapest_paths(arcs: Arcs, depths: np.ndarray, model: PieceModel, weigh: Wei
             widths = np.where(continues & (pieces == model.unknown_id), 0, widths)
         paths.n_ids[targets] = paths.n_ids[sources] + widths
         paths.last_pieces[targets], paths.previous[targets] = pieces, sources
+    _relax_one_by_one(Arcs(*(column[bounds[-1] :] for column in arcs)), depths, model, paths)
     return paths
+
+
+def _relax_one_by_one(arcs: Arcs, depths: np.ndarray, model: PieceModel, paths: Paths) -> None:
+    weigh, joins_unknown = model.new_single_weigher(), not model.has_byte_fallback
+    costs, n_ids, last_pieces, previous = map(memoryview, paths)
+    for source, target, piece, width in zip(*map(memoryview, arcs)):
+        cost = costs[source] + weigh(before := last_pieces[source], piece)
+        if cost <= costs[target]:
+            if joins_unknown and before == piece == model.unknown_id and depths[source]:
+                width = 0
+            costs[target], n_ids[target] = cost, n_ids[source] + width
+            last_pieces[target], previous[target] = piece, source

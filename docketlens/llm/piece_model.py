@@ -8,6 +8,7 @@ costs minus its score, or infinity after a neighbour that the merge order rules
 
 import math
 from collections.abc import Callable
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +20,7 @@ Weigh = Callable[[np.ndarray, np.ndarray], np.ndarray]
 # A character without a piece scores this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIR_BITS = 21
+_REMEMBERED_SINGLE_PAIRS = 1 << 16
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,6 +53,13 @@ class KeyTable:
             displaced = displaced[(found != keys[displaced]) & (found >= 0)]
         return self._values[slots].astype(np.int64)
 
+    def get_one(self, key: int) -> int:
+        """The value of a single key."""
+        slot = key * int(_GOLDEN_RATIO) % 2**64 >> 64 - self._n_bits
+        while self._keys.item(slot) not in (key, -1):
+            slot += 1
+        return self._values.item(slot)
+
 
 class MergeOrder:
     """Which pieces byte-pair encoding can produce, and which two it can leave side by side."""
@@ -101,6 +110,20 @@ class MergeOrder:
             pairs = pairs[apart[pairs] & np.isfinite(np.minimum(in_left, in_right))]
         return apart
 
+    def one_stays_apart(self, left: int, right: int) -> bool:
+        """``stay_apart`` for a single pair."""
+        left_step = right_step = 0
+        while True:
+            at_left, at_right = (left, left_step), (right, right_step)
+            border = self._lasts.item(at_left) * self._n_ids + self._firsts.item(at_right)
+            across = self._costs.item(self._merges.get_one(border))
+            in_left, in_right = self._steps.item(at_left), self._steps.item(at_right)
+            apart = across >= in_left or across > in_right
+            if not apart or min(in_left, in_right) == math.inf:
+                return apart
+            left_step += in_left <= in_right
+            right_step += in_left > in_right
+
 
 class PieceModel:
     """The ``ids`` of the pieces that can be written, by their text, and what each costs."""
@@ -130,3 +153,13 @@ class PieceModel:
             return np.where(entries & 1, costs[pieces], np.inf)
 
         return weigh
+
+    def new_single_weigher(self) -> Callable[[int, int], float]:
+        """The same for one piece at a time, which spares the fixed cost of array operations."""
+
+        @lru_cache(_REMEMBERED_SINGLE_PAIRS)
+        def weigh(before, piece):
+            is_allowed = self._order is None or self._order.one_stays_apart(before, piece)
+            return self._costs.item(piece) if is_allowed else math.inf
+
+        return weigh

@@ -26,7 +26,12 @@ from docketlens.llm.batches import (
     struct_of,
     text_function,
 )
-from docketlens.llm.lattices import NO_CHARACTER, PieceAutomaton, cheapest_paths
+from docketlens.llm.lattices import (
+    FEWEST_WORDS_IN_AN_ARRAY,
+    NO_CHARACTER,
+    PieceAutomaton,
+    cheapest_paths,
+)
 from docketlens.llm.normaliser import Normaliser
 from docketlens.llm.piece_model import PieceModel, Weigh
 from docketlens.llm.pre_tokens import PreTokenizer
@@ -77,9 +82,13 @@ class Transducer:
         paths = cheapest_paths(lattice, depths, self._model, weigh)
 
         is_on_path, reached = np.zeros(len(states), bool), finals
-        while len(reached := reached[depths[reached] > 0]):
+        while len(reached := reached[depths[reached] > 0]) >= FEWEST_WORDS_IN_AN_ARRAY:
             is_on_path[reached] = True
             reached = paths.previous[reached]
+        for state in reached:
+            while depths[state]:
+                is_on_path[state] = True
+                state = paths.previous[state]
         ends = np.flatnonzero(is_on_path)
         pieces, starts = paths.last_pieces[ends], paths.previous[ends]
         ids = np.repeat(pieces.astype(np.int32), paths.n_ids[ends] - paths.n_ids[starts])
@@ -115,8 +124,8 @@ def encode_documents(documents: DataFrame, model_file: str | None = None) -> Dat
     normalises something away, or where the text holds U+2581, which stands for a space.
 
     A null or empty text has no ids. Every row gives one row, whether or not its id is null or
-    repeated, and other columns are ignored. Texts are encoded whole, however long. Of equally short
-    paths, that with the longest last piece wins.
+    repeated, and an empty table none. Other columns are ignored. Texts are encoded whole, however
+    long. Of equally short paths, that with the longest last piece wins.
     """
     transducer = compile_transducer(read_tokenizer_file(model_file, DEFAULT_MODEL_NAME))
 

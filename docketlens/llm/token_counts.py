@@ -23,7 +23,13 @@ from docketlens.llm.batches import (
     struct_of,
     text_function,
 )
-from docketlens.llm.lattices import CHARACTER_BITS, NO_CHARACTER, PieceAutomaton, cheapest_paths
+from docketlens.llm.lattices import (
+    CHARACTER_BITS,
+    FEWEST_WORDS_IN_AN_ARRAY,
+    NO_CHARACTER,
+    PieceAutomaton,
+    cheapest_paths,
+)
 from docketlens.llm.normaliser import Normaliser
 from docketlens.llm.piece_model import PieceModel, Weigh
 from docketlens.llm.pre_tokens import PreTokenizer
@@ -45,20 +51,26 @@ class Trie(NamedTuple):
 
 
 def build_trie(words: pa.Array) -> Trie:
-    """Insert all words at once, one depth after the other."""
+    """Insert all words at once, one depth after the other, and the ends of the longest singly."""
     points, bounds = code_points(words)
     lengths, reached = np.diff(bounds), np.zeros(len(words), np.int64)
-    levels, n_nodes, going = [np.array([NO_CHARACTER])], 1, np.arange(len(words))
-    for depth in range(lengths.max(initial=0)):
-        going = going[lengths[going] > depth]
+    levels, n_nodes, going, depth = [np.array([NO_CHARACTER])], 1, np.arange(len(words)), 0
+    while len(going := going[lengths[going] > depth]) >= FEWEST_WORDS_IN_AN_ARRAY:
         edges = reached[going] << CHARACTER_BITS | points[bounds[going] + depth]
         distinct = pa.array(edges).dictionary_encode()
         reached[going] = n_nodes + distinct.indices.to_numpy()
         levels.append(distinct.dictionary.to_numpy())
-        n_nodes += len(levels[-1])
-    edges = np.concatenate(levels)
-    depths = np.repeat(np.arange(len(levels)), list(map(len, levels)))
-    return Trie((edges >> CHARACTER_BITS).astype(np.int32), edges & NO_CHARACTER, depths, reached)
+        n_nodes, depth = n_nodes + len(levels[-1]), depth + 1
+    depths, deep_nodes = [np.repeat(np.arange(len(levels)), list(map(len, levels)))], {}
+    for word in going:
+        node, n_known = int(reached[word]), len(deep_nodes)
+        for point in points[bounds[word] + depth : bounds[word + 1]].tolist():
+            node = deep_nodes.setdefault(node << CHARACTER_BITS | point, n_nodes + len(deep_nodes))
+        reached[word] = node
+        depths.append(lengths[word] + 1 + np.arange(n_known - len(deep_nodes), 0))
+    edges = np.concatenate([*levels, np.fromiter(deep_nodes, np.int64)])
+    parents = (edges >> CHARACTER_BITS).astype(np.int32)
+    return Trie(parents, edges & NO_CHARACTER, np.concatenate(depths), reached)
 
 
 class TokenCounter:
@@ -106,8 +118,8 @@ def count_tokens(documents: DataFrame, model_file: str | None = None) -> DataFra
     """``doc_id, n_pretokens, n_tokens`` for each row's whole ``text``, without a shuffle.
 
     A null or empty text counts 0. Every row gives one row, whether or not its id is null or
-    repeated, and other columns are ignored. Of equally good cuts, that with the longest last piece
-    is counted.
+    repeated, and an empty table none. Other columns are ignored. Of equally good cuts, that with
+    the longest last piece is counted.
     """
     counted = documents.select("doc_id", _counts(model_file).alias("counts"))
     return counted.select("doc_id", "counts.*")

@@ -1,6 +1,7 @@
 """Ids, counts and decoded texts are compared with those of the sentencepiece library."""
 
 import random
+import time
 from functools import cache
 from pathlib import Path
 
@@ -77,6 +78,16 @@ def test_a_long_text_without_spaces_falls_into_short_pre_tokens():
     _assert_like_the_library("bpe", [text])
 
 
+@pytest.mark.parametrize(("letters", "length"), [("-", 100_000), ("ACGT", 500_000)])
+def test_a_long_run_that_pieces_bridge_throughout_takes_seconds(letters, length):
+    run = "".join(random.Random(2).choices(letters, k=length))
+    _assert_like_the_library("bpe", ["warm", "up"])
+    started = time.process_time()
+    _assert_like_the_library("bpe", [run, run[:5_000], f"{run[:5_000]}x"])
+    # Array operations for each character would take about 170 microseconds.
+    assert time.process_time() - started < length * 80e-6
+
+
 def test_a_trie_has_one_node_per_distinct_prefix():
     trie = build_trie(pa.array(["tea", "ten", "te", "to", "é"]))
     assert len(trie.parents) == len({"", "t", "te", "tea", "ten", "to", "é"})

@@ -94,8 +94,8 @@ def judge_urls(
     again without login, port and final dots, and with ``/`` for an empty path, so that these evade
     no rule; failing that too, the verdict is the ``default``.
 
-    Every row gives one row, whether or not its id is null or repeated, and other columns are
-    ignored. So are rules without a host or a known verdict; a null path is an empty one.
+    Every row gives one row, whether or not its id is null or repeated, and an empty table none.
+    Other columns are ignored. So are rules without a host or a known verdict; a null path is empty.
     """
     if not 1 <= prefix_bytes <= 7:
         raise ValueError("A hash prefix has 1 to 7 bytes.")

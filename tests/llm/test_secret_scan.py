@@ -5,7 +5,7 @@ import random
 import re
 
 from docketlens.llm import jobs
-from docketlens.llm.secret_scan import find_secrets, redact_secrets
+from docketlens.llm.secret_scan import DETECTORS, SECRET, find_secrets, redact_secrets
 from docketlens.sources.tables import write_table
 from tests.comparing import assert_rows, listed
 from tests.llm import corpus
@@ -43,6 +43,38 @@ def test_strong_findings_are_those_of_a_plain_search(spark, out_dir):
     assert_rows(found, [(n, *_plain_summary(text)) for n, text in rows])
 
 
+def _plain_spans(text):
+    """All reported spans, from a loop over every two parts of a text."""
+    borders = [m.start() for m in re.finditer(r"\n(?=[ \t\r]*\n|\[[^\[\]\n]+\][ \t\r]*\n)", text)]
+    parts = [
+        (match.start(last), number, match.end(last), kind)
+        for number, kind in enumerate(DETECTORS)
+        for match in re.finditer(kind.pattern, text, re.ASCII)
+        if len(match[(last := match.re.groups)]) >= kind.min_length and kind.is_plausible(match[last])
+    ]
+    reported = [part for part in parts if not part[3].needs]
+    for start, number, end, kind in parts:
+        for at, _, until, other in parts if kind.role == SECRET else list(reported):
+            is_near = 0 <= max(at - end, start - until) <= 300
+            is_apart = any(min(start, at) < border <= max(start, at) for border in borders)
+            is_new = all((start, end) != (known[0], known[2]) for known in reported)
+            if other.role in kind.needs and is_near and is_new and not is_apart:
+                reported.append((start, number, end, kind))
+    return ",".join(f"{kind.kind}:{start}:{end}" for start, _, end, kind in sorted(reported))
+
+
+def test_all_spans_are_those_of_linking_every_two_parts(spark, out_dir):
+    chance = random.Random(28)
+    pieces = [ACCESS, RANDOM, f"AS{ACCESS[2:]}", "user=ann", "pwd=t0p!", "password=letmein", "🙂"]
+    pieces += ["host=db.example", "pg://ann:t0p@db.example", "0f" * 12, "\n", "\n\n", "\n[next]\n"]
+    pieces += [". " * n for n in (40, 70, 145, 149)]
+    texts = [" ".join(chance.choices(pieces, k=chance.randint(1, 14))) for _ in range(1_000)]
+    write_table(corpus.documents(spark, enumerate(texts)), out_dir, "documents")
+    expected = list(map(_plain_spans, texts))
+    assert all(any(f"{kind.kind}:" in spans for spans in expected) for kind in DETECTORS)
+    assert_rows(jobs.secret_findings(spark, out_dir).select("doc_id", "spans"), enumerate(expected))
+
+
 def test_weak_parts_are_reported_only_beside_their_complement(spark):
     expected = {
         RANDOM: [],

@@ -191,9 +191,9 @@ def _solve(factors: np.ndarray, vector: np.ndarray) -> np.ndarray:
 def leading_eigenpairs(
     spark: SparkSession, scatter: np.ndarray, count: int
 ) -> tuple[list[Fraction], np.ndarray]:
-    """Up to ``count`` positive eigenvalues in falling order, and a unit eigenvector of each as rows.
+    """Up to ``count`` positive eigenvalues in falling order, and their unit eigenvectors as rows.
 
-    A multiple eigenvalue is repeated, with orthogonal vectors. A vector's largest entry is positive.
+    A multiple eigenvalue is repeated, with orthogonal vectors. Each largest entry is positive.
     """
     if not scatter.any():
         return [], np.zeros((0, len(scatter)))

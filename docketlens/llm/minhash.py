@@ -188,8 +188,8 @@ def _retained_pairs(similarity: Similarity, tiles: pa.ListArray) -> Iterator[np.
         may_hold = (n_both - n_unshared) / (n_both + n_unshared) >= similarity.threshold
         answers = may_hold & (members.is_larger[other] | ~members.is_main[other])
         for own, partner, proposes in ((one, other, may_hold), (other, one, answers)):
-            fields = components[own], components[partner], n_unequal, ids[own], ids[partner], 0 * own
-            yield np.column_stack(fields)[proposes]
+            fields = components[own], components[partner], n_unequal, ids[own], ids[partner]
+            yield np.column_stack([*fields, 0 * own])[proposes]
 
 
 def _places_in_runs(keys: np.ndarray) -> np.ndarray:

@@ -138,9 +138,9 @@ def _mark_larger(
     hashes = text_function("array<bigint>", lambda: partial(hash_shingles, similarity))("text")
     sets = materialize(once.dropDuplicates(["doc_id"]).withColumn("hashes", hashes).drop("text"))
     shingles = sets.select("doc_id", "component", F.explode("hashes").alias("hash"))
-    holders = shingles.groupBy("hash").agg((F.min("component") < F.max("component")).alias("shared"))
-    shared = materialize(holders.where("shared"))
-    # Two sets that are no smaller than this one, and overlap in no more than it shares.
+    is_shared = (F.min("component") < F.max("component")).alias("shared")
+    shared = materialize(shingles.groupBy("hash").agg(is_shared).where("shared"))
+    # The best partner that is no smaller has the same size, and every shingle that is shared.
     best_similarity = F.count("shared") / (2 * F.count("*") - F.count("shared"))
     counted = lookup_join(shingles, shared, "hash", "left").groupBy("doc_id")
     marks = materialize(counted.agg((best_similarity < similarity.threshold).alias("is_larger")))

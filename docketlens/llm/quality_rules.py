@@ -175,7 +175,8 @@ def _shrink(estimates: DataFrame, prior_documents: float) -> DataFrame:
     lineage = F.slice(F.array(*_peer_groups(path)), 1, F.array_size(path) + 1)
     groups = estimates.select(F.col("peers").alias("group"))
     wider = groups.select("group", F.posexplode(lineage).alias("depth", "peers"))
-    return lookup_join(wider, estimates, "peers").groupBy("group").applyInArrow(blend, _MODEL_SCHEMA)
+    lineages = lookup_join(wider, estimates, "peers").groupBy("group")
+    return lineages.applyInArrow(blend, _MODEL_SCHEMA)
 
 
 def fit_models(

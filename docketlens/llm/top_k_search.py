@@ -179,7 +179,7 @@ class TileSearch:
 
 
 def _search_tile(tile: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    """Each query's winners. A ``score`` beyond 64 bits is clipped, with an ``excess`` of 1 or -1."""
+    """Each query's winners. A ``score`` beyond 64 bits is clipped, with ``excess`` 1 or -1."""
     tile = tile.sort_by("vec_id")
     lists = tile["vector"].combine_chunks()
     lengths, entries = lists.value_lengths().to_numpy(), lists.flatten().to_numpy()

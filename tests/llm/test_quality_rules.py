@@ -51,7 +51,10 @@ def _distances(points, centre, scatter):
 
 
 def _plain_estimate(points, noise):
-    """The reweighted minimum covariance determinant, by sorting all points in every step."""
+    """The reweighted minimum covariance determinant, by sorting all points in every step.
+
+    The constants are those of a normal distribution in six dimensions, cut at 75% and at 97.5%.
+    """
     quartiles = np.percentile(points, [25, 50, 75], axis=0)
     model = quartiles[1], np.diag(((quartiles[2] - quartiles[0]) / 1.349) ** 2) + noise
     for _ in range(20):
@@ -62,7 +65,7 @@ def _plain_estimate(points, noise):
 
 
 def test_groups_of_any_size_get_the_distances_of_a_plain_fit(spark):
-    sizes = {("en", "big"): 3_000, ("en", "one"): 1, ("en", "59"): 59, ("en", "60"): 60, ("xx", ""): 1}
+    sizes = {("en", str(size)): size for size in (3_000, 1, 59, 60)} | {("xx", "1"): 1}
     groups = np.repeat(list(sizes), list(sizes.values()), axis=0)
     chance, n_words = np.random.default_rng(25), 100_000
     # Long words go with many capitals. The first document has long words and few capitals.
@@ -76,7 +79,8 @@ def test_groups_of_any_size_get_the_distances_of_a_plain_fit(spark):
     schema = "n int, lang string, source string, word_chars int, n_capitals int, n_symbols int"
     constants = {"n_words": n_words, "n_lines": 100, "base_failed": False}
     constants |= dict.fromkeys(["n_dup_lines", "n_repeat_words", "n_doubled_words"], 0)
-    table = literal_rows(spark, rows, schema).withColumns({n: F.lit(v) for n, v in constants.items()})
+    table = literal_rows(spark, rows, schema)
+    table = table.withColumns({name: F.lit(value) for name, value in constants.items()})
     judged = sorted(apply_models(table, fit_models(table)).collect())
 
     shares = np.arcsin(np.sqrt([n_symbols / word_chars, n_capitals / word_chars]))
@@ -87,7 +91,7 @@ def test_groups_of_any_size_get_the_distances_of_a_plain_fit(spark):
         for peers in (groups[:, 0] == group[0], (groups == group).all(axis=1)):
             weight, own = peers.sum() / (peers.sum() + 60), _plain_estimate(points[peers], noise)
             centre = weight * own[0] + (1 - weight) * model[0]
-            mine, wider = (scatter + np.outer(c - centre, c - centre) for c, scatter in (own, model))
+            mine, wider = (s + np.outer(c - centre, c - centre) for c, s in (own, model))
             model = centre, weight * mine + (1 - weight) * wider
         found = [judged[n].distance for n in np.flatnonzero(peers)]
         assert found == pytest.approx(_distances(points[peers], *model), rel=0.03, abs=0.03)

@@ -50,7 +50,8 @@ def _plain_spans(text):
         (match.start(last), number, match.end(last), kind)
         for number, kind in enumerate(DETECTORS)
         for match in re.finditer(kind.pattern, text, re.ASCII)
-        if len(match[(last := match.re.groups)]) >= kind.min_length and kind.is_plausible(match[last])
+        if len(match[(last := match.re.groups)]) >= kind.min_length
+        if kind.is_plausible(match[last])
     ]
     reported = [part for part in parts if not part[3].needs]
     for start, number, end, kind in parts:

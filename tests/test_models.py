@@ -18,7 +18,7 @@ from docketlens.plans import shared_sql
 from docketlens.plans.caseload import monthly_caseload_by_circuit
 from tests import plain
 from tests.building import case, court, state, write_tables
-from tests.comparing import assert_rows, listed, rows_of, run_sql
+from tests.comparing import assert_rows, assert_same_table, listed, rows_of, run_sql
 
 
 def _subject_cases(subjects):
@@ -90,6 +90,14 @@ def test_topics_recover_the_subjects_of_the_states(spark, tmp_path):
         assert sum(share for share, words in topics if {w[0] for w in words} == {subject}) > 0.8
 
 
+def test_topics_do_not_depend_on_the_cluster(spark, cramped_spark, sample_tables, monkeypatch):
+    def topics_on(session, n_cores):
+        monkeypatch.setattr(type(session.sparkContext), "defaultParallelism", n_cores)
+        return opinion_topics(session, sample_tables, n_topics=3, n_features=512, n_passes=2)
+
+    assert_same_table(topics_on(spark, 64).toArrow(), topics_on(cramped_spark, 2).toArrow())
+
+
 def test_related_words_are_of_the_same_subject(spark, tmp_path):
     terms = ["A1", "c2, c3 unknown", "unknown", "", None]
     cases = _subject_cases("abcdef")

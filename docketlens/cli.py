@@ -13,6 +13,7 @@ from docketlens.operators.frames import literal_rows
 from docketlens.operators.loading import CAPITAL_STATE_ID, build_tables
 from docketlens.operators.requests import ALL_CASES, CASES_MATCHING, MAP_MATCHING, TIME_PLOT
 from docketlens.plans import reports
+from docketlens.plans.inputs import open_indexed
 from docketlens.plans.quality import validate_database
 from docketlens.session import get_session
 from docketlens.sources.court_list import CURRENT_LIST_URL
@@ -67,6 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--cases", required=True, metavar="DIR", help="folder of JSON pages")
     load.add_argument("--capital-state-id", type=int, default=CAPITAL_STATE_ID, metavar="ID")
 
+    add_command("index", "Index the cases, so that searches skip files.", _index, saves=False)
     add_command("versions", "List the kept versions of the tables.", _versions, saves=False)
     undo = add_command("restore", "Make a kept version current again.", _restore, saves=False)
     undo.add_argument("version", type=int, metavar="VERSION")
@@ -100,6 +102,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return validate_database(spark, args.data)
 
 
+def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    _, index = open_indexed(spark, args.data, args.data)
+    return literal_rows(spark, [(index.update(),)], "newly_indexed_files bigint")
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = (
         (version.number, name, table_path(version.folder_of(".", name), name))

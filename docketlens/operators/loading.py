@@ -71,8 +71,8 @@ def linked_courts(
 class DecodedPages(NamedTuple):
     """Two views of one written table, each of which reads only the columns that it is asked for.
 
-    ``outline`` has each page's ``page_no, url, verdict, n_rows``, and the ``payload`` of an unusable
-    one. ``cases`` has the flattened cases of the usable pages, by ``page_no`` and ``pos``.
+    ``outline`` has each page's ``page_no, url, verdict, n_rows``, and its ``payload`` if it is not
+    usable. ``cases`` has the flattened cases of the usable pages, by ``page_no`` and ``pos``.
     """
 
     outline: DataFrame
@@ -136,7 +136,7 @@ def build_courts(
     list_url: str = CURRENT_LIST_URL,
     capital_state_id: int = CAPITAL_STATE_ID,
 ) -> DataFrame:
-    """Save the list that was landed from ``list_url`` as table ``courts``; return it as read back."""
+    """Save the list from ``list_url`` as table ``courts``; return it as read back."""
     records = _listed_courts(court_pages, list_url)
     return save(linked_courts(records, states, capital_state_id), "courts")
 

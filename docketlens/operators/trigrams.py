@@ -17,23 +17,26 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_case
-from docketlens.operators.filters import filter_contains
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.joins import lookup_join, shuffle_join
 from docketlens.sources.incremental import MergedTable
-from docketlens.sources.tables import locate_table, scan_files
+from docketlens.sources.tables import scan_files
 from docketlens.sources.workspace import materialize
 
-_SCHEMA = "trigram bigint, file bigint, block bigint, cases bigint"
+INDEX_TABLE = "case_trigrams"
+
+_COLUMNS = ["trigram", "file", "block", "cases"]
+_SCHEMA = ", ".join(f"{name} bigint" for name in _COLUMNS)
 _CASES_PER_BLOCK = 64
 _CHARACTER_BITS = 21
 # Every body that is not null is listed under this, which serves the patterns without a trigram.
 _ANY_BODY = -1
 _MOST_TRIGRAMS_IN_A_FILTER = 1_000
+_FILES_PER_BATCH = 10_000
 
 
 def _file_key() -> Column:
@@ -68,11 +71,11 @@ def _index_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for start, stop in pairwise([0, *(1 + np.flatnonzero(is_start)), len(batch)]):
             trigrams, cases = _index_block(batch["body"][start:stop])
             key, block = (np.full(len(cases), values[start]) for values in (keys, places))
-            yield pa.record_batch({"trigram": trigrams, "file": key, "block": block, "cases": cases})
+            yield pa.record_batch([trigrams, key, block, cases], _COLUMNS)
 
 
 def _required_trigrams(pattern: Column) -> Column:
-    """The distinct trigrams that every body with the pattern has, of which there is at least one."""
+    """The distinct trigrams that every body with the pattern has; at least one."""
 
     def as_number(text: Column) -> Column:
         return _pack(*(F.ascii(text.substr(place, 1)).cast("long") for place in (1, 2, 3)))
@@ -83,36 +86,38 @@ def _required_trigrams(pattern: Column) -> Column:
 
 
 class TrigramIndex:
-    """Table ``case_trigrams`` of ``index_dir``, which describes the cases of ``data_dir``."""
+    """Table ``case_trigrams`` of ``index_dir``, for the files that are now under ``cases_path``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, index_dir: str):
-        self._spark, self._data_dir = spark, data_dir
-        self._table = MergedTable(spark, index_dir, "case_trigrams", _SCHEMA, self._of_present_files)
+    def __init__(self, spark: SparkSession, cases_path: str, index_dir: str):
+        # Read as binary files whose content is not asked for, they are listed but not opened.
+        listing = spark.read.format("binaryFile").load(cases_path)
+        self._files = materialize(listing.select(_file_key(), "_metadata.file_path"))
+        self._table = MergedTable(spark, index_dir, INDEX_TABLE, _SCHEMA, self._still_present)
+        self._spark = spark
 
-    def _files(self) -> DataFrame:
-        """The key and ``file_path`` of each file of the cases, none of which is opened for this."""
-        path = locate_table(self._spark, self._data_dir, "cases")
-        listing = self._spark.read.format("binaryFile").load(path)
-        return materialize(listing.select(_file_key(), "_metadata.file_path"))
+    def _still_present(self, rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, self._files.select("file"), "file", "left_semi")
 
-    def _of_present_files(self, rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, self._files().select("file"), "file", "left_semi")
+    def _indexed_files(self) -> DataFrame:
+        return self._table.taken_ids("cases").toDF("file")
 
-    def _scan_all_but(self, skipped: DataFrame) -> tuple[DataFrame, list[int]]:
-        """The cases in the files whose keys are not skipped, and the keys of these files."""
-        chosen = shuffle_join(self._files(), skipped.toDF("file"), "file", "left_anti").collect()
-        paths = [unquote(path) for _, path in chosen]
-        return scan_files(self._spark, paths, "cases"), [key for key, _ in chosen]
+    def _scan(self, listed: list[Row]) -> DataFrame:
+        return scan_files(self._spark, [unquote(row.file_path) for row in listed], "cases")
 
     def update(self) -> int:
-        """Index the files that are new or were written again, without a shuffle, and count them."""
-        cases, keys = self._scan_all_but(self._table.taken_ids("cases"))
-        if keys:
-            bodies = cases.select(_file_key(), "_metadata.row_index", "body")
+        """Index the files that are new or were written again, without a shuffle, and count them.
+
+        They are added in batches, so a stopped update keeps those that it finished.
+        """
+        unknown = shuffle_join(self._files, self._indexed_files(), "file", "left_anti").collect()
+        for start in range(0, len(unknown), _FILES_PER_BATCH):
+            batch = unknown[start : start + _FILES_PER_BATCH]
+            bodies = self._scan(batch).select(_file_key(), "_metadata.row_index", "body")
             # In this order, Parquet's statistics let a search skip the pages of other trigrams.
             rows = bodies.mapInArrow(_index_blocks, _SCHEMA).sortWithinPartitions("trigram")
-            self._table.add(rows, "cases", literal_rows(self._spark, zip(keys), "file bigint"))
-        return len(keys)
+            keys = literal_rows(self._spark, [(row.file,) for row in batch], "file bigint")
+            self._table.add(rows, "cases", keys)
+        return len(unknown)
 
     def count_candidates(self, terms: DataFrame) -> DataFrame:
         """``term, file, n_candidates`` for each distinct term and indexed file that may hold it."""
@@ -130,12 +135,16 @@ class TrigramIndex:
         n_candidates = F.sum(F.bit_count("cases")).alias("n_candidates")
         return complete.groupBy("term", "file").agg(n_candidates)
 
-    def cases_to_search(self, word: str) -> DataFrame:
-        """The cases of the files that have a candidate for the word, or that are not indexed."""
-        promising = self.count_candidates(literal_rows(self._spark, [(word,)], "term string"))
-        indexed = self._table.taken_ids("cases").toDF("file")
-        return self._scan_all_but(shuffle_join(indexed, promising, "file", "left_anti"))[0]
+    def cases_for(self, word: str) -> DataFrame:
+        """All cases, with a null body in the files that cannot hold the word.
 
-    def filter_contains(self, word: str) -> DataFrame:
-        """The cases whose body contains a word, phrase or pattern."""
-        return filter_contains(self.cases_to_search(word), word)
+        A null body matches nothing. So a filter on the word opens none of those files, and a match
+        rate reads only their other columns.
+        """
+        promising = self.count_candidates(literal_rows(self._spark, [(word,)], "term string"))
+        ruled_out = shuffle_join(self._indexed_files(), promising, "file", "left_anti")
+        marks = ruled_out.withColumn("skipped", F.lit(True))
+        marked = shuffle_join(self._files, marks, "file", "left").collect()
+        skipped = self._scan([row for row in marked if row.skipped]).drop("body")
+        searched = self._scan([row for row in marked if not row.skipped])
+        return searched.unionByName(skipped, allowMissingColumns=True)

@@ -91,7 +91,7 @@ ANTI JOIN (SELECT case_abbr FROM cases) USING (case_abbr) GROUP BY ALL
 
 
 def _by_verdict(rows: DataFrame, *kept: str) -> DataFrame:
-    """A row for each verdict's ``rank``, under a ``key`` of the name and what that verdict needs."""
+    """A row for each verdict's ``rank``, under a ``key`` of the name and what it needs."""
     keys = (F.to_json(F.struct("cited_abbr", *needed)) for needed in _VERDICTS.values())
     return rows.select(*kept, F.posexplode(F.array(*keys)).alias("rank", "key"))
 

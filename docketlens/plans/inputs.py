@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docketlens.operators.sizing import spread
-from docketlens.sources.tables import Database, open_database, scan_table
+from docketlens.operators.trigrams import INDEX_TABLE, TrigramIndex
+from docketlens.sources import files
+from docketlens.sources.snapshots import find_version
+from docketlens.sources.tables import Database, locate_table, open_database, scan_table, table_path
 
 
 def scan_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +20,21 @@ def open_texts(spark: SparkSession, folder: str) -> Database:
     return db._replace(cases=spread(db.cases, "case_id"))
 
 
+def open_indexed(spark: SparkSession, folder: str, index_dir: str) -> tuple[Database, TrigramIndex]:
+    """The stored database, and the index in ``index_dir`` for the cases of that same version."""
+    version = find_version(spark, folder).number
+    index = TrigramIndex(spark, locate_table(spark, folder, "cases", version), index_dir)
+    return open_database(spark, folder, version), index
+
+
+def open_for_search(spark: SparkSession, folder: str, word: str) -> Database:
+    """The stored database, without the bodies in which an index beside it rules the word out."""
+    if not files.exists(spark, table_path(folder, INDEX_TABLE)):
+        return open_database(spark, folder)
+    db, index = open_indexed(spark, folder, folder)
+    return db._replace(cases=index.cases_for(word))
+
+
 def scan_court_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The saved court lists, in enough partitions to keep all cores busy."""
     return spread(scan_table(spark, folder, "court_pages"), "url")

@@ -9,13 +9,14 @@ from docketlens.functions.patterns import contains_word
 from docketlens.operators import geography
 from docketlens.operators.geography import count_matches, is_match, over_all_states, placed_cases
 from docketlens.plans import shared_sql as sql
+from docketlens.plans.inputs import open_for_search
 from docketlens.sources.case_pages import OPINIONS, opinions_of, scan_case_pages
 from docketlens.sources.tables import open_database, scan_table
 
 
 def match_rate_by_state(spark: SparkSession, data_dir: str, word: str = "has") -> DataFrame:
     """Give the fraction of each state's cases whose text contains a word, phrase or pattern."""
-    return geography.match_rate_by_state(open_database(spark, data_dir), word)
+    return geography.match_rate_by_state(open_for_search(spark, data_dir, word), word)
 
 
 MATCH_RATE_BY_STATE_SQL = f"""

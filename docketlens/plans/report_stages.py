@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from docketlens.functions import text
 from docketlens.operators import filters, frequency, geography
 from docketlens.plans import shared_sql as sql
-from docketlens.plans.inputs import scan_texts
+from docketlens.plans.inputs import open_for_search, scan_texts
 from docketlens.sources.tables import open_database, scan_table
 
 _WORDS = ("woman", "women", "gender")
@@ -70,7 +70,7 @@ SELECT state_abbr, min(state_name) AS state_name, count(*) AS n_cases FROM {sql.
 
 def count_matching_by_state(spark: SparkSession, data_dir: str, word: str = "gender") -> DataFrame:
     """Count the cases that contain a word in each state that has any."""
-    return geography.count_matching_by_state(open_database(spark, data_dir), word)
+    return geography.count_matching_by_state(open_for_search(spark, data_dir, word), word)
 
 
 COUNT_MATCHING_BY_STATE_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from docketlens.operators import charts
 from docketlens.operators.requests import CASES_MATCHING, MAP_MATCHING, TIME_PLOT, USAGE
 from docketlens.plans import shared_sql as sql
+from docketlens.plans.inputs import open_for_search
 from docketlens.sources.tables import open_database, scan_table, write_table
 from docketlens.sources.workspace import new_folder
 
@@ -32,7 +33,7 @@ def match_rate_map(
 ) -> DataFrame:
     """Save the map of a word's match rate per state as ``match_rate_map``."""
     _require_words(MAP_MATCHING, [word])
-    data = charts.match_rate_map_data(open_database(spark, data_dir), word)
+    data = charts.match_rate_map_data(open_for_search(spark, data_dir, word), word)
     return write_table(data, out_dir or new_folder(spark, "reports"), "match_rate_map")
 
 
@@ -48,7 +49,7 @@ def case_table_report(
 ) -> DataFrame:
     """Save the display table of the cases that contain a word as ``case_table``."""
     _require_words(CASES_MATCHING, [word])
-    data = charts.case_table_data(open_database(spark, data_dir), word).orderBy("row_no")
+    data = charts.case_table_data(open_for_search(spark, data_dir, word), word).orderBy("row_no")
     saved = write_table(data, out_dir or new_folder(spark, "reports"), "case_table")
     return saved.orderBy("row_no")
 

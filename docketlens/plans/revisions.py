@@ -126,7 +126,8 @@ def _figures_sql(cases: str) -> str:
     return f"""(
     WITH latest AS MATERIALIZED (
         SELECT decision_date, body, {sql.TOKENS} AS tokens,
-               (SELECT min(court_id) FROM courts WHERE {sql.fits("citation", "court_abbr")}) court_id
+               (SELECT min(court_id) FROM courts
+                WHERE {sql.fits("citation", "court_abbr")}) AS court_id
         FROM {cases}),
     counts AS (
         SELECT state_abbr, count(*) AS n_cases, count(*) FILTER ({sql.has("women")}) AS n_matching

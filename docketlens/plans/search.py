@@ -13,16 +13,15 @@ from docketlens.operators.filters import filter_contains, filter_like
 from docketlens.operators.frequency import neighbours, token_counts, word_array
 from docketlens.operators.geography import join_cases_geo, matching_cases, sort_by_state
 from docketlens.operators.joins import zero_fill
-from docketlens.operators.trigrams import TrigramIndex
 from docketlens.plans import shared_sql as sql
-from docketlens.plans.inputs import scan_texts
+from docketlens.plans.inputs import open_for_search, open_indexed, scan_texts
 from docketlens.sources.tables import open_database, scan_table
 from docketlens.sources.workspace import new_folder
 
 
 def cases_matching(spark: SparkSession, data_dir: str, word: str = "woman") -> DataFrame:
     """List the district court cases that contain a word, phrase or pattern, sorted by state."""
-    return sort_by_state(matching_cases(open_database(spark, data_dir), word))
+    return sort_by_state(matching_cases(open_for_search(spark, data_dir, word), word))
 
 
 CASES_MATCHING_SQL = f"""
@@ -31,12 +30,6 @@ FROM {sql.PLACED} WHERE {sql.has("woman")} ORDER BY state_abbr, case_id
 """
 
 
-def _updated_index(spark: SparkSession, data_dir: str, out_dir: str | None) -> TrigramIndex:
-    index = TrigramIndex(spark, data_dir, out_dir or new_folder(spark, "index"))
-    index.update()
-    return index
-
-
 def indexed_cases_matching(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, word: str = "wom_n%gender"
 ) -> DataFrame:
@@ -45,8 +38,9 @@ def indexed_cases_matching(
     The index ``case_trigrams`` is kept in ``out_dir``. Each run first adds the files that it lacks,
     so the first run reads all texts, and a later one for a rare word hardly any.
     """
-    cases = _updated_index(spark, data_dir, out_dir).cases_to_search(word)
-    return sort_by_state(matching_cases(open_database(spark, data_dir)._replace(cases=cases), word))
+    db, index = open_indexed(spark, data_dir, out_dir or new_folder(spark, "index"))
+    index.update()
+    return sort_by_state(matching_cases(db._replace(cases=index.cases_for(word)), word))
 
 
 INDEXED_CASES_MATCHING_SQL = f"""
@@ -65,7 +59,9 @@ def preview_search_terms(
     the index has all cases with a body. The index ``case_trigrams`` is kept in ``out_dir``.
     """
     terms = scan_table(spark, data_dir, "search_terms")
-    by_file = _updated_index(spark, data_dir, out_dir).count_candidates(terms)
+    _, index = open_indexed(spark, data_dir, out_dir or new_folder(spark, "index"))
+    index.update()
+    by_file = index.count_candidates(terms)
     counts = by_file.groupBy("term").agg(F.sum("n_candidates").alias("n_candidates"))
     return zero_fill(terms, counts, ["term"])
 

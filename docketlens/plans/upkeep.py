@@ -81,7 +81,7 @@ def _pending_pages(pages: DataFrame, listed: DataFrame) -> tuple[int, DataFrame]
     n_done, end = max(ends.where(page_no < first_new).collect(), default=(0, None))
     is_pending = page_no > end if n_done else F.lit(True)
     if not shuffle_join(listed.where(is_pending), pages, "page_no", "left_anti").isEmpty():
-        raise ValueError(f"Page {first_new} is late, and pages that were appended after it are gone.")
+        raise ValueError(f"Page {first_new} is late, and pages that must follow it are gone.")
     return n_done, pages.where(is_pending)
 
 

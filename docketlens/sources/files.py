@@ -76,7 +76,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file, which appears whole or not at all. Until then its name starts with a dot.
+    """Create a small file, which appears whole or not at all.
 
     Raises ``FileExistsError`` if the path is taken.
     """

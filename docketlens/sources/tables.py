@@ -36,9 +36,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def locate_table(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the current version of a table is, for any tool that reads Parquet."""
-    return table_path(find_version(spark, folder).folder_of(folder, name), name)
+def locate_table(spark: SparkSession, folder: str, name: str, version: int | None = None) -> str:
+    """Where a version of a table is, by default the current one, for any reader of Parquet."""
+    return table_path(find_version(spark, folder, version).folder_of(folder, name), name)
 
 
 def declared_types(name: str) -> dict[str, str]:

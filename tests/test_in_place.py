@@ -33,7 +33,8 @@ def test_ids_too_many_to_broadcast_are_packed_and_nothing_is_copied(spark):
     numbers = [-(2**63), *range(-1_500, 1_500), 2**63 - 1]
     keys = [(layer, number) for layer in "ab" for number in numbers]
     chosen = [key for key in keys if key[1] % 5 != ord(key[0]) % 5 and key[1] not in range(200)]
-    rows, ids = (materialize(literal_rows(session, k, "layer string, n long")) for k in (keys, chosen))
+    schema = "layer string, number bigint"
+    rows, ids = (materialize(literal_rows(session, some, schema)) for some in (keys, chosen))
     assert not is_small(ids)
     picked = pick_rows(rows, ids)
     assert set(rows.inputFiles()) < set(picked.inputFiles())

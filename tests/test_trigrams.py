@@ -6,9 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from docketlens import cli
+from docketlens.operators.filters import filter_contains
 from docketlens.operators.trigrams import TrigramIndex
+from docketlens.plans.match_rates import match_rate_by_state
+from docketlens.plans.search import cases_matching
 from tests import plain
-from tests.building import case, land
+from tests.building import case, court, land, state
 from tests.comparing import assert_rows, listed
 
 # Each file has both trigrams of "gnus", but only the last has a case with both.
@@ -26,20 +30,24 @@ def indexed(spark, tmp_path_factory):
         bodies |= numbered
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
-    index = TrigramIndex(session, str(folder), str(folder / "index"))
+    index = TrigramIndex(session, str(folder / "cases.parquet"), str(folder / "index"))
     assert (index.update(), index.update()) == (4, 0)
     return index, bodies
 
 
-def _names_of_files(cases):
-    return sorted(Path(path).stem for path in cases.inputFiles())
+def _search(index, pattern):
+    return filter_contains(index.cases_for(pattern), pattern).select("case_id")
+
+
+def _names_of_files(rows):
+    return sorted(Path(path).stem for path in rows.inputFiles() if "/cases.parquet/" in path)
 
 
 def test_every_pattern_finds_what_a_scan_finds(indexed):
     index, bodies = indexed
     patterns = ["", "%", "ab", "ABab", "éÉé", "a\n\\.", "bab_a%b b", "gnus", "_nus", "🙂é🙂", "zzz"]
     with ThreadPoolExecutor(6) as pool:
-        found = pool.map(lambda p: listed(index.filter_contains(p).select("case_id")), patterns)
+        found = pool.map(lambda p: listed(_search(index, p)), patterns)
     for pattern, rows in zip(patterns, found):
         texts = ((n, body) for n, body in bodies.items() if body is not None)
         assert sorted(rows) == [(n,) for n, body in texts if plain.fits(body, f"%{pattern}%")]
@@ -49,19 +57,24 @@ def test_every_pattern_finds_what_a_scan_finds(indexed):
     ("pattern", "names"), [("GNUS", ["part-3"]), ("nus%gnu", ["part-3"]), ("gnu_zzz", [])]
 )
 def test_a_rare_pattern_reads_only_the_files_with_a_candidate(indexed, pattern, names):
-    assert _names_of_files(indexed[0].cases_to_search(pattern)) == names
+    assert _names_of_files(_search(indexed[0], pattern)) == names
 
 
-def test_files_that_changed_since_the_last_update_are_searched_too(spark, tmp_path, out_dir):
+def test_reports_use_the_index_and_also_search_the_files_that_it_lacks(spark, tmp_path):
+    folder = str(tmp_path)
+    land(folder, "states", [state(1, "Aa", "AA")])
+    land(folder, "courts", [court(1, 1)])
     for number, body in enumerate(["first", "second"]):
-        land(tmp_path, "cases", [case(number, body)])
-    index = TrigramIndex(spark, str(tmp_path), out_dir)
-    index.update()
-    Path(tmp_path, "cases.parquet", "part-1.parquet").unlink()
+        land(folder, "cases", [case(number, body, 1)])
+    cli.main(["index", "--data", folder])
+    Path(folder, "cases.parquet", "part-1.parquet").unlink()
     for number, body in [(1, "rewritten"), (2, "also written"), (3, "other")]:
-        land(tmp_path, "cases", [case(number, body)])
+        land(folder, "cases", [case(number, body, 1)])
 
-    assert_rows(index.filter_contains("written").select("case_id"), [(1,), (2,)])
-    assert index.update() == 3
-    assert _names_of_files(index.cases_to_search("written")) == ["part-1", "part-2"]
-    assert _names_of_files(index.cases_to_search("second")) == []
+    found = cases_matching(spark, folder, "written")
+    assert _names_of_files(found) == ["part-1", "part-2", "part-3"]
+    assert_rows(found.select("case_id"), [(1,), (2,)])
+    cli.main(["index", "--data", folder])
+    assert _names_of_files(cases_matching(spark, folder, "written")) == ["part-1", "part-2"]
+    assert listed(match_rate_by_state(spark, folder, "written")) == [("AA", 0.5)]
+    assert listed(match_rate_by_state(spark, folder, "second")) == [("AA", 0.0)]

@@ -63,7 +63,8 @@ example(
 example(
     "preview_search_terms",
     DOCKET | {"search_terms": list(enumerate(["WOM_n", "", None, "manly%(d.", "a%b", "mane"]))},
-    *[(0, "WOM_n", 4), (1, "", 5), (2, None, 0), (3, "manly%(d.", 1), (4, "a%b", 5), (5, "mane", 0)],
+    *[(0, "WOM_n", 4), (1, "", 5), (2, None, 0)],
+    *[(3, "manly%(d.", 1), (4, "a%b", 5), (5, "mane", 0)],
 )
 example(
     "word_list_frequency",
@@ -249,7 +250,8 @@ example(
 )
 CHECKED_CITES = [
     *[("Éa v. B", "D. A.", "2016", "ok", 2), ("Éa v. B", "D. A.", "2017", "wrong_year", 1)],
-    *[("Éa v. B", "D. B.", "2016", "wrong_court", 2), ("Éa v. B", "D. B.", "1999", "wrong_both", 1)],
+    ("Éa v. B", "D. B.", "2016", "wrong_court", 2),
+    ("Éa v. B", "D. B.", "1999", "wrong_both", 1),
     *[("Éa v. B", "9th\nCir. 1900", "2017", "ok", 4), ("Éa v. B", "d. a.", "2018", "ok", 5)],
     *[("xÉa v. B", "D. A.", "2016", "unknown", None), ("Éa v. B", "D. A.", "2016", "ok", 2)],
 ]

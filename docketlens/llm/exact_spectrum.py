@@ -10,7 +10,6 @@ import random
 from collections.abc import Iterator
 from decimal import Decimal, localcontext
 from fractions import Fraction
-from functools import reduce
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -102,50 +101,43 @@ def characteristic_polynomial(spark: SparkSession, scatter: np.ndarray) -> list[
     return [value - modulus if 2 * value > modulus else value for value in coefficients]
 
 
-def _count_roots_above(polynomial: list[int], point: int) -> int:
-    """By Descartes' rule of signs after a shift, which is exact where all roots are real."""
-    rest, signs = polynomial, []
+def _taylor_terms(polynomial: list[int], point: Fraction) -> Iterator[int]:
+    """Whole numbers with the signs of a polynomial and of its derivatives at a binary fraction."""
+    numerator, bits = point.numerator, point.denominator.bit_length() - 1
+    rest = [coefficient << bits * power for power, coefficient in enumerate(polynomial)]
     while rest:
-        *rest, shifted = accumulate(rest, lambda value, coefficient: value * point + coefficient)
-        if shifted:
-            signs.append(shifted > 0)
-    return sum(one != other for one, other in pairwise(signs))
+        *rest, term = accumulate(rest, lambda value, coefficient: value * numerator + coefficient)
+        yield term
 
 
-def _narrow(polynomial: list[int], low: int, high: int, n_above: int) -> int:
-    """A point just below the only root in ``(low, high]``, which has ``n_above`` above it."""
-    while high - low > high >> _ROOT_BITS:
-        middle = (low + high) // 2
-        value = reduce(lambda value, coefficient: value * middle + coefficient, polynomial)
-        low, high = (middle, high) if value * (-1) ** n_above < 0 else (low, middle)
-    return low
+def _count_roots_above(polynomial: list[int], point: Fraction) -> int:
+    """By Descartes' rule of signs, which is exact where all roots are real."""
+    signs = (term > 0 for term in _taylor_terms(polynomial, point) if term)
+    return sum(one != other for one, other in pairwise(signs))
 
 
 def largest_roots(polynomial: list[int], count: int) -> list[tuple[Fraction, int]]:
     """The positive roots from the largest on, with their multiplicities, until ``count`` are met.
 
-    All roots must be real and none negative. No value given is a whole number, so none is exactly
-    a root, and the matrix can be shifted by it and still be inverted.
+    All roots must be real and none negative. They are isolated by halving intervals that include
+    their upper end. The value given lies at a third of the last interval, so it is no whole number
+    and thus never exactly a root: the matrix can be shifted by it and still be inverted.
     """
-    polynomial = np.trim_zeros(polynomial, "b")
-    if len(polynomial) == 1:
-        return []
-    # The last two coefficients bound the least root. On this grid, every root is a large number.
-    grid_bits = _ROOT_BITS + 2 + (abs(polynomial[-2]) // abs(polynomial[-1]) + 1).bit_length()
-    scaled = [value << grid_bits * power for power, value in enumerate(polynomial)]
-    roots, intervals = [], [(0, -scaled[1], len(scaled) - 1, 0)]
+    beyond_all, degree = 2 ** abs(polynomial[1]).bit_length(), len(np.trim_zeros(polynomial)) - 1
+    roots, intervals = [], [(Fraction(0), Fraction(beyond_all), degree, 0)]
     while intervals:
         low, high, above_low, above_high = intervals.pop()
-        n_inside = above_low - above_high
+        n_inside, middle = above_low - above_high, (low + high) / 2
         if not n_inside or above_high >= count:
             continue
-        if n_inside > 1 and high - low > high >> _SEPARATION_BITS:
-            middle = (low + high) // 2
-            above = _count_roots_above(scaled, middle)
-            intervals += [(low, middle, above_low, above), (middle, high, above, above_high)]
+        if (high - low) * 2 ** (_SEPARATION_BITS if n_inside > 1 else _ROOT_BITS) <= high:
+            roots.append((low + (high - low) / 3, n_inside))
+            continue
+        if n_inside > 1:
+            above = _count_roots_above(polynomial, middle)
         else:
-            near = low if n_inside > 1 else _narrow(scaled, low, high, above_high)
-            roots.append((Fraction(2 * near + 1, 2 << grid_bits), n_inside))
+            above = above_high + (next(_taylor_terms(polynomial, middle)) * (-1) ** above_high < 0)
+        intervals += [(low, middle, above_low, above), (middle, high, above, above_high)]
     return roots
 
 

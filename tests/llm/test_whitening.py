@@ -3,6 +3,9 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from hypothesis.extra.numpy import array_shapes, arrays
 from pyspark.errors import PySparkException
 
 from docketlens.llm import jobs
@@ -49,15 +52,24 @@ def test_close_and_multiple_roots_are_told_apart():
         assert all(0 < abs(root - round(root)) < Fraction(1, 10**25) for root, _ in roots)
 
 
+@settings(max_examples=60, deadline=None, derandomize=True, database=None)
+@given(arrays(int, array_shapes(min_dims=2, max_dims=2, max_side=6), elements=st.integers(-3, 3)))
+def test_the_roots_of_any_small_scatter_are_its_eigenvalues(matrix):
+    scatter = matrix.T @ matrix
+    roots = largest_roots(_by_traces(scatter.astype(object)), len(scatter))
+    found = [float(root) for root, multiplicity in roots for _ in range(multiplicity)]
+    assert found == pytest.approx([e for e in np.linalg.eigvalsh(scatter)[::-1] if e > 1e-10])
+
+
 def test_the_job_agrees_with_a_dense_eigensolver(spark, sample_tables):
-    given = sorted(listed(read_saved(spark, sample_tables, "embeddings").drop("label")))
-    matrix = np.floor(64 * np.array([embedding for _, embedding in given])).astype(int) + 10**6
+    stored = sorted(listed(read_saved(spark, sample_tables, "embeddings").drop("label")))
+    matrix = np.floor(64 * np.array([embedding for _, embedding in stored])).astype(int) + 10**6
     distinct = np.unique(matrix, axis=0)
     values, components = np.linalg.eigh(np.cov(distinct.T, bias=True))
     projected = (matrix - distinct.mean(axis=0)) @ components / np.sqrt(values)
 
     rows = sorted(listed(jobs.whitened_embeddings(spark, sample_tables)))
-    exact = zip((vec_id for vec_id, _ in given), _deviations(matrix.tolist()))
+    exact = zip((vec_id for vec_id, _ in stored), _deviations(matrix.tolist()))
     expected = [(n, at, len(distinct), far) for n, far in exact for at in range(1, 17)]
     assert [row[:4] for row in rows] == expected
     whitened, explained, errors = np.array([row[4:] for row in rows]).T.reshape(3, -1, 16)

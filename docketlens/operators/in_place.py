@@ -14,6 +14,8 @@ from docketlens.operators.sizing import is_small
 from docketlens.sources.workspace import HOME, materialize, park
 
 _IDS_PER_WORD = 64
+# A broadcast spares rows that are already parked no copy, so it must be this much smaller to pay.
+_GROWTH_WHEN_PARKED = 16
 
 
 def lookup_in_place(
@@ -27,9 +29,10 @@ def lookup_in_place(
     file, and no task holds more of the table than its own files ask for.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(table):
+    is_parked = HOME in rows.columns
+    if is_small(table, _GROWTH_WHEN_PARKED if is_parked else 1):
         return rows.join(F.broadcast(table), keys, how)
-    if HOME not in rows.columns:
+    if not is_parked:
         return lookup_in_place(park(rows), table, keys, how).drop(HOME)
     addressed = materialize(shuffle_join(rows.select(HOME, *keys).distinct(), table, keys))
     return rows.join(addressed.hint("shuffle_hash"), [HOME, *keys], how)

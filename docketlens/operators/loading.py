@@ -33,7 +33,7 @@ CAPITAL_STATE_ID = 51
 
 REJECTED_PAGES_SCHEMA = "page_no bigint, url string, reason string, payload string"
 
-# The first ids of the pages take this many times the room of their numbers.
+# The first ids of the pages take up to this many times the room of their numbers.
 _ID_TABLE_GROWTH = 2
 
 

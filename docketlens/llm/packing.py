@@ -19,7 +19,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docketlens.llm.batches import bounds_of
 from docketlens.llm.token_ids import ID_BYTES, id_bytes, token_ids
 from docketlens.operators.frames import content_hash
 from docketlens.operators.in_place import lookup_in_place
@@ -41,6 +40,9 @@ DEFAULT_LIMITS = Limits()
 
 # No piece is cut to fill less than this share of a sequence.
 _TOLERATED_PADDING = 1 / 256
+# Each shard leaves its last sequence unfilled. So that a shard of tiny pieces still fills many, at
+# most this many pieces per sequence count towards its size.
+_MOST_COUNTED_PIECES = 32
 _PLACEMENT = ["row", "skipped", "length", "loss_tokens", "sequence_id", "offset"]
 
 
@@ -89,45 +91,69 @@ def cut_examples(examples: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFr
     )
 
 
-def fill_sequences(demands: np.ndarray, capacity: np.ndarray, may_cut: bool = False) -> np.ndarray:
-    """Rows of the ``_PLACEMENT`` columns, for rows of demands in tokens, segments and loss tokens.
+class _Stock:
+    """The pieces that are still to be placed, by kinds of equal demands in order of their tokens.
 
     Each dimension is measured as a share of its capacity and weighed by its mean demand, so that
-    the scarcest counts most. Pieces with equal demands are taken in their given order. A piece that
-    is cut has two rows, the second with the tokens ``skipped`` that the first has.
+    the scarcest counts most. Pieces with equal demands are taken in their given order.
+    """
+
+    def __init__(self, demands: np.ndarray, capacity: np.ndarray):
+        kinds, kind_of, n_left = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
+        self._tokens, _, self._loss_tokens = kinds.T.copy()
+        self._pulls = kinds * demands.mean(axis=0) / capacity.astype(float) ** 3
+        in_order = np.argsort(kind_of.ravel(), kind="stable")
+        self._queues = [queue[::-1].tolist() for queue in np.split(in_order, n_left.cumsum()[:-1])]
+        self._is_left, self.n_pieces = np.ones(len(kinds), bool), len(demands)
+
+    def best_fit(self, room: Limits) -> int | None:
+        """The kind that fits and whose demand points most along the room."""
+        if not (n_short := self._tokens.searchsorted(room.tokens, "right")) or not room.segments:
+            return None
+        fits = self._is_left[:n_short] & (self._loss_tokens[:n_short] <= room.loss_tokens)
+        kind = (self._pulls[:n_short].dot(room) * fits).argmax()
+        return kind if fits[kind] else None
+
+    def longest_start(self, room: Limits) -> tuple[int, int]:
+        """The kind of which the most tokens fit, and how many. Those without loss come first."""
+        within_loss = self._tokens - self._loss_tokens + room.loss_tokens
+        n_fitting = np.minimum(room.tokens, within_loss) * self._is_left
+        return n_fitting.argmax(), int(n_fitting.max())
+
+    def take(self, kind: int) -> tuple[int, int, int]:
+        """The next piece of a kind, with its tokens and its tokens that bear loss."""
+        piece = self._queues[kind].pop()
+        self._is_left[kind], self.n_pieces = bool(self._queues[kind]), self.n_pieces - 1
+        return piece, self._tokens.item(kind), self._loss_tokens.item(kind)
+
+
+def fill_sequences(demands: np.ndarray, capacity: np.ndarray, may_cut: bool = False) -> np.ndarray:
+    """Rows of the ``_PLACEMENT`` columns, for rows of tokens, one segment, and loss tokens.
+
+    A piece that is cut has two rows, the second with the tokens ``skipped`` that the first has.
     """
     if (demands > capacity).any():
         raise ValueError("A piece exceeds the limits; cut the examples under the same limits.")
-    kinds, kind_of, n_left = np.unique(demands, axis=0, return_inverse=True, return_counts=True)
-    queue, ends = np.argsort(kind_of.ravel(), kind="stable"), bounds_of(n_left)[1:]
-    needs = kinds.T.copy()
-    pulls = needs * (demands.mean(axis=0) / capacity.astype(float) ** 3)[:, None]
-    placed, sequence, room = [], 0, capacity
-
-    def take(kind: int) -> int:
-        n_left[kind] -= 1
-        return queue[ends[kind] - n_left[kind] - 1]
-
-    def put(piece: int, skipped: int, demand: np.ndarray) -> np.ndarray:
-        placed.append((piece, skipped, demand[0], demand[2], sequence, capacity[0] - room[0]))
-        return room - demand
-
-    while (is_left := n_left > 0).any():
-        if len(fitting := np.flatnonzero((needs <= room[:, None]).all(axis=0) & is_left)):
-            kind = fitting[(room @ pulls)[fitting].argmax()]
-            room = put(take(kind), 0, kinds[kind])
+    stock, placed, sequence = _Stock(demands, capacity), [], 0
+    room = limits = Limits(*capacity.tolist())
+
+    def put(piece: int, n_tokens: int, n_loss: int, skipped: int = 0) -> Limits:
+        placed.append((piece, skipped, n_tokens, n_loss, sequence, limits.tokens - room.tokens))
+        return Limits(room.tokens - n_tokens, room.segments - 1, room.loss_tokens - n_loss)
+
+    while stock.n_pieces:
+        if (kind := stock.best_fit(room)) is not None:
+            room = put(*stock.take(kind))
             continue
-        # The tokens that bear no loss come first in a piece.
-        n_free = needs[0] - needs[2]
-        n_fitting = np.minimum(room[0], n_free + room[2]) * is_left
-        kind, rest = n_fitting.argmax(), None
-        if may_cut and room[1] and n_fitting[kind] > _TOLERATED_PADDING * capacity[0]:
-            head = np.array([n_fitting[kind], 0, max(0, n_fitting[kind] - n_free[kind])])
-            rest = take(kind), head[0], kinds[kind] - head
-            put(rest[0], 0, head)
-        sequence, room = sequence + 1, capacity
-        if rest:
-            room = put(*rest)
+        has_gap = may_cut and room.tokens and room.segments
+        kind, n_fitting = stock.longest_start(room) if has_gap else (None, 0)
+        if is_cut := n_fitting > _TOLERATED_PADDING * limits.tokens:
+            piece, n_tokens, n_loss = stock.take(kind)
+            loss_in_rest = min(n_loss, n_tokens - n_fitting)
+            put(piece, n_fitting, n_loss - loss_in_rest)
+        sequence, room = sequence + 1, limits
+        if is_cut:
+            room = put(piece, n_tokens - n_fitting, loss_in_rest, skipped=n_fitting)
     return np.array(placed)
 
 
@@ -143,8 +169,14 @@ def _with_lots(demands: DataFrame) -> DataFrame:
     return numbered.withColumn("lot", F.xxhash64("hash", "copy")).drop("hash", "copy")
 
 
+def _count_shards(demands: DataFrame, limits: Limits, shard_pieces: int) -> int:
+    n_tokens, n_pieces = demands.agg(F.sum("length"), F.count("*")).first()
+    n_sequences = max((n_tokens or 0) / limits.tokens, n_pieces / limits.segments)
+    return max(1, math.ceil(min(n_pieces, n_sequences * _MOST_COUNTED_PIECES) / shard_pieces))
+
+
 def _placements(demands: DataFrame, limits: Limits, shard_pieces: int, may_cut: bool) -> DataFrame:
-    n_shards, capacity = max(1, math.ceil(demands.count() / shard_pieces)), np.array(limits)
+    n_shards, capacity = _count_shards(demands, limits, shard_pieces), np.array(limits)
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("lot")
@@ -168,10 +200,10 @@ def place_pieces(
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, which runs from 0 without gaps.
 
-    The pieces are dealt by a hash into shards of about ``shard_pieces``, which mixes the sources
-    and bounds each task, and every shard is packed on its own. Only their sizes are shuffled for
-    that, never their ids. Sequence ids are unique but not consecutive. With ``may_cut``, one piece
-    per sequence may be cut in two to fill it, which keeps padding low for any mix of lengths.
+    The pieces are dealt by a hash into shards of about ``shard_pieces``, or more if they are tiny.
+    That mixes the sources and bounds each task, and every shard is packed on its own. Only sizes
+    are shuffled, never ids. Sequence ids are unique but not consecutive. With ``may_cut``, one
+    piece per sequence may be cut in two to fill it, which keeps padding low for any mix of lengths.
 
     The hash is of a piece's content and its number among equal pieces. It also breaks ties, so the
     result does not depend on the partitioning. Repeated pieces and those with a null id are placed

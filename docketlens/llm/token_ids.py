@@ -84,7 +84,10 @@ def _encode_words(tokenizer: Tokenizer, spellings: dict[int, str], words: pa.Arr
 
 
 def _split_after_words(texts: pa.Array) -> Parts:
-    """Cut before a space that follows a visible character, and a stop that follows a letter."""
+    """Cut before a space that follows a visible character, and a stop that follows a letter.
+
+    A single line end between a visible character and a letter is cut from that letter too.
+    """
     data, bounds = utf8_bytes(texts)
     before, after = data[:-1], data[1:]
     follows_letter = (before | 0x20) - np.uint8(ord("a")) < 26
@@ -92,6 +95,8 @@ def _split_after_words(texts: pa.Array) -> Parts:
     follows_letter[1:] |= (before[:-1] == 0xC3) & (before[1:] & 0xDF != 0x97)
     follows_visible = follows_letter | (before > ord(" ")) & (before <= ord("~"))
     is_border = follows_visible & (after == ord(" ")) | follows_letter & _IS_STOP[after]
+    line_ends = 1 + np.flatnonzero(before[1:-1] == ord("\n"))
+    is_border[line_ends] = follows_visible[line_ends - 1] & follows_letter[line_ends + 1]
     return split_at(data, bounds, is_border)
 
 

@@ -141,6 +141,14 @@ def test_a_flood_of_equal_pieces_is_dealt_over_all_shards_however_it_is_partitio
     assert max(Counter(piece.sequence_id % n_shards for piece in pieces).values()) < 200
 
 
+def test_tiny_pieces_are_not_spread_over_shards_that_they_cannot_fill(spark):
+    ids = F.lit(bytes(12)).alias("ids")
+    examples = spark.range(40_000).select(F.col("id").alias("doc_id"), ids, F.lit(0))
+    pieces = packing.cut_examples(examples.toDF("doc_id", "ids", "prompt_tokens"))
+    placed = packing.place_pieces(pieces, jobs.DOCUMENT_LIMITS, may_cut=True)
+    assert placed.select("sequence_id").distinct().count() == 3 * 40_000 // 2048 + 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     pieces = packing.cut_examples(packing.tokenize_examples(corpus.documents(spark, []), 1))
     assert listed(packing.build_sequences(packing.place_pieces(pieces), 0)) == []

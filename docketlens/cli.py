@@ -14,7 +14,7 @@ from docketlens.operators.loading import CAPITAL_STATE_ID, build_tables
 from docketlens.operators.requests import ALL_CASES, CASES_MATCHING, MAP_MATCHING, TIME_PLOT
 from docketlens.plans import reports
 from docketlens.plans.inputs import open_indexed
-from docketlens.plans.quality import validate_database
+from docketlens.plans.quality import require_valid, validate_database
 from docketlens.session import get_session
 from docketlens.sources.court_list import CURRENT_LIST_URL
 from docketlens.sources.raw_files import read_case_files, read_court_page, read_state_file
@@ -67,6 +67,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--courts", required=True, metavar="HTML", help="the saved list of courts")
     load.add_argument("--cases", required=True, metavar="DIR", help="folder of JSON pages")
     load.add_argument("--capital-state-id", type=int, default=CAPITAL_STATE_ID, metavar="ID")
+    load.add_argument("--strict", action="store_true", help="publish only if all checks pass")
 
     add_command("index", "Index the cases, so that searches skip files.", _index, saves=False)
     add_command("versions", "List the kept versions of the tables.", _versions, saves=False)
@@ -98,6 +99,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         read_case_files(spark, args.cases),
         args.data,
         capital_state_id=args.capital_state_id,
+        audit=require_valid if args.strict else None,
     )
     return validate_database(spark, args.data)
 

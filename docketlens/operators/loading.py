@@ -7,6 +7,7 @@ Each payload is decoded once. Ids and courts are then worked out on the narrow c
 decoded cases and joined to them in place, so no body is shuffled at any size.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -163,11 +164,13 @@ def build_tables(
     out_dir: str,
     list_url: str = CURRENT_LIST_URL,
     capital_state_id: int = CAPITAL_STATE_ID,
+    audit: Callable[[Database], None] | None = None,
 ) -> Database:
     """Build the whole database in ``out_dir``, with courts linked to states and cases to courts.
 
     All tables become current together, as a new version. A build that fails or is stopped leaves
-    the tables before it as they were, and is repaired by running it again.
+    the tables before it as they were, and is repaired by running it again. ``audit`` sees the new
+    tables before any reader does, and keeps them from being published by raising.
     """
     spark = case_pages.sparkSession
     with replacing(spark, out_dir) as save:
@@ -184,4 +187,7 @@ def build_tables(
             lambda: save(linked_courts(records, states, capital_state_id), "courts"),
             lambda: _save_cases(decoded, cited, save),
         )
-    return Database(states, courts, cases)
+        built = Database(states, courts, cases)
+        if audit:
+            audit(built)
+    return built

@@ -44,7 +44,18 @@ def validate_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     for name in Database._fields:
         check_schema(spark, data_dir, name)
-    states, courts, cases = open_database(spark, data_dir)
+    return _judge_counts(open_database(spark, data_dir))
+
+
+def require_valid(db: Database) -> None:
+    """Raise ``ValueError`` unless the tables pass all checks of ``validate_database``."""
+    if failed := sorted(_judge_counts(db).where("NOT passed").collect()):
+        found = ", ".join(f"{check.check_name} = {check.observed}" for check in failed)
+        raise ValueError(f"The new tables fail their checks and were not published: {found}")
+
+
+def _judge_counts(db: Database) -> DataFrame:
+    states, courts, cases = db
 
     def linked(rows, table, key):
         return lookup_join(rows, table.select(key, F.lit(True).alias("found")), key, "left")

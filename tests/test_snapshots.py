@@ -55,6 +55,17 @@ def test_a_failed_rebuild_leaves_the_old_tables_readable_and_consistent(spark, t
     assert listed(caseload.cases_by_state(spark, out_dir)) == [("BB", "Bb", 1, 1.0)]
 
 
+def test_a_strict_load_of_cut_short_inputs_is_not_published(spark, tmp_path, out_dir, capsys):
+    inputs = {"states": "header\n", "courts": _LIST, "cases": payload(result(1))}
+    for name, text in inputs.items():
+        Path(tmp_path, name).write_text(text)
+    options = [f"--{name}={tmp_path / name}" for name in inputs]
+    with pytest.raises(SystemExit):
+        cli.main(["load", "--strict", "--data", write_tables(out_dir, **STORED), *options])
+    assert "cases = 1, cases_with_court = 0, courts = 2" in capsys.readouterr().err
+    assert list(map(listed, open_database(spark, out_dir))) == list(STORED.values())
+
+
 def test_a_version_keeps_the_tables_and_notes_that_it_does_not_replace(spark, out_dir):
     with replacing(spark, out_dir, source="first", size=2) as save:
         opened_early = save(_value(spark, 1), "a")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.operators.in_place import pick_rows
-from docketlens.operators.joins import absent_keys
+from docketlens.operators.joins import shuffle_join
 from docketlens.sources.incremental import MergedTable
-from docketlens.sources.workspace import materialize, materialize_with, release
+from docketlens.sources.workspace import materialize_with
 
 
 class Arrivals(NamedTuple):
@@ -18,16 +18,26 @@ class Arrivals(NamedTuple):
     ids: DataFrame
 
 
+def pick_arrivals(rows: DataFrame, new_ids: DataFrame) -> Arrivals | None:
+    """The rows with the distinct ``new_ids``, whose last column is a number; None if none.
+
+    Rows land roughly in the order of their numbers. So the range of the new ones is given to the
+    scan as a filter, by which Parquet skips most of what landed earlier.
+    """
+    number = F.col(new_ids.columns[-1])
+    ids, span = materialize_with(new_ids, first=F.min(number), last=F.max(number))
+    if span["first"] is None:
+        return None
+    return Arrivals(pick_rows(rows.where(number.between(span["first"], span["last"])), ids), ids)
+
+
 def unseen_rows(rows: DataFrame, taken_ids: DataFrame) -> Arrivals | None:
     """The rows whose ids, which are all columns of ``taken_ids``, are not taken; None if none.
 
     Rows may land in any order, so no highest id can stand in for the list.
     """
-    offered = materialize(rows.select(taken_ids.columns).distinct())
-    unseen = absent_keys(offered, taken_ids, taken_ids.columns)
-    ids, size = materialize_with(unseen, n_ids=F.count("*"))
-    release(offered)
-    return Arrivals(pick_rows(rows, ids), ids) if size["n_ids"] else None
+    offered = rows.select(taken_ids.columns).distinct()
+    return pick_arrivals(rows, shuffle_join(offered, taken_ids, taken_ids.columns, "left_anti"))
 
 
 def new_rows(

@@ -5,8 +5,9 @@ alone. These joins then carry the decision to the task that reads the text, at a
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.operators.joins import shuffle_join
@@ -16,6 +17,8 @@ from docketlens.sources.workspace import HOME, materialize, park
 _IDS_PER_WORD = 64
 # A broadcast spares rows that are already parked no copy, so it must be this much smaller to pay.
 _GROWTH_WHEN_PARKED = 16
+_MOST_IDS_TO_COVER = 10_000
+_MOST_RANGES_IN_A_FILTER = 16
 
 
 def lookup_in_place(
@@ -38,17 +41,29 @@ def lookup_in_place(
     return rows.join(addressed.hint("shuffle_hash"), [HOME, *keys], how)
 
 
+def _covers(number: str, values: Sequence[int]) -> Column:
+    """A filter that all the values pass: a few ranges, which leave out the widest gaps."""
+    values = sorted(set(values))
+    by_gap = sorted(range(1, len(values)), key=lambda at: values[at - 1] - values[at])
+    cuts = sorted({0, *by_gap[: _MOST_RANGES_IN_A_FILTER - 1], len(values)})
+    ranges = ((values[start], values[stop - 1]) for start, stop in pairwise(cuts))
+    return F.expr(" OR ".join(f"`{number}` BETWEEN {a}L AND {b}L" for a, b in ranges) or "false")
+
+
 def pick_rows(rows: DataFrame, ids: DataFrame, listed: bool = True) -> DataFrame:
     """The rows that a materialized table of ids lists, or else those that it does not list.
 
-    All columns of ``ids`` are keys, and the last is a whole number. Ids that are too many to
+    All columns of ``ids`` are keys, and the last is a whole number. A few wanted ids are also given
+    to the scan as ranges, so that Parquet skips the rows between them. Ids that are too many to
     broadcast are packed as bits, so that a run of 64 takes the room of one. Only if that is still
     too much do the rows have to be parked.
     """
+    *groups, number = ids.columns
     if is_small(ids):
+        if listed and len(few := ids.select(number).take(_MOST_IDS_TO_COVER)) < _MOST_IDS_TO_COVER:
+            rows = rows.where(_covers(number, [row[0] for row in few]))
         picked = rows.join(F.broadcast(ids), ids.columns, "left_semi" if listed else "left_anti")
         return picked.select(rows.columns)
-    *groups, number = ids.columns
     place = F.pmod(number, F.lit(_IDS_PER_WORD))
     word = (F.col(number) - place).alias("_word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))

@@ -12,10 +12,11 @@ their payloads, which are only ever read in place.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators.arrivals import unseen_rows
+from docketlens.operators.arrivals import pick_arrivals, unseen_rows
 from docketlens.operators.chains import walk_chains
 from docketlens.operators.in_place import pick_rows
 from docketlens.operators.joins import absent_keys, lookup_join, shuffle_join
+from docketlens.operators.sizing import is_small
 from docketlens.sources.case_pages import is_usable, parse_pages, usable_pages
 from docketlens.sources.incremental import AppendTable
 from docketlens.sources.workspace import materialize, materialize_with
@@ -93,10 +94,8 @@ class ResponseCache:
         """Take in, once each, the downloads among the ``chosen`` entries that the cache lacks."""
         wanted, held = (e.where(~is_stored()).select(ENTRY_ID) for e in (chosen, self.entries()))
         absent = shuffle_join(wanted, held, ENTRY_ID, "left_anti")
-        absent, size = materialize_with(absent, n_ids=F.count("*"))
-        if size["n_ids"]:
-            added = pick_rows(as_entries(downloads, FETCHED), absent).dropDuplicates(ENTRY_ID)
-            self._table.append(added, len(self._table.batches()))
+        if arrived := pick_arrivals(as_entries(downloads, FETCHED), absent):
+            self._table.append(arrived.rows.dropDuplicates(ENTRY_ID), len(self._table.batches()))
 
 
 def index_links(entries: DataFrame, folder: str) -> DataFrame:
@@ -139,8 +138,10 @@ def lookup_responses(urls: DataFrame, entries: DataFrame) -> DataFrame:
 
     Hits are decided on the urls alone, so no payload is shuffled, and the misses read none.
     """
-    held = best_entries(entries.select("url", *ENTRY_ID))
-    answers = materialize(shuffle_join(urls.select("url").distinct(), held, "url", "left"))
+    urls, held = urls.select("url"), entries.select("url", *ENTRY_ID)
+    if is_small(urls):
+        held = held.join(F.broadcast(urls), "url", "left_semi")
+    answers = materialize(shuffle_join(urls.distinct(), best_entries(held), "url", "left"))
     hits = pick_rows(entries, answers.select(ENTRY_ID).dropna()).withColumn("is_hit", F.lit(True))
     misses = answers.where(F.isnull("row_id")).withColumn("is_hit", F.lit(False))
     return hits.unionByName(misses, allowMissingColumns=True)

@@ -62,11 +62,10 @@ def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     The misses are saved as ``urls_to_fetch``, and the links in the index ``page_links``. A cached
     url is a hit even if its payload is broken.
     """
-    out_dir = out_dir or new_folder(spark, "cache")
+    out_dir, entries = out_dir or new_folder(spark, "cache"), _stored_entries(spark, data_dir)
     starts = scan_table(spark, data_dir, "harvests", ["start_url"])
-    linked = _cached_links(spark, data_dir, out_dir).select("next_url").dropna()
-    wanted = starts.union(linked).toDF("url")
-    answers = responses.lookup_responses(wanted, _stored_entries(spark, data_dir))
+    linked = responses.best_entries(responses.index_links(entries, out_dir)).select("next_url")
+    answers = responses.lookup_responses(starts.union(linked.dropna()).toDF("url"), entries)
     write_table(answers.where(~F.col("is_hit")).select("url"), out_dir, "urls_to_fetch")
     return answers.select("url", "is_hit", F.col("row_id").alias("page_no"), "payload")
 

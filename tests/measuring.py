@@ -14,6 +14,7 @@ class Work(NamedTuple):
 
     shuffled_bytes: int
     written_bytes: int
+    read_rows: int
     parsing_queries: int
 
 
@@ -44,5 +45,6 @@ def measure_work(spark: SparkSession, folder: Path, action: Callable[[], object]
     return Work(
         sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
+        sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum("from_json(StructField(page" in plan for plan in plans),
     )

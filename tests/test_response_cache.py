@@ -2,9 +2,17 @@
 
 from pathlib import Path
 
-from docketlens.operators.responses import ResponseCache
+from docketlens.operators.arrivals import unseen_rows
+from docketlens.operators.frames import literal_rows
+from docketlens.operators.responses import (
+    ENTRY_ID,
+    STORED,
+    ResponseCache,
+    as_entries,
+    lookup_responses,
+)
 from docketlens.plans import harvesting
-from docketlens.sources.tables import read_saved, table_path
+from docketlens.sources.tables import read_saved, scan_table, table_path
 from tests.building import hour, land, payload, result, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.measuring import measure_work
@@ -110,3 +118,19 @@ def test_following_links_again_parses_only_the_pages_that_are_new(spark, tmp_pat
     assert_rows(read_saved(spark, out_dir, "page_links").groupBy("batch").count(), [(0, 5), (1, 1)])
     fewer = write_tables(tmp_path / "fewer", harvests=[(1, "page-0")], case_pages=pages[:2])
     assert measure_work(spark, tmp_path, lambda: follow(fewer, 2)).parsing_queries == 0
+
+
+def test_a_few_pages_are_fetched_without_reading_the_files_between_them(spark, tmp_path):
+    for first in range(0, 2_000, 100):
+        land(tmp_path, "case_pages", [_row(n, f"page-{n}") for n in range(first, first + 100)])
+    entries = as_entries(scan_table(spark, str(tmp_path), "case_pages"), STORED)
+    numbers = [*range(100, 160, 3), 1_950]
+    urls = literal_rows(spark, [(f"page-{n}",) for n in [*numbers, -1]], "url string")
+    hits = lookup_responses(urls, entries).where("is_hit")
+    arrived = unseen_rows(entries, entries.where(~entries.row_id.isin(numbers)).select(ENTRY_ID))
+
+    def fetch_both():
+        for rows in (hits, arrived.rows):
+            assert_rows(rows.select("payload"), [(payload(result(n)),) for n in numbers])
+
+    assert measure_work(spark, tmp_path, fetch_both).read_rows < 500

@@ -22,7 +22,11 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         # Far from UTC, so that a job that relies on the session's time zone is found out.
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
-        # Thousands of tiny queries run faster without the optimizing compiler and call tracing.
+        # Thousands of tiny queries run faster without the optimizing compiler and call tracing,
+        # with small memory pages, and with their generated code kept and shared.
+        .config("spark.buffer.pageSize", "1m")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config(

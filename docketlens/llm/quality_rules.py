@@ -158,12 +158,16 @@ def _refit(
 
 
 def _shrink(estimates: DataFrame, prior_documents: float) -> DataFrame:
-    """Each group's estimate, as if it had so many more documents like those of the wider group."""
+    """Each group's estimate, mixed with the model of its wider group.
+
+    A handful of documents may well be mostly junk, which would then vouch for itself. So the odds
+    of a group's own estimate grow with the square of its size.
+    """
 
     def blend(lineage: pa.Table) -> pa.Table:
         centre = scatter = 0
         for own in lineage.sort_by("depth").to_pylist():
-            weight = own["n"] / (own["n"] + prior_documents) if own["depth"] else 1
+            weight = 1 / (1 + (prior_documents / own["n"]) ** 2) if own["depth"] else 1
             own_scatter = np.linalg.inv(_symmetric(own["precision"], _N_FEATURES))
             shift = np.array(own["centre"]) - centre
             between = weight * (1 - weight) * np.outer(shift, shift)

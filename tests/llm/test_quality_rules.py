@@ -89,7 +89,7 @@ def test_groups_of_any_size_get_the_distances_of_a_plain_fit(spark):
     for group in sizes:
         model = _plain_estimate(points, noise)
         for peers in (groups[:, 0] == group[0], (groups == group).all(axis=1)):
-            weight, own = peers.sum() / (peers.sum() + 60), _plain_estimate(points[peers], noise)
+            weight, own = 1 / (1 + (60 / peers.sum()) ** 2), _plain_estimate(points[peers], noise)
             centre = weight * own[0] + (1 - weight) * model[0]
             mine, wider = (s + np.outer(c - centre, c - centre) for c, s in (own, model))
             model = centre, weight * mine + (1 - weight) * wider
@@ -123,6 +123,7 @@ def test_a_document_is_judged_among_its_peers(any_spark):
     good += [(corpus.prose(chance, 10), "en", "rare")]
     bad = [(corpus.junk(chance), *group) for group in [("en", "web"), (None, None)] * 4]
     bad += [(table_row(), "en", "web"), (corpus.prose(chance, 10).upper(), "en", "rare")]
+    bad += [(corpus.prose(chance, 10).upper(), "en", "only junk")] * 5
     table = corpus.documents(any_spark, [(n % 300, *row) for n, row in enumerate(good + bad)])
     kept = drop_outliers(table)
     assert kept.dtypes == table.dtypes

@@ -48,7 +48,7 @@ DEFAULT_SIMILARITY = Similarity()
 BLOCK_DOCUMENTS = 256
 
 _EFFORT_GROWTH = 16
-# A whole list has wider blocks, since a few large tiles copy fewer members than many small ones.
+# A whole list with many probes has wider blocks, since a few large tiles copy fewer members.
 _WIDENING = 8
 # The lists of a group have much the same members, so scouting some finds as much as scouting all.
 _SCOUTED_ONE_IN = 4
@@ -159,12 +159,10 @@ def _tiles(members: DataFrame, block_documents: int, seed: int) -> DataFrame:
     once.
     """
     is_whole, is_probe = F.col("is_whole"), ~_is_main()
-
-    def n_blocks(n_dealt: str) -> Column:
-        wide = F.col(n_dealt) / (_WIDENING * block_documents)
-        return F.ceil(F.when(is_whole, wide).otherwise(F.col("n_targets") / block_documents))
-
-    n_rows, n_columns = n_blocks("n_probes"), n_blocks("n_targets")
+    widest = F.when(is_whole, _WIDENING * block_documents).otherwise(block_documents)
+    width = F.greatest(F.least("n_probes", widest), F.lit(block_documents))
+    n_columns = F.ceil(F.col("n_targets") / width)
+    n_rows = F.when(is_whole, F.ceil(F.col("n_probes") / width)).otherwise(n_columns)
     lot, cell = F.xxhash64("key", "doc_id", F.lit(seed)), F.col("cell")
     row_start, column = F.pmod(lot, n_rows) * n_columns, F.pmod(lot, n_columns)
     row_end = row_start + n_columns - 1

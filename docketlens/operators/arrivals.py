@@ -5,8 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docketlens.operators.id_sets import subtract_ids
 from docketlens.operators.in_place import pick_rows
-from docketlens.operators.joins import shuffle_join
 from docketlens.sources.incremental import MergedTable
 from docketlens.sources.workspace import materialize_with
 
@@ -34,10 +34,10 @@ def pick_arrivals(rows: DataFrame, new_ids: DataFrame) -> Arrivals | None:
 def unseen_rows(rows: DataFrame, taken_ids: DataFrame) -> Arrivals | None:
     """The rows whose ids, which are all columns of ``taken_ids``, are not taken; None if none.
 
-    Rows may land in any order, so no highest id can stand in for the list.
+    Rows may land in any order, so no highest id can stand in for the list. Both lists are compared
+    as bits instead.
     """
-    offered = rows.select(taken_ids.columns).distinct()
-    return pick_arrivals(rows, shuffle_join(offered, taken_ids, taken_ids.columns, "left_anti"))
+    return pick_arrivals(rows, subtract_ids(rows.select(taken_ids.columns), taken_ids))
 
 
 def new_rows(

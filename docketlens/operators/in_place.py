@@ -10,11 +10,11 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docketlens.operators.id_sets import WORD, is_set, pack_ids, word_of
 from docketlens.operators.joins import shuffle_join
 from docketlens.operators.sizing import is_small
 from docketlens.sources.workspace import HOME, materialize, park
 
-_IDS_PER_WORD = 64
 # A broadcast spares rows that are already parked no copy, so it must be this much smaller to pay.
 _GROWTH_WHEN_PARKED = 16
 _MOST_IDS_TO_COVER = 10_000
@@ -55,19 +55,24 @@ def pick_rows(rows: DataFrame, ids: DataFrame, listed: bool = True) -> DataFrame
 
     All columns of ``ids`` are keys, and the last is a whole number. A few wanted ids are also given
     to the scan as ranges, so that Parquet skips the rows between them. Ids that are too many to
-    broadcast are packed as bits, so that a run of 64 takes the room of one. Only if that is still
-    too much do the rows have to be parked.
+    broadcast go to ``pick_by_bits``.
     """
-    *groups, number = ids.columns
+    number = ids.columns[-1]
     if is_small(ids):
         if listed and len(few := ids.select(number).take(_MOST_IDS_TO_COVER)) < _MOST_IDS_TO_COVER:
             rows = rows.where(_covers(number, [row[0] for row in few]))
         picked = rows.join(F.broadcast(ids), ids.columns, "left_semi" if listed else "left_anti")
         return picked.select(rows.columns)
-    place = F.pmod(number, F.lit(_IDS_PER_WORD))
-    word = (F.col(number) - place).alias("_word")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
-    words = materialize(ids.groupBy(*groups, word).agg(F.bit_or(bit).alias("_bits")))
-    marked = lookup_in_place(rows.select("*", word), words, [*groups, "_word"], "left")
-    is_listed = F.getbit("_bits", place.cast("int")).eqNullSafe(1)
-    return marked.where(is_listed == listed).select(rows.columns)
+    return pick_by_bits(rows, ids, listed)
+
+
+def pick_by_bits(rows: DataFrame, ids: DataFrame, listed: bool = True) -> DataFrame:
+    """``pick_rows`` for many ids, which are read once and need not be materialized.
+
+    They are packed as bits, so that a run of 64 takes the room of one. Only if that is still too
+    much to broadcast do the rows have to be parked.
+    """
+    *groups, number = ids.columns
+    words = materialize(pack_ids(ids))
+    marked = lookup_in_place(rows.select("*", word_of(number)), words, [*groups, WORD], "left")
+    return marked.where(is_set(number) == listed).select(rows.columns)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docketlens.operators.frames import content_hash, literal_rows
+from docketlens.operators.screening import screen_rows
 from docketlens.operators.sizing import is_small, row_bytes, shuffle_partitions, sized
 from docketlens.sources.workspace import materialize
 
@@ -72,9 +73,9 @@ def fetch_join(rows: DataFrame, table: DataFrame, key: str, growth: int = 1) ->
 def absent_keys(wanted: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """The rows of a materialized table, one per key, whose key a much larger table lacks.
 
-    The stored keys are probed with the wanted ones, so they are not shuffled while those are few.
+    The stored keys are screened by the wanted ones, so hardly any other is shuffled.
     """
-    present = lookup_join(stored.select(key), wanted.select(key), key, "left_semi")
+    present = screen_rows(stored.select(key), wanted, key).distinct()
     return shuffle_join(wanted, present, key, "left_anti")
 
 

@@ -41,6 +41,11 @@ def row_bytes(rows: DataFrame) -> Column:
     return sum(sizes, F.lit(_FIELD_BYTES))
 
 
+def small_table_bytes(spark: SparkSession) -> int:
+    """The size of the largest table that may be broadcast."""
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES)))
+
+
 def is_small(rows: DataFrame, growth: int = 1) -> bool:
     """Whether every executor may hold the rows whole, in a form ``growth`` times their size.
 
@@ -48,8 +53,7 @@ def is_small(rows: DataFrame, growth: int = 1) -> bool:
     it is asked about. Small files prove nothing, as they may be well compressed or their rows
     multiplied; so a job adds up the size of the rows, once for the same query on the same files.
     """
-    spark = rows.sparkSession
-    limit = int(spark.conf.get(SMALL_TABLE_SETTING, str(DEFAULT_SMALL_TABLE_BYTES))) // growth
+    limit = small_table_bytes(rows.sparkSession) // growth
     sizes = files.input_file_sizes(rows, _MOST_FILES_EXAMINED)
     if sizes is None or sum(sizes.values()) > limit:
         return False

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.dates import utc_day
-from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.joins import shuffle_join
 from docketlens.operators.loading import (
     REJECTED_PAGES_SCHEMA,
     decode_pages,
@@ -12,6 +12,7 @@ from docketlens.operators.loading import (
     resolve_case_court,
 )
 from docketlens.operators.responses import absent_downloads
+from docketlens.operators.screening import screen_rows
 from docketlens.plans import shared_sql as sql
 from docketlens.sources.case_pages import OPINIONS_WITHOUT_TEXT, is_usable, opinions_of, parse_pages
 from docketlens.sources.incremental import AppendTable, UpsertTable, replace_by
@@ -73,9 +74,8 @@ def stream_response_cache(
             return
         absent = materialize(absent_downloads(downloads, scan_table(spark, data_dir, "case_pages")))
         held = additions.read().select("url", F.col("fetch_id").alias("held_id"), "batch")
-        contested = lookup_join(held, absent.select("url"), "url", "left_semi")
         changes = (
-            shuffle_join(absent, contested, "url", "left")
+            shuffle_join(absent, screen_rows(held, absent, "url"), "url", "left")
             .where(F.isnull("held_id") | (F.col("fetch_id") < F.col("held_id")))
             .fillna(batch, "batch")
         )

@@ -47,6 +47,12 @@ def input_file_sizes(rows: DataFrame, most_files: int) -> dict[str, int] | None:
     return sizes
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = hadoop_path(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def row_group_count(spark: SparkSession, path: str) -> int:
     """The number of row groups of a Parquet file, which is the most tasks that can share it."""
     file_system, location = hadoop_path(spark, path)

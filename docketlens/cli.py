@@ -12,11 +12,13 @@ from docketlens.catalog import Job, jobs
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.loading import CAPITAL_STATE_ID, build_tables
 from docketlens.operators.requests import ALL_CASES, CASES_MATCHING, MAP_MATCHING, TIME_PLOT
+from docketlens.operators.responses import ResponseCache
 from docketlens.plans import reports
-from docketlens.plans.inputs import open_indexed
+from docketlens.plans.inputs import has_index, open_indexed
 from docketlens.plans.quality import require_valid, validate_database
 from docketlens.session import get_session
 from docketlens.sources.court_list import CURRENT_LIST_URL
+from docketlens.sources.files import is_same_place
 from docketlens.sources.raw_files import read_case_files, read_court_page, read_state_file
 from docketlens.sources.snapshots import kept_versions, restore
 from docketlens.sources.tables import table_path, write_table
@@ -70,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--strict", action="store_true", help="publish only if all checks pass")
 
     add_command("index", "Index the cases, so that searches skip files.", _index, saves=False)
+    add_command("compact", "Merge the batches of the cache and of the indexes.", _compact)
     add_command("versions", "List the kept versions of the tables.", _versions, saves=False)
     undo = add_command("restore", "Make a kept version current again.", _restore, saves=False)
     undo.add_argument("version", type=int, metavar="VERSION")
@@ -109,6 +112,18 @@ def _index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return literal_rows(spark, [(index.update(),)], "newly_indexed_files bigint")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    unread = []
+    for option, folder in {"--data": args.data, "--out": args.out}.items():
+        if not folder or option == "--out" and is_same_place(spark, folder, args.data):
+            continue
+        paths = ResponseCache(spark, folder).compact()
+        if has_index(spark, folder):
+            paths += open_indexed(spark, args.data, folder)[1].compact()
+        unread += [(option, path.removeprefix(folder).lstrip("/")) for path in paths]
+    return literal_rows(spark, unread, "under string, unread_folder string")
+
+
 def _versions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = (
         (version.number, name, table_path(version.folder_of(".", name), name))

@@ -9,25 +9,27 @@ An id is taken to name the same response for good. Entries are ranked, chosen an
 their payloads, which are only ever read in place.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docketlens.operators.arrivals import pick_arrivals, unseen_rows
+from docketlens.operators.arrivals import unseen_rows
 from docketlens.operators.chains import walk_chains
-from docketlens.operators.in_place import pick_rows
-from docketlens.operators.joins import absent_keys, lookup_join, shuffle_join
-from docketlens.operators.sizing import is_small
+from docketlens.operators.in_place import pick_by_bits, pick_rows
+from docketlens.operators.joins import absent_keys, lookup_join
+from docketlens.operators.screening import screen_rows
+from docketlens.sources.batch_log import FULL_BATCH_BYTES, BatchLog
 from docketlens.sources.case_pages import is_usable, parse_pages, usable_pages
-from docketlens.sources.incremental import AppendTable
 from docketlens.sources.workspace import materialize, materialize_with
 
 STORED, FETCHED = "stored", "fetched"
 ENTRY_ID = ["origin", "row_id"]
 
-_ENTRY_SCHEMA = "url string, origin string, row_id bigint, fetched_at timestamp, payload string"
-_LINK_SCHEMA = (
-    "url string, origin string, row_id bigint, verdict string, next_url string, n_cases int"
-)
+_ASKED = "asked"
+_ID_SCHEMA = "origin string, row_id bigint"
+_ENTRY_SCHEMA = f"url string, {_ID_SCHEMA}, fetched_at timestamp, payload string"
+_LINK_SCHEMA = f"url string, {_ID_SCHEMA}, verdict string, next_url string, n_cases int"
 
 
 def as_entries(pages: DataFrame, origin: str) -> DataFrame:
@@ -51,51 +53,130 @@ def best_entries(entries: DataFrame) -> DataFrame:
     return entries.groupBy("url").agg(best).select("url", "best.*")
 
 
-def split_outranked(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The entry that answers each url, and all other entries, both with their payloads."""
-    keys = entries.select("url", *ENTRY_ID)
-    urls = keys.groupBy("url").agg(F.min(_rank()).alias("best"), F.count("*").alias("n"))
-    contested, size = materialize_with(urls.where(F.col("n") > 1), n_urls=F.count("*"))
-    if not size["n_urls"]:
-        return entries, entries.limit(0)
-    outranked = lookup_join(keys, contested, "url").where(_rank() != F.col("best"))
-    ids = materialize(outranked.select(ENTRY_ID))
-    return pick_rows(entries, ids, listed=False), pick_rows(entries, ids)
+def _keys(entries: DataFrame) -> DataFrame:
+    return entries.select("url", *ENTRY_ID)
+
+
+def _outranked_ids(keys: DataFrame) -> DataFrame | None:
+    """The ids of the entries that another of their url outranks; None if there are none."""
+    worst = F.max_by(F.struct(*ENTRY_ID), _rank()).alias("worst")
+    urls = keys.groupBy("url").agg(F.min(_rank()).alias("best"), worst, F.count("*").alias("n"))
+    contested, seen = materialize_with(urls.where(F.col("n") > 1), most_rivals=F.max("n"))
+    if not seen["most_rivals"]:
+        return None
+    if seen["most_rivals"] == 2:
+        return contested.select("worst.*")
+    return lookup_join(keys, contested, "url").where(_rank() != F.col("best")).select(ENTRY_ID)
+
+
+def _lowest_ids(asked: DataFrame, entries: DataFrame) -> DataFrame:
+    """Each asked ``url`` with its lowest ``row_id`` as ``asked``, ``stored`` and ``fetched``.
+
+    The entries are screened by the asked urls, so the shuffle grows with those and not with them.
+    """
+    rivals = screen_rows(_keys(entries), asked, "url")
+    both = rivals.union(asked.select("url", F.lit(_ASKED), "row_id"))
+    lowest = (
+        F.min(F.when(F.col("origin") == origin, F.col("row_id"))).alias(origin)
+        for origin in (_ASKED, STORED, FETCHED)
+    )
+    return both.groupBy("url").agg(*lowest).where(F.isnotnull(_ASKED))
 
 
 class ResponseCache:
     """Table ``responses`` of a folder: a layer of stored pages over a layer of downloads.
 
-    Entries are appended in batches that count once they are whole, and none is ever rewritten. So
-    a stop loses nothing, and a rerun adds what is still absent. A download stays when a page that
-    is stored later hides it, which ``split_outranked`` shows.
+    Entries are appended in batches that count once they are whole, and none ever changes. So a stop
+    loses nothing, and a rerun adds what is still absent. An entry stays when another outranks it.
+    The batch that brings the two together lists the loser in ``hidden_responses``, so a reader has
+    nothing to rank and shuffles no url. That list counts from the same moment as its batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = AppendTable(spark, folder, "responses", _ENTRY_SCHEMA)
+        self._entry_log = partial(BatchLog, spark, folder, "responses", _ENTRY_SCHEMA)
+        self._hidden_log = partial(BatchLog, spark, folder, "hidden_responses", _ID_SCHEMA)
+        self._links = _link_log(spark, folder)
+
+    def _snapshot(self) -> tuple[BatchLog, BatchLog]:
+        """The entries and the hidden ids of the same batches, whatever is appended meanwhile."""
+        before = self._entry_log().next_batch()
+        return self._entry_log(before), self._hidden_log(before)
+
+    @staticmethod
+    def _visible(entries: DataFrame, hidden: BatchLog) -> DataFrame:
+        return pick_rows(entries, hidden.read(), listed=False) if hidden.next_batch() else entries
 
     def entries(self) -> DataFrame:
         """All entries of both layers as they are now, hidden or not."""
-        return self._table.read().drop("batch")
+        return self._entry_log().read()
 
     def read(self) -> DataFrame:
         """The entry that answers each url."""
-        return split_outranked(self.entries())[0]
+        entries, hidden = self._snapshot()
+        return self._visible(entries.read(), hidden)
+
+    def hidden_entries(self) -> DataFrame:
+        """The entries that another of their url outranks."""
+        entries, hidden = self._snapshot()
+        rows = entries.read()
+        return pick_rows(rows, hidden.read()) if hidden.next_batch() else rows.limit(0)
+
+    def _append(self, entries: DataFrame, hidden_ids: DataFrame | None) -> None:
+        batch, hidden = self._entry_log().next_batch(), self._hidden_log()
+        if hidden_ids is not None:
+            hidden.append(hidden_ids, batch)
+        elif hidden.next_batch() > batch:
+            # A stopped run left a list under this number, for entries that it never added.
+            hidden.append(entries.limit(0), batch)
+        self._entry_log().append(entries, batch)
 
     def store(self, case_pages: DataFrame) -> None:
         """Take in the pages whose numbers the cache has not seen, usable or not."""
-        offered, batch = as_entries(case_pages, STORED), len(self._table.batches())
-        if not batch:
-            self._table.append(offered, batch)
-        elif arrived := unseen_rows(offered, self.entries().select(ENTRY_ID)):
-            self._table.append(arrived.rows, batch)
-
-    def add_downloads(self, downloads: DataFrame, chosen: DataFrame) -> None:
-        """Take in, once each, the downloads among the ``chosen`` entries that the cache lacks."""
-        wanted, held = (e.where(~is_stored()).select(ENTRY_ID) for e in (chosen, self.entries()))
-        absent = shuffle_join(wanted, held, ENTRY_ID, "left_anti")
-        if arrived := pick_arrivals(as_entries(downloads, FETCHED), absent):
-            self._table.append(arrived.rows.dropDuplicates(ENTRY_ID), len(self._table.batches()))
+        offered, (held, hidden) = as_entries(case_pages, STORED), self._snapshot()
+        if not held.next_batch():
+            self._append(offered, _outranked_ids(_keys(offered)))
+        elif arrived := unseen_rows(offered, held.read().select(ENTRY_ID)):
+            new = materialize(_keys(arrived.rows))
+            rivals = self._visible(screen_rows(_keys(held.read()), new, "url"), hidden)
+            self._append(arrived.rows, _outranked_ids(new.union(rivals)))
+
+    def add_downloads(
+        self, downloads: DataFrame, offered: DataFrame, under_stored_pages: bool = False
+    ) -> None:
+        """Take in each url's first download among the ``offered`` entries, if it would answer it.
+
+        With ``under_stored_pages``, it is also taken in where only a stored page outranks it. The
+        offered entries need no payloads, which come from ``downloads``.
+        """
+        asked, held = F.col(_ASKED), F.col(FETCHED)
+        taken = _lowest_ids(offered.where(~is_stored()), self.entries())
+        taken = taken.where(held.isNull() | (asked < held))
+        if not under_stored_pages:
+            taken = taken.where(F.isnull(STORED))
+        loser = F.when(F.isnull(STORED), held).otherwise(asked)
+        taken, seen = materialize_with(
+            taken.select(asked.alias("fetch_id"), loser.alias("loser")),
+            first=F.min("fetch_id"),
+            last=F.max("fetch_id"),
+            n_losers=F.count("loser"),
+        )
+        if seen["first"] is None:
+            return
+        in_range = downloads.where(F.col("fetch_id").between(seen["first"], seen["last"]))
+        new = as_entries(pick_rows(in_range, taken.select("fetch_id")), FETCHED)
+        losers = taken.select(F.lit(FETCHED), "loser").dropna().toDF(*ENTRY_ID)
+        self._append(new.dropDuplicates(ENTRY_ID), losers if seen["n_losers"] else None)
+
+    def compact(self, full_bytes: int = FULL_BATCH_BYTES) -> list[str]:
+        """Merge the small batches of the cache and of its links, and list the unread folders."""
+        logs = *self._snapshot(), self._links
+        for log in logs:
+            log.compact(full_bytes)
+        return [folder for log in logs for folder in log.unread_folders()]
+
+
+def _link_log(spark: SparkSession, folder: str) -> BatchLog:
+    return BatchLog(spark, folder, "page_links", _LINK_SCHEMA)
 
 
 def index_links(entries: DataFrame, folder: str) -> DataFrame:
@@ -104,20 +185,19 @@ def index_links(entries: DataFrame, folder: str) -> DataFrame:
     These are kept in table ``page_links`` of the folder, so a payload is parsed by the first job
     that asks about it and by no later one.
     """
-    table = AppendTable(entries.sparkSession, folder, "page_links", _LINK_SCHEMA)
-    batch = len(table.batches())
+    table = _link_log(entries.sparkSession, folder)
 
     def add(new_entries: DataFrame) -> None:
         n_cases = F.array_size("results").alias("n_cases")
         links = parse_pages(new_entries).select("url", *ENTRY_ID, "verdict", "next_url", n_cases)
-        table.append(links.distinct(), batch)
+        table.append(links.distinct())
 
-    if not batch:
+    if not table.next_batch():
         add(entries)
-        return table.read().drop("batch")
+        return table.read()
     if arrived := unseen_rows(entries, table.read().select(ENTRY_ID)):
         add(arrived.rows)
-    return shuffle_join(table.read().drop("batch"), entries.select(ENTRY_ID).distinct(), ENTRY_ID)
+    return pick_by_bits(table.read(), entries.select(ENTRY_ID))
 
 
 def answering_links(entries: DataFrame, folder: str) -> DataFrame:
@@ -138,10 +218,10 @@ def lookup_responses(urls: DataFrame, entries: DataFrame) -> DataFrame:
 
     Hits are decided on the urls alone, so no payload is shuffled, and the misses read none.
     """
-    urls, held = urls.select("url"), entries.select("url", *ENTRY_ID)
-    if is_small(urls):
-        held = held.join(F.broadcast(urls), "url", "left_semi")
-    answers = materialize(shuffle_join(urls.distinct(), best_entries(held), "url", "left"))
+    lowest = _lowest_ids(urls.select("url", F.lit(0).cast("long").alias("row_id")), entries)
+    origin = F.when(F.isnotnull(STORED), STORED).when(F.isnotnull(FETCHED), FETCHED)
+    answers = lowest.select("url", origin, F.coalesce(STORED, FETCHED)).toDF("url", *ENTRY_ID)
+    answers = materialize(answers)
     hits = pick_rows(entries, answers.select(ENTRY_ID).dropna()).withColumn("is_hit", F.lit(True))
     misses = answers.where(F.isnull("row_id")).withColumn("is_hit", F.lit(False))
     return hits.unionByName(misses, allowMissingColumns=True)

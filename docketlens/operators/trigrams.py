@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from docketlens.functions.text import fold_case
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.joins import lookup_join, shuffle_join
-from docketlens.sources.incremental import MergedTable
+from docketlens.sources.batch_log import BatchLog
 from docketlens.sources.tables import scan_files
 from docketlens.sources.workspace import materialize
 
@@ -40,6 +40,8 @@ _CASES_PER_BLOCK = 64
 _CHARACTER_BITS = 21
 # Every body that is not null is listed under this, which serves the patterns without a trigram.
 _ANY_BODY = -1
+# Every indexed file is listed once under this, so a file and its trigrams are only known together.
+_KNOWN_FILE = -2
 _MOST_TRIGRAMS_IN_A_FILTER = 1_000
 _FILES_PER_BATCH = 10_000
 
@@ -90,6 +92,24 @@ def _required_trigrams(pattern: Column) -> Column:
     return F.when(F.array_size(texts) > 0, numbers).otherwise(F.lit([_ANY_BODY]))
 
 
+def _known_files(index: DataFrame) -> DataFrame:
+    return index.where(F.col("trigram") == _KNOWN_FILE).select("file")
+
+
+def _count_candidates(index: DataFrame, terms: DataFrame) -> DataFrame:
+    needs = terms.select("term").dropna().distinct()
+    needs = needs.withColumn("trigrams", _required_trigrams(F.col("term")))
+    n_needed, trigram = F.array_size("trigrams"), F.explode("trigrams")
+    needs = materialize(needs.select("term", n_needed.alias("n"), trigram.alias("trigram")))
+    wanted = needs.select("trigram").distinct().take(_MOST_TRIGRAMS_IN_A_FILTER + 1)
+    if len(wanted) <= _MOST_TRIGRAMS_IN_A_FILTER:
+        index = index.where(F.col("trigram").isin([row.trigram for row in wanted]))
+    blocks = lookup_join(index, needs, "trigram").groupBy("term", "n", "file", "block")
+    shared = blocks.agg(F.count("*").alias("n_found"), F.bit_and("cases").alias("cases"))
+    complete = shared.where((F.col("n_found") == F.col("n")) & (F.col("cases") != 0))
+    return complete.groupBy("term", "file").agg(F.sum(F.bit_count("cases")).alias("n_candidates"))
+
+
 class TrigramIndex:
     """Table ``case_trigrams`` of ``index_dir``, for the files that are now under ``cases_path``."""
 
@@ -97,15 +117,12 @@ class TrigramIndex:
         # Read as binary files whose content is not asked for, they are listed but not opened.
         listing = spark.read.format("binaryFile").load(cases_path)
         self._files = materialize(listing.select(_file_key(), "_metadata.file_path"))
-        self._table = MergedTable(spark, index_dir, INDEX_TABLE, _SCHEMA, self._still_present)
+        self._table = BatchLog(spark, index_dir, INDEX_TABLE, _SCHEMA)
         self._spark = spark
 
     def _still_present(self, rows: DataFrame) -> DataFrame:
         return lookup_join(rows, self._files.select("file"), "file", "left_semi")
 
-    def _indexed_files(self) -> DataFrame:
-        return self._table.taken_ids("cases").toDF("file")
-
     def _scan(self, listed: list[Row]) -> DataFrame:
         return scan_files(self._spark, [unquote(row.file_path) for row in listed], "cases")
 
@@ -114,31 +131,30 @@ class TrigramIndex:
 
         They are added in batches, so a stopped update keeps those that it finished.
         """
-        unknown = shuffle_join(self._files, self._indexed_files(), "file", "left_anti").collect()
+        known = _known_files(self._table.read())
+        unknown = shuffle_join(self._files, known, "file", "left_anti").collect()
         for start in range(0, len(unknown), _FILES_PER_BATCH):
             batch = unknown[start : start + _FILES_PER_BATCH]
             bodies = self._scan(batch).select(_file_key(), "_metadata.row_index", "body")
             # In this order, Parquet's statistics let a search skip the pages of other trigrams.
             rows = bodies.mapInArrow(_index_blocks, _SCHEMA).sortWithinPartitions("trigram")
-            keys = literal_rows(self._spark, [(row.file,) for row in batch], "file bigint")
-            self._table.add(rows, "cases", keys)
+            marks = [(_KNOWN_FILE, row.file, 0, 0) for row in batch]
+            self._table.append(rows.union(literal_rows(self._spark, marks, _SCHEMA).coalesce(1)))
         return len(unknown)
 
+    def compact(self) -> list[str]:
+        """Forget the files that are gone, sort all batches as one, and list the unread folders.
+
+        Each trigram then lies in one stretch of the index, instead of in every one of its files.
+        A file that comes back, as with a restored version, is searched until the next update.
+        """
+        self._table.rewrite(lambda rows: self._still_present(rows).orderBy(_COLUMNS[:-1]))
+        return self._table.unread_folders()
+
     def count_candidates(self, terms: DataFrame) -> DataFrame:
         """``term, file, n_candidates`` for each distinct term and indexed file that may hold it."""
-        needs = terms.select("term").dropna().distinct()
-        needs = needs.withColumn("trigrams", _required_trigrams(F.col("term")))
-        n_needed, trigram = F.array_size("trigrams"), F.explode("trigrams")
-        needs = materialize(needs.select("term", n_needed.alias("n"), trigram.alias("trigram")))
-        rows = self._table.read()
-        wanted = needs.select("trigram").distinct().take(_MOST_TRIGRAMS_IN_A_FILTER + 1)
-        if len(wanted) <= _MOST_TRIGRAMS_IN_A_FILTER:
-            rows = rows.where(F.col("trigram").isin([row.trigram for row in wanted]))
-        blocks = lookup_join(rows, needs, "trigram").groupBy("term", "n", "file", "block")
-        shared = blocks.agg(F.count("*").alias("n_found"), F.bit_and("cases").alias("cases"))
-        complete = shared.where((F.col("n_found") == F.col("n")) & (F.col("cases") != 0))
-        n_candidates = F.sum(F.bit_count("cases")).alias("n_candidates")
-        return complete.groupBy("term", "file").agg(n_candidates)
+        counts = _count_candidates(self._table.read(), terms)
+        return self._still_present(counts).select(counts.columns)
 
     def cases_for(self, word: str) -> DataFrame:
         """All cases, with a null body in the files that cannot hold the word.
@@ -146,8 +162,9 @@ class TrigramIndex:
         A null body matches nothing. So a filter on the word opens none of those files, and a match
         rate reads only their other columns.
         """
-        promising = self.count_candidates(literal_rows(self._spark, [(word,)], "term string"))
-        ruled_out = shuffle_join(self._indexed_files(), promising, "file", "left_anti")
+        index = self._table.read()
+        promising = _count_candidates(index, literal_rows(self._spark, [(word,)], "term string"))
+        ruled_out = shuffle_join(_known_files(index), promising, "file", "left_anti")
         marks = ruled_out.withColumn("skipped", F.lit(True))
         marked = shuffle_join(self._files, marks, "file", "left").collect()
         skipped = self._scan([row for row in marked if row.skipped]).drop("body")

@@ -60,11 +60,12 @@ def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Look up each harvest's start and each cached page's next link in the cache.
 
     The misses are saved as ``urls_to_fetch``, and the links in the index ``page_links``. A cached
-    url is a hit even if its payload is broken.
+    url is a hit even if its payload is broken. Of the pages of one url the first answers it, and
+    the links of all are looked up.
     """
     out_dir, entries = out_dir or new_folder(spark, "cache"), _stored_entries(spark, data_dir)
     starts = scan_table(spark, data_dir, "harvests", ["start_url"])
-    linked = responses.best_entries(responses.index_links(entries, out_dir)).select("next_url")
+    linked = responses.index_links(entries, out_dir).select("next_url")
     answers = responses.lookup_responses(starts.union(linked.dropna()).toDF("url"), entries)
     write_table(answers.where(~F.col("is_hit")).select("url"), out_dir, "urls_to_fetch")
     return answers.select("url", "is_hit", F.col("row_id").alias("page_no"), "payload")
@@ -73,7 +74,7 @@ def lookup_responses(spark: SparkSession, data_dir: str, out_dir: str | None = N
 LOOKUP_RESPONSES_SQL = f"""
 SELECT url, page_no IS NOT NULL AS is_hit, page_no, payload
 FROM (SELECT start_url AS url FROM harvests
-      UNION SELECT next_url FROM {sql.parsed(_CACHED_SQL)} WHERE usable AND next_url IS NOT NULL)
+      UNION SELECT next_url FROM {sql.parsed("case_pages")} WHERE usable AND next_url IS NOT NULL)
 LEFT JOIN {_CACHED_SQL} USING (url)
 """
 
@@ -99,13 +100,10 @@ def merge_responses(spark: SparkSession, data_dir: str, out_dir: str | None = No
         write_table(lookup_join(downloads, reasons, "fetch_id"), out_dir, "rejected_downloads")
 
     def merge() -> DataFrame:
-        held = cache.entries().select("url", *ENTRY_ID)
-        offered = judged.where(is_usable()).select(held.columns)
-        cache.add_downloads(downloads, responses.best_entries(held.union(offered)))
-        answering, outranked = responses.split_outranked(cache.entries())
-        repeated = outranked.where(is_stored()).withColumnRenamed("row_id", "page_no")
+        cache.add_downloads(downloads, judged.where(is_usable()))
+        repeated = cache.hidden_entries().where(is_stored()).withColumnRenamed("row_id", "page_no")
         write_table(repeated.drop("origin"), out_dir, "repeated_pages")
-        return answering
+        return cache.read()
 
     _, merged = side_by_side(spark, set_aside, merge)
     fetch_id = F.when(~is_stored(), F.col("row_id")).alias("fetch_id")
@@ -155,9 +153,9 @@ def harvest_cases(
     visits = materialize(responses.limit_page_chain(harvests, answers, max_pages))
 
     visited = shuffle_join(answers, visits.select("url").distinct(), "url")
-    visited = materialize(visited.select(ENTRY_ID))
-    cache.add_downloads(downloads, visited)
-    pages = pick_rows(cache.entries(), visited)
+    visited = materialize(visited.select("url", *ENTRY_ID))
+    cache.add_downloads(downloads, visited, under_stored_pages=True)
+    pages = pick_rows(cache.entries(), visited.select(ENTRY_ID))
     marked = pages.select("url", is_stored().alias("from_cache"), "payload")
     cases = materialize(project_cases(scan_case_pages(marked)))
     return fetch_join(visits, cases, "url").select(*_PLACE, "from_cache", *_CASE_VALUES)

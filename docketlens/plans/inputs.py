@@ -27,9 +27,14 @@ def open_indexed(spark: SparkSession, folder: str, index_dir: str) -> tuple[Data
     return open_database(spark, folder, version), index
 
 
+def has_index(spark: SparkSession, folder: str) -> bool:
+    """Whether a trigram index was begun in a folder."""
+    return files.exists(spark, table_path(folder, INDEX_TABLE))
+
+
 def open_for_search(spark: SparkSession, folder: str, word: str) -> Database:
     """The stored database, without the bodies in which an index beside it rules the word out."""
-    if not files.exists(spark, table_path(folder, INDEX_TABLE)):
+    if not has_index(spark, folder):
         return open_database(spark, folder)
     db, index = open_indexed(spark, folder, folder)
     return db._replace(cases=index.cases_for(word))

@@ -1,18 +1,27 @@
 """The cache answers alike however its pages and downloads arrive, and whenever a job is stopped."""
 
+import random
+import shutil
 from pathlib import Path
 
+import pytest
+
+from docketlens import cli
 from docketlens.operators.arrivals import unseen_rows
 from docketlens.operators.frames import literal_rows
 from docketlens.operators.responses import (
     ENTRY_ID,
+    FETCHED,
     STORED,
     ResponseCache,
     as_entries,
     lookup_responses,
 )
+from docketlens.operators.sizing import SMALL_TABLE_SETTING
 from docketlens.plans import harvesting
+from docketlens.schemas import TABLES
 from docketlens.sources.tables import read_saved, scan_table, table_path
+from docketlens.sources.workspace import session_with
 from tests.building import hour, land, payload, result, write_tables
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.measuring import measure_work
@@ -134,3 +143,75 @@ def test_a_few_pages_are_fetched_without_reading_the_files_between_them(spark, t
             assert_rows(rows.select("payload"), [(payload(result(n)),) for n in numbers])
 
     assert measure_work(spark, tmp_path, fetch_both).read_rows < 500
+
+
+def _offer(spark, cache, origin, rows, under_stored_pages=False):
+    if origin == STORED:
+        cache.store(literal_rows(spark, rows, TABLES["case_pages"]))
+    else:
+        downloads = literal_rows(spark, rows, TABLES["fetched_pages"])
+        cache.add_downloads(downloads, as_entries(downloads, FETCHED), under_stored_pages)
+
+
+@pytest.mark.parametrize("limit", [1_000_000, 100], ids=["broadcast", "filtered"])
+def test_batches_in_any_order_answer_as_a_plain_dictionary_does(spark, out_dir, limit):
+    session, chance = session_with(spark, SMALL_TABLE_SETTING, limit), random.Random(limit)
+    cache, numbers, best = ResponseCache(session, out_dir), chance.sample(range(200), 50), {}
+    for batch, origin in enumerate([FETCHED, STORED, FETCHED, STORED, FETCHED]):
+        rows = [_row(n, chance.choice("aaaaabcdefghijklmnop")) for n in numbers[batch::5]]
+        _offer(session, cache, origin, rows, under_stored_pages=batch == 2)
+        for number, url, *_ in rows:
+            rank = origin != STORED, number, origin
+            best[url] = min(best.get(url, rank), rank)
+        if batch == 3:
+            for folder in cache.compact():
+                shutil.rmtree(folder)
+    answers = [(url, origin, n, payload(result(n))) for url, (_, n, origin) in best.items()]
+    assert_rows(cache.read().drop("fetched_at"), answers)
+    assert cache.hidden_entries().count() == cache.entries().count() - len(best) > 0
+
+
+def test_a_batch_that_was_never_added_hides_nothing(spark, out_dir):
+    cache = ResponseCache(spark, out_dir)
+    _offer(spark, cache, FETCHED, [_row(21, "a")])
+    with stopped_in("responses"):
+        _offer(spark, cache, STORED, [_row(1, "a")])
+    assert_rows(cache.read().select("url", "row_id"), [("a", 21)])
+    _offer(spark, cache, FETCHED, [_row(22, "b")])
+    assert_rows(cache.read().select("url", "row_id"), [("a", 21), ("b", 22)])
+
+
+def test_neither_reading_nor_a_large_batch_shuffles_the_cached_urls(spark, tmp_path, out_dir):
+    def rows(numbers, shift=0):
+        urls = (random.Random(n).randbytes(50).hex() for n in numbers)
+        return [(n + shift, url, "us", hour(0), payload()) for n, url in zip(numbers, urls)]
+
+    session = session_with(spark, SMALL_TABLE_SETTING, 30_000)
+    cache = ResponseCache(session, out_dir)
+    folder = write_tables(tmp_path, case_pages=rows(range(30_000)))
+    cache.store(scan_table(session, folder, "case_pages"))
+    land(folder, "case_pages", rows(range(29_800, 30_200), shift=1_000))
+    land(folder, "fetched_pages", rows(range(30_000, 30_400)))
+
+    def merge_and_count():
+        assert harvesting.merge_responses(session, folder, out_dir).count() == 30_400
+
+    assert measure_work(session, tmp_path, merge_and_count).shuffled_bytes < 0.1 * 30_000 * 100
+    assert measure_work(session, tmp_path, cache.read().collect).shuffled_bytes == 0
+
+
+def test_the_links_of_every_page_of_a_repeated_url_are_looked_up(spark, tmp_path):
+    pages = [_row(2, "a", next_url="c"), _row(1, "a", next_url="b")]
+    folder = write_tables(tmp_path, harvests=[(1, "a")], case_pages=pages)
+    answers = harvesting.lookup_responses(spark, folder).drop("payload")
+    assert_rows(answers, [("a", True, 1), ("b", False, None), ("c", False, None)])
+
+
+def test_the_command_compacts_the_cache_and_names_the_unread_folders(spark, out_dir, capsys):
+    cache = ResponseCache(spark, out_dir)
+    for number, url in enumerate("ab"):
+        _offer(spark, cache, FETCHED, [_row(number, url)])
+    cli.main(["compact", "--data", out_dir, "--out", out_dir])
+    assert capsys.readouterr().out.count("responses.parquet/batch=") == 2
+    assert len(cache.read().inputFiles()) == 1
+    assert_rows(cache.read().select("url"), zip("ab"))

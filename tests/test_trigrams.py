@@ -78,3 +78,19 @@ def test_reports_use_the_index_and_also_search_the_files_that_it_lacks(spark, tm
     assert _names_of_files(cases_matching(spark, folder, "written")) == ["part-1", "part-2"]
     assert listed(match_rate_by_state(spark, folder, "written")) == [("AA", 0.5)]
     assert listed(match_rate_by_state(spark, folder, "second")) == [("AA", 0.0)]
+
+
+def test_a_file_that_compacting_forgot_is_searched_when_it_comes_back(spark, tmp_path):
+    def index_of(version):
+        return TrigramIndex(spark, str(tmp_path / version / "cases.parquet"), str(tmp_path))
+
+    for version, bodies in {"old": ["gnus", "other"], "new": ["other", None, "gnus"]}.items():
+        for number, body in enumerate(bodies):
+            land(tmp_path / version, "cases", [case(number, body)])
+    old, new = index_of("old"), index_of("new")
+    assert (old.update(), new.update()) == (2, 3)
+    assert [Path(folder).name for folder in new.compact()] == ["batch=0", "batch=1"]
+
+    assert (new.update(), _names_of_files(_search(new, "gnus"))) == (0, ["part-2"])
+    assert_rows(_search(old, "gnus"), [(0,)])
+    assert (old.update(), _names_of_files(_search(old, "gnus"))) == (2, ["part-0"])

@@ -5,8 +5,9 @@ the places of the common lines are gathered per document, and each text is put t
 the places that remain. All of this is Spark SQL.
 
 Only hashes and places are counted and joined, and counts are added up before each shuffle, so a
-line that is in a third of all documents costs no more than another. The texts stay where they are
-read while the places pass the size check for a broadcast; beyond that they are shuffled once.
+line that is in a third of all documents costs no more than another. No text is ever shuffled, so
+neither do equal rows meet in one task. Places that are too many to broadcast are sent to the files
+of a copy of the texts instead, which lies in the shared folder and outlasts any executor.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 
 from docketlens.functions.text import fold_word
 from docketlens.operators.frames import with_column_once
+from docketlens.operators.in_place import lookup_in_place
 from docketlens.operators.joins import lookup_join
-from docketlens.operators.sizing import broadcast_if_small
 from docketlens.sources.workspace import materialize, release
 
 MIN_DOCUMENTS = 10
@@ -71,9 +72,9 @@ def _reassemble(
     """``carried, n_lines, n_dropped, kept_text`` for every row."""
     if min_documents < 1 or min_length < 0:
         raise ValueError("A common line needs at least one document, and no length is negative.")
-    places = broadcast_if_small(_places_to_drop(documents, min_documents, min_length))
+    places = _places_to_drop(documents, min_documents, min_length)
     rows = documents.select(carried.alias("carried"), "text", *_version())
-    marked = with_column_once(rows.join(places, _VERSION, "left"), "lines", _lines())
+    marked = with_column_once(lookup_in_place(rows, places, _VERSION, "left"), "lines", _lines())
     n_lines = F.array_size("lines")
     kept_places = F.array_except(F.sequence(F.lit(0), n_lines - 1), "dropped")
     kept_text = F.array_join(F.transform(kept_places, lambda place: F.get("lines", place)), "\n")
@@ -109,6 +110,8 @@ def drop_common_lines(
 
     A text that loses no line stays as it is, null included. One that loses all becomes empty.
     """
-    reassembled = _reassemble(documents, F.struct("*"), min_documents, min_length)
-    text = F.when(F.isnotnull("carried.text"), F.col("kept_text"))
+    # The carried row keeps the place of its text and whether there is one, but no second copy.
+    carried = F.struct("*").withField("text", F.isnotnull("text"))
+    reassembled = _reassemble(documents, carried, min_documents, min_length)
+    text = F.when(F.col("carried.text"), F.col("kept_text"))
     return reassembled.select(F.col("carried").withField("text", text).alias("row")).select("row.*")

@@ -39,10 +39,10 @@ def test_the_kept_lines_are_those_of_a_plain_count(any_spark, min_documents, min
     assert_rows(found, _brute_force(rows, min_documents, min_length))
 
 
-def test_documents_are_counted_and_not_lines_or_rows(spark):
+def test_documents_are_counted_and_not_lines_or_rows(any_spark):
     rows = [(n, f"Ten\n own {n}\nnine\n\n\tTEN \r") for n in range(9)]
     rows += [(9, "ten"), *[(10, "one\n" * 10)] * 10, (11, None)]
-    table = corpus.documents(spark, rows).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
+    table = corpus.documents(any_spark, rows).withColumn("tags", F.create_map(F.lit(1), F.lit(2)))
     kept = drop_common_lines(table.withColumns({"lines": F.lit(1), "dropped": F.lit(2)}))
     assert kept.dtypes == [*table.dtypes, ("lines", "int"), ("dropped", "int")]
     expected = [(n, f" own {n}\nnine\n") for n in range(9)] + [(9, ""), *rows[10:]]
@@ -56,12 +56,18 @@ def test_a_text_of_very_many_lines_is_put_together_in_order(spark):
     assert_rows(found, [(0, 299_999, 149_999, "\n".join(own)), (1, 1, 1, "")])
 
 
-def test_no_python_runs_and_no_text_is_shuffled(spark, tmp_path, capsys):
-    texts = [f"menu\n{random.Random(n).randbytes(2_000).hex()}" for n in range(500)]
-    table = materialize(corpus.documents(spark, enumerate(texts)))
-    work = measure_work(spark, tmp_path, lambda: deduplicate_lines(table).collect())
+def test_no_python_runs_and_no_text_is_shuffled_at_any_size(any_spark, tmp_path, capsys):
+    texts = [f"menu\n{random.Random(n).randbytes(4_000).hex()}" for n in range(500)]
+    rows = [*enumerate(texts), *[(None, texts[0])] * 250]
+    table, found = materialize(corpus.documents(any_spark, rows)), []
+
+    def deduplicate():
+        found.append(deduplicate_lines(table))
+        assert_rows(found[0], _brute_force(rows, 10, 1))
+
+    work = measure_work(any_spark, tmp_path, deduplicate)
     assert work.shuffled_bytes < 0.05 * sum(map(len, texts))
-    deduplicate_lines(table).explain()
+    found[0].explain()
     assert not re.search("Python|Arrow|RDD", capsys.readouterr().out)
 
 

@@ -12,7 +12,7 @@ from docketlens.llm.common_lines import deduplicate_lines
 from docketlens.llm.compression_classifier import Classifier, fit_classifier, score_documents
 from docketlens.llm.minhash import Similarity
 from docketlens.llm.near_duplicates import find_near_duplicates
-from docketlens.llm.secret_scan import STRONG_KINDS, find_secrets
+from docketlens.llm.secret_scan import KINDS, STRONG_KINDS, find_secrets
 from docketlens.llm.sentence_pieces import encode_documents
 from docketlens.llm.token_counts import count_tokens
 from docketlens.llm.top_k_search import quantize, top_inner_products
@@ -59,13 +59,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's findings as ``kind:start:end``, and count and digest the strong ones."""
+    """List each document's findings as ``kind:start:end``, and count and digest the strong ones.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin(*kinds))
 
+    def span_of(found: Column) -> Column:
+        place = F.array_position(F.lit(list(KINDS)), found["kind"])
+        fields = {"start": found["name_start"], "place": place, "end": found["end"]}
+        return F.struct(*(v.alias(k) for k, v in fields.items()), found["kind"].alias("kind"))
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        in_order = F.sort_array(F.transform(findings, span_of))
+        spans = F.transform(in_order, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
         return F.array_join(spans, ",")
 
     return find_secrets(scan_documents(spark, data_dir)).select(

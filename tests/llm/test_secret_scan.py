@@ -21,7 +21,7 @@ STRONG_PATTERNS = {
 
 def _plain_summary(text):
     spans = sorted(
-        (match.start(1), place, kind, match.end(1))
+        (match.start(), place, kind, match.end())
         for place, (kind, (pattern, least)) in enumerate(STRONG_PATTERNS.items())
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -43,6 +43,20 @@ def test_strong_findings_are_those_of_a_plain_search(spark, out_dir):
     assert_rows(found, [(n, *_plain_summary(text)) for n, text in rows])
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, out_dir):
+    expected = {
+        f'🙂 Token = "{"0f" * 12}"': (1, 0, 1, "assign:2:35,hex:11:35"),
+        f"{'0f' * 12}api_key:{ACCESS}": (1, 1, 1, "hex:0:25,assign:24:52,access:32:52"),
+        "password=12345": (0, 0, 0, ""),
+    }
+    write_table(corpus.documents(spark, enumerate(expected)), out_dir, "documents")
+    rows = [
+        (n, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for n, (*counts, spans) in enumerate(expected.values())
+    ]
+    assert_rows(jobs.secret_findings(spark, out_dir), rows)
+
+
 def _plain_spans(text):
     """All reported spans, from a loop over every two parts of a text."""
     borders = [m.start() for m in re.finditer(r"\n(?=[ \t\r]*\n|\[[^\[\]\n]+\][ \t\r]*\n)", text)]
@@ -61,7 +75,10 @@ def _plain_spans(text):
             is_new = all((start, end) != (known[0], known[2]) for known in reported)
             if other.role in kind.needs and is_near and is_new and not is_apart:
                 reported.append((start, number, end, kind))
-    return ",".join(f"{kind.kind}:{start}:{end}" for start, _, end, kind in sorted(reported))
+    assignments = re.finditer(STRONG_PATTERNS["assign"][0], text, re.ASCII)
+    names = {("assign", match.start(1)): match.start() for match in assignments}
+    spans = [(names.get((kind.kind, at), at), n, end, kind) for at, n, end, kind in reported]
+    return ",".join(f"{kind.kind}:{start}:{end}" for start, _, end, kind in sorted(spans))
 
 
 def test_all_spans_are_those_of_linking_every_two_parts(spark, out_dir):

@@ -1,21 +1,21 @@
 """Word meanings by latent semantic analysis: words are alike if they occur in alike cases.
 
-The case-by-word matrix is a table of its cells, and the vectors of cases and of words are tables
-with a row for each. Multiplying them is a join and an aggregation, so every word takes part.
+The vectors of the words are a table with a row for each, so every word takes part.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docketlens.functions.text import split_words
+from docketlens.models.word_matrix import WordMatrix, vector_sum
 from docketlens.operators.frames import with_column_once
 from docketlens.operators.joins import lookup_join, repeat_along
 from docketlens.operators.ordering import top_per_group
 from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import scan_table
-from docketlens.sources.workspace import materialize, materialize_with, release
+from docketlens.sources.workspace import materialize, release
 
 
 def related_search_words(
@@ -37,7 +37,7 @@ def related_search_words(
     searches = (
         lookup_join(asked, meanings, "word")
         .groupBy("term_id")
-        .agg(_vector_sum("1", n_dimensions), F.collect_set("word").alias("own"))
+        .agg(vector_sum("1", n_dimensions), F.collect_set("word").alias("own"))
     )
     searches = materialize(_unit_vectors(searches)).withColumnRenamed("vector", "sought")
     cosine = F.expr(" + ".join(f"vector[{i}] * sought[{i}]" for i in range(n_dimensions)))
@@ -51,11 +51,6 @@ def related_search_words(
     return named.select("term_id", "term", "word_rank", "word", "similarity")
 
 
-def _vector_sum(weight: str, n_dimensions: int) -> Column:
-    sums = ", ".join(f"sum({weight} * vector[{i}])" for i in range(n_dimensions))
-    return F.expr(f"array({sums})").alias("vector")
-
-
 def _unit_vectors(rows: DataFrame) -> DataFrame:
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     measured = with_column_once(rows, "length", length).where(F.col("length") > 0)
@@ -63,57 +58,33 @@ def _unit_vectors(rows: DataFrame) -> DataFrame:
     return measured.withColumn("vector", scaled).drop("length")
 
 
-def _cells(cases: DataFrame) -> DataFrame:
-    """``case_id, word, weight``: the rarity of each word of a case, scaled to length 1 per case."""
-    words = F.posexplode(F.array_distinct(split_words("body"))).alias("place", "word")
-    n_cases = F.count_if(F.col("place") == 0)
-    found, size = materialize_with(cases.select("case_id", words), n=n_cases)
-    rarity = F.log1p(size["n"] / F.count("*")).alias("rarity")
-    rarities = materialize(found.groupBy("word").agg(rarity))
-    length = F.sqrt(F.sum(F.col("rarity") ** 2).over(Window.partitionBy("case_id")))
-    weight = (F.col("rarity") / length).alias("weight")
-    cells = materialize(lookup_join(found, rarities, "word").select("case_id", "word", weight))
-    release(found, rarities)
-    return cells
-
-
 def _word_vectors(cases: DataFrame, n_dimensions: int, n_passes: int, seed: int) -> DataFrame:
     """A unit ``vector`` for each ``word``, in the space of the matrix's leading directions.
 
     Found by subspace iteration (Halko et al., "Finding structure with randomness", 2011).
     """
-    cells, total = _cells(cases), _vector_sum("weight", n_dimensions)
+    matrix = WordMatrix(cases, n_dimensions)
     guess = F.array(*(F.hash("case_id", F.lit(seed), F.lit(i)) for i in range(n_dimensions)))
-    by_word = materialize(cells.withColumn("vector", guess).groupBy("word").agg(total))
+    by_word = matrix.sum_by_word(guess)
     for _ in range(n_passes):
-        by_case = materialize(lookup_join(cells, by_word, "word").groupBy("case_id").agg(total))
-        basis = materialize(_orthonormal(by_case, n_dimensions))
-        release(by_word, by_case)
-        by_word = materialize(lookup_join(cells, basis, "case_id").groupBy("word").agg(total))
-        release(basis)
+        sums, products = matrix.through_cases(by_word)
+        release(by_word)
+        by_word = _rebased(sums, products)
     meanings = materialize(_unit_vectors(by_word))
-    release(cells, by_word)
+    release(by_word)
+    matrix.release()
     return meanings
 
 
-def _orthonormal(rows: DataFrame, n: int) -> DataFrame:
-    """The vectors in a basis in which their ``n`` columns are orthonormal, or else zero."""
-
-    def as_matrix(vectors):
-        return vectors.flatten().to_numpy().reshape(-1, n)
-
-    def add_up(batches):
-        matrices = (as_matrix(batch["vector"]) for batch in batches)
-        total = sum((matrix.T @ matrix for matrix in matrices), np.zeros((n, n)))
-        yield pa.record_batch([np.arange(n * n), total.ravel()], ["cell", "value"])
-
-    sums = rows.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value")
-    values, axes = np.linalg.eigh(np.array(sorted(sums.collect()))[:, 1].reshape(n, n))
+def _rebased(rows: DataFrame, products: np.ndarray) -> DataFrame:
+    """The vectors in a basis that makes columns with these inner products orthonormal, or zero."""
+    n = len(products)
+    values, axes = np.linalg.eigh(products)
     change = axes / np.sqrt(np.where(values > values.max() * 1e-12, values, np.inf))
 
     @F.arrow_udf("array<double>")
     def rebase(vectors: pa.Array) -> pa.Array:
-        rebased = (as_matrix(vectors) @ change).ravel()
+        rebased = (vectors.flatten().to_numpy().reshape(-1, n) @ change).ravel()
         return pa.ListArray.from_arrays(n * np.arange(len(vectors) + 1), rebased)
 
     return rows.withColumn("vector", rebase("vector"))

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, NumericType, StringType, StructType
 
@@ -76,6 +76,18 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if is_small(rows) else rows.hint("merge")
 
 
+def most_used(table: DataFrame, uses: str, extra_bytes: int = 0) -> Column:
+    """The condition that picks as many of a table's most used rows as may be broadcast.
+
+    Column ``uses`` counts how often a row is needed, from 1. Rows with the same count are picked
+    together or not at all, and each weighs ``extra_bytes`` more than its columns.
+    """
+    by_use = table.groupBy(uses).agg(F.sum(row_bytes(table) + extra_bytes).alias("_bytes"))
+    held = by_use.withColumn("_held", F.sum("_bytes").over(Window.orderBy(F.desc(uses))))
+    left_out = held.where(F.col("_held") > small_table_bytes(table.sparkSession))
+    return F.col(uses) > (left_out.agg(F.max(uses)).first()[0] or 0)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The partitions of a shuffle. Given to ``repartition``, they are never merged again."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

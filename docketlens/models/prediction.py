@@ -8,6 +8,7 @@ scores are whole numbers, so they are the same on every run.
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from docketlens.functions.dates import calendar_day
 from docketlens.functions.numbers import dot_product
@@ -15,6 +16,7 @@ from docketlens.functions.text import split_words
 from docketlens.models.features import NO_WORD
 from docketlens.operators.geography import join_cases_geo
 from docketlens.operators.joins import lookup_join, shuffle_join
+from docketlens.operators.sizing import most_used
 from docketlens.plans.inputs import open_texts, scan_texts
 from docketlens.sources.workspace import materialize, materialize_with, release
 
@@ -31,9 +33,8 @@ def _role(label: str, without_label: str) -> Column:
     return F.when(F.isnull(label), without_label).when(held_out, "test").otherwise("train")
 
 
-def _words(cases: DataFrame, *columns: str) -> DataFrame:
-    words = F.array_append(F.array_distinct(split_words("body")), NO_WORD)
-    return cases.select(*columns, F.explode(words).alias("word"))
+def _words(worded: DataFrame, *columns: str) -> DataFrame:
+    return worded.select(*columns, F.explode("words").alias("word"))
 
 
 def _chance_of_telling(count: Column, share: Column, n_labels: int) -> Column:
@@ -51,8 +52,11 @@ def _chance_of_telling(count: Column, share: Column, n_labels: int) -> Column:
     return 1 / (1 + F.exp(cost - gain * n / (n + _NEUTRAL_SIGHTINGS)) / _TELLING_ODDS)
 
 
-def _evidence(train: DataFrame) -> DataFrame:
-    """The ``points`` that each ``word`` gives a ``label``; those of "no word" are the prior."""
+def _evidence(train: DataFrame) -> tuple[list, DataFrame]:
+    """The labels, and each ``word`` with its ``n_cases`` and its ``points`` for every label.
+
+    The points of "no word" are the prior.
+    """
     counts = materialize(_words(train, "label").groupBy("label", "word").count())
     totals, size = materialize_with(
         counts.groupBy("label").agg(F.sum("count").alias("total")),
@@ -64,9 +68,34 @@ def _evidence(train: DataFrame) -> DataFrame:
     lean = telling * F.log1p(count / (_NEUTRAL_SIGHTINGS * share))
     nats = F.when(F.col("word") == NO_WORD, F.ln(count)).otherwise(lean)
     points = F.rint(nats * _POINTS_PER_NAT).cast("long").alias("points")
-    evidence = materialize(lookup_join(counts, totals, "label").select("word", "label", points))
+    labels = sorted(row["label"] for row in totals.collect())
+    by_label = (F.sum(F.when(F.col("label") == x, F.col("points")).otherwise(0)) for x in labels)
+    listed = F.array(*by_label).cast("array<long>").alias("points")
+    evidence = materialize(
+        lookup_join(counts, totals, "label")
+        .select("word", "label", "count", points)
+        .groupBy("word")
+        .agg(F.sum("count").alias("n_cases"), listed)
+    )
     release(counts, totals)
-    return evidence
+    return labels, evidence
+
+
+def _costs(worded: DataFrame, evidence: DataFrame, n_labels: int) -> DataFrame:
+    """Each ``case_id`` with its ``costs``: for each label, minus the points of all its words.
+
+    The points of the commonest words, as many as fit a broadcast, are added up where a case lies.
+    Only its other words, which are few, are moved to meet theirs.
+    """
+    is_common, words = most_used(evidence, "n_cases"), _words(worded, "case_id")
+    common = evidence.where(is_common)
+    rare_words = materialize(words.join(F.broadcast(common.select("word")), "word", "left_anti"))
+    rare = lookup_join(rare_words, evidence.where(~is_common), "word")
+    found = words.join(F.broadcast(common), "word").unionByName(rare)
+    sums = F.array(*(-F.sum(F.col("points")[n]) for n in range(n_labels))).cast("array<long>")
+    costs = materialize(found.groupBy("case_id").agg(sums.alias("costs")))
+    release(rare_words)
+    return costs
 
 
 def _classify(cases: DataFrame, label: Column) -> DataFrame:
@@ -75,14 +104,13 @@ def _classify(cases: DataFrame, label: Column) -> DataFrame:
     The odds of a label are its probability over that of the first. Without training rows both
     columns are null.
     """
-    evidence = _evidence(cases.where(F.col("role") == "train").withColumn("label", label))
-    scores = (
-        lookup_join(_words(cases, "case_id"), evidence, "word")
-        .groupBy("case_id", "label")
-        .agg((-F.sum("points")).alias("cost"))
-        .groupBy("case_id")
-        .agg(F.sort_array(F.collect_list(F.struct("cost", "label"))).alias("ranked"))
-    )
+    words = F.array_append(F.array_distinct(split_words("body")), NO_WORD).alias("words")
+    worded = materialize(cases.select("case_id", "role", label.alias("label"), words))
+    labels, evidence = _evidence(worded.where(F.col("role") == "train"))
+    named = F.lit(labels).cast(ArrayType(worded.schema["label"].dataType))
+    pairs = F.arrays_zip(F.col("costs").alias("cost"), named.alias("label"))
+    scores = _costs(worded, evidence, len(labels)).withColumn("ranked", F.sort_array(pairs))
+    release(worded, evidence)
     costs = F.col("ranked.cost")
     odds = F.transform(costs, lambda cost: F.exp((costs[0] - cost) / _POINTS_PER_NAT))
     ranked = scores.select("case_id", F.col("ranked.label").alias("labels"), odds.alias("odds"))

@@ -3,6 +3,7 @@
 import random
 from functools import partial
 
+from docketlens.models.prediction import predict_decision_date
 from docketlens.models.related_words import related_search_words
 from docketlens.operators.sizing import SMALL_TABLE_SETTING
 from tests.building import case, write_tables
@@ -37,3 +38,7 @@ def _added_bytes_per_word(spark, tmp_path, job):
 def test_related_words_shuffle_cases_and_not_their_cells(spark, tmp_path):
     job = partial(related_search_words, n_dimensions=4, n_passes=1)
     assert _added_bytes_per_word(spark, tmp_path, job) < 5
+
+
+def test_predictions_shuffle_only_the_rare_words(spark, tmp_path):
+    assert _added_bytes_per_word(spark, tmp_path, predict_decision_date) < 1

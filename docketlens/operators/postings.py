@@ -31,7 +31,8 @@ def posting_lists(cases: DataFrame) -> DataFrame:
     """Rows of a ``word`` and its ``postings``: ``case_id, n_hits, places`` for each case with it.
 
     Each Arrow batch of cases is inverted on its own, so a word has one row per batch. That takes no
-    shuffle, and the list of even the commonest word is no larger than a batch.
+    shuffle, and the list of even the commonest word is no larger than a batch. The rows of a batch
+    are in the order of their words.
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,7 +56,8 @@ def posting_lists(cases: DataFrame) -> DataFrame:
                 ["case_id", "n_hits", "places"],
             )
             lists = grouped(postings, new_word[new_case])
-            yield pa.record_batch([words.dictionary, lists], ["word", "postings"])
+            inverted = pa.record_batch([words.dictionary, lists], ["word", "postings"])
+            yield inverted.take(pc.sort_indices(words.dictionary))
 
     cut = cases.select("case_id", split_cased_words("body").alias("words"))
     return cut.mapInArrow(invert, _POSTING_LISTS_SCHEMA)

@@ -1,5 +1,7 @@
 """Jobs that search by whole words: from an index, by relevance, and by likeness to a case."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,17 +16,18 @@ from docketlens.plans.inputs import scan_texts
 from docketlens.sources.tables import open_database, scan_table, write_table
 from docketlens.sources.workspace import materialize, materialize_with, new_folder
 
-# Up to this many words are also named in a filter, with which Parquet skips most of an index.
+# Up to this many words are also named in a filter, with which Parquet skips parts of an index.
 _MOST_WORDS_PUSHED_DOWN = 1_000
+_PLACES_PER_TASK = 500_000
 
 
 def build_word_index(cases: DataFrame, out_dir: str) -> DataFrame:
     """Save the ``posting_lists`` of the cases as table ``word_index``, and return it as read back.
 
-    Each file indexes its own share of the cases in word order, so the commonest word is spread over
-    all files and a search reads little of each.
+    Each batch of cases is indexed on its own, in word order. So the commonest word is spread over
+    all files, and a task holds one batch at a time, however many cases it reads.
     """
-    return write_table(posting_lists(cases).sortWithinPartitions("word"), out_dir, "word_index")
+    return write_table(posting_lists(cases), out_dir, "word_index")
 
 
 def search_word_index(index: DataFrame, terms: DataFrame) -> DataFrame:
@@ -38,14 +41,25 @@ def search_word_index(index: DataFrame, terms: DataFrame) -> DataFrame:
     if len(few) <= _MOST_WORDS_PUSHED_DOWN:
         index = index.where(F.col("word").isin([row["word"] for row in few]))
 
+    def lists(terms_of_length, field):
+        postings = index.select("word", "postings.case_id", f"postings.{field}")
+        return lookup_join(postings, wanted.where(terms_of_length), "word")
+
     def entries(terms_of_length, field):
-        lists = index.select("word", "postings.case_id", f"postings.{field}")
-        listed = lookup_join(lists, wanted.where(terms_of_length), "word")
-        return listed.select(*wanted.columns, F.inline(F.arrays_zip("case_id", field)))
+        by_case = F.inline(F.arrays_zip("case_id", field))
+        return lists(terms_of_length, field).select(*wanted.columns, by_case)
+
+    # A task holds all the places that it compares, so the number of tasks follows that of places.
+    is_phrase = F.col("n_words") > 1
+    n_listed = F.aggregate("n_hits", F.lit(0).cast("long"), lambda total, n: total + n)
+    n_places = lists(is_phrase, "n_hits").agg(F.sum(n_listed)).first()[0] or 0
+    n_cores = index.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_places / _PLACES_PER_TASK))
 
     # A phrase occurs where all its words agree on the same starting place.
     phrases = (
-        entries(F.col("n_words") > 1, "places")
+        entries(is_phrase, "places")
+        .repartition(n_tasks, "term_id", "case_id")
         .withColumn("place", F.explode("places"))
         .groupBy("term_id", "case_id", "n_words", F.col("place") - F.col("offset"))
         .count()

@@ -10,12 +10,13 @@ from pyspark.sql import SparkSession
 
 
 class Work(NamedTuple):
-    """What all tasks moved, and how many of the queries that ran parse JSON pages."""
+    """What all tasks moved, how many queries parsed JSON pages, and the most memory of a task."""
 
     shuffled_bytes: int
     written_bytes: int
     read_rows: int
     parsing_queries: int
+    peak_task_bytes: int
 
 
 def measure_work(spark: SparkSession, folder: Path, action: Callable[[], object]) -> Work:
@@ -47,4 +48,5 @@ def measure_work(spark: SparkSession, folder: Path, action: Callable[[], object]
         sum(task["Output Metrics"]["Bytes Written"] for task in tasks),
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum("from_json(StructField(page" in plan for plan in plans),
+        max((task["Peak Execution Memory"] for task in tasks), default=0),
     )
